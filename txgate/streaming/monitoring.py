@@ -1,0 +1,88 @@
+"""Replays of the stored input topic into each kind of monitoring table."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from txgate import transactions
+from txgate.functions.times import MINUTE
+from txgate.operators import windows
+from txgate.sources.workspace import store
+from txgate.streaming import monitors
+from txgate.streaming.replay import Replay
+from txgate.streaming.sinks import ReportHistory, UserTotals
+from txgate.transactions import ALLOWED_DELAY
+
+SLIDING_WINDOW = timedelta(minutes=5)
+SESSION_PAUSE = timedelta(minutes=3)
+
+
+def stream_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's last report: valid transactions per minute, their sum and the count so far."""
+    replay = Replay.of_table(spark, data_dir)
+    replay.run(replay.settings(report=replay.report))
+    return replay.report.read()
+
+
+def stream_report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as it stood after each delivery, to show what was known when."""
+    replay = Replay.of_table(spark, data_dir)
+    history = ReportHistory(spark, replay.folder / "snapshots", replay.period)
+    replay.run(replay.settings(sinks=[history]))
+    return history.read()
+
+
+def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report over the minutes that the watermark has closed, kept with bounded state."""
+    replay = Replay.of_table(spark, data_dir)
+    path = replay.folder / "closed-windows"
+    replay.run(replay.settings(monitors=[monitors.closed_windows(path, MINUTE, ALLOWED_DELAY)]))
+    return windows.with_running_total(spark.read.schema(windows.TOTALS_SCHEMA).parquet(path))
+
+
+def stream_sliding_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's five-minute totals, advancing by the minute, upserted after each delivery."""
+    replay = Replay.of_table(spark, data_dir)
+    table = monitors.sliding_totals_table(spark, replay.folder / "sliding-totals")
+    monitor = monitors.sliding_totals(table, SLIDING_WINDOW, MINUTE, ALLOWED_DELAY)
+    replay.run(replay.settings(monitors=[monitor]))
+    return table.read()
+
+
+def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's count, sum and latest transaction, upserted after each delivery."""
+    replay = Replay.of_table(spark, data_dir)
+    totals = UserTotals(spark, replay.folder / "user-totals")
+    replay.run(replay.settings(sinks=[totals]))
+    return totals.read()
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's runs of valid transactions with no pause above three minutes."""
+    replay = Replay.of_table(spark, data_dir)
+    closed, still_open = replay.folder / "closed-sessions", replay.folder / "open-sessions"
+    monitor = monitors.closed_sessions(closed, SESSION_PAUSE, ALLOWED_DELAY)
+    settings = replay.settings(monitors=[monitor])
+    replay.run(settings)
+
+    sessions = spark.read.schema(monitors.SESSION_SCHEMA).parquet(closed)
+    if not replay.deliveries:
+        return sessions
+    waiting = monitors.open_sessions(spark, settings.checkpoint_of(monitor.name), SESSION_PAUSE)
+    return sessions.unionByName(store(waiting, still_open))
+
+
+def stream_identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct on-time transactions, valid or not, per closed minute: the load before checks."""
+    replay = Replay.of_table(spark, data_dir)
+    path = replay.folder / "identity-counts"
+
+    def writer(messages: DataFrame) -> DataStreamWriter:
+        decoded = transactions.decode(messages)
+        counts = monitors.identities_per_window(decoded, MINUTE, ALLOWED_DELAY)
+        return counts.writeStream.format("parquet").option("path", path)
+
+    replay.run_query(writer)
+    schema = "window_start TIMESTAMP, window_end TIMESTAMP, identities BIGINT"
+    return spark.read.schema(schema).parquet(path)

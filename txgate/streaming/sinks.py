@@ -1,0 +1,142 @@
+"""Further outputs that a job can write with every batch. Each is safe to repeat."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txgate.functions.times import MINUTE, floor_time
+from txgate.operators import windows
+from txgate.operators.rules import DEAD_LETTER, VALID
+from txgate.sources.batch_folder import BatchFolder
+from txgate.sources.folders import Folder
+from txgate.sources.tables import ARRIVAL_ORDER
+from txgate.sources.versioned_table import Change, VersionedTable
+from txgate.streaming.gate import JOURNAL_SCHEMA, LATE, Batch, routed_to
+
+
+def _delivery_start(period: timedelta) -> Column:
+    return floor_time(F.min("ingest_time"), period).alias("delivery_start")
+
+
+class LateMessages:
+    """Keeps the messages that the watermark drops, payload and all, for a later backfill."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._output = BatchFolder(spark, path, JOURNAL_SCHEMA)
+
+    def __call__(self, batch: Batch) -> None:
+        self._output.publish(batch.rows.where(F.col("fate") == LATE), batch.id)
+
+    def read(self) -> DataFrame:
+        return self._output.read()
+
+
+class Accounting:
+    """Writes one row per batch that says where its messages went.
+
+    A batch is labelled with the start of the `period` in which its first message arrived.
+    """
+
+    _SCHEMA = (
+        "delivery_start TIMESTAMP, watermark TIMESTAMP, messages BIGINT, late_rows BIGINT, "
+        "duplicate_rows BIGINT, dlq_rows BIGINT, valid_rows BIGINT"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, period: timedelta):
+        self._output = BatchFolder(spark, path, self._SCHEMA)
+        messages, late = F.sum("copies"), F.count_if(F.col("fate") == LATE)
+        self._figures = [
+            _delivery_start(period),
+            F.max("watermark").alias("watermark"),
+            messages.alias("messages"),
+            late.alias("late_rows"),
+            (messages - late - F.count("destination")).alias("duplicate_rows"),
+            F.count_if(F.col("destination") == DEAD_LETTER).alias("dlq_rows"),
+            F.count_if(F.col("destination") == VALID).alias("valid_rows"),
+        ]
+
+    def __call__(self, batch: Batch) -> None:
+        row = batch.rows.agg(*self._figures).where(F.col("messages") > 0)
+        self._output.publish(row, batch.id)
+
+    def read(self) -> DataFrame:
+        return self._output.read().drop("batch")
+
+
+class ReportHistory:
+    """Stores the complete report after every batch, by adding the batch to the report before."""
+
+    _SCHEMA = f"delivery_start TIMESTAMP, {windows.TOTALS_SCHEMA}, running_total BIGINT"
+
+    def __init__(self, spark: SparkSession, path: str, period: timedelta, size: timedelta = MINUTE):
+        self._spark = spark
+        self._period = period
+        self._size = size
+        self._folder = Folder(spark, path)
+        self._folder.create()
+
+    def __call__(self, batch: Batch) -> None:
+        valid = routed_to(batch.rows, VALID)
+        totals = windows.window_totals(valid, self._size)
+        previous = f"batch={batch.id - 1}"
+        if self._folder.has(previous):
+            both = totals.unionByName(self._read(self._folder / previous).select(totals.columns))
+            totals = both.groupBy(*windows.BOUNDS).agg(*windows.summed_figures())
+        elif valid.isEmpty():
+            return
+        label = batch.rows.agg(_delivery_start(self._period)).scalar()
+        snapshot = windows.with_running_total(totals).withColumn("delivery_start", label)
+        snapshot.write.mode("overwrite").parquet(self._folder / f"batch={batch.id}")
+
+    def read(self) -> DataFrame:
+        return self._read(self._folder.path).drop("batch")
+
+    def _read(self, path: str) -> DataFrame:
+        return self._spark.read.schema(self._SCHEMA).parquet(path)
+
+
+class UserTotals:
+    """Upserts each user's totals and latest transaction into a table of hash buckets."""
+
+    _SCHEMA = (
+        "user_id STRING, transaction_count BIGINT, total_amount BIGINT, first_time TIMESTAMP, "
+        "latest STRUCT<event_time: TIMESTAMP, ingest_time: TIMESTAMP, partition_id: BIGINT, "
+        "log_offset: BIGINT, amount: BIGINT, source: STRING>"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+        self._table = VersionedTable(spark, path, self._SCHEMA, bucket)
+
+    def __call__(self, batch: Batch) -> None:
+        singles = routed_to(batch.rows, VALID).select(
+            "user_id",
+            F.lit(1).alias("transaction_count"),
+            F.col("amount").alias("total_amount"),
+            F.col("event_time").alias("first_time"),
+            F.struct("event_time", *ARRIVAL_ORDER, "amount", "source").alias("latest"),
+        )
+        self._table.merge(singles, self._add, Change("user-totals", batch.id))
+
+    @staticmethod
+    def _add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(new)
+            .groupBy("user_id")
+            .agg(
+                *windows.summed_figures(),
+                F.min("first_time").alias("first_time"),
+                F.max("latest").alias("latest"),
+            )
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(
+            "user_id",
+            *windows.FIGURES,
+            "first_time",
+            F.col("latest.event_time").alias("last_time"),
+            F.col("latest.amount").alias("last_amount"),
+            F.col("latest.source").alias("last_source"),
+        )
