@@ -2,7 +2,8 @@
 
 log_messages AS NOT MATERIALIZED (
     SELECT * REPLACE (make_timestamp(epoch_us(ingest_time)) AS ingest_time),
-           try(CASE WHEN json_type(decode(payload)) = 'OBJECT' THEN decode(payload) END) AS doc
+           try(decode(payload)) AS line,
+           CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line END AS doc
     FROM (
         SELECT 'input' AS topic, * FROM txn_messages
         UNION ALL SELECT 'valid', * FROM valid_messages
@@ -108,6 +109,15 @@ scenarios AS NOT MATERIALIZED (
     UNION ALL SELECT 'guarded', * FROM input WHERE coalesce(lag_us, 0) >= -180000000
 ),
 
+watermarks AS (
+    SELECT scenario, delivery_no,
+           max(max(event_time)) OVER (PARTITION BY scenario ORDER BY delivery_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 3 MINUTE AS watermark
+    FROM scenarios
+    GROUP BY scenario, delivery_no
+),
+
 streamed AS NOT MATERIALIZED (
     SELECT *,
            CASE WHEN event_time <= watermark THEN 'late'
@@ -116,13 +126,7 @@ streamed AS NOT MATERIALIZED (
                                       CASE WHEN event_time IS NULL THEN delivery_no END
                          ORDER BY arrival) > 1 THEN 'repeat'
                 ELSE 'first' END AS fate
-    FROM (
-        SELECT *,
-               max(event_time) OVER (PARTITION BY scenario ORDER BY delivery_no
-                                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                   - INTERVAL 3 MINUTE AS watermark
-        FROM scenarios
-    )
+    FROM scenarios JOIN watermarks USING (scenario, delivery_no)
 ),
 stream AS (SELECT * FROM streamed WHERE scenario = 'standard'),
 survivors AS (SELECT * FROM stream WHERE fate = 'first'),
