@@ -13,6 +13,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -30,6 +31,11 @@ def interval(span: timedelta) -> str:
     return f"{span // MILLISECOND} milliseconds"
 
 
+def instant(epoch_micros: int | None) -> Column:
+    """A constant time; null for None."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
+
+
 def period_number(time: Column | str, size: timedelta) -> Column:
     """The number of the epoch-aligned period of the given size that holds the time."""
     return floor_div(F.unix_micros(time), micros(size))
@@ -70,8 +76,8 @@ def normalise_utc(text: Column) -> Column:
     """
     offset = F.regexp_extract(text, _LENIENT, 3)
     zone = F.when(offset == "", "Z").otherwise(offset)
-    instant = F.concat(F.regexp_replace(text, _LENIENT, "$1T$2"), zone).try_cast("timestamp")
+    named = F.concat(F.regexp_replace(text, _LENIENT, "$1T$2"), zone).try_cast("timestamp")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    utc_text = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+    utc_text = F.timestamp_add("SECOND", F.unix_seconds(named), epoch).cast("string")
     result = F.concat(F.replace(utc_text, F.lit(" "), F.lit("T")), F.lit("Z"))
     return F.when(text.rlike(_LENIENT), result)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.models.holdout import last_week_of
+from txgate.operators import rules
 from txgate.sources.tables import read_table
 from txgate.sources.workspace import materialize
-from txgate.transactions import FIELDS, STANDARD_CHECKS, read_archive
+from txgate.transactions import STANDARD_CHECKS, each_once, read_archive
 
 _PROFILES_PER_TASK = 200_000
 
@@ -18,11 +19,15 @@ def cluster_fault_profiles(
     spark: SparkSession, data_dir: str, clusters: int = 4, min_rejected: int = 3, seed: int = 0
 ) -> DataFrame:
     """Group users with k-means by the share of their rejected records that has each code."""
-    records = read_archive(spark, data_dir, *FIELDS).where(transactions.has_user())
-    shares = (F.count_if(rule.fired) / F.count("*") for rule in STANDARD_CHECKS.rules())
+    records = read_archive(spark, data_dir).where(transactions.has_user())
+    _, rejected = rules.route(transactions.check(records))
+    codes = rules.split_reason("error_reason")
+    shares = (
+        F.count_if(F.array_contains(codes, rule.code)) / F.count("*")
+        for rule in STANDARD_CHECKS.rules()
+    )
     users = materialize(
-        transactions.check(records)
-        .where(~F.col("is_valid"))
+        each_once(rejected, "user_id", "error_reason")
         .groupBy("user_id")
         .agg(F.count("*").alias("rejected"), F.array(*shares).alias("profile"))
         .where(F.col("rejected") >= min_rejected)
@@ -47,10 +52,11 @@ def predict_user_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     A user's own rate is shrunk towards a beta prior fitted to all users, which is also the
     prediction for newcomers.
     """
-    is_past = last_week_of(read_table(spark, data_dir, "txn_archive")).is_training()
-    is_rejected = ~F.col("is_valid")
+    holdout = last_week_of(read_table(spark, data_dir, "txn_archive"))
+    checked = transactions.check(read_archive(spark, data_dir).where(transactions.has_user()))
+    is_past, is_rejected = F.col("is_past"), ~F.col("is_valid")
     users = materialize(
-        transactions.check(read_archive(spark, data_dir).where(transactions.has_user()))
+        each_once(checked, "user_id", "is_valid", holdout.is_training().alias("is_past"))
         .groupBy("user_id")
         .agg(
             F.count_if(is_past).alias("past_records"),

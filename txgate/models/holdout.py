@@ -1,14 +1,19 @@
 """The split between what a model may learn from and what it is judged on."""
 
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txgate.functions.times import DAY, HOUR, floor_time, period_number, shift, start_of_period
-
-WEEK = timedelta(days=7)
+from txgate.functions.times import (
+    DAY,
+    HOUR,
+    WEEK,
+    floor_time,
+    period_number,
+    shift,
+    start_of_period,
+)
 
 
 class Holdout(NamedTuple):

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.functions.numbers import floor_div
-from txgate.functions.times import HOUR, period_number, start_of_period
-from txgate.models.holdout import WEEK, last_week_of
+from txgate.functions.times import HOUR, WEEK, period_number, start_of_period
+from txgate.models.holdout import last_week_of
 from txgate.sources.tables import read_table
 from txgate.sources.workspace import materialize
 

@@ -10,19 +10,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_SCHEMA = "word BIGINT, bits BIGINT, word_count BIGINT"
+from txgate.sources.workspace import materialize
 
 # These give about 0.4% false positives, at some three stored bytes per key.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
 
-def _word(keys: Sequence[str], word_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(word_count))
+def _word(key_hash: Column, word_count: int) -> Column:
+    return F.pmod(key_hash, F.lit(word_count)).alias("word")
 
 
-def _mask(keys: Sequence[str]) -> Column:
-    draws = F.xxhash64(F.lit("mask"), *keys)
+def _mask(key_hash: Column) -> Column:
+    draws = F.xxhash64(key_hash)
     positions = (F.shiftright(draws, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
     one = F.lit(1).cast("long")
     bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
@@ -30,12 +30,13 @@ def _mask(keys: Sequence[str]) -> Column:
 
 
 def build_filter(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise the keys. Reads the input twice; repeats and row order make no difference."""
-    distinct_keys = df.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
-    word_count = distinct_keys // _KEYS_PER_WORD + 1
+    """Summarise the keys as `word`, `bits` and `word_count`. Repeats and order don't matter."""
+    hashes = materialize(df.select(F.xxhash64(*keys).alias("key_hash")))
+    key_hash = F.col("key_hash")
+    word_count = hashes.agg(F.approx_count_distinct(key_hash)).first()[0] // _KEYS_PER_WORD + 1
     return (
-        df.groupBy(_word(keys, word_count).alias("word"))
-        .agg(F.bit_or(_mask(keys)).alias("bits"))
+        hashes.groupBy(_word(key_hash, word_count))
+        .agg(F.bit_or(_mask(key_hash)).alias("bits"))
         .withColumn("word_count", F.lit(word_count).cast("long"))
     )
 
@@ -45,9 +46,10 @@ def probe_filter(df: DataFrame, keys: Sequence[str], summary: DataFrame, name: s
     header = summary.select("word_count").first()
     if header is None:
         return df.withColumn(name, F.lit(False))
-    mask = _mask(keys)
+    key_hash = F.xxhash64(*keys)
+    mask = _mask(key_hash)
     return (
-        df.withColumn("word", _word(keys, header.word_count))
+        df.select("*", _word(key_hash, header.word_count))
         .join(summary, "word", "left")
         .select(*df.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias(name))
     )

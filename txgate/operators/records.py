@@ -21,6 +21,15 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+def with_parameters(df: DataFrame, **constants: Column) -> DataFrame:
+    """Add constants that differ from one run of a plan to the next.
+
+    A plain literal is written into the generated code, which must then be compiled and warmed
+    up afresh. These are handed to the code as data.
+    """
+    return with_computed(df, **constants)
+
+
 def decode_json(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add the schema's fields, read from a JSON column, and the flag `is_object`.
 
@@ -31,13 +40,13 @@ def decode_json(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     text = F.col(column).cast("string")
     marked = StructType([*schema.fields, StructField(PARSE_FAULT, StringType())])
     record = F.col("_record")
-    readable = record.isNotNull() & (record[PARSE_FAULT].isNull() | is_object(text))
-    parsed = with_computed(df, _record=F.from_json(text, marked, MARK_FAULTS))
-    fields = {name: F.when(F.col("is_object"), record[name]) for name in schema.names}
-    return with_computed(parsed, is_object=readable).withColumns(fields).drop("_record")
+    readable = F.when(record[PARSE_FAULT].isNull() | is_object(text), record)
+    parsed = df.withColumn("_record", F.from_json(text, marked, MARK_FAULTS))
+    fields = {name: record[name] for name in schema.names} | {"is_object": record.isNotNull()}
+    return with_computed(parsed.withColumn("_record", readable), **fields).drop("_record")
 
 
-def encode_json(df: DataFrame, members: Sequence[Column | str]) -> DataFrame:
-    """One compact JSON object per row in the column `value`; null members are left out."""
+def json_message(members: Sequence[Column | str]) -> Column:
+    """The column `value`: one compact JSON object per row, without its null members."""
     options = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": _EXACT_TIME}
-    return df.select(F.to_json(F.struct(*members), options).alias("value"))
+    return F.to_json(F.struct(*members), options).alias("value")

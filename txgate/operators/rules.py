@@ -53,18 +53,24 @@ def required(
 
 
 def in_range(
-    column: str, low: float | None, high: float | None, code: str = AMOUNT_OUT_OF_RANGE
+    column: str,
+    low: Column | float | None,
+    high: Column | float | None,
+    code: str = AMOUNT_OUT_OF_RANGE,
 ) -> Rule:
-    """A value must lie within the bounds, ends included. None leaves that side open."""
+    """A value must lie within the bounds, ends included. Null leaves that side open."""
     value = F.col(column)
     return Rule(code, (value < F.lit(low)) | (value > F.lit(high)))
 
 
-def one_of(column: str, allowed: Sequence[str] | None, code: str = INVALID_SOURCE) -> Rule:
-    """A value that is not null must be one of `allowed`. None allows anything."""
+def one_of(column: str, allowed: Column | Sequence[str] | None, code: str = INVALID_SOURCE) -> Rule:
+    """A value that is not null must be in `allowed`, a list without nulls. Null allows anything."""
+    value = F.col(column)
     if allowed is None:
         return Rule(code, F.lit(False))
-    return Rule(code, F.col(column).isNotNull() & ~F.col(column).isin(list(allowed)))
+    if isinstance(allowed, Column):
+        return Rule(code, ~F.array_contains(allowed, value))
+    return Rule(code, value.isNotNull() & ~value.isin(list(allowed)))
 
 
 def at_most_after(earlier: str, later: str, limit: timedelta, code: str) -> Rule:
@@ -76,30 +82,25 @@ def passes(rules: Sequence[Rule]) -> Column:
     return ~_any([rule.fired for rule in rules])
 
 
-def _codes(rules: Sequence[Rule]) -> list[Column]:
-    return [F.when(rule.condition, rule.code) for rule in rules]
-
-
 def error_reason(rules: Sequence[Rule]) -> Column:
     """The codes that fired, joined in rule order; null when none did."""
-    return F.when(~passes(rules), F.concat_ws(SEPARATOR, *_codes(rules)))
+    codes = (F.when(rule.condition, rule.code) for rule in rules)
+    return F.when(~passes(rules), F.concat_ws(SEPARATOR, *codes))
 
 
 def split_reason(reason: Column | str) -> Column:
-    return F.split(reason, re.escape(SEPARATOR))
+    """The codes of a reason as a list; empty for a null reason."""
+    return F.coalesce(F.split(reason, re.escape(SEPARATOR)), F.array())
 
 
 def verdict(rules: Sequence[Rule]) -> dict[str, Column]:
-    return {
-        "validation_errors": F.array_compact(F.array(*_codes(rules))),
-        "is_valid": passes(rules),
-        "error_reason": error_reason(rules),
-    }
+    return {"is_valid": passes(rules), "error_reason": error_reason(rules)}
 
 
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `validation_errors`, `is_valid` and `error_reason`. Every rule is evaluated."""
-    return df.withColumns(verdict(rules))
+    """Add `is_valid`, `error_reason` and `validation_errors`. Every rule is evaluated."""
+    judged = df.withColumns(verdict(rules))
+    return judged.withColumn("validation_errors", split_reason("error_reason"))
 
 
 def destination() -> Column:
@@ -107,6 +108,11 @@ def destination() -> Column:
     return F.when(F.col("is_valid"), VALID).otherwise(DEAD_LETTER).alias("destination")
 
 
+def routed_to(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose `destination` is the named one."""
+    return rows.where(F.col("destination") == name)
+
+
 def route(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split validated rows into (valid, rejected). Each row is in exactly one."""
     return validated.where(F.col("is_valid")), validated.where(~F.col("is_valid"))

@@ -54,24 +54,20 @@ def running(
     Without it, the rows are cut into even ranges, which costs a shuffle and a stored copy but
     holds for any skew. The `by` columns must not be null.
     """
-    blocked = _in_ranges(df, [*by, *order]) if block is None else df.withColumn(BLOCK, block)
-    keys = [*by, BLOCK]
-
-    earlier_blocks = (
-        Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = F.struct(
-        *(fold.aggregate(name).over(earlier_blocks).alias(name) for name, fold in folds.items())
-    )
-    carried = (
-        blocked.groupBy(*keys)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .select(*keys, carry.alias("_carry"), F.count("*").over(earlier_blocks).alias("_earlier"))
-        .where(F.col("_earlier") > 0)
-    )
+    if block is None:
+        # The bounds of the ranges are sampled, so the numbered rows must be stored to be reread.
+        ranges = df.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
+        stored = materialize(ranges)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocked = stored.repartitionById(tasks, BLOCK)
+        # Only the first group of a range can have begun earlier: at most one row per task.
+        carried = F.broadcast(_carried(stored, folds, by))
+    else:
+        blocked = df.withColumn(BLOCK, block)
+        carried = _carried(blocked, folds, by)
 
     so_far = (
-        Window.partitionBy(*keys)
+        Window.partitionBy(*by, BLOCK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_self else -1)
     )
@@ -79,15 +75,23 @@ def running(
     whole = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()}
     return (
         blocked.withColumns(local)
-        .join(carried, keys, "left")
+        .join(carried, [*by, BLOCK], "left")
         .withColumns(whole)
         .select(*df.columns, *folds)
     )
 
 
-def _in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number even, ordered ranges of rows. Their bounds are sampled, so the result is stored."""
-    return materialize(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+def _carried(blocked: DataFrame, folds: Mapping[str, Fold], by: Sequence[str]) -> DataFrame:
+    """For each block of a group but its first, the folds over all earlier blocks."""
+    earlier = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (fold.aggregate(name).over(earlier).alias(name) for name, fold in folds.items())
+    has_earlier = F.count("*").over(earlier) > 0
+    return (
+        blocked.groupBy(*by, BLOCK)
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .select(*by, BLOCK, F.when(has_earlier, F.struct(*carry)).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
 
 
 def with_overlap(df: DataFrame, position: Column, reach: int, block_size: int) -> DataFrame:

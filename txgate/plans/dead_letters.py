@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.functions.text import fold_label, non_empty
-from txgate.functions.times import normalise_utc, utc_date
+from txgate.functions.times import normalise_utc
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key
 from txgate.operators.ranking import top_per_group
 from txgate.operators.rules import DEAD_LETTER, VALID
-from txgate.sources.json_lines import write_lines
-from txgate.sources.tables import ARRIVAL_ORDER, POSITION, seen_between
-from txgate.sources.workspace import concurrently, materialize, new_folder, store
+from txgate.session import concurrently
+from txgate.sources.tables import ARRIVAL_ORDER, POSITION, ingest_date, seen_between
+from txgate.sources.workspace import materialize, new_folder, store
 from txgate.transactions import FIELDS, IDENTITY, SOURCES, read_input, read_output
 
 UNREADABLE = "UNREADABLE"
@@ -27,7 +27,7 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = F.array_distinct(rules.split_reason(_stored_reason()))
     return (
         read_output(spark, data_dir, DEAD_LETTER)
-        .groupBy(utc_date("ingest_time").alias("ingest_date"), "payload", "user_id", "stored_reason")
+        .groupBy(ingest_date(), "payload", "user_id", "stored_reason")
         .agg(F.count("*").alias("messages"), *seen_between())
         .withColumn("error_code", F.explode(codes))
         .groupBy("ingest_date", "error_code")
@@ -53,16 +53,16 @@ def mend(records: DataFrame) -> DataFrame:
 
 
 def repair_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Mend and recheck each dead letter; replace `replay`, `parked` and `outcomes` in the output."""
+    """Mend and recheck each dead letter; write the tables `replay`, `parked` and `outcomes`."""
     output = output or new_folder(spark, "repaired")
     checked = transactions.check(mend(read_output(spark, data_dir, DEAD_LETTER)))
     kept = checked.select(*POSITION, *FIELDS, "error_reason", "is_valid")
-    outcomes = store(kept, f"{output}/outcomes")
+    outcomes = store(kept, output, "outcomes")
     released, parked = rules.route(outcomes)
     concurrently(
         spark,
-        lambda: write_lines(transactions.encode(released, extra=()), f"{output}/replay"),
-        lambda: write_lines(transactions.encode(parked), f"{output}/parked"),
+        lambda: store(transactions.encode(released, extra=()), output, "replay"),
+        lambda: store(transactions.encode(parked), output, "parked"),
     )
     outcome = F.when(F.col("is_valid"), "released").otherwise("parked")
     return outcomes.withColumn("outcome", outcome).drop("is_valid")

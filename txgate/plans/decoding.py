@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.functions.json_text import non_long_type
 from txgate.operators import rules
-from txgate.sources.json_lines import write_lines
 from txgate.sources.tables import POSITION
-from txgate.sources.workspace import new_folder
-from txgate.transactions import FIELDS, STANDARD_CHECKS, read_archive, read_input
+from txgate.sources.workspace import new_folder, store
+from txgate.transactions import FIELDS, each_once, read_archive, read_input
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,19 +19,22 @@ def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived record's raw timestamp and the UTC instant it names, if any."""
-    return transactions.with_event_time(read_archive(spark, data_dir, "raw_timestamp"))
+    return transactions.with_event_time(each_once(read_archive(spark, data_dir), "raw_timestamp"))
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived record's error codes, validity flag and joined reason."""
-    checked = transactions.check(read_archive(spark, data_dir, *FIELDS))
-    return checked.select(*POSITION, "validation_errors", "is_valid", "error_reason")
+    checked = transactions.check(read_archive(spark, data_dir))
+    codes = rules.split_reason("error_reason").alias("validation_errors")
+    verdict = ("is_valid", "error_reason")
+    return each_once(checked, *verdict).select(*POSITION, codes, *verdict)
 
 
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first archived copy of each identity, and how many copies there were."""
-    firsts = transactions.first_arrivals(read_archive(spark, data_dir), copies=F.count("*"))
-    return firsts.select(*POSITION, "ingest_time", *FIELDS, "copies")
+    records = each_once(read_archive(spark, data_dir), "ingest_time", *FIELDS)
+    firsts = transactions.first_arrivals(records, copies=F.count("*"))
+    return firsts.select(*records.columns, "copies")
 
 
 def check_amount_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +49,14 @@ def check_amount_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def as_input_messages(archive: DataFrame) -> DataFrame:
+    """One message per archived record, in the column `value`, as a producer would send it."""
+    return transactions.encode(each_once(archive, *FIELDS), extra=())
+
+
 def publish_archive_as_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the archive as input messages, to replay history; returns the messages as stored."""
-    messages = transactions.encode(read_archive(spark, data_dir, *FIELDS), extra=())
-    return write_lines(messages, output or new_folder(spark, "archive-messages"))
+    messages = as_input_messages(read_archive(spark, data_dir))
+    return store(messages, output or new_folder(spark, "archive"), "messages")

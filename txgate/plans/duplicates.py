@@ -10,15 +10,26 @@ from txgate.functions.times import DAY, SECOND
 from txgate.operators.chains import find_chains
 from txgate.operators.running import trailing_sums
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION
+from txgate.sources.workspace import materialize
 from txgate.transactions import FIELDS, IDENTITY, MAX_AMOUNT, read_accepted_history, read_archive
 
 
+def _possibly_resent(records: DataFrame) -> DataFrame:
+    """Rule out, with a narrow shuffle, the great majority of records that nothing repeats.
+
+    Identities are compared by hash here. A collision only lets a few more records through.
+    """
+    hashed = records.withColumn("identity_hash", F.xxhash64(*IDENTITY))
+    shared = hashed.groupBy("identity_hash").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(materialize(shared), "identity_hash", "left_semi")
+
+
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived identities whose copies differ in amount or source, and the kind of conflict."""
     arrival = F.struct(*ARRIVAL_ORDER)
+    resent = _possibly_resent(read_archive(spark, data_dir).where(transactions.has_user()))
     variants = (
-        read_archive(spark, data_dir)
-        .where(transactions.has_user())
+        transactions.each_once(resent, "ingest_time", *FIELDS)
         .groupBy(*FIELDS)
         .agg(F.count("*").alias("copies"), F.min(arrival).alias("from"), F.max(arrival).alias("to"))
     )

@@ -7,7 +7,7 @@ from txgate import transactions
 from txgate.functions.times import HOUR, floor_time, utc_date
 from txgate.operators import rules, windows
 from txgate.operators.membership import build_filter, probe_filter
-from txgate.sources.workspace import cached, new_folder, store
+from txgate.sources.workspace import new_folder, store
 from txgate.transactions import IDENTITY, read_accepted_history
 
 # 2^14 registers: a standard error of 0.8%, in at most 16 KB per hour.
@@ -27,7 +27,7 @@ def approx_active_users(spark: SparkSession, data_dir: str, output: str | None =
         )
     )
     return (
-        store(hourly, output or new_folder(spark, "user-sketches"))
+        store(hourly, output or new_folder(spark, "active-users"), "hourly-sketches")
         .select("*", windows.each_grain("hour_start"))
         .groupBy("grain", "period_start")
         .agg(
@@ -56,8 +56,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seen_before(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen each input identity against a stored Bloom filter of the valid topic's identities."""
     delivered = transactions.read_output(spark, data_dir, rules.VALID).select(*IDENTITY).dropna()
-    with cached(delivered):
-        summary = store(build_filter(delivered, IDENTITY), output or new_folder(spark, "seen"))
+    bloom = build_filter(delivered, IDENTITY)
+    summary = store(bloom, output or new_folder(spark, "seen"), "bloom-filter")
     identities = transactions.read_input(spark, data_dir).select(*IDENTITY).dropna()
     counted = identities.groupBy(*IDENTITY).agg(F.count("*").alias("copies"))
     return probe_filter(counted, IDENTITY, summary, "maybe_seen")

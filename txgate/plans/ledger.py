@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.functions.times import DAY, period_number
-from txgate.operators import rules
 from txgate.operators.dedup import first_per_key
 from txgate.sources.tables import FIELDS_SCHEMA, POSITION
 from txgate.sources.versioned_table import Change, VersionedTable
@@ -14,75 +13,34 @@ from txgate.transactions import FIELDS, IDENTITY
 
 _FIRST_ARRIVAL = ("first_seen", *POSITION)
 _FIRST_COPY = ("amount", "source", "event_time", *_FIRST_ARRIVAL)
-
-
-def _entries(valid: DataFrame) -> DataFrame:
-    return valid.select(
-        *FIELDS,
-        "event_time",
-        *POSITION,
-        F.col("ingest_time").alias("first_seen"),
-        F.col("ingest_time").alias("last_seen"),
-        F.lit(1).cast("long").alias("copies"),
-    )
+_OUTCOME_TYPE = "STRUCT<number: BIGINT, action: STRING, disputed: BOOLEAN>"
+_SCHEMA = (
+    f"{FIELDS_SCHEMA}, event_time TIMESTAMP, partition_id BIGINT, log_offset BIGINT, "
+    f"first_seen TIMESTAMP, last_seen TIMESTAMP, copies BIGINT, last_merge {_OUTCOME_TYPE}"
+)
 
 
 class Ledger:
     """Laid out by day of event time. An identity fixes its day, so updates touch only theirs."""
 
-    _SCHEMA = (
-        f"{FIELDS_SCHEMA}, event_time TIMESTAMP, partition_id BIGINT, log_offset BIGINT, "
-        "first_seen TIMESTAMP, last_seen TIMESTAMP, copies BIGINT, "
-        "last_merge STRUCT<number: BIGINT, action: STRING, disputed: BOOLEAN>"
-    )
-
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, self._SCHEMA, period_number("event_time", DAY))
+        self._table = VersionedTable(spark, path, _SCHEMA, period_number("event_time", DAY))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def load(self, valid: DataFrame, batch_id: int) -> None:
         """Add a batch of the valid topic. The earliest copy wins, in whichever batch it comes."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return first_per_key(
-                stored.unionByName(new, allowMissingColumns=True),
-                IDENTITY,
-                _FIRST_ARRIVAL,
-                last_seen=F.max("last_seen"),
-                copies=F.sum("copies"),
-                last_merge=F.max("last_merge"),
-            )
-
-        self._table.merge(_entries(valid), combine, Change("load", batch_id))
+        self._table.merge(
+            _earliest(_entries(valid, outcome=F.lit(None))),
+            lambda stored, new: _earliest(stored.unionByName(new)),
+            Change("load", batch_id),
+        )
 
     def merge(self, accepted: DataFrame, number: int) -> None:
         """Upsert transactions with distinct identities. A stored entry wins over a resend."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            was_stored, is_offered = F.col("old.copies").isNotNull(), F.col("new.copies").isNotNull()
-
-            def first_copy(name: str) -> Column:
-                old, offered = F.col(f"old.{name}"), F.col(f"new.{name}")
-                return F.when(was_stored, old).otherwise(offered).alias(name)
-
-            agrees = F.struct("old.amount", "old.source") == F.struct("new.amount", "new.source")
-            outcome = F.struct(
-                F.lit(number).cast("long").alias("number"),
-                F.when(was_stored, "matched").otherwise("inserted").alias("action"),
-                (was_stored & ~agrees).alias("disputed"),
-            )
-            joined = stored.alias("old").join(new.alias("new"), list(IDENTITY), "full")
-            return joined.select(
-                *IDENTITY,
-                *map(first_copy, _FIRST_COPY),
-                F.greatest("old.last_seen", "new.last_seen").alias("last_seen"),
-                (F.zeroifnull("old.copies") + F.zeroifnull("new.copies")).alias("copies"),
-                F.when(is_offered, outcome).otherwise(F.col("last_merge")).alias("last_merge"),
-            )
-
-        self._table.merge(_entries(accepted), combine, Change("merge", number))
+        inserted = F.struct(F.lit(number), F.lit("inserted"), F.lit(False))
+        self._table.merge(_entries(accepted, inserted), _match, Change("merge", number))
 
     def after_merge(self, number: int) -> DataFrame:
         """Every entry, with what the latest merge, of the given number, did to it."""
@@ -98,18 +56,59 @@ class Ledger:
         )
 
 
-def read_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the stored valid topic that really pass the checks, repeats included."""
-    messages = transactions.read_output(spark, data_dir, rules.VALID)
-    passing, _ = rules.route(transactions.check(messages))
-    return passing
+def _entries(valid: DataFrame, outcome: Column) -> DataFrame:
+    return valid.select(
+        *FIELDS,
+        "event_time",
+        *POSITION,
+        F.col("ingest_time").alias("first_seen"),
+        F.col("ingest_time").alias("last_seen"),
+        F.lit(1).cast("long").alias("copies"),
+        outcome.cast(_OUTCOME_TYPE).alias("last_merge"),
+    )
+
+
+def _earliest(entries: DataFrame) -> DataFrame:
+    return first_per_key(
+        entries,
+        IDENTITY,
+        _FIRST_ARRIVAL,
+        last_seen=F.max("last_seen"),
+        copies=F.sum("copies"),
+        last_merge=F.max("last_merge"),
+    )
+
+
+def _match(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    was_stored, is_offered = F.col("old.copies").isNotNull(), F.col("new.copies").isNotNull()
+
+    def stored_first(name: str) -> Column:
+        return F.when(was_stored, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}"))
+
+    differs = F.struct("old.amount", "old.source") != F.struct("new.amount", "new.source")
+    matched = F.col("new.last_merge").withField("action", F.lit("matched"))
+    outcome = F.when(was_stored & is_offered, matched.withField("disputed", differs))
+    return (
+        stored.alias("old")
+        .join(offered.alias("new"), list(IDENTITY), "full")
+        .select(
+            *IDENTITY,
+            *(stored_first(name).alias(name) for name in _FIRST_COPY),
+            F.greatest("old.last_seen", "new.last_seen").alias("last_seen"),
+            (F.zeroifnull("old.copies") + F.zeroifnull("new.copies")).alias("copies"),
+            outcome.otherwise(stored_first("last_merge")).alias("last_merge"),
+        )
+    )
 
 
 def merge_new_transactions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, number: int = 1
 ) -> DataFrame:
-    """Upsert new input into the ledger of earlier runs, catching resends of any age."""
+    """Upsert new input into the ledger of earlier runs, catching resends of any age.
+
+    `number` names the increment. Give each new one a higher number; a repeated one is skipped.
+    """
     ledger = Ledger(spark, output or new_folder(spark, "ledger"))
-    ledger.load(read_delivered(spark, data_dir), batch_id=0)
-    ledger.merge(transactions.accepted(transactions.read_input(spark, data_dir)), number=1)
-    return ledger.after_merge(1)
+    ledger.load(transactions.read_delivered(spark, data_dir), batch_id=0)
+    ledger.merge(transactions.accepted(transactions.read_input(spark, data_dir)), number)
+    return ledger.after_merge(number)

@@ -8,11 +8,19 @@ from txgate import transactions
 from txgate.functions.json_text import member_types
 from txgate.functions.numbers import sum_if
 from txgate.functions.text import fold_label, non_empty, shape
-from txgate.functions.times import HOUR, floor_time, parse_utc, utc_date
+from txgate.functions.times import HOUR, floor_time, parse_utc
 from txgate.operators import rules
 from txgate.operators.ranking import commonest, top_per_group
-from txgate.sources.tables import read_messages, seen_between
-from txgate.transactions import FIELDS, MEMBERS, SOURCES, STANDARD_CHECKS, read_archive, read_input
+from txgate.sources.tables import ingest_date, read_log, seen_between
+from txgate.transactions import (
+    FIELDS,
+    MEMBERS,
+    SOURCES,
+    STANDARD_CHECKS,
+    each_once,
+    read_archive,
+    read_input,
+)
 
 
 def rule_hits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +47,8 @@ def rule_hits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived day and field: nulls, empties, distinct values, longest and commonest value."""
-    texts = read_archive(spark, data_dir).select(
-        utc_date("ingest_time").alias("ingest_date"), *(F.col(f).cast("string") for f in FIELDS)
-    )
+    records = each_once(read_archive(spark, data_dir), ingest_date(), *FIELDS)
+    texts = records.withColumn("amount", F.col("amount").cast("string"))
     value = F.col("value")
     return (
         texts.unpivot("ingest_date", list(FIELDS), "field_name", "value")
@@ -72,7 +79,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     members = F.inline(member_types(F.col("payload").cast("string")))
     return (
-        read_messages(spark, data_dir, "txn_messages")
+        read_log(spark, data_dir, "txn_messages")
         .select("ingest_time", members.alias("member_name", "json_type"))
         .groupBy(member, found)
         .agg(F.count("*").alias("messages"), *seen_between())
@@ -83,9 +90,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_timestamp_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable archived timestamps grouped by layout, to show which formats need fixing."""
     raw = F.col("raw_timestamp")
+    unreadable = read_archive(spark, data_dir).where(raw.isNotNull() & parse_utc(raw).isNull())
     return (
-        read_archive(spark, data_dir, "ingest_time", "user_id", "raw_timestamp")
-        .where(raw.isNotNull() & parse_utc(raw).isNull())
+        each_once(unreadable, "ingest_time", "user_id", raw)
         .groupBy(shape(raw).alias("shape"))
         .agg(
             F.count("*").alias("records"),
@@ -101,7 +108,7 @@ def unknown_source_suggestions(
 ) -> DataFrame:
     """Each rejected source, the allowed one it probably means, and what mapping it would rescue."""
     unknown = rules.one_of("source", SOURCES)
-    records = transactions.check(read_archive(spark, data_dir, *FIELDS).where(unknown.condition))
+    records = transactions.check(read_archive(spark, data_dir).where(unknown.condition))
     candidates = (
         F.struct(
             F.levenshtein(fold_label("source"), F.lit(name)).cast("long").alias("distance"),
@@ -110,7 +117,8 @@ def unknown_source_suggestions(
         for name in SOURCES
     )
     return (
-        records.groupBy("source")
+        each_once(records, "source", "error_reason")
+        .groupBy("source")
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.col("error_reason") == unknown.code).alias("rescuable"),
@@ -125,7 +133,8 @@ def top_rejected_users(spark: SparkSession, data_dir: str, places: int = 10) ->
     """The users with the most rejected records on each archived day, with their usual reason."""
     checked = transactions.check(read_archive(spark, data_dir).where(transactions.has_user()))
     users = (
-        checked.groupBy(utc_date("ingest_time").alias("ingest_date"), "user_id", "error_reason")
+        each_once(checked, ingest_date(), "user_id", "error_reason")
+        .groupBy("ingest_date", "user_id", "error_reason")
         .count()
         .groupBy("ingest_date", "user_id")
         .agg(

@@ -1,6 +1,7 @@
 """Batch jobs that check records and write them to valid and dead-letter outputs.
 
-Each writes below `output`, or to a fresh place in the shared folder if none is given.
+Each writes the table `routed` below `output`, or below a fresh place in the shared folder if none
+is given. The table has one folder per destination, so all outputs come from a single pass.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.functions.numbers import sum_if
-from txgate.functions.times import DAY, HOUR, floor_time, shift, utc_date
+from txgate.functions.times import DAY, HOUR, floor_time, shift
 from txgate.operators import rules, windows
 from txgate.operators.rules import DEAD_LETTER, VALID, Rule
-from txgate.sources.json_lines import read_dated_lines, write_lines
-from txgate.sources.tables import ARRIVAL_ORDER, POSITION, read_messages, read_table
-from txgate.sources.workspace import cached, concurrently, materialize, new_folder, store
-from txgate.transactions import FIELDS, IDENTITY, MAX_AMOUNT, MIN_AMOUNT
+from txgate.session import concurrently
+from txgate.sources.json_lines import read_dated_lines
+from txgate.sources.tables import ARRIVAL_ORDER, POSITION, ingest_date, read_log, read_table
+from txgate.sources.workspace import materialize, new_folder, store
+from txgate.transactions import FIELDS, IDENTITY, MAX_AMOUNT, MIN_AMOUNT, read_archive
 
+ROUTED = "routed"
 EVENT_TYPES = ("click", "view", "purchase", "signup")
+
+# Destinations besides the valid and the dead-letter output.
 QUARANTINE = "quarantine"
 PUBLISHED = "published"
 HELD = "held"
@@ -40,32 +45,27 @@ def _valid_amount() -> Column:
 
 
 def route_and_report(messages: DataFrame, output: str) -> DataFrame:
-    """Replace `valid`, `dlq` and `report` below the output folder; returns the stored report."""
-    with cached(_checked_firsts(transactions.decode_fields(messages))) as checked:
-        valid, rejected = rules.route(checked)
-        with cached(windows.window_totals(valid)) as totals:
-            report, _, _ = concurrently(
-                messages.sparkSession,
-                lambda: store(windows.with_running_total(totals), f"{output}/report"),
-                lambda: write_lines(transactions.encode(valid), f"{output}/{VALID}"),
-                lambda: write_lines(transactions.encode(rejected), f"{output}/{DEAD_LETTER}"),
-            )
-    return report
+    """Write the JSON messages of both outputs and the table `report`; returns the report."""
+    checked = _checked_firsts(transactions.decode_fields(messages))
+    # Time and amount are stored beside each message, so the report need not parse it again.
+    routed = checked.select(transactions.message(), "event_time", "amount", rules.destination())
+    valid = rules.routed_to(store(routed, output, ROUTED, "destination"), VALID)
+    return store(windows.with_running_total(windows.window_totals(valid)), output, "report")
 
 
 def batch_route_and_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Reprocess the stored input topic with nothing late; returns the totals per minute."""
-    messages = read_messages(spark, data_dir, "txn_messages")
+    messages = read_log(spark, data_dir, "txn_messages")
     return route_and_report(messages, output or new_folder(spark, "reprocessed"))
 
 
 def route_records(records: DataFrame, checks: Sequence[Rule], output: str) -> DataFrame:
-    """Check records of any schema and write them to `destination=valid` or `destination=dlq`."""
+    """Check records of any schema and write each to the valid or the dead-letter output."""
     checked = rules.validate(records, checks)
     routed = checked.select(*records.columns, "error_reason", rules.destination())
-    return store(routed, output, "destination")
+    return store(routed, output, ROUTED, "destination")
 
 
 def route_other_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
         F.when(is_object, rules.destination()).otherwise(QUARANTINE).alias("destination"),
     )
     return (
-        store(routed, output, "destination")
+        store(routed, output, ROUTED, "destination")
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("line_count"),
@@ -113,48 +113,50 @@ def ingest_json_folder(spark: SparkSession, path: str, output: str | None = None
     return ingest_lines(read_dated_lines(spark, path), output or new_folder(spark, "ingested"))
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    return records.withColumn("ingest_date", utc_date("ingest_time"))
-
-
 def backfill(archive: DataFrame, output: str) -> None:
-    """Write all history to `<output>/destination=<valid or dlq>/ingest_date=<date>`."""
-    routed = _dated(_checked_firsts(archive)).select(*_STORED, rules.destination(), "ingest_date")
+    """Route all history, with a folder per ingest date below each destination."""
+    routed = _checked_firsts(archive).select(*_STORED, rules.destination(), ingest_date())
     # Rebalancing gives each folder a few full files, and splits an oversized day.
     layout = ("destination", "ingest_date")
-    store(routed.hint("rebalance", *layout), output, *layout)
+    store(routed.hint("rebalance", *layout), output, ROUTED, *layout)
 
 
 def backfill_date(archive: DataFrame, output: str, day: date) -> None:
     """Replace one date of a backfill. Earlier dates are read only for the keys they hold."""
     midnight = F.lit(datetime.combine(day, time(), timezone.utc))
     arrived = F.col("ingest_time")
-    candidates = _checked_firsts(
-        archive.where((arrived >= midnight) & (arrived < shift(midnight, DAY)))
-    )
-    identity = F.struct(*IDENTITY)
-    taken = archive.where(arrived < midnight).select(identity.alias("taken")).distinct()
-    with cached(candidates.join(taken, identity == F.col("taken"), "left_anti")) as firsts:
-        for destination, rows in zip((VALID, DEAD_LETTER), rules.route(firsts)):
-            store(rows.select(*_STORED), f"{output}/destination={destination}/ingest_date={day}")
+    of_the_day = archive.where((arrived >= midnight) & (arrived < shift(midnight, DAY)))
+    candidates = materialize(_checked_firsts(of_the_day))
+
+    # Few earlier records share even a timestamp with this date, and only those are shuffled.
+    stamp, identity = F.xxhash64("raw_timestamp"), F.struct(*IDENTITY)
+    stamps = materialize(candidates.select(stamp.alias("stamp")).distinct())
+    rivals = archive.where(arrived < midnight).join(stamps, stamp == F.col("stamp"), "left_semi")
+    taken = materialize(rivals.select(identity.alias("taken")).distinct())
+    valid, rejected = rules.route(candidates.join(taken, identity == F.col("taken"), "left_anti"))
+
+    def replace(rows: DataFrame, destination: str) -> None:
+        table = f"{output}/{ROUTED}/destination={destination}"
+        store(rows.select(*_STORED), table, f"ingest_date={day}")
+
+    spark = archive.sparkSession
+    concurrently(spark, lambda: replace(valid, VALID), lambda: replace(rejected, DEAD_LETTER))
 
 
 def backfill_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the archive, rerun its last date, and balance input against output per date."""
     output = output or new_folder(spark, "backfill")
     archive = read_table(spark, data_dir, "txn_archive")
-    per_date = _dated(archive).groupBy("ingest_date")
+    per_date = archive.groupBy(ingest_date()).agg(F.count_distinct(*POSITION).alias("records"))
     received, _ = concurrently(
-        spark,
-        lambda: materialize(per_date.agg(F.count_distinct(*POSITION).alias("records"))),
-        lambda: backfill(archive, output),
+        spark, lambda: materialize(per_date), lambda: backfill(archive, output)
     )
     if last_date := received.agg(F.max("ingest_date")).first()[0]:
         backfill_date(archive, output, last_date)
 
     stored = (
         spark.read.schema("amount BIGINT, destination STRING, ingest_date DATE")
-        .parquet(output)
+        .parquet(f"{output}/{ROUTED}")
         .groupBy("ingest_date")
         .agg(
             _rows_in(VALID).alias("valid_rows"),
@@ -174,19 +176,19 @@ def quality_gate_publish(
     spark: SparkSession, data_dir: str, output: str | None = None, max_reject_percent: int = 20
 ) -> DataFrame:
     """Publish each archived hour's valid rows, or hold them all if too many rows were rejected."""
-    firsts = _checked_firsts(read_table(spark, data_dir, "txn_archive"))
+    firsts = materialize(_checked_firsts(read_archive(spark, data_dir)))
+    checked = firsts.withColumn("hour_start", floor_time("ingest_time", HOUR))
     too_many = F.col("rejected") * 100 > F.col("records") * max_reject_percent
-    with cached(firsts.withColumn("hour_start", floor_time("ingest_time", HOUR))) as checked:
-        hours = materialize(
-            checked.groupBy("hour_start")
-            .agg(F.count("*").alias("records"), F.count_if(~F.col("is_valid")).alias("rejected"))
-            .withColumn("status", F.when(too_many, HELD).otherwise(PUBLISHED))
-        )
-        destination = F.when(F.col("is_valid"), F.col("status")).otherwise(DEAD_LETTER)
-        routed = checked.join(hours, "hour_start").select(
-            *_STORED, "hour_start", destination.alias("destination")
-        )
-        stored = store(routed, output or new_folder(spark, "gated"), "destination")
+    hours = materialize(
+        checked.groupBy("hour_start")
+        .agg(F.count("*").alias("records"), F.count_if(~F.col("is_valid")).alias("rejected"))
+        .withColumn("status", F.when(too_many, HELD).otherwise(PUBLISHED))
+    )
+    destination = F.when(F.col("is_valid"), F.col("status")).otherwise(DEAD_LETTER)
+    routed = checked.join(hours, "hour_start").select(
+        *_STORED, "hour_start", destination.alias("destination")
+    )
+    stored = store(routed, output or new_folder(spark, "gated"), ROUTED, "destination")
     counts = stored.groupBy("hour_start").agg(
         _rows_in(PUBLISHED).alias("published_rows"), _rows_in(HELD).alias("held_rows")
     )

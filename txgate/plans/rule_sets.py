@@ -8,30 +8,41 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.functions.numbers import sum_if
 from txgate.operators import rules
-from txgate.operators.records import with_computed
-from txgate.sources.tables import POSITION, read_table
-from txgate.sources.workspace import collect_settings
-from txgate.transactions import FIELDS, STANDARD_CHECKS, Checks, read_archive
+from txgate.sources.tables import read_table
+from txgate.transactions import STANDARD_CHECKS, Checks, each_once, read_archive
+
+# Rule sets are written by people and don't grow with the traffic. A longer table is a mistake.
+MAX_RULE_SETS = 1000
 
 
 class RuleSet(NamedTuple):
-    id: int
+    id: int | None
     effective_micros: int | None
     checks: Checks
 
+    def as_struct(self) -> Column:
+        sources = None if self.checks.sources is None else list(self.checks.sources)
+        return F.struct(
+            F.lit(self.id).cast("long").alias("rule_set_id"),
+            F.lit(self.checks.min_amount).cast("long").alias("min_amount"),
+            F.lit(self.checks.max_amount).cast("long").alias("max_amount"),
+            F.lit(sources).cast("array<string>").alias("sources"),
+            F.lit(self.checks.source_required).alias("source_required"),
+        )
+
 
 def load_rule_sets(table: DataFrame) -> list[RuleSet]:
     """Turn the rows of the settings table into checks, so that applying them needs no join."""
-    rows = collect_settings(
-        table.select(
-            "rule_set_id",
-            F.unix_micros("effective_from"),
-            "min_amount",
-            "max_amount",
-            F.array_compact("allowed_sources"),
-            "source_required",
-        )
-    )
+    rows = table.select(
+        "rule_set_id",
+        F.unix_micros("effective_from"),
+        "min_amount",
+        "max_amount",
+        F.array_compact("allowed_sources"),
+        "source_required",
+    ).take(MAX_RULE_SETS + 1)
+    if len(rows) > MAX_RULE_SETS:
+        raise ValueError(f"expected at most {MAX_RULE_SETS} rule sets")
     return [RuleSet(set_id, since, Checks(*settings)) for set_id, since, *settings in rows]
 
 
@@ -40,23 +51,29 @@ def rule_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "rule_sets")
     rule_sets = load_rule_sets(table)
     standard = F.col("is_valid")
+
     # One digit per rule set, so that rows collapse before they are multiplied by the sets.
-    flips = (F.when(rules.passes(s.checks.rules()) != standard, "1").otherwise("0") for s in rule_sets)
+    digits = (
+        F.when(rules.passes(rule_set.checks.rules()) != standard, "1").otherwise("0")
+        for rule_set in rule_sets
+    )
+    checked = transactions.check(read_archive(spark, data_dir))
+    judged = checked.withColumn("flips", F.concat(*digits))
+    affected_user = F.when(F.col("flips").contains("1"), F.col("user_id")).alias("user_id")
     patterns = (
-        transactions.check(read_archive(spark, data_dir, *FIELDS))
-        .withColumn("flips", F.concat(*flips))
-        .withColumn("user_id", F.when(F.col("flips").contains("1"), F.col("user_id")))
+        each_once(judged, "is_valid", "flips", affected_user)
         .groupBy("is_valid", "flips", "user_id")
         .count()
     )
+
     set_ids = F.lit([rule_set.id for rule_set in rule_sets]).cast("array<bigint>")
-    per_set = patterns.select("*", F.posexplode(set_ids).alias("index", "rule_set_id"))
     flipped = F.substring("flips", F.col("index") + 1, 1) == "1"
     return (
-        per_set.unionByName(table.select("rule_set_id"), allowMissingColumns=True)
+        patterns.select("*", F.posexplode(set_ids).alias("index", "rule_set_id"))
+        .unionByName(table.select("rule_set_id"), allowMissingColumns=True)
         .groupBy("rule_set_id")
         .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("records"),
+            F.zeroifnull(F.sum("count")).alias("records"),
             sum_if(standard != flipped, "count").alias("valid_rows"),
             sum_if(flipped & ~standard, "count").alias("newly_valid"),
             sum_if(flipped & standard, "count").alias("newly_rejected"),
@@ -65,24 +82,24 @@ def rule_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_by_rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived record's verdict under the rule set that was in force when it arrived."""
-    rule_sets = load_rule_sets(read_table(spark, data_dir, "rule_sets"))
-    dated = [rule_set for rule_set in rule_sets if rule_set.effective_micros is not None]
-    newest_first = sorted(dated, key=lambda s: (s.effective_micros, s.id), reverse=True)
-
-    def judged(set_id: int | None, checks: Checks) -> Column:
-        return F.struct(
-            F.lit(set_id).cast("long").alias("rule_set_id"),
-            rules.error_reason(checks.rules()).alias("error_reason"),
-        )
+def check_as_of_arrival(records: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
+    """Add the `rule_set_id` in force at each record's `ingest_time`, and the verdict under it.
 
+    Before the first dated set the id is null and the standard checks hold.
+    """
+    dated = [rule_set for rule_set in rule_sets if rule_set.effective_micros is not None]
+    dated.sort(key=lambda rule_set: (rule_set.effective_micros, rule_set.id), reverse=True)
     arrived = F.unix_micros("ingest_time")
-    choices = (F.when(arrived >= s.effective_micros, judged(s.id, s.checks)) for s in newest_first)
-    records = transactions.with_event_time(read_archive(spark, data_dir))
-    return with_computed(records, verdict=F.coalesce(*choices, judged(None, STANDARD_CHECKS))).select(
-        *POSITION,
-        "verdict.rule_set_id",
-        F.col("verdict.error_reason").isNull().alias("is_valid"),
-        "verdict.error_reason",
+    in_force = F.coalesce(
+        *(F.when(arrived >= rule_set.effective_micros, rule_set.as_struct()) for rule_set in dated),
+        RuleSet(None, None, STANDARD_CHECKS).as_struct(),
     )
+    checks = Checks(*map(F.col, ("min_amount", "max_amount", "sources", "source_required")))
+    return transactions.check(records.select("*", F.inline(F.array(in_force))), checks)
+
+
+def validate_by_rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived record's verdict under the rule set that was in force when it arrived."""
+    rule_sets = load_rule_sets(read_table(spark, data_dir, "rule_sets"))
+    checked = check_as_of_arrival(read_archive(spark, data_dir), rule_sets)
+    return each_once(checked, "rule_set_id", "is_valid", "error_reason")

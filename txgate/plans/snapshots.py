@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txgate import transactions
+from txgate.functions.times import DAY, period_number
 from txgate.operators import rules, windows
 from txgate.operators.running import greatest, running
 from txgate.operators.windows import FIGURES
-from txgate.plans.ledger import read_delivered
 from txgate.sources.tables import read_table
 from txgate.sources.versioned_table import Change, VersionedTable
 from txgate.sources.workspace import new_folder
-from txgate.transactions import IDENTITY
+from txgate.transactions import IDENTITY, read_delivered
 
 
 def snapshot_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,42 +77,55 @@ def reconcile_report_with_valid_topic(spark: SparkSession, data_dir: str) -> Dat
 
 
 class MinuteTotals:
-    """Stored totals per minute. Any addition shifts later running totals, so it is one part."""
+    """Stored totals per minute, laid out by day, to which numbered increments are added."""
 
     _SCHEMA = (
         "window_start TIMESTAMP, transaction_count BIGINT, total_amount BIGINT, "
-        "running_total BIGINT, merge_action STRING"
+        "inserted_by BIGINT, updated_by BIGINT"
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, self._SCHEMA)
-
-    def read(self) -> DataFrame:
-        """Every minute, with what the latest addition did to it."""
-        return self._table.read()
+        self._table = VersionedTable(spark, path, self._SCHEMA, period_number("window_start", DAY))
 
     def add(self, totals: DataFrame, number: int) -> None:
         """Add figures to their minutes, however old. A number is only ever applied once."""
-        increment = totals.select("window_start", *FIGURES)
+        stamp = F.lit(number).cast("long")
+        increment = totals.withColumns({"inserted_by": stamp, "updated_by": stamp})
         self._table.merge(increment, self._combine, Change("add", number))
 
+    def after_adding(self, number: int) -> DataFrame:
+        """Every minute, with what the latest increment, of the given number, did to it.
+
+        The running total is not stored, as one late transaction would change all later rows.
+        """
+        action = (
+            F.when(F.col("inserted_by") == number, "inserted")
+            .when(F.col("updated_by") == number, "updated")
+            .otherwise("untouched")
+        )
+        return windows.with_running_total(self._table.read()).select(
+            "window_start", *FIGURES, "running_total", action.alias("merge_action")
+        )
+
     @staticmethod
-    def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        is_new = F.col("merge_action").isNull()
-        action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
-        return windows.with_running_total(
-            stored.unionByName(new, allowMissingColumns=True)
+    def _combine(stored: DataFrame, increment: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(increment)
             .groupBy("window_start")
-            .agg(*windows.summed_figures(), action.otherwise("untouched").alias("merge_action"))
+            .agg(
+                *windows.summed_figures(),
+                F.min("inserted_by").alias("inserted_by"),
+                F.max("updated_by").alias("updated_by"),
+            )
         )
 
 
 def upsert_window_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, number: int = 1
 ) -> DataFrame:
     """Add new input that no earlier run has counted to the stored totals per minute.
 
-    The increment is offered twice, as a retried job would do, and counts once.
+    `number` names the increment. It is offered twice, as a retried job would do, and counts once.
     """
     table = MinuteTotals(spark, output or new_folder(spark, "minute-totals"))
     table.add(reported_totals(read_table(spark, data_dir, "window_snapshots")), number=0)
@@ -120,6 +133,6 @@ def upsert_window_totals(
     counted = transactions.read_output(spark, data_dir, rules.VALID).select(*IDENTITY).distinct()
     accepted = transactions.accepted(transactions.read_input(spark, data_dir))
     increment = windows.window_totals(accepted.join(counted, list(IDENTITY), "left_anti"))
-    table.add(increment, number=1)
-    table.add(increment, number=1)
-    return table.read()
+    table.add(increment, number)
+    table.add(increment, number)
+    return table.after_adding(number)

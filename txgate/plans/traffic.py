@@ -11,6 +11,7 @@ from txgate.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
+    WEEK,
     elapsed,
     floor_time,
     micros,
@@ -33,6 +34,9 @@ def totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_accepted_history(spark, data_dir)
         .groupBy(hour, source_label(), "user_id")
         .agg(*windows.count_and_sum(), F.max("amount").alias("max_amount"))
+        # A user now has only a few rows per hour. Bringing them together before they are copied
+        # into six groups lets the users be counted without shuffling the copies.
+        .repartition("user_id")
         .select("*", windows.each_grain("hour_start"))
         .withColumn("source", F.explode(F.array("source", F.lit("all"))))
         .groupBy("grain", "period_start", "source")
@@ -71,7 +75,8 @@ def transaction_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         order,
     )
     per_user = {"user_running_count": count, "user_running_amount": amount}
-    return running(overall, per_user, order, by=["user_id"])
+    # Deduplication leaves a user at most four spellings of any second, which bounds a week.
+    return running(overall, per_user, order, by=["user_id"], block=period_number("event_time", WEEK))
 
 
 def _archive_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

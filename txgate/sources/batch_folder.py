@@ -1,4 +1,4 @@
-"""An append-only table that takes each micro-batch exactly once."""
+"""An append-only Parquet table that takes each micro-batch exactly once."""
 
 from typing import Any
 
@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from txgate.sources.folders import Folder
 
+_NOTES = "_notes.json"
+
 
 class BatchFolder:
     """One subfolder per batch. A batch appears whole or not at all, and only once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._schema = schema
-        self._format = file_format
         self._folder = Folder(spark, path)
         self._folder.create()
 
@@ -31,25 +32,27 @@ class BatchFolder:
         if notes:
             rows = rows.observe(observation, *(note.alias(name) for name, note in notes.items()))
         with self._folder.publishing(_name(batch_id)) as draft:
-            rows.write.format(self._format).save(self._folder / draft)
+            rows.write.parquet(self._folder / draft)
             if notes:
-                self._folder.write_json(f"{draft}/_notes.json", observation.get)
+                self._folder.write_json(f"{draft}/{_NOTES}", observation.get)
 
     def notes(self, batch_id: int) -> dict[str, Any]:
-        return self._folder.read_json(f"{_name(batch_id)}/_notes.json")
+        return self._folder.read_json(f"{_name(batch_id)}/{_NOTES}")
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        reader = self._spark.read.format(self._format).schema(self._schema)
-        return reader.load(self._folder / _name(batch_id))
+        return self._spark.read.schema(self._schema).parquet(self._folder / _name(batch_id))
 
     def read(self) -> DataFrame:
         """All rows, each with the id of its batch in `batch`."""
-        reader = self._spark.read.format(self._format).schema(f"{self._schema}, batch BIGINT")
-        return reader.load(self._folder.path)
+        return self._spark.read.schema(f"{self._schema}, batch BIGINT").parquet(self._folder.path)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The rows of `read` as a stream, in the given session.
 
-    def read_stream(self) -> DataFrame:
-        reader = self._spark.readStream.format(self._format).schema(self._schema)
-        return reader.load(self._folder / "batch=*")
+        Batches are listed by a pattern, which lets the listing pass over one that has just expired.
+        """
+        reader = spark.readStream.schema(f"{self._schema}, batch BIGINT")
+        return reader.option("basePath", self._folder.path).parquet(self._folder / "batch=*")
 
     def expire(self, before: int) -> None:
         """Remove the earlier batches that this object wrote."""

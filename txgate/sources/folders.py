@@ -8,16 +8,19 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A folder and the few operations on its entries that DataFrame writers don't offer.
 
-    Like Spark's own checkpoints, publishing relies on a rename being atomic.
+    Like Spark's own checkpoints, publishing relies on a rename being atomic. The only entries
+    that can be deleted are those that this very object has published.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
         self._made: set[str] = set()
@@ -25,9 +28,6 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _entry(self, name: str) -> Any:
-        return self._hadoop_path(self / name)
-
     def create(self, below: str = "") -> None:
         self._files.mkdirs(self._entry(below))
 
@@ -38,7 +38,8 @@ class Folder:
         """The visible entries here or in a subfolder, sorted; none if it does not exist."""
         if not self.has(below):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._entry(below)))
+        entries = self._files.listStatus(self._entry(below))
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_json(self, name: str) -> Any:
@@ -49,34 +50,49 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
+        """Write a small file, which must not exist yet."""
         stream = self._files.create(self._entry(name), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
 
-    def reveal(self, draft: str, name: str) -> None:
-        """Publish an entry that the caller has just written, under a name that must be free."""
-        if self.has(name):
-            raise FileExistsError(self / name)
-        if not self._files.rename(self._entry(draft), self._entry(name)):
-            raise OSError(f"could not rename {self / draft} to {self / name}")
-        self._made.add(name)
-
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
-        """Give a hidden name to write to, and reveal it under `name` once it is complete."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+    def publishing(self, name: str, *, supersede: bool = False) -> Iterator[str]:
+        """Give a hidden name to write to, and reveal it under `name` once it is complete.
+
+        With `supersede`, an earlier entry of that name is kept under `_superseded`, where
+        readers don't look, so that a bad run can be rolled back.
+        """
+        attempt = uuid.uuid4().hex
+        draft = f"_draft-{attempt}"
         yield draft
+        if supersede and self.has(name):
+            self.create(f"{SUPERSEDED}/{attempt}")
+            self._rename(name, f"{SUPERSEDED}/{attempt}/{name}")
         self.reveal(draft, name)
 
+    def reveal(self, draft: str, name: str) -> None:
+        """Publish an entry that the caller has just written, under a name that must be free."""
+        self._rename(draft, name)
+        self._made.add(name)
+
     def published(self) -> set[str]:
-        """The entries that this very object has published and not yet withdrawn."""
+        """The entries that this object has published and not yet withdrawn."""
         return set(self._made)
 
     def withdraw(self, name: str) -> None:
-        """Delete an entry that this very object published. Nothing else can be deleted."""
+        """Delete an entry that this object published."""
         if name not in self._made:
             raise PermissionError(f"{self / name} was not written by this run")
         self._files.delete(self._entry(name), True)
         self._made.remove(name)
+
+    def _entry(self, name: str) -> Any:
+        return self._hadoop_path(self / name)
+
+    def _rename(self, old: str, new: str) -> None:
+        if self.has(new):
+            raise FileExistsError(self / new)
+        if not self._files.rename(self._entry(old), self._entry(new)):
+            raise OSError(f"could not rename {self / old} to {self / new}")

@@ -16,9 +16,3 @@ def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("payload"),
     )
-
-
-def write_lines(messages: DataFrame, path: str) -> DataFrame:
-    """Replace the folder's content by one line per message, and return it as stored."""
-    messages.write.mode("overwrite").text(path)
-    return messages.sparkSession.read.text(path)

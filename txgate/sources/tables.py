@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txgate.functions.times import utc_date
+
 POSITION = ("partition_id", "log_offset")
 ARRIVAL_ORDER = ("ingest_time", *POSITION)
 
@@ -31,6 +33,10 @@ SCHEMAS = {
 }
 
 
+def ingest_date() -> Column:
+    return utc_date("ingest_time").alias("ingest_date")
+
+
 def seen_between() -> list[Column]:
     """Aggregates for the first and last arrival in a group of log rows."""
     return [F.min("ingest_time").alias("first_seen"), F.max("ingest_time").alias("last_seen")]
@@ -41,19 +47,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored topic whose payloads are about to be parsed.
+def read_log(
+    spark: SparkSession, data_dir: str, name: str, splits_per_core: float = 0.5
+) -> DataFrame:
+    """Read a table of log records that are about to be parsed or checked.
 
-    Parsing costs far more than moving the bytes, so a table with too few splits to occupy half
-    the cores is dealt out first. A large table is never shuffled.
+    That work costs far more than moving the bytes, so a table with too few splits to occupy the
+    cores is dealt out first. A large table is never shuffled.
     """
-    messages = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() * 2 < cores:
-        return messages.repartition(cores, *POSITION)
-    return messages
+    table = read_table(spark, data_dir, name)
+    return _dealt_out(table, table.rdd.getNumPartitions(), splits_per_core)
+
+
+def stream_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of `read_log` as a stream."""
+    # The braces make a glob, which unlike a plain path may name a file as well as a folder.
+    stream = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _dealt_out(stream, read_table(spark, data_dir, name).rdd.getNumPartitions(), 0.5)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table as a stream. The braces make a glob, which may match a file or a folder."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+def _dealt_out(log: DataFrame, splits: int, splits_per_core: float) -> DataFrame:
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if splits >= splits_per_core * cores:
+        return log
+    return log.repartition(max(cores, splits), *POSITION)

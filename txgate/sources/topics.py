@@ -40,6 +40,7 @@ class KafkaTopic:
         records = (
             spark.readStream.format("kafka")
             .options(subscribe=self.name, startingOffsets=start_at, failOnDataLoss=False)
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
             .options(**self._connection())
             .load()
         )
@@ -90,10 +91,10 @@ class LogFolder:
 
 
 class MessageFolder(BatchFolder):
-    """An exactly-once output that holds one message per line."""
+    """An exactly-once output that holds one message per row, in the column `value`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "value STRING", "text")
+        super().__init__(spark, path, "value STRING")
 
     def messages(self) -> DataFrame:
         return self.read().select("value")

@@ -1,16 +1,18 @@
-"""A Parquet table whose updates are atomic and safe to repeat."""
+"""Atomic, repeatable upserts into plain Parquet, for clusters without a table format."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txgate.session import empty
 from txgate.sources.folders import Folder
-from txgate.sources.workspace import cached, empty
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# For each part of a table, the name of the folder that holds it.
+_Homes = dict[str, str]
 
 
 class Change(NamedTuple):
@@ -22,9 +24,13 @@ class Change(NamedTuple):
 
 class _Version(NamedTuple):
     number: int
-    parts: dict[str, str]
+    homes: _Homes
     applied: dict[str, int]
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:012d}.json"
+
     def includes(self, change: Change) -> bool:
         return change.writer in self.applied and change.number <= self.applied[change.writer]
 
@@ -39,73 +45,71 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
         self._spark = spark
-        self._schema = schema
-        self._columns = self._read([]).columns
-        self._part = F.lit(0) if part is None else part
+        self._no_rows = empty(spark, schema)
+        self._part = (F.lit(0) if part is None else part).alias("part")
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable until the second update from now."""
-        current = self._current()
-        return self._read(self._paths(current, set(current.parts)))
+        homes = self._current().homes
+        return self._read(homes, homes)
 
-    def replace(self, rows: DataFrame, change: Change) -> None:
-        """Make `rows` the whole table."""
+    def replace(self, rows: DataFrame, change: Change) -> bool:
+        """Make `rows` the whole table. Returns False if the change had been applied before."""
         current = self._current()
-        if not current.includes(change):
-            self._commit(current, rows, set(current.parts), change)
+        if current.includes(change):
+            return False
+        self._publish(current, self._write(rows), change)
+        return True
+
+    def merge(self, updates: DataFrame, combine: Combine, change: Change) -> bool:
+        """Add rows. Returns False if the change had been applied before.
 
-    def merge(self, updates: DataFrame, combine: Combine, change: Change) -> None:
-        """Replace the parts that `updates` falls in by `combine(their rows, updates)`."""
+        Rows that fall in a new part are stored as they are. The parts that exist already become
+        `combine(their rows, their updates)`; all other parts are neither read nor written.
+        """
         current = self._current()
         if current.includes(change):
-            return
-        with cached(updates):
-            parts = updates.select(self._part.alias("part")).distinct().collect()
-            touched = {f"part={row.part}" for row in parts}
-            if touched:
-                stored = self._read(self._paths(current, touched))
-                self._commit(current, combine(stored, updates), touched, change)
+            return False
+        homes = self._write(updates)
+        if shared := homes.keys() & current.homes.keys():
+            stored, offered = self._read(current.homes, shared), self._read(homes, shared)
+            homes |= self._write(combine(stored, offered))
+        self._publish(current, current.homes | homes, change)
+        return True
 
-    def upsert(self, updates: DataFrame, keys: list[str], change: Change) -> None:
-        """Insert rows, replacing stored rows with the same non-null keys."""
+    def upsert(self, updates: DataFrame, keys: list[str], change: Change) -> bool:
+        """Merge rows so that they replace stored rows with the same non-null keys."""
 
         def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, keys, "left_anti").unionByName(new)
+            return stored.join(new, keys, "left_anti").unionByName(new).hint("rebalance")
 
-        self.merge(updates, overlay, change)
+        return self.merge(updates, overlay, change)
 
     def _current(self) -> _Version:
         names = self._versions.names()
         return _Version(**self._versions.read_json(names[-1])) if names else _Version(0, {}, {})
 
-    def _paths(self, version: _Version, parts: set[str]) -> list[str]:
-        present = sorted(parts & version.parts.keys())
-        return [self._data / f"{version.parts[part]}/{part}" for part in present]
-
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, homes: _Homes, parts: Iterable[str]) -> DataFrame:
+        paths = [self._data / f"{homes[part]}/{part}" for part in sorted(parts)]
         if not paths:
-            return empty(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+            return self._no_rows
+        return self._spark.read.schema(self._no_rows.schema).parquet(*paths)
 
-    def _commit(self, old: _Version, rows: DataFrame, replaced: set[str], change: Change) -> None:
-        folder = uuid.uuid4().hex
-        with self._data.publishing(folder) as draft:
-            laid_out = rows.select(*self._columns, self._part.alias("part"))
+    def _write(self, rows: DataFrame) -> _Homes:
+        home = uuid.uuid4().hex
+        with self._data.publishing(home) as draft:
+            laid_out = rows.select(*self._no_rows.columns, self._part)
             laid_out.write.partitionBy("part").parquet(self._data / draft)
+        return dict.fromkeys(self._data.names(home), home)
 
-        parts = {part: home for part, home in old.parts.items() if part not in replaced}
-        parts |= dict.fromkeys(self._data.names(folder), folder)
-        new = _Version(old.number + 1, parts, old.applied | {change.writer: change.number})
-        with self._versions.publishing(_file_name(new)) as draft:
+    def _publish(self, old: _Version, homes: _Homes, change: Change) -> None:
+        new = _Version(old.number + 1, homes, old.applied | {change.writer: change.number})
+        with self._versions.publishing(new.file_name) as draft:
             self._versions.write_json(draft, new._asdict())
 
-        for name in self._versions.published() - {_file_name(old), _file_name(new)}:
+        for name in self._versions.published() - {old.file_name, new.file_name}:
             self._versions.withdraw(name)
-        for name in self._data.published() - {*old.parts.values(), *new.parts.values()}:
+        for name in self._data.published() - {*old.homes.values(), *homes.values()}:
             self._data.withdraw(name)
-
-
-def _file_name(version: _Version) -> str:
-    return f"{version.number:012d}.json"

@@ -1,18 +1,11 @@
-"""Working space in the cluster's shared checkpoint folder."""
+"""Output tables, and working space in the cluster's shared checkpoint folder."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-MAX_SETTINGS = 1000
-
-T = TypeVar("T")
+from txgate.sources.folders import Folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,24 +25,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/txgate/{label}-{uuid.uuid4().hex}"
 
 
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def collect_settings(df: DataFrame) -> list[Row]:
-    """Fetch rows that configure a plan. Fails, rather than truncates, if they look like data."""
-    rows = df.take(MAX_SETTINGS + 1)
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"expected at most {MAX_SETTINGS} rows of settings in {df.columns}")
-    return rows
+def store(df: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
+    """Write the Parquet table `<output>/<name>` and return it as stored.
 
-
-def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table at the path and return it as stored."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    It takes the place of an earlier table only once it is complete, so a failed rerun does no
+    harm.
+    """
+    folder = Folder(df.sparkSession, output)
+    with folder.publishing(name, supersede=True) as draft:
+        df.write.parquet(folder / draft, partitionBy=list(partition_by))
+    return df.sparkSession.read.schema(df.schema).parquet(folder / name)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -58,23 +43,6 @@ def materialize(df: DataFrame) -> DataFrame:
     The planner then knows its true size: it broadcasts the table only below the broadcast
     threshold, and above it can split skewed partitions of the shuffle join.
     """
-    return store(df, new_folder(df.sparkSession, "stage"))
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a DataFrame for several actions. Lost blocks are recomputed from its lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side. Waits for all, then raises the first error."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    path = new_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

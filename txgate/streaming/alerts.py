@@ -1,16 +1,17 @@
 """Watch the raw stream for bursts of rejections and for users who flood it."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from txgate import transactions
 from txgate.functions.times import interval
 from txgate.operators import rules, windows
 from txgate.operators.ranking import by_frequency
-from txgate.sources.versioned_table import Change, VersionedTable
+from txgate.sources.versioned_table import VersionedTable
+from txgate.streaming.monitors import SMALL_STATE, replace_table
 from txgate.streaming.replay import Replay
 from txgate.transactions import STANDARD_CHECKS
 
@@ -62,26 +63,21 @@ def heavy_users(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def keep_current(result: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Replace a table by the complete result of a streaming aggregation on every trigger."""
-
-    def replace(rows: DataFrame, batch_id: int) -> None:
-        table.replace(rows, Change("stream", batch_id))
-
-    return result.writeStream.outputMode("complete").foreachBatch(replace)
+def _final_result(
+    spark: SparkSession, data_dir: str, watch: Callable[[DataFrame], DataFrame], schema: str
+) -> DataFrame:
+    """Replay the input topic into a table that always holds the whole result of `watch`."""
+    replay = Replay.of_table(spark, data_dir, period=_BATCH_PERIOD)
+    table = VersionedTable(spark, replay.folder / "result", schema)
+    replay.run_query(lambda raw: replace_table(watch(transactions.decode(raw)), table), SMALL_STATE)
+    return table.read()
 
 
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which over a quarter of at least ten messages were rejected."""
-    replay = Replay.of_table(spark, data_dir, period=_BATCH_PERIOD)
-    table = VersionedTable(spark, replay.folder / "alerts", ALERT_SCHEMA)
-    replay.run_query(lambda raw: keep_current(reject_rate_alerts(transactions.decode(raw)), table))
-    return table.read()
+    return _final_result(spark, data_dir, reject_rate_alerts, ALERT_SCHEMA)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who flood the stream, found with state that does not grow with their number."""
-    replay = Replay.of_table(spark, data_dir, period=_BATCH_PERIOD)
-    table = VersionedTable(spark, replay.folder / "heavy-users", HEAVY_USER_SCHEMA)
-    replay.run_query(lambda raw: keep_current(heavy_users(transactions.decode_fields(raw)), table))
-    return table.read()
+    return _final_result(spark, data_dir, heavy_users, HEAVY_USER_SCHEMA)

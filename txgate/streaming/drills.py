@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.operators import windows
-from txgate.operators.rules import VALID
+from txgate.operators.rules import VALID, routed_to
 from txgate.sources.topics import LATEST, Output
-from txgate.streaming.gate import routed_to
 from txgate.streaming.outcomes import ROUTED_COLUMNS
 from txgate.streaming.replay import Replay
 

@@ -1,107 +1,35 @@
 """The step that decides, once, what becomes of every message of a stream.
 
-Spark's stateful deduplication keeps an arbitrary copy within a micro-batch and discards late
-and repeated rows unseen. Here it matters which copy wins, and operators need to see what was
-dropped. So each micro-batch is deduplicated by arrival order, together with the keys of the
-batch before that the watermark has not yet passed, and the outcome is appended to a journal.
-That takes one parse, one shuffle and one write. Every output reads the journal, so they cannot
-disagree, and the newest journal batch is all the state that a restart needs.
+Spark's stateful deduplication keeps an arbitrary copy within a micro-batch, sends all copies of
+a key to one task, and discards late and repeated rows unseen. Here it matters which copy wins,
+and operators need to see what was dropped. So each micro-batch is deduplicated by arrival order,
+together with the earlier keys that the watermark has not yet passed, and the outcome is appended
+to a journal. That takes one parse, one shuffle and one write. Every output reads the journal, so
+they cannot disagree, and the newest journal batch is all the state that a restart needs.
 """
 
-from dataclasses import dataclass
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txgate import transactions
-from txgate.functions.times import micros
+from txgate.functions.times import instant, shift
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key, flag_repeats
-from txgate.operators.rules import Rule
+from txgate.operators.records import with_parameters
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, FIELDS_SCHEMA, MESSAGE_SCHEMA, POSITION
-from txgate.transactions import ALLOWED_DELAY, FIELDS, IDENTITY, STANDARD_CHECKS, Checks
-
-# The fates of a journal row.
-FIRST = "first"  # the first copy of its identity
-REPEAT = "repeat"  # a later copy; it has a row of its own only if repeats are rejected
-LATE = "late"  # at or behind the watermark; reaches neither topic
-EXEMPT = "exempt"  # routed without being compared with other messages
-REMEMBERED = "remembered"  # no message, but a key carried over from earlier batches
+from txgate.streaming.policies import FIRST, LATE, REMEMBERED, REPEAT, Policy
+from txgate.transactions import FIELDS, IDENTITY
 
 JOURNAL_SCHEMA = (
     f"{MESSAGE_SCHEMA}, {FIELDS_SCHEMA}, event_time TIMESTAMP, fate STRING, copies BIGINT, "
-    "is_valid BOOLEAN, error_reason STRING, destination STRING, watermark TIMESTAMP, "
-    "batch_id BIGINT"
+    "is_valid BOOLEAN, error_reason STRING, destination STRING"
 )
 
-
-def _is_repeat() -> Rule:
-    return Rule(rules.DUPLICATE_EVENT, F.col("fate") == REPEAT)
-
-
-@dataclass(frozen=True)
-class WatermarkPolicy:
-    """Drop messages at or behind the watermark, then repeats, and check the survivors.
-
-    The watermark trails the greatest event time of all earlier batches by `delay`. With
-    `reject_repeats`, repeats become dead letters. With `max_lead`, so do messages dated further
-    than that ahead of their arrival, and they don't move the watermark.
-    """
-
-    delay: timedelta = ALLOWED_DELAY
-    checks: Checks = STANDARD_CHECKS
-    reject_repeats: bool = False
-    max_lead: timedelta | None = None
-
-    def _guards(self) -> list[Rule]:
-        return [] if self.max_lead is None else [transactions.future_dated(self.max_lead)]
-
-    def fate_on_arrival(self) -> Column:
-        is_late = F.col("event_time") <= F.col("watermark")
-        return F.when(~rules.passes(self._guards()), EXEMPT).when(is_late, LATE)
-
-    def keeps_payload(self) -> Column:
-        return F.col("fate") == LATE
-
-    def clock(self) -> Column:
-        return F.when(F.col("fate") == FIRST, F.col("event_time"))
-
-    def rules(self) -> list[Rule]:
-        return [*self.checks.rules(), *self._guards(), _is_repeat()]
-
-
-@dataclass(frozen=True)
-class LosslessPolicy:
-    """Drop nothing: mistyped, late and repeated messages become recoverable dead letters.
-
-    A message is late if it reached the log more than `delay` after its event time. The stream
-    must come in order of ingest time, which then says when a key can be forgotten.
-    """
-
-    delay: timedelta = ALLOWED_DELAY
-    checks: Checks = STANDARD_CHECKS
-
-    reject_repeats = True
-
-    def fate_on_arrival(self) -> Column:
-        is_late = transactions.late_arrival(self.delay).fired
-        return F.when(is_late | F.col("event_time").isNull(), EXEMPT)
-
-    def keeps_payload(self) -> Column:
-        return F.lit(True)
-
-    def clock(self) -> Column:
-        return F.col("ingest_time")
-
-    def rules(self) -> list[Rule]:
-        extra = [transactions.mistyped_amount(), transactions.late_arrival(self.delay)]
-        return [*self.checks.rules(), *extra, _is_repeat()]
-
-
-Policy = WatermarkPolicy | LosslessPolicy
+_CARRIED = (*ARRIVAL_ORDER, *FIELDS, "event_time", "fate")
+# A message whose fate is decided on arrival has its position in `_alone`, and so has no rival.
+_RIVALS = (*IDENTITY, "_alone")
 
 
 class Batch(NamedTuple):
@@ -109,10 +37,8 @@ class Batch(NamedTuple):
 
     id: int
     rows: DataFrame
-
-
-def routed_to(journal_rows: DataFrame, destination: str) -> DataFrame:
-    return journal_rows.where(F.col("destination") == destination)
+    watermark: Column
+    first_arrival: Column
 
 
 class Gate:
@@ -121,81 +47,78 @@ class Gate:
     def __init__(self, spark: SparkSession, path: str, policy: Policy):
         self.journal = BatchFolder(spark, path, JOURNAL_SCHEMA)
         self._policy = policy
+
+        # Building expressions takes longer than judging a small batch, so it is done once.
+        is_routed, payload = ~F.col("fate").isin(LATE, REMEMBERED), F.col("payload")
         self._fate_on_arrival = policy.fate_on_arrival()
+        self._kept_on_arrival = [
+            F.when(policy.keeps_payload(), payload).alias("payload"),
+            F.when(F.col("fate").isNotNull(), F.struct(*POSITION)).alias("_alone"),
+        ]
+        self._holds_key = F.col("fate").isin(FIRST, REMEMBERED)
         self._verdict = rules.verdict(policy.rules())
+        self._outcome = [
+            F.when(is_routed, rules.destination()).alias("destination"),
+            F.when(~(is_routed & F.col("is_valid")), payload).alias("payload"),
+        ]
+        self._clock = F.max(F.unix_micros(policy.clock()))
+        self._first_arrival = F.min(F.unix_micros("ingest_time"))
 
     def admit(self, messages: DataFrame, batch_id: int) -> Batch:
         """Judge the next batch. Offering a batch again returns the stored judgement."""
-        if not self.journal.has(batch_id):
-            clock = self.journal.notes(batch_id - 1)["clock"] if batch_id else None
-            advanced = F.greatest(F.max(F.unix_micros(self._policy.clock())), F.lit(clock))
-            self.journal.publish(self._judge(messages, batch_id, clock), batch_id, clock=advanced)
-        return Batch(batch_id, self.journal.read_batch(batch_id))
-
-    def _judge(self, messages: DataFrame, batch_id: int, clock: int | None) -> DataFrame:
-        watermark = F.timestamp_micros(F.lit(clock).cast("long") - micros(self._policy.delay))
+        clock = self.journal.notes(batch_id - 1)["clock"] if batch_id else None
+        watermark = shift(instant(clock), -self._policy.delay)
         contenders = self._arrivals(messages, watermark)
         if clock is not None:
-            remembered = _live_keys(self.journal.read_batch(batch_id - 1), watermark)
+            remembered = self._live_keys(self.journal.read_batch(batch_id - 1), watermark)
             contenders = contenders.unionByName(remembered, allowMissingColumns=True)
-
-        settle = _mark_repeats if self._policy.reject_repeats else _count_repeats
-        is_routed = ~F.col("fate").isin(LATE, REMEMBERED)
-        return (
-            settle(contenders)
-            .withColumns(self._verdict)
-            .withColumns(
-                {
-                    "destination": F.when(is_routed, rules.destination()),
-                    "payload": F.when(~(is_routed & F.col("is_valid")), F.col("payload")),
-                    "watermark": watermark,
-                    "batch_id": F.lit(batch_id).cast("long"),
-                }
-            )
-            .drop("validation_errors", "is_object", "_alone")
+        self.journal.publish(
+            self._judge(contenders),
+            batch_id,
+            clock=F.greatest(self._clock, F.lit(clock)),
+            first_arrival=self._first_arrival,
         )
+        first_arrival = instant(self.journal.notes(batch_id)["first_arrival"])
+        return Batch(batch_id, self.journal.read_batch(batch_id), watermark, first_arrival)
 
     def _arrivals(self, messages: DataFrame, watermark: Column) -> DataFrame:
-        """Messages whose fate is already decided get a key of their own in `_alone`."""
         return (
-            messages.withColumn("watermark", watermark)
+            with_parameters(messages, watermark=watermark)
             .withColumn("fate", self._fate_on_arrival)
-            .select(
-                *ARRIVAL_ORDER,
-                *FIELDS,
-                "event_time",
-                "is_object",
-                "fate",
-                F.when(self._policy.keeps_payload(), F.col("payload")).alias("payload"),
-                F.when(F.col("fate").isNotNull(), F.struct(*POSITION)).alias("_alone"),
-            )
+            .select(*_CARRIED, "is_object", *self._kept_on_arrival)
         )
 
+    def _live_keys(self, previous: DataFrame, watermark: Column) -> DataFrame:
+        """The keys that can still be repeated. Having no arrival, they sort before any message."""
+        return previous.where(self._holds_key & (F.col("event_time") >= watermark)).select(
+            *IDENTITY, "event_time", F.lit(REMEMBERED).alias("fate")
+        )
 
-def _live_keys(previous: DataFrame, watermark: Column) -> DataFrame:
-    """The keys that can still be repeated. Having no arrival, they sort before any message."""
-    holds_key = F.col("fate").isin(FIRST, REMEMBERED)
-    return previous.where(holds_key & (F.col("event_time") >= watermark)).select(
-        *IDENTITY, "event_time", F.lit(REMEMBERED).alias("fate")
-    )
+    def _judge(self, contenders: DataFrame) -> DataFrame:
+        settle = _mark_repeats if self._policy.reject_repeats else _count_repeats
+        return (
+            settle(contenders)
+            .withColumns(self._verdict)
+            .select(*_CARRIED, "copies", *self._verdict, *self._outcome)
+        )
 
 
 def _count_repeats(contenders: DataFrame) -> DataFrame:
+    """Keep one row per identity. A remembered key takes the arrival time of its first repeat."""
     winners = first_per_key(
         contenders,
-        [*IDENTITY, "_alone"],
+        _RIVALS,
         ARRIVAL_ORDER,
         copies=F.count("ingest_time"),
-        _arrived=F.min("ingest_time"),
+        ingest_time=F.min("ingest_time"),
     )
-    settled = {"fate": F.coalesce("fate", F.lit(FIRST)), "ingest_time": F.col("_arrived")}
-    return winners.withColumns(settled).drop("_arrived")
+    return winners.fillna(FIRST, "fate")
 
 
 def _mark_repeats(contenders: DataFrame) -> DataFrame:
+    """Keep every row, and tell first copies from repeats."""
     settled = {
         "fate": F.coalesce("fate", F.when(F.col("is_repeat"), REPEAT).otherwise(FIRST)),
         "copies": F.col("ingest_time").isNotNull().cast("long"),
     }
-    flagged = flag_repeats(contenders, [*IDENTITY, "_alone"], ARRIVAL_ORDER)
-    return flagged.withColumns(settled).drop("is_repeat")
+    return flag_repeats(contenders, _RIVALS, ARRIVAL_ORDER).withColumns(settled)

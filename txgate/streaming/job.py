@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txgate import transactions
 from txgate.functions.times import MINUTE, interval
-from txgate.operators.rules import DEAD_LETTER, VALID
+from txgate.operators.rules import DEAD_LETTER, VALID, routed_to
+from txgate.session import concurrently, with_settings
 from txgate.sources.topics import EARLIEST, LATEST, Output, Source
-from txgate.sources.workspace import concurrently
-from txgate.streaming.gate import Batch, Gate, Policy, WatermarkPolicy, routed_to
+from txgate.streaming.gate import Batch, Gate
 from txgate.streaming.monitors import Monitor, complete_report
+from txgate.streaming.policies import Policy, WatermarkPolicy
 
 Sink = Callable[[Batch], None]
 
@@ -108,12 +109,6 @@ class Job:
         self._router.processAllAvailable()
         self._raise_any_failure()
 
-    def drain_monitors(self) -> None:
-        """Wait until the monitors that run as rows arrive have caught up."""
-        for monitor, query in self._followers.items():
-            if not monitor.interval:
-                query.processAllAvailable()
-
     def finish(self) -> None:
         """Bring every output up to date, without waiting for the next timed trigger, and stop."""
         self.drain()
@@ -123,8 +118,10 @@ class Job:
                 _stop_between_triggers(self._followers[monitor])
                 self._raise_any_failure()
                 self._follow(monitor, availableNow=True).awaitTermination()
-        self.drain_monitors()
+            else:
+                self._followers[monitor].processAllAvailable()
         self.stop()
+        self._expire_journal()
 
     def await_termination(self, timeout: timedelta | None = None) -> None:
         """Run until a query ends or the time is up. If one fails, stop all and raise its error.
@@ -155,8 +152,8 @@ class Job:
         concurrently(self._spark, *(partial(sink, batch) for sink in self._sinks))
 
     def _follow(self, monitor: Monitor, **trigger) -> StreamingQuery:
-        journal = self._gate.journal.read_stream()
-        journal = journal.observe("journal", F.max("batch_id").alias("batch_id"))
+        journal = self._gate.journal.read_stream(with_settings(self._spark, monitor.spark_settings))
+        journal = journal.observe("journal", F.max("batch").alias("batch"))
         self._followers[monitor] = self._start(monitor.writer(journal), monitor.name, **trigger)
         return self._followers[monitor]
 
@@ -170,6 +167,7 @@ class Job:
                 raise failure
 
     def _expire_journal(self) -> None:
+        """Keep what a monitor has yet to read, and what the router needs to redo its last batch."""
         routed = self._router.lastProgress
         consumed = [_last_consumed(query) for query in self._followers.values()]
         self._gate.journal.expire(before=min([routed.batchId - 1 if routed else 0, *consumed]))
@@ -178,7 +176,7 @@ class Job:
 def _last_consumed(follower: StreamingQuery) -> int:
     progress = follower.lastProgress
     seen = progress and progress.observedMetrics.get("journal")
-    return (seen and seen["batch_id"]) or 0
+    return (seen and seen["batch"]) or 0
 
 
 def _stop_between_triggers(query: StreamingQuery) -> None:

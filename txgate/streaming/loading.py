@@ -8,10 +8,10 @@ from txgate import transactions
 from txgate.functions.times import DAY
 from txgate.operators import rules
 from txgate.plans.ledger import Ledger
+from txgate.session import cached, concurrently
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, MESSAGE_SCHEMA
 from txgate.sources.topics import Output
-from txgate.sources.workspace import cached, concurrently
 from txgate.streaming.replay import Replay
 from txgate.transactions import FIELDS, IDENTITY
 

@@ -1,60 +1,35 @@
-"""Stateful streaming queries that follow the job's journal at their own pace."""
+"""Stateful streaming queries that follow a job's journal at their own pace."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txgate.functions.times import DAY, interval, period_number, shift
 from txgate.operators import windows
-from txgate.operators.dedup import drop_repeats_within
-from txgate.operators.rules import VALID
+from txgate.operators.rules import VALID, routed_to
+from txgate.session import cached
 from txgate.sources.topics import Output
 from txgate.sources.versioned_table import Change, VersionedTable
-from txgate.sources.workspace import cached
-from txgate.streaming.gate import FIRST, routed_to
-from txgate.transactions import IDENTITY, source_label
 
-SLIDING_SCHEMA = (
-    "window_start TIMESTAMP, window_end TIMESTAMP, source STRING, transaction_count BIGINT, "
-    "total_amount BIGINT, max_amount BIGINT"
-)
-SESSION_SCHEMA = (
-    "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, transaction_count BIGINT, "
-    "total_amount BIGINT"
-)
+# For state that grows with the calendar and not with the traffic, such as totals per minute.
+# Each state partition writes files on every trigger, so thousands of them would only cost time.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# Spark's watermark starts at 1970 and would drop anything older, such as the zero date of an
-# unset clock. Watermarked operators therefore run on a clock that counts from before year 1.
-_ERA = timedelta(days=720_000)
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Monitor:
-    """A query over the stream of journal rows. With no interval it runs as rows arrive."""
+    """A query over the stream of journal rows, with any Spark settings of its own.
+
+    With no interval it runs as rows arrive.
+    """
 
     name: str
     writer: Callable[[DataFrame], DataStreamWriter]
     interval: timedelta = timedelta(0)
-
-
-def _with_clock(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_clock", shift("event_time", _ERA))
-
-
-def _watermarked(rows: DataFrame, delay: timedelta) -> DataFrame:
-    return _with_clock(rows).withWatermark("_clock", interval(delay))
-
-
-def _window(size: timedelta, slide: timedelta) -> Column:
-    return F.window("_clock", interval(size), interval(slide), interval(_ERA % slide))
-
-
-def _window_bounds() -> list[Column]:
-    return [shift(f"window.{end}", -_ERA).alias(f"window_{end}") for end in ("start", "end")]
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
 
 def complete_report(output: Output, size: timedelta, every: timedelta) -> Monitor:
@@ -71,93 +46,25 @@ def complete_report(output: Output, size: timedelta, every: timedelta) -> Monito
         totals = windows.window_totals(routed_to(journal, VALID), size)
         return totals.writeStream.outputMode("complete").foreachBatch(publish)
 
-    return Monitor("report", writer, every)
-
-
-def closed_windows(path: str, size: timedelta, delay: timedelta) -> Monitor:
-    """Append each window once, when the watermark has passed its end, and forget it."""
-
-    def writer(journal: DataFrame) -> DataStreamWriter:
-        # Rejected survivors move the watermark too, so they stay in the stream uncounted.
-        survivors = _watermarked(journal.where(F.col("fate") == FIRST), delay)
-        amount = F.when(F.col("is_valid"), F.col("amount"))
-        totals = (
-            survivors.groupBy(_window(size, size))
-            .agg(F.count(amount).alias("transaction_count"), F.sum(amount).alias("total_amount"))
-            .where(F.col("transaction_count") > 0)
-            .select(*_window_bounds(), *windows.FIGURES)
-        )
-        return totals.writeStream.format("parquet").option("path", path)
-
-    return Monitor("closed-windows", writer)
+    return Monitor("report", writer, every, SMALL_STATE)
 
 
-def sliding_totals_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, SLIDING_SCHEMA, period_number("window_start", DAY))
+def replace_table(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    """Make a table the complete result of a streaming aggregation on every trigger."""
+    return _applying(aggregate, "complete", table.replace)
 
 
-def sliding_totals(
-    table: VersionedTable, size: timedelta, slide: timedelta, delay: timedelta
-) -> Monitor:
-    """Upsert each source's changed sliding windows, and forget those that have closed."""
+def upsert_table(aggregate: DataFrame, table: VersionedTable, keys: list[str]) -> DataStreamWriter:
+    """Upsert the rows of a streaming aggregation that changed on a trigger."""
+    return _applying(aggregate, "update", lambda rows, change: table.upsert(rows, keys, change))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, ["window_start", "source"], Change("sliding-totals", batch_id))
 
-    def writer(journal: DataFrame) -> DataStreamWriter:
-        totals = (
-            _watermarked(routed_to(journal, VALID), delay)
-            .groupBy(_window(size, slide), source_label())
-            .agg(*windows.count_and_sum(), F.max("amount").alias("max_amount"))
-            .select(*_window_bounds(), "source", *windows.FIGURES, "max_amount")
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(upsert)
-
-    return Monitor("sliding-totals", writer)
-
-
-def closed_sessions(path: str, pause: timedelta, delay: timedelta) -> Monitor:
-    """Append each user's session once the watermark has closed it.
-
-    An identity is a user and a second, so even the busiest user has only a few survivors per
-    second of event time, however many messages there were.
-    """
-
-    def writer(journal: DataFrame) -> DataStreamWriter:
-        sessions = (
-            _watermarked(routed_to(journal, VALID), delay)
-            .groupBy("user_id", F.session_window("_clock", interval(pause)))
-            .agg(F.count("*").alias("count"), F.sum("amount").alias("sum"))
-        )
-        return _as_sessions(sessions, pause).writeStream.format("parquet").option("path", path)
+def _applying(
+    aggregate: DataFrame, mode: str, apply: Callable[[DataFrame, Change], bool]
+) -> DataStreamWriter:
+    def write(rows: DataFrame, batch_id: int) -> None:
+        if not apply(rows, Change("stream", batch_id)):
+            # The table has this batch already, but the state store commits only what is computed.
+            rows.count()
 
-    return Monitor("sessions", writer)
-
-
-def open_sessions(spark: SparkSession, checkpoint: str, pause: timedelta) -> DataFrame:
-    """The sessions still waiting in the checkpoint of a `closed_sessions` monitor."""
-    return _as_sessions(spark.read.format("statestore").load(checkpoint).select("value.*"), pause)
-
-
-def _as_sessions(sessions: DataFrame, pause: timedelta) -> DataFrame:
-    return sessions.select(
-        "user_id",
-        shift("session_window.start", -_ERA).alias("session_start"),
-        shift("session_window.end", -_ERA - pause).alias("session_end"),
-        F.col("count").alias("transaction_count"),
-        F.col("sum").alias("total_amount"),
-    )
-
-
-def identities_per_window(messages: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
-    """Count the distinct on-time identities per window, straight from the decoded stream.
-
-    It doesn't matter here which copy survives, so Spark's state store does all the work.
-    """
-    timed = _with_clock(messages.select(*IDENTITY, "event_time").dropna(subset="event_time"))
-    return (
-        drop_repeats_within(timed, IDENTITY, "_clock", delay)
-        .groupBy(_window(size, size))
-        .agg(F.count("*").alias("identities"))
-        .select(*_window_bounds(), "identities")
-    )
+    return aggregate.writeStream.outputMode(mode).foreachBatch(write)

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from txgate import transactions
 from txgate.functions.times import SECOND, elapsed
 from txgate.operators import rules
-from txgate.sources.tables import FIELDS_SCHEMA, MESSAGE_SCHEMA, POSITION, stream_table
+from txgate.sources.tables import FIELDS_SCHEMA, MESSAGE_SCHEMA, POSITION, stream_log
 from txgate.sources.workspace import new_folder
-from txgate.streaming.gate import LosslessPolicy, WatermarkPolicy, routed_to
+from txgate.streaming.policies import LosslessPolicy, WatermarkPolicy
 from txgate.streaming.replay import Replay
-from txgate.streaming.sinks import Accounting, LateMessages
 from txgate.transactions import ALLOWED_DELAY, FIELDS, STANDARD_CHECKS
 
 ROUTED_COLUMNS = ("destination", *FIELDS, "error_reason")
@@ -43,7 +42,8 @@ def stream_duplicates_to_dead_letter(spark: SparkSession, data_dir: str) -> Data
     replay = Replay.of_table(spark, data_dir)
     policy = WatermarkPolicy(reject_repeats=True)
     replay.run(replay.whole_job(policy=policy, dead_letter_members=POSITION, report=None))
-    return routed_to(replay.routed(), rules.DEAD_LETTER).select(*POSITION, *FIELDS, "error_reason")
+    dead_letters = rules.routed_to(replay.routed(), rules.DEAD_LETTER)
+    return dead_letters.select(*POSITION, *FIELDS, "error_reason")
 
 
 def stream_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,35 +68,19 @@ def stream_lossless_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the watermark dropped, and how far behind it they were."""
-    replay = Replay.of_table(spark, data_dir)
-    late = LateMessages(spark, replay.folder / "late")
-    replay.run(replay.settings(sinks=[late]))
-    behind = elapsed("event_time", "watermark", SECOND).alias("seconds_behind")
-    return late.read().select(
-        *POSITION, "user_id", "amount", "event_time", "watermark", behind, "is_valid"
-    )
-
-
-def stream_delivery_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, its watermark and how many messages were late, repeated, rejected or valid."""
-    replay = Replay.of_table(spark, data_dir)
-    accounting = Accounting(spark, replay.folder / "accounting", replay.period)
-    replay.run(replay.settings(sinks=[accounting]))
-    return accounting.read()
-
-
 def divert_late_arrivals(messages: DataFrame, path: str) -> DataStreamWriter:
     """Split a stream, without state, into `destination=dlq` and `destination=on_time`.
 
     Both outputs belong to one file sink, so they are written in one pass and commit together.
+    Both hold the raw messages; dead letters also get their decoded fields and reasons.
     """
     too_late = transactions.late_arrival()
     checked = rules.validate(transactions.decode(messages), [*STANDARD_CHECKS.rules(), too_late])
-    destination = F.when(too_late.fired, rules.DEAD_LETTER).otherwise("on_time")
+    details = (*FIELDS, "event_time", "error_reason")
     routed = checked.select(
-        *messages.columns, *FIELDS, "event_time", "error_reason", destination.alias("destination")
+        *messages.columns,
+        *(F.when(too_late.fired, F.col(name)).alias(name) for name in details),
+        F.when(too_late.fired, rules.DEAD_LETTER).otherwise("on_time").alias("destination"),
     )
     return routed.writeStream.format("parquet").partitionBy("destination").option("path", path)
 
@@ -104,13 +88,13 @@ def divert_late_arrivals(messages: DataFrame, path: str) -> DataStreamWriter:
 def late_arrivals_to_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that reached the log more than three minutes after their event time."""
     folder = new_folder(spark, "late-arrivals")
-    writer = divert_late_arrivals(stream_table(spark, data_dir, "txn_messages"), f"{folder}/routed")
+    writer = divert_late_arrivals(stream_log(spark, data_dir, "txn_messages"), f"{folder}/routed")
     query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     query.awaitTermination()
 
     extra = "event_time TIMESTAMP, error_reason STRING, destination STRING"
     reader = spark.read.schema(f"{MESSAGE_SCHEMA}, {FIELDS_SCHEMA}, {extra}")
     lag = elapsed("event_time", "ingest_time", SECOND).alias("lag_seconds")
-    return routed_to(reader.parquet(f"{folder}/routed"), rules.DEAD_LETTER).select(
+    return rules.routed_to(reader.parquet(f"{folder}/routed"), rules.DEAD_LETTER).select(
         *POSITION, "user_id", "amount", "event_time", "ingest_time", lag, "error_reason"
     )

@@ -1,6 +1,6 @@
 """Play a stored topic back as a stream, one period of ingest time per micro-batch."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txgate.functions.times import period_number
 from txgate.operators.rules import DEAD_LETTER, VALID
+from txgate.session import with_settings
 from txgate.sources.folders import Folder
 from txgate.sources.reports import ReportTable
-from txgate.sources.tables import MESSAGE_SCHEMA, read_messages
+from txgate.sources.tables import MESSAGE_SCHEMA, read_log
 from txgate.sources.topics import EARLIEST, LogFolder, MessageFolder
 from txgate.sources.workspace import new_folder
 from txgate.streaming.job import Job, JobSettings
@@ -19,6 +20,9 @@ from txgate.transactions import MEMBERS, VERDICT_MEMBERS
 
 DELIVERY_PERIOD = timedelta(hours=6)
 
+# A topic is stored in order of time, so a delivery gets only its share of the table's splits.
+_SPLITS_PER_CORE = 16
+
 
 class Replay:
     """A topic to be fed delivery by delivery, with folders for the job's three outputs.
@@ -50,7 +54,8 @@ class Replay:
         name: str = "txn_messages",
         period: timedelta = DELIVERY_PERIOD,
     ) -> "Replay":
-        return cls(read_messages(spark, data_dir, name), new_folder(spark, "replay"), period)
+        messages = read_log(spark, data_dir, name, _SPLITS_PER_CORE)
+        return cls(messages, new_folder(spark, "replay"), period)
 
     def deliver(self, delivery: int) -> None:
         self.folder.reveal(f"waiting/segment={delivery}", f"input/segment={delivery}")
@@ -62,9 +67,13 @@ class Replay:
     def feed(self, job: Job, deliveries: Iterable[int]) -> None:
         """Have the job route each delivery before the next one appears."""
         job.drain()
+        self._one_by_one(deliveries, job.drain)
+
+    def _one_by_one(self, deliveries: Iterable[int], catch_up: Callable[[], None]) -> None:
         for delivery in deliveries:
             self.deliver(delivery)
-            job.drain()
+            catch_up()
+            self.expire(delivery)
 
     def settings(self, **chosen) -> JobSettings:
         """Settings of a job on this topic, with only the outputs that are named."""
@@ -81,15 +90,18 @@ class Replay:
             self.feed(job, self.deliveries if deliveries is None else deliveries)
             job.finish()
 
-    def run_query(self, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
+    def run_query(
+        self,
+        writer: Callable[[DataFrame], DataStreamWriter],
+        spark_settings: Mapping[str, str] | None = None,
+    ) -> None:
         """Feed all deliveries to a single checkpointed query over the raw messages."""
         checkpoint = self.folder / "checkpoint"
-        stream = self.source.subscribe(self.spark, EARLIEST, checkpoint)
+        session = with_settings(self.spark, spark_settings or {})
+        stream = self.source.subscribe(session, EARLIEST, checkpoint)
         query = writer(stream).start(checkpointLocation=f"{checkpoint}/query")
         try:
-            for delivery in self.deliveries:
-                self.deliver(delivery)
-                query.processAllAvailable()
+            self._one_by_one(self.deliveries, query.processAllAvailable)
         finally:
             query.stop()
 

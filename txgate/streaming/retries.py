@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.functions.times import elapsed, micros
 from txgate.operators.running import least, running
+from txgate.session import cached
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, LOG_SCHEMA, POSITION
-from txgate.sources.workspace import cached
 from txgate.streaming.replay import Replay
 
 PATIENCE = timedelta(minutes=3)

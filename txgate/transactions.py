@@ -12,9 +12,9 @@ from txgate.functions.json_text import member_text
 from txgate.functions.times import parse_utc
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key
-from txgate.operators.records import decode_json, encode_json, with_computed
+from txgate.operators.records import decode_json, json_message, with_computed
 from txgate.operators.rules import Rule
-from txgate.sources.tables import ARRIVAL_ORDER, POSITION, read_messages, read_table
+from txgate.sources.tables import ARRIVAL_ORDER, POSITION, read_log
 
 # The JSON members of an input message, and those that the output topics add.
 MEMBERS = {
@@ -38,18 +38,22 @@ NO_SOURCE = "none"
 
 @dataclass(frozen=True)
 class Checks:
-    """Settings of the five checks. None lifts a bound, or allows every source."""
+    """Settings of the five checks. Null lifts a bound, or allows every source.
 
-    min_amount: int | None = MIN_AMOUNT
-    max_amount: int | None = MAX_AMOUNT
-    sources: Sequence[str] | None = SOURCES
-    source_required: bool = False
+    A setting may be a column, and so differ from row to row.
+    """
+
+    min_amount: Column | int | None = MIN_AMOUNT
+    max_amount: Column | int | None = MAX_AMOUNT
+    sources: Column | Sequence[str] | None = SOURCES
+    source_required: Column | bool = False
 
     def rules(self) -> list[Rule]:
-        texts = [*IDENTITY, "source"] if self.source_required else IDENTITY
+        incomplete = rules.required(values=["amount"], texts=IDENTITY).condition
+        sourceless = F.lit(self.source_required) & rules.required(texts=["source"]).condition
         untimed = F.col("event_time").isNull()
         return [
-            rules.required(values=["amount"], texts=texts),
+            Rule(rules.MISSING_MANDATORY_FIELD, incomplete | sourceless),
             Rule(rules.INVALID_TIMESTAMP_FORMAT, untimed),
             rules.in_range("amount", self.min_amount, self.max_amount),
             rules.one_of("source", self.sources),
@@ -65,7 +69,8 @@ def mistyped_amount() -> Rule:
     """Fires when a decoded message has an amount, but not a 64-bit integer."""
     sent = member_text(F.col("payload").cast("string"), "amount")
     undecoded = F.col("amount").isNull() & F.col("is_object")
-    return Rule(rules.INVALID_AMOUNT_TYPE, undecoded & sent.isNotNull())
+    # Unlike a conjunction, the condition keeps the second parse from running on every message.
+    return Rule(rules.INVALID_AMOUNT_TYPE, F.when(undecoded, sent).isNotNull())
 
 
 def late_arrival(limit: timedelta = ALLOWED_DELAY) -> Rule:
@@ -106,10 +111,15 @@ def decode(messages: DataFrame) -> DataFrame:
     return with_event_time(decode_fields(messages))
 
 
+def message(extra: Sequence[str] = tuple(VERDICT_MEMBERS)) -> Column:
+    """A record as JSON in the column `value`: the four fields, then the `extra` columns."""
+    fields = [F.col(field).alias(member) for field, member in zip(FIELDS, MEMBERS, strict=True)]
+    return json_message([*fields, *extra])
+
+
 def encode(records: DataFrame, extra: Sequence[str] = tuple(VERDICT_MEMBERS)) -> DataFrame:
-    """Messages in the column `value`: the four fields, then the `extra` columns."""
-    fields = [F.col(field).alias(member) for field, member in zip(FIELDS, MEMBERS)]
-    return encode_json(records, [*fields, *extra])
+    """Records as keyless messages, ready for a topic."""
+    return records.select(message(extra))
 
 
 def check(records: DataFrame, checks: Checks = STANDARD_CHECKS) -> DataFrame:
@@ -131,23 +141,33 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def read_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored input topic with its fields decoded."""
-    return decode_fields(read_messages(spark, data_dir, "txn_messages"))
+    return decode_fields(read_log(spark, data_dir, "txn_messages"))
 
 
 def read_output(spark: SparkSession, data_dir: str, destination: str) -> DataFrame:
     """The stored valid or dead-letter topic with its fields and verdict decoded."""
-    messages = read_messages(spark, data_dir, f"{destination}_messages")
+    messages = read_log(spark, data_dir, f"{destination}_messages")
     return decode_fields(messages, stored_verdict=True)
 
 
-def read_archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The archive with each record once, as the archiver may repeat whole rows.
+def read_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the stored valid topic that really pass the checks, repeats included."""
+    passing, _ = rules.route(check(read_output(spark, data_dir, rules.VALID)))
+    return passing
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as stored. The archiver may repeat whole rows; see `each_once`."""
+    return read_log(spark, data_dir, "txn_archive")
+
+
+def each_once(archived: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each archived record's position and the given columns, without the archiver's repeats.
 
-    Naming the columns that are needed, besides the position, keeps the others out of the shuffle.
+    This costs a shuffle, so it pays to filter first and to keep results rather than raw fields.
     """
-    archive = read_table(spark, data_dir, "txn_archive")
-    return (archive.select(*POSITION, *columns) if columns else archive).distinct()
+    return archived.select(*POSITION, *columns).distinct()
 
 
 def read_accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted(read_table(spark, data_dir, "txn_archive"))
+    return accepted(read_archive(spark, data_dir))
