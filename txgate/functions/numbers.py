@@ -9,6 +9,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit word with one bit set, chosen by the lowest six bits of the position."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
 def sum_if(condition: Column, column: str) -> Column:
     """Sum a column over the rows that meet the condition; 0 when there are none."""
     return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

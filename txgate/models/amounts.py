@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txgate.sources.workspace import materialize
@@ -16,10 +16,6 @@ from txgate.transactions import (
     source_label,
 )
 
-_SCHEMA = (
-    "source STRING, transactions BIGINT, kept BIGINT, rounds INT, low_amount DOUBLE, "
-    "high_amount DOUBLE"
-)
 # Keeps a value that lies exactly on a bound from being lost to rounding.
 _TOLERANCE = 1e-12
 
@@ -29,8 +25,8 @@ class _Fit:
     """One source's progress. Clipping only ever narrows the range of amounts that are kept."""
 
     source: str
-    smallest: int
-    largest: int
+    smallest: int = MIN_AMOUNT
+    largest: int = MAX_AMOUNT
     transactions: int = 0
     kept: int = 0
     trims: int = 0
@@ -43,6 +39,7 @@ class _Fit:
         return (math.log(self.smallest) + math.log(self.largest)) / 2
 
     def measure(self, moments: Row, deviations: float) -> None:
+        """Set the bounds from the moments of the amounts that are still kept."""
         mean = self.centre + moments.mean
         reach = deviations * math.sqrt(max(moments.mean_square - moments.mean**2, 0))
         self.smallest, self.largest, self.kept = moments.smallest, moments.largest, moments.kept
@@ -59,19 +56,28 @@ class _Fit:
         self.smallest, self.largest, self.trims = smallest, largest, self.trims + removes
         return removes
 
+    def as_struct(self) -> Column:
+        return F.struct(
+            F.lit(self.source).alias("source"),
+            F.lit(self.transactions).cast("long").alias("transactions"),
+            F.lit(self.kept).cast("long").alias("kept"),
+            F.lit(self.trims).alias("rounds"),
+            F.lit(self.low).alias("low_amount"),
+            F.lit(self.high).alias("high_amount"),
+        )
+
 
 def _moments(histogram: DataFrame, fits: list[_Fit]) -> list[Row]:
-    amount, weight, value = F.col("amount"), F.col("count"), F.col("value")
-    centred = (
-        F.when(
-            (F.col("source") == fit.source) & amount.between(fit.smallest, fit.largest),
-            F.log(amount) - fit.centre,
-        )
-        for fit in fits
-    )
+    """One row per fit whose range holds any amount."""
+
+    def of_source(setting: str) -> Column:
+        pairs = (F.lit(item) for fit in fits for item in (fit.source, getattr(fit, setting)))
+        return F.try_element_at(F.create_map(*pairs), "source")
+
+    amount, weight = F.col("amount"), F.col("count")
+    value = F.log(amount) - of_source("centre")
     return (
-        histogram.withColumn("value", F.coalesce(*centred))
-        .where(value.isNotNull())
+        histogram.where(amount.between(of_source("smallest"), of_source("largest")))
         .groupBy("source")
         .agg(
             F.sum(weight).alias("kept"),
@@ -90,11 +96,11 @@ def fit_amount_bounds(
     """Per source, the range of usual amounts once outliers have been trimmed again and again.
 
     The archive is read once. Every pass after that reads only a histogram of amounts, and
-    fetches one row per source.
+    fetches one row for each of the four sources.
     """
     history = read_accepted_history(spark, data_dir)
     histogram = materialize(history.groupBy(source_label(), "amount").count())
-    fits = {name: _Fit(name, MIN_AMOUNT, MAX_AMOUNT) for name in (*SOURCES, NO_SOURCE)}
+    fits = {name: _Fit(name) for name in (*SOURCES, NO_SOURCE)}
     unsettled = list(fits.values())
     while unsettled:
         measured = _moments(histogram, unsettled)
@@ -104,5 +110,5 @@ def fit_amount_bounds(
             fit.measure(moments, deviations)
             if fit.trims < max_trims and fit.trim():
                 unsettled.append(fit)
-    rows = [(f.source, f.transactions, f.kept, f.trims, f.low, f.high) for f in fits.values()]
-    return spark.createDataFrame(rows, _SCHEMA).where(F.col("transactions") > 0)
+    results = F.array(*(fit.as_struct() for fit in fits.values()))
+    return spark.tvf.inline(results).where(F.col("transactions") > 0)

@@ -4,7 +4,7 @@ Models are tables with one row per user. They are stored before they are joined,
 broadcasts them while they are small and splits a busy user's rows once they are not.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txgate import transactions
@@ -19,6 +19,7 @@ from txgate.transactions import MAX_AMOUNT, NO_SOURCE, SOURCES
 _PRIOR_WEIGHT = 2.0
 _AMOUNT_BINS = MAX_AMOUNT.bit_length()
 _DAY_PART = 4 * HOUR
+_CATEGORIES = {"source": [*SOURCES, NO_SOURCE], "hour": list(range(DAY // _DAY_PART))}
 # Keeps a user who always pays the same from making every other amount infinitely odd.
 _MIN_LOG_VARIANCE = 0.01
 
@@ -32,12 +33,6 @@ def _shares(counts: list[int]) -> list[float]:
     return [(count + 1) / (sum(counts) + len(counts)) for count in counts]
 
 
-def _chance(tally: str, index: int, overall: list[float]) -> Column:
-    """A category's chance for one user, smoothed towards its share among all users."""
-    own = F.zeroifnull(F.col(tally)[index])
-    return (own + _PRIOR_WEIGHT * overall[index]) / (F.zeroifnull("known") + _PRIOR_WEIGHT)
-
-
 def impute_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the source where there is none and, as a test, for the archive's last week.
 
@@ -47,8 +42,8 @@ def impute_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "txn_archive")
     is_example = last_week_of(archive).is_training() & F.col("source").isNotNull()
     size = F.floor(F.log2("amount")).alias("size")
-    rows = transactions.accepted(archive).select(*POSITION, "ingest_time", "user_id", "source", size)
-    rows = materialize(rows)
+    history = transactions.accepted(archive)
+    rows = materialize(history.select(*POSITION, "ingest_time", "user_id", "source", size))
 
     examples = rows.where(is_example)
     tally = _tally(F.col("source"), list(SOURCES))
@@ -72,60 +67,80 @@ def impute_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_transactions(history: DataFrame, current: DataFrame) -> DataFrame:
-    """Add how surprising, in nats, each current transaction's amount, source and hour are.
-
-    Log amounts follow a Student t distribution per user; sources and parts of the day follow
-    smoothed frequencies. Users with little history are measured against everyone.
-    """
+def _category(habit: str) -> Column:
     day_part = F.pmod(period_number("event_time", _DAY_PART), DAY // _DAY_PART)
-    habits = {
-        "source": (transactions.source_label(), [*SOURCES, NO_SOURCE]),
-        "hour": (day_part, list(range(DAY // _DAY_PART))),
-    }
+    return {"source": transactions.source_label(), "hour": day_part}[habit]
+
+
+def user_habits(history: DataFrame) -> DataFrame:
+    """Per user: the transactions known, mean and scatter of log amounts, and a tally per habit."""
     log_amount = F.log("amount")
-    users = materialize(
-        history.groupBy("user_id").agg(
-            F.count("*").alias("known"),
-            F.sum(log_amount).alias("logs"),
-            F.sum(log_amount * log_amount).alias("squares"),
-            *(_tally(*habit).alias(f"{name}_tally") for name, habit in habits.items()),
-        )
+    tallies = (
+        _tally(_category(habit), categories).alias(f"{habit}_tally")
+        for habit, categories in _CATEGORIES.items()
+    )
+    return history.groupBy("user_id").agg(
+        F.count("*").alias("known"),
+        F.avg(log_amount).alias("log_mean"),
+        (F.var_pop(log_amount) * F.count("*")).alias("scatter"),
+        *tallies,
     )
-    known = F.zeroifnull("known")
-    scatter = F.zeroifnull(F.col("squares") - F.col("logs") ** 2 / F.col("known"))
-    everyone = users.agg(
-        F.zeroifnull(F.avg(F.col("logs") / known)).alias("mean"),
-        F.zeroifnull(F.var_pop(F.col("logs") / known)).alias("between"),
-        F.greatest(F.try_divide(F.sum(scatter), F.sum(known - 1)), F.lit(_MIN_LOG_VARIANCE)).alias(
-            "within"
-        ),
-        *(
-            F.array(
-                *(F.zeroifnull(F.sum(F.col(f"{name}_tally")[i])) for i in range(len(categories)))
-            ).alias(name)
-            for name, (_, categories) in habits.items()
-        ),
+
+
+def _habits_of_everyone(users: DataFrame) -> Row:
+    """The mean log amount, its variance between and within users, and the summed tallies."""
+
+    def summed(habit: str) -> Column:
+        tally, indexes = F.col(f"{habit}_tally"), range(len(_CATEGORIES[habit]))
+        return F.array(*(F.zeroifnull(F.sum(tally[index])) for index in indexes)).alias(habit)
+
+    within = F.try_divide(F.sum("scatter"), F.sum(F.col("known") - 1))
+    return users.agg(
+        F.zeroifnull(F.avg("log_mean")).alias("mean"),
+        F.zeroifnull(F.var_pop("log_mean")).alias("between"),
+        F.greatest(within, F.lit(_MIN_LOG_VARIANCE)).alias("within"),
+        *map(summed, _CATEGORIES),
     ).first()
 
+
+def _amount_model(everyone: Row) -> dict[str, Column]:
+    """The user's usual amount, and this one's surprise under a Student t distribution of logs."""
+    known = F.col("known")
     trust = known * everyone.between / (known * everyone.between + everyone.within)
-    usual = trust * F.zeroifnull(F.col("logs") / F.col("known")) + (1 - trust) * everyone.mean
+    usual = trust * F.col("log_mean") + (1 - trust) * everyone.mean
     freedom = F.greatest(known - 1, F.lit(0)) + 2 * _PRIOR_WEIGHT
-    variance = (scatter + 2 * _PRIOR_WEIGHT * everyone.within) / freedom
-    variance = F.greatest(variance, F.lit(_MIN_LOG_VARIANCE)) + (1 - trust) * everyone.between
-    deviation = (log_amount - usual) ** 2 / variance
-    surprises = {"amount_surprise": (freedom + 1) / 2 * F.log1p(deviation / freedom)}
-    for name, (value, categories) in habits.items():
-        overall = _shares(everyone[name])
-        chances = [_chance(f"{name}_tally", i, overall) for i in range(len(categories))]
-        chance = F.coalesce(*(F.when(value == c, p) for c, p in zip(categories, chances)))
-        surprises[f"{name}_surprise"] = F.log(F.greatest(*chances) / chance)
+    own_variance = (F.col("scatter") + 2 * _PRIOR_WEIGHT * everyone.within) / freedom
+    variance = F.greatest(own_variance, F.lit(_MIN_LOG_VARIANCE)) + (1 - trust) * everyone.between
+    deviation = (F.log("amount") - usual) ** 2 / variance
+    surprise = (freedom + 1) / 2 * F.log1p(deviation / freedom)
+    return {"usual_amount": F.exp(usual), "amount_surprise": surprise}
+
+
+def _habit_surprise(habit: str, everyone: Row) -> Column:
+    """The log of how much likelier the user's favourite category is than this one."""
+    weights = [
+        F.zeroifnull(F.col(f"{habit}_tally")[index]) + _PRIOR_WEIGHT * share
+        for index, share in enumerate(_shares(everyone[habit]))
+    ]
+    position = F.array_position(F.lit(_CATEGORIES[habit]), _category(habit))
+    return F.log(F.greatest(*weights) / F.array(*weights)[position - 1])
 
+
+def score_transactions(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Add how surprising, in nats, each current transaction's amount, source and hour are.
+
+    Users with little history are measured against everyone.
+    """
+    users = materialize(user_habits(history))
+    everyone = _habits_of_everyone(users)
+    habits = {f"{habit}_surprise": _habit_surprise(habit, everyone) for habit in _CATEGORIES}
+    figures = {"history": F.col("known"), **_amount_model(everyone), **habits}
     return (
         current.join(users, "user_id", "left")
-        .withColumns({"history": known, "usual_amount": F.exp(usual), **surprises})
-        .select(*current.columns, "history", "usual_amount", *surprises)
-        .withColumn("score", sum(map(F.col, surprises)))
+        .fillna(0, ["known", "log_mean", "scatter"])
+        .withColumns(figures)
+        .select(*current.columns, *figures)
+        .withColumn("score", sum(map(F.col, ("amount_surprise", *habits))))
     )
 
 

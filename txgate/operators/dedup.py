@@ -1,8 +1,10 @@
 """Keyed deduplication that stays parallel when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,4 +60,17 @@ def drop_repeats_within(
     micro-batch is arbitrary, and dropped rows leave no trace; where either matters, use
     `txgate.streaming.gate`.
     """
-    return stream.withWatermark(time, interval(delay)).dropDuplicatesWithinWatermark(list(keys))
+    watermarked = _thinned_out(stream, list(keys)).withWatermark(time, interval(delay))
+    return watermarked.dropDuplicatesWithinWatermark(list(keys))
+
+
+def _thinned_out(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key and Arrow batch, since the state store has no map-side step."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            kept = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(kept["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(firsts, stream.schema)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txgate.functions.numbers import single_bit
 from txgate.sources.workspace import materialize
 
 # These give about 0.4% false positives, at some three stored bytes per key.
@@ -23,9 +24,7 @@ def _word(key_hash: Column, word_count: int) -> Column:
 
 def _mask(key_hash: Column) -> Column:
     draws = F.xxhash64(key_hash)
-    positions = (F.shiftright(draws, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
+    bits = (single_bit(F.shiftright(draws, 6 * i)) for i in range(_BITS_PER_KEY))
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 

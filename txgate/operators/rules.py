@@ -79,6 +79,7 @@ def at_most_after(earlier: str, later: str, limit: timedelta, code: str) -> Rule
 
 
 def passes(rules: Sequence[Rule]) -> Column:
+    """Whether no rule fires. Never null."""
     return ~_any([rule.fired for rule in rules])
 
 
@@ -88,24 +89,27 @@ def error_reason(rules: Sequence[Rule]) -> Column:
     return F.when(~passes(rules), F.concat_ws(SEPARATOR, *codes))
 
 
+def extended_reason(rule: Rule) -> Column:
+    """The column `error_reason`, with one more rule's code appended where that rule fires."""
+    extended = F.concat_ws(SEPARATOR, "error_reason", F.lit(rule.code))
+    return F.when(rule.condition, extended).otherwise(F.col("error_reason"))
+
+
 def split_reason(reason: Column | str) -> Column:
     """The codes of a reason as a list; empty for a null reason."""
     return F.coalesce(F.split(reason, re.escape(SEPARATOR)), F.array())
 
 
-def verdict(rules: Sequence[Rule]) -> dict[str, Column]:
-    return {"is_valid": passes(rules), "error_reason": error_reason(rules)}
-
-
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `is_valid`, `error_reason` and `validation_errors`. Every rule is evaluated."""
-    judged = df.withColumns(verdict(rules))
+    judged = df.withColumns({"is_valid": passes(rules), "error_reason": error_reason(rules)})
     return judged.withColumn("validation_errors", split_reason("error_reason"))
 
 
-def destination() -> Column:
-    """Where a validated row belongs."""
-    return F.when(F.col("is_valid"), VALID).otherwise(DEAD_LETTER).alias("destination")
+def destination(is_valid: Column | None = None) -> Column:
+    """Where a row belongs, by its column `is_valid` unless another verdict is given."""
+    verdict = F.col("is_valid") if is_valid is None else is_valid
+    return F.when(verdict, VALID).otherwise(DEAD_LETTER).alias("destination")
 
 
 def routed_to(rows: DataFrame, name: str) -> DataFrame:

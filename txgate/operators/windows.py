@@ -45,12 +45,12 @@ def each_grain(hour_start: str) -> Column:
     return F.inline(F.array(*periods))
 
 
-def window_totals(transactions: DataFrame, size: timedelta = MINUTE) -> DataFrame:
-    """Count and sum a table or stream per tumbling window of `event_time`."""
+def window_totals(transactions: DataFrame, size: timedelta = MINUTE, **more: Column) -> DataFrame:
+    """Count, sum and any more aggregates of a table or stream per window of `event_time`."""
     return (
         transactions.groupBy(F.window("event_time", interval(size)))
-        .agg(*count_and_sum())
-        .select(*window_bounds(), *FIGURES)
+        .agg(*count_and_sum(), *(figure.alias(name) for name, figure in more.items()))
+        .select(*window_bounds(), *FIGURES, *more)
     )
 
 

@@ -1,35 +1,46 @@
 """What deduplication hides, and what gets past it and the checks."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txgate import transactions
-from txgate.functions.times import DAY, SECOND
+from txgate.functions.numbers import sum_if
+from txgate.functions.times import DAY, SECOND, elapsed, micros
 from txgate.operators.chains import find_chains
 from txgate.operators.running import trailing_sums
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION
 from txgate.sources.workspace import materialize
-from txgate.transactions import FIELDS, IDENTITY, MAX_AMOUNT, read_accepted_history, read_archive
+from txgate.transactions import (
+    FIELDS,
+    IDENTITY,
+    MAX_AMOUNT,
+    each_once,
+    read_accepted_history,
+    read_archive,
+)
+
+CANDIDATE_HORIZONS = (1, 10, 60, 180, 3600, 86400, 604800)
 
 
 def _possibly_resent(records: DataFrame) -> DataFrame:
-    """Rule out, with a narrow shuffle, the great majority of records that nothing repeats.
+    """The records with a user, less the great majority that a narrow shuffle shows to be unique.
 
     Identities are compared by hash here. A collision only lets a few more records through.
     """
-    hashed = records.withColumn("identity_hash", F.xxhash64(*IDENTITY))
-    shared = hashed.groupBy("identity_hash").count().where(F.col("count") > 1).drop("count")
-    return hashed.join(materialize(shared), "identity_hash", "left_semi")
+    hashed = records.where(transactions.has_user()).withColumn("key_hash", F.xxhash64(*IDENTITY))
+    shared = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(materialize(shared), "key_hash", "left_semi")
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived identities whose copies differ in amount or source, and the kind of conflict."""
     arrival = F.struct(*ARRIVAL_ORDER)
-    resent = _possibly_resent(read_archive(spark, data_dir).where(transactions.has_user()))
+    resent = _possibly_resent(read_archive(spark, data_dir))
     variants = (
-        transactions.each_once(resent, "ingest_time", *FIELDS)
+        each_once(resent, "ingest_time", *FIELDS)
         .groupBy(*FIELDS)
         .agg(F.count("*").alias("copies"), F.min(arrival).alias("from"), F.max(arrival).alias("to"))
     )
@@ -55,6 +66,37 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dedup_horizon_tradeoff(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = CANDIDATE_HORIZONS
+) -> DataFrame:
+    """How long to remember keys: the repeats, and their valid money, that each horizon misses.
+
+    A repeat is missed if it arrives more than the horizon, in seconds, after its first copy.
+    Only records with a user and an event time count.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    checked = transactions.check(_possibly_resent(read_archive(spark, data_dir)))
+    timed = checked.dropna(subset="event_time")
+    copies = materialize(each_once(timed, "ingest_time", *IDENTITY, "amount", "is_valid"))
+    firsts = materialize(copies.groupBy(*IDENTITY).agg(F.min(arrival).alias("first")))
+
+    def outcome(horizon: int) -> Column:
+        is_missed = elapsed("first.ingest_time", "ingest_time") > micros(horizon * SECOND)
+        return F.struct(
+            F.lit(horizon).cast("long").alias("horizon_seconds"),
+            F.count("*").alias("repeats"),
+            F.count_if(is_missed).alias("missed_repeats"),
+            sum_if(is_missed & F.col("is_valid"), "amount").alias("missed_valid_amount"),
+        )
+
+    return (
+        copies.join(firsts, list(IDENTITY))
+        .where(arrival != F.col("first"))
+        .agg(F.array(*map(outcome, horizons)).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
 def retry_chains(
     spark: SparkSession, data_dir: str, gap: timedelta = timedelta(seconds=10)
 ) -> DataFrame:

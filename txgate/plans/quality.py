@@ -17,6 +17,7 @@ from txgate.transactions import (
     MEMBERS,
     SOURCES,
     STANDARD_CHECKS,
+    count_once,
     each_once,
     read_archive,
     read_input,
@@ -117,11 +118,11 @@ def unknown_source_suggestions(
         for name in SOURCES
     )
     return (
-        each_once(records, "source", "error_reason")
+        count_once(records, "source", "error_reason")
         .groupBy("source")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col("error_reason") == unknown.code).alias("rescuable"),
+            F.sum("count").alias("records"),
+            sum_if(F.col("error_reason") == unknown.code, "count").alias("rescuable"),
             F.least(*candidates).alias("nearest"),
         )
         .select("source", "records", "rescuable", "nearest.*")
@@ -133,9 +134,7 @@ def top_rejected_users(spark: SparkSession, data_dir: str, places: int = 10) ->
     """The users with the most rejected records on each archived day, with their usual reason."""
     checked = transactions.check(read_archive(spark, data_dir).where(transactions.has_user()))
     users = (
-        each_once(checked, ingest_date(), "user_id", "error_reason")
-        .groupBy("ingest_date", "user_id", "error_reason")
-        .count()
+        count_once(checked, ingest_date(), "user_id", "error_reason")
         .groupBy("ingest_date", "user_id")
         .agg(
             sum_if(F.col("error_reason").isNotNull(), "count").alias("rejected"),

@@ -14,12 +14,21 @@ from txgate import transactions
 from txgate.functions.numbers import sum_if
 from txgate.functions.times import DAY, HOUR, floor_time, shift
 from txgate.operators import rules, windows
+from txgate.operators.dedup import flag_repeats
 from txgate.operators.rules import DEAD_LETTER, VALID, Rule
 from txgate.session import concurrently
 from txgate.sources.json_lines import read_dated_lines
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION, ingest_date, read_log, read_table
 from txgate.sources.workspace import materialize, new_folder, store
-from txgate.transactions import FIELDS, IDENTITY, MAX_AMOUNT, MIN_AMOUNT, read_archive
+from txgate.transactions import (
+    FIELDS,
+    IDENTITY,
+    MAX_AMOUNT,
+    MIN_AMOUNT,
+    STANDARD_CHECKS,
+    count_once,
+    read_archive,
+)
 
 ROUTED = "routed"
 EVENT_TYPES = ("click", "view", "purchase", "signup")
@@ -80,6 +89,17 @@ def route_other_schema(spark: SparkSession, data_dir: str, output: str | None =
     return routed.select("event_id", "destination", "error_reason")
 
 
+def batch_duplicates_to_dead_letter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Reprocess the stored input topic without dropping anything: repeats become dead letters."""
+    records = transactions.read_input(spark, data_dir).select(*ARRIVAL_ORDER, *FIELDS)
+    flagged = transactions.with_event_time(flag_repeats(records, IDENTITY, ARRIVAL_ORDER))
+    checks = [*STANDARD_CHECKS.rules(), Rule(rules.DUPLICATE_EVENT, F.col("is_repeat"))]
+    routed = route_records(flagged, checks, output or new_folder(spark, "reprocessed"))
+    return routed.select(*POSITION, "destination", "error_reason")
+
+
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     """Route lines to the valid, dead-letter and quarantine outputs; returns a tally per date.
 
@@ -147,7 +167,7 @@ def backfill_archive(spark: SparkSession, data_dir: str, output: str | None = No
     """Backfill the archive, rerun its last date, and balance input against output per date."""
     output = output or new_folder(spark, "backfill")
     archive = read_table(spark, data_dir, "txn_archive")
-    per_date = archive.groupBy(ingest_date()).agg(F.count_distinct(*POSITION).alias("records"))
+    per_date = count_once(archive, ingest_date()).withColumnRenamed("count", "records")
     received, _ = concurrently(
         spark, lambda: materialize(per_date), lambda: backfill(archive, output)
     )

@@ -1,105 +1,122 @@
 """Check history against stored versions of the rules."""
 
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txgate import transactions
 from txgate.functions.numbers import sum_if
 from txgate.operators import rules
-from txgate.sources.tables import read_table
-from txgate.transactions import STANDARD_CHECKS, Checks, each_once, read_archive
-
-# Rule sets are written by people and don't grow with the traffic. A longer table is a mistake.
-MAX_RULE_SETS = 1000
-
-
-class RuleSet(NamedTuple):
-    id: int | None
-    effective_micros: int | None
-    checks: Checks
-
-    def as_struct(self) -> Column:
-        sources = None if self.checks.sources is None else list(self.checks.sources)
-        return F.struct(
-            F.lit(self.id).cast("long").alias("rule_set_id"),
-            F.lit(self.checks.min_amount).cast("long").alias("min_amount"),
-            F.lit(self.checks.max_amount).cast("long").alias("max_amount"),
-            F.lit(sources).cast("array<string>").alias("sources"),
-            F.lit(self.checks.source_required).alias("source_required"),
-        )
+from txgate.operators.passes import in_passes
+from txgate.operators.running import greatest, running
+from txgate.sources.tables import ARRIVAL_ORDER, read_table
+from txgate.transactions import STANDARD_CHECKS, Checks, count_once, each_once, read_archive
+
+# This many rule sets can be written into the expressions of one scan.
+SETS_PER_PASS = 32
+
+_SETTINGS = {
+    "min_amount": "BIGINT",
+    "max_amount": "BIGINT",
+    "sources": "ARRAY<STRING>",
+    "source_required": "BOOLEAN",
+}
 
 
-def load_rule_sets(table: DataFrame) -> list[RuleSet]:
-    """Turn the rows of the settings table into checks, so that applying them needs no join."""
-    rows = table.select(
-        "rule_set_id",
-        F.unix_micros("effective_from"),
-        "min_amount",
-        "max_amount",
-        F.array_compact("allowed_sources"),
-        "source_required",
-    ).take(MAX_RULE_SETS + 1)
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"expected at most {MAX_RULE_SETS} rule sets")
-    return [RuleSet(set_id, since, Checks(*settings)) for set_id, since, *settings in rows]
+def read_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set's start in epoch microseconds (`since`), its id, and the settings of `Checks`."""
+    return (
+        read_table(spark, data_dir, "rule_sets")
+        .withColumn("sources", F.array_compact("allowed_sources"))
+        .select(F.unix_micros("effective_from").alias("since"), "rule_set_id", *_SETTINGS)
+    )
+
+
+def _checks_of(rule_set: Row) -> Checks:
+    return Checks(**{name: rule_set[name] for name in _SETTINGS})
 
 
 def rule_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rule set, the archived verdicts it would flip and how many users that touches."""
-    table = read_table(spark, data_dir, "rule_sets")
-    rule_sets = load_rule_sets(table)
-    standard = F.col("is_valid")
-
-    # One digit per rule set, so that rows collapse before they are multiplied by the sets.
-    digits = (
-        F.when(rules.passes(rule_set.checks.rules()) != standard, "1").otherwise("0")
-        for rule_set in rule_sets
-    )
     checked = transactions.check(read_archive(spark, data_dir))
-    judged = checked.withColumn("flips", F.concat(*digits))
-    affected_user = F.when(F.col("flips").contains("1"), F.col("user_id")).alias("user_id")
-    patterns = (
-        each_once(judged, "is_valid", "flips", affected_user)
-        .groupBy("is_valid", "flips", "user_id")
-        .count()
+    rule_sets = read_rule_sets(spark, data_dir)
+    impact = in_passes(rule_sets, SETS_PER_PASS, partial(_impact, checked))
+    return rule_sets.select("rule_set_id").join(impact, "rule_set_id", "left").fillna(0)
+
+
+def _impact(checked: DataFrame, rule_sets: list[Row]) -> DataFrame:
+    """Note each record's flips as one bit per set, so that no record is copied for every set."""
+    standard = F.col("is_valid")
+    bits = (
+        F.when(rules.passes(_checks_of(rule_set).rules()) != standard, 1 << index).otherwise(0)
+        for index, rule_set in enumerate(rule_sets)
     )
+    judged = checked.withColumn("flips", sum(bits, F.lit(0).cast("long")))
+    affected_user = F.when(F.col("flips") != 0, F.col("user_id")).alias("user_id")
 
-    set_ids = F.lit([rule_set.id for rule_set in rule_sets]).cast("array<bigint>")
-    flipped = F.substring("flips", F.col("index") + 1, 1) == "1"
+    set_ids = F.lit([rule_set.rule_set_id for rule_set in rule_sets]).cast("array<bigint>")
+    flipped = F.bit_get("flips", "index") == 1
     return (
-        patterns.select("*", F.posexplode(set_ids).alias("index", "rule_set_id"))
-        .unionByName(table.select("rule_set_id"), allowMissingColumns=True)
+        count_once(judged, "is_valid", "flips", affected_user)
+        # A user has one row per pattern of flips. With those together, users are counted
+        # without shuffling a copy for every set.
+        .repartition("user_id")
+        .select("*", F.posexplode(set_ids).alias("index", "rule_set_id"))
         .groupBy("rule_set_id")
         .agg(
-            F.zeroifnull(F.sum("count")).alias("records"),
+            F.sum("count").alias("records"),
             sum_if(standard != flipped, "count").alias("valid_rows"),
             sum_if(flipped & ~standard, "count").alias("newly_valid"),
             sum_if(flipped & standard, "count").alias("newly_rejected"),
-            F.count_distinct(F.when(flipped, F.col("user_id"))).alias("users_affected"),
+            F.count_distinct("user_id", F.when(flipped, True)).alias("users_affected"),
         )
     )
 
 
-def check_as_of_arrival(records: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
+def check_as_of_arrival(records: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Add the `rule_set_id` in force at each record's `ingest_time`, and the verdict under it.
 
-    Before the first dated set the id is null and the standard checks hold.
+    Before the first dated set the id is null and the standard checks hold. A short history of
+    sets costs no shuffle; a long one is merged with the records by time.
     """
-    dated = [rule_set for rule_set in rule_sets if rule_set.effective_micros is not None]
-    dated.sort(key=lambda rule_set: (rule_set.effective_micros, rule_set.id), reverse=True)
+    dated = rule_sets.dropna(subset="since")
+    few = dated.take(SETS_PER_PASS + 1)
+    matched = _look_up(records, few) if len(few) <= SETS_PER_PASS else _merge_in(records, dated)
+    in_force = F.coalesce("rule_set", _constant(None, STANDARD_CHECKS))
+    settled = matched.select(*records.columns, F.inline(F.array(in_force)))
+    checks = Checks(**{name: F.col(name) for name in _SETTINGS})
+    return transactions.check(settled, checks).drop(*_SETTINGS)
+
+
+def _constant(rule_set_id: int | None, checks: Checks) -> Column:
+    values = vars(checks) | {"sources": None if checks.sources is None else list(checks.sources)}
+    settings = (F.lit(values[name]).cast(kind).alias(name) for name, kind in _SETTINGS.items())
+    return F.struct(F.lit(rule_set_id).cast("long").alias("rule_set_id"), *settings)
+
+
+def _look_up(records: DataFrame, dated: list[Row]) -> DataFrame:
     arrived = F.unix_micros("ingest_time")
-    in_force = F.coalesce(
-        *(F.when(arrived >= rule_set.effective_micros, rule_set.as_struct()) for rule_set in dated),
-        RuleSet(None, None, STANDARD_CHECKS).as_struct(),
+    newest_first = (
+        F.when(arrived >= rule_set.since, _constant(rule_set.rule_set_id, _checks_of(rule_set)))
+        for rule_set in sorted(dated, key=lambda row: (row.since, row.rule_set_id), reverse=True)
+    )
+    return records.withColumn("rule_set", F.coalesce(*newest_first, F.lit(None)))
+
+
+def _merge_in(records: DataFrame, dated: DataFrame) -> DataFrame:
+    change = F.struct("since", F.struct("rule_set_id", *_SETTINGS).alias("to")).alias("change")
+    # Having no position in the log, a change sorts before the records of its own instant.
+    changes = dated.select(F.timestamp_micros("since").alias("ingest_time"), change)
+    merged = records.unionByName(changes, allowMissingColumns=True)
+    return (
+        running(merged, {"latest": greatest("change")}, ARRIVAL_ORDER)
+        .where(F.col("change").isNull())
+        .withColumn("rule_set", F.col("latest.to"))
     )
-    checks = Checks(*map(F.col, ("min_amount", "max_amount", "sources", "source_required")))
-    return transactions.check(records.select("*", F.inline(F.array(in_force))), checks)
 
 
 def validate_by_rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived record's verdict under the rule set that was in force when it arrived."""
-    rule_sets = load_rule_sets(read_table(spark, data_dir, "rule_sets"))
-    checked = check_as_of_arrival(read_archive(spark, data_dir), rule_sets)
+    checked = check_as_of_arrival(read_archive(spark, data_dir), read_rule_sets(spark, data_dir))
     return each_once(checked, "rule_set_id", "is_valid", "error_reason")

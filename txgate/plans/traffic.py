@@ -76,7 +76,8 @@ def transaction_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_user = {"user_running_count": count, "user_running_amount": amount}
     # Deduplication leaves a user at most four spellings of any second, which bounds a week.
-    return running(overall, per_user, order, by=["user_id"], block=period_number("event_time", WEEK))
+    week = period_number("event_time", WEEK)
+    return running(overall, per_user, order, by=["user_id"], block=week)
 
 
 def _archive_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

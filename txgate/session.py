@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -21,13 +21,40 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Holds the generated code of a whole micro-batch, so that the next one can reuse it.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets streaming queries, which each run in a session of their own, share that code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, unless `settings` says otherwise."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    """A session with the recommended settings, unless `settings` or the cluster say otherwise."""
+    chosen = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    given = SparkContext.getOrCreate(chosen).getConf()
+    missing = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not given.contains(key)}
+    return SparkSession.builder.config(map=missing).getOrCreate()
+
+
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings for a trial run on one machine.
+
+    Without its native library, Hadoop starts a process for every local file that it creates or
+    renames. Leaving out checksum and marker files spares most of those.
+    """
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
+    }
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -15,7 +15,7 @@ class Folder:
     """A folder and the few operations on its entries that DataFrame writers don't offer.
 
     Like Spark's own checkpoints, publishing relies on a rename being atomic. The only entries
-    that can be deleted are those that this very object has published.
+    that can be deleted are those that this very object has made.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -66,7 +66,11 @@ class Folder:
         """
         attempt = uuid.uuid4().hex
         draft = f"_draft-{attempt}"
-        yield draft
+        try:
+            yield draft
+        except Exception:
+            self._files.delete(self._entry(draft), True)
+            raise
         if supersede and self.has(name):
             self.create(f"{SUPERSEDED}/{attempt}")
             self._rename(name, f"{SUPERSEDED}/{attempt}/{name}")
@@ -83,10 +87,17 @@ class Folder:
 
     def withdraw(self, name: str) -> None:
         """Delete an entry that this object published."""
+        self._files.delete(self._give_up(name), True)
+
+    def withdraw_at_exit(self, name: str) -> None:
+        """Have an entry that this object published deleted when the application ends."""
+        self._files.deleteOnExit(self._give_up(name))
+
+    def _give_up(self, name: str) -> Any:
         if name not in self._made:
             raise PermissionError(f"{self / name} was not written by this run")
-        self._files.delete(self._entry(name), True)
         self._made.remove(name)
+        return self._entry(name)
 
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self / name)

@@ -37,25 +37,32 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
-        records = (
-            spark.readStream.format("kafka")
-            .options(subscribe=self.name, startingOffsets=start_at, failOnDataLoss=False)
-            .option("minPartitions", spark.sparkContext.defaultParallelism)
-            .options(**self._connection())
-            .load()
-        )
-        return records.select(
-            F.col("partition").cast("long").alias("partition_id"),
-            F.col("offset").alias("log_offset"),
-            F.col("timestamp").alias("ingest_time"),
-            F.col("value").alias("payload"),
-        )
+        # Splitting offset ranges keeps a busy partition from being read by one task.
+        tasks = spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        return as_log(reader.options(**self.read_options(start_at)).load())
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.format("kafka").options(topic=self.name, **self._connection()).save()
+        rows.write.format("kafka").options(**self.write_options()).save()
+
+    def read_options(self, start_at: str) -> dict[str, str]:
+        return self._options(subscribe=self.name, startingOffsets=start_at, failOnDataLoss="false")
+
+    def write_options(self) -> dict[str, str]:
+        return self._options(topic=self.name)
+
+    def _options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, **defaults, **self.options}
+
 
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, **self.options}
+def as_log(records: DataFrame) -> DataFrame:
+    """Kafka records under the column names of a stored topic."""
+    return records.select(
+        F.col("partition").cast("long").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("ingest_time"),
+        F.col("value").alias("payload"),
+    )
 
 
 @dataclass(frozen=True)

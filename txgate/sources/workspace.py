@@ -38,11 +38,15 @@ def store(df: DataFrame, output: str, name: str, *partition_by: str) -> DataFram
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, into a table that survives the loss of executors.
+    """Compute a DataFrame once, into a table that lasts until the application ends.
 
-    The planner then knows its true size: it broadcasts the table only below the broadcast
-    threshold, and above it can split skewed partitions of the shuffle join.
+    The table survives the loss of executors, and the planner knows its true size: it broadcasts
+    the table only below the broadcast threshold, and above it can split skewed partitions of the
+    shuffle join.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    stages, name = Folder(spark, f"{shared_root(spark)}/txgate/stages"), uuid.uuid4().hex
+    with stages.publishing(name) as draft:
+        df.write.parquet(stages / draft)
+    stages.withdraw_at_exit(name)
+    return spark.read.schema(df.schema).parquet(stages / name)

@@ -5,14 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txgate import transactions
 from txgate.functions.times import SECOND, elapsed, floor_time
+from txgate.operators import windows
+from txgate.operators.dedup import first_per_key
 from txgate.operators.records import with_parameters
-from txgate.operators.rules import DEAD_LETTER, VALID
+from txgate.operators.rules import DEAD_LETTER, VALID, routed_to
 from txgate.sources.batch_folder import BatchFolder
-from txgate.sources.tables import POSITION
+from txgate.sources.tables import ARRIVAL_ORDER, POSITION
+from txgate.sources.workspace import materialize, store
 from txgate.streaming.gate import JOURNAL_SCHEMA, Batch
 from txgate.streaming.policies import LATE
 from txgate.streaming.replay import Replay
+from txgate.transactions import IDENTITY
+
+_COUNTED = ("event_time", "amount")
 
 
 class LateMessages:
@@ -40,6 +47,30 @@ def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recoverable(late: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The late messages that a job without a watermark would have accepted."""
+    firsts = first_per_key(late.drop("payload"), IDENTITY, ARRIVAL_ORDER)
+    return firsts.where("is_valid").join(survivors, list(IDENTITY), "left_anti")
+
+
+def stream_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the valid transactions that the watermark dropped, and correct the report for them.
+
+    The corrected figures are those that reprocessing the whole topic in one batch would give.
+    """
+    replay = Replay.of_table(spark, data_dir)
+    late = LateMessages(spark, replay.folder / "late")
+    replay.run(replay.whole_job(sinks=[late], report=None))
+
+    survivors = materialize(replay.routed().select("destination", *IDENTITY, "amount"))
+    released = recoverable(late.read(), survivors).select(transactions.message(), *_COUNTED)
+    recovered = store(released, replay.folder.path, "recovered")
+    streamed = transactions.with_event_time(routed_to(survivors, VALID)).select(*_COUNTED)
+    both = recovered.unionByName(streamed, allowMissingColumns=True)
+    totals = windows.window_totals(both, recovered_count=F.count("value"))
+    return windows.with_running_total(materialize(totals))
+
+
 class Accounting:
     """A sink that writes one row per batch to say where its messages went.
 

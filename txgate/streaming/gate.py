@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txgate import transactions
 from txgate.functions.times import instant, shift
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key, flag_repeats
@@ -27,7 +28,7 @@ JOURNAL_SCHEMA = (
     "is_valid BOOLEAN, error_reason STRING, destination STRING"
 )
 
-_CARRIED = (*ARRIVAL_ORDER, *FIELDS, "event_time", "fate")
+_CHECKED = (*ARRIVAL_ORDER, *FIELDS, "event_time", "error_reason")
 # A message whose fate is decided on arrival has its position in `_alone`, and so has no rival.
 _RIVALS = (*IDENTITY, "_alone")
 
@@ -42,38 +43,50 @@ class Batch(NamedTuple):
 
 
 class Gate:
-    """Judges micro-batches of decoded messages by a policy and keeps the journal."""
+    """Judges the messages of a stream by a policy and keeps the journal."""
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy):
         self.journal = BatchFolder(spark, path, JOURNAL_SCHEMA)
         self._policy = policy
 
         # Building expressions takes longer than judging a small batch, so it is done once.
-        is_routed, payload = ~F.col("fate").isin(LATE, REMEMBERED), F.col("payload")
+        fate, payload = F.col("fate"), F.col("payload")
+        is_routed, is_valid = ~fate.isin(LATE, REMEMBERED), F.col("error_reason").isNull()
         self._fate_on_arrival = policy.fate_on_arrival()
         self._kept_on_arrival = [
+            *map(F.col, _CHECKED),
+            fate,
             F.when(policy.keeps_payload(), payload).alias("payload"),
-            F.when(F.col("fate").isNotNull(), F.struct(*POSITION)).alias("_alone"),
+            F.when(fate.isNotNull(), F.struct(*POSITION)).alias("_alone"),
         ]
-        self._holds_key = F.col("fate").isin(FIRST, REMEMBERED)
-        self._verdict = rules.verdict(policy.rules())
-        self._outcome = [
-            F.when(is_routed, rules.destination()).alias("destination"),
-            F.when(~(is_routed & F.col("is_valid")), payload).alias("payload"),
+        self._holds_key = fate.isin(FIRST, REMEMBERED)
+        self._journal_row = [
+            *map(F.col, (*_CHECKED, "fate", "copies")),
+            is_valid.alias("is_valid"),
+            F.when(is_routed, rules.destination(is_valid)).alias("destination"),
+            F.when(~(is_routed & is_valid), payload).alias("payload"),
         ]
         self._clock = F.max(F.unix_micros(policy.clock()))
         self._first_arrival = F.min(F.unix_micros("ingest_time"))
 
-    def admit(self, messages: DataFrame, batch_id: int) -> Batch:
-        """Judge the next batch. Offering a batch again returns the stored judgement."""
+    def check(self, messages: DataFrame) -> DataFrame:
+        """Decode and check a stream of raw messages: all the work that needs no state."""
+        reason = rules.error_reason(self._policy.rules())
+        checked = transactions.decode(messages).withColumn("error_reason", reason)
+        return checked.select(*_CHECKED, "payload")
+
+    def admit(self, checked: DataFrame, batch_id: int) -> Batch:
+        """Judge the next batch of checked messages. A batch offered again keeps its judgement."""
         clock = self.journal.notes(batch_id - 1)["clock"] if batch_id else None
         watermark = shift(instant(clock), -self._policy.delay)
-        contenders = self._arrivals(messages, watermark)
+        contenders = self._arrivals(checked, watermark)
         if clock is not None:
             remembered = self._live_keys(self.journal.read_batch(batch_id - 1), watermark)
             contenders = contenders.unionByName(remembered, allowMissingColumns=True)
+
+        settle = _reject_repeats if self._policy.reject_repeats else _count_repeats
         self.journal.publish(
-            self._judge(contenders),
+            settle(contenders).select(self._journal_row),
             batch_id,
             clock=F.greatest(self._clock, F.lit(clock)),
             first_arrival=self._first_arrival,
@@ -81,11 +94,11 @@ class Gate:
         first_arrival = instant(self.journal.notes(batch_id)["first_arrival"])
         return Batch(batch_id, self.journal.read_batch(batch_id), watermark, first_arrival)
 
-    def _arrivals(self, messages: DataFrame, watermark: Column) -> DataFrame:
+    def _arrivals(self, checked: DataFrame, watermark: Column) -> DataFrame:
         return (
-            with_parameters(messages, watermark=watermark)
+            with_parameters(checked, watermark=watermark)
             .withColumn("fate", self._fate_on_arrival)
-            .select(*_CARRIED, "is_object", *self._kept_on_arrival)
+            .select(self._kept_on_arrival)
         )
 
     def _live_keys(self, previous: DataFrame, watermark: Column) -> DataFrame:
@@ -94,31 +107,25 @@ class Gate:
             *IDENTITY, "event_time", F.lit(REMEMBERED).alias("fate")
         )
 
-    def _judge(self, contenders: DataFrame) -> DataFrame:
-        settle = _mark_repeats if self._policy.reject_repeats else _count_repeats
-        return (
-            settle(contenders)
-            .withColumns(self._verdict)
-            .select(*_CARRIED, "copies", *self._verdict, *self._outcome)
-        )
-
 
 def _count_repeats(contenders: DataFrame) -> DataFrame:
     """Keep one row per identity. A remembered key takes the arrival time of its first repeat."""
-    winners = first_per_key(
+    return first_per_key(
         contenders,
         _RIVALS,
         ARRIVAL_ORDER,
         copies=F.count("ingest_time"),
         ingest_time=F.min("ingest_time"),
+        fate=F.coalesce(F.max("fate"), F.lit(FIRST)),
     )
-    return winners.fillna(FIRST, "fate")
 
 
-def _mark_repeats(contenders: DataFrame) -> DataFrame:
-    """Keep every row, and tell first copies from repeats."""
+def _reject_repeats(contenders: DataFrame) -> DataFrame:
+    """Keep every row, and give each repeat an error code."""
+    is_repeat = F.col("is_repeat")
     settled = {
-        "fate": F.coalesce("fate", F.when(F.col("is_repeat"), REPEAT).otherwise(FIRST)),
+        "fate": F.coalesce("fate", F.when(is_repeat, REPEAT).otherwise(FIRST)),
         "copies": F.col("ingest_time").isNotNull().cast("long"),
+        "error_reason": rules.extended_reason(rules.Rule(rules.DUPLICATE_EVENT, is_repeat)),
     }
     return flag_repeats(contenders, _RIVALS, ARRIVAL_ORDER).withColumns(settled)

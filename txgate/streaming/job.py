@@ -14,6 +14,7 @@ from txgate import transactions
 from txgate.functions.times import MINUTE, interval
 from txgate.operators.rules import DEAD_LETTER, VALID, routed_to
 from txgate.session import concurrently, with_settings
+from txgate.sources.tables import POSITION
 from txgate.sources.topics import EARLIEST, LATEST, Output, Source
 from txgate.streaming.gate import Batch, Gate
 from txgate.streaming.monitors import Monitor, complete_report
@@ -21,6 +22,9 @@ from txgate.streaming.policies import Policy, WatermarkPolicy
 
 Sink = Callable[[Batch], None]
 
+# What a dead letter must carry for the original message to be found or sent again.
+RECOVERY_MEMBERS = (*POSITION, "ingest_time", "payload")
+
 _POLL_SECONDS = 0.1
 
 
@@ -57,19 +61,16 @@ class JobSettings:
 
 
 def _to_topic(topic: Output, destination: str, members: Sequence[str]) -> Sink:
+    message = transactions.message([*transactions.VERDICT_MEMBERS, *members])
+
     def publish(batch: Batch) -> None:
-        extra = [*transactions.VERDICT_MEMBERS, *members]
-        topic.publish(transactions.encode(routed_to(batch.rows, destination), extra), batch.id)
+        topic.publish(routed_to(batch.rows, destination).select(message), batch.id)
 
     return publish
 
 
 class Job:
-    """One routing query and its monitors. They run inside a `with` block and end together.
-
-    with Job(spark, settings) as job:
-        job.await_termination()
-    """
+    """One routing query and its monitors. They run inside a `with` block and end together."""
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self._spark = spark
@@ -105,8 +106,11 @@ class Job:
         return [query for query in (self._router, *self._followers.values()) if query]
 
     def drain(self) -> None:
-        """Wait until all input so far has reached the topics and sinks."""
+        """Wait until all input so far has reached the topics, sinks and monitors in step."""
         self._router.processAllAvailable()
+        for monitor, query in self._followers.items():
+            if monitor.in_step:
+                query.processAllAvailable()
         self._raise_any_failure()
 
     def finish(self) -> None:
@@ -144,7 +148,7 @@ class Job:
     def _start_router(self) -> StreamingQuery:
         settings = self._settings
         stream = settings.source.subscribe(self._spark, settings.start_at, settings.checkpoint)
-        writer = transactions.decode(stream).writeStream.foreachBatch(self._route)
+        writer = self._gate.check(stream).writeStream.foreachBatch(self._route)
         return self._start(writer, "router", processingTime=interval(settings.routing_interval))
 
     def _route(self, messages: DataFrame, batch_id: int) -> None:

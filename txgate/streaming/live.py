@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +13,30 @@ from txgate.sources.topics import KafkaTopic
 from txgate.streaming.job import Job, JobSettings
 from txgate.streaming.replay import Replay
 
+
+class Topics(NamedTuple):
+    """The topics that a job reads and writes, named as in its settings."""
+
+    source: str
+    valid: str
+    dead_letters: str
+
+
 # The broker and topics of a standard deployment.
 BROKERS = "localhost:9092"
-INPUT_TOPIC = "transactions"
-VALID_TOPIC = "transactions_valid"
-DEAD_LETTER_TOPIC = "transactions_dlq"
+STANDARD_TOPICS = Topics("transactions", "transactions_valid", "transactions_dlq")
 
 
 def broker_settings(
-    checkpoint: str, brokers: str = BROKERS, options: Mapping[str, str] | None = None, **chosen
+    checkpoint: str,
+    brokers: str = BROKERS,
+    topics: Topics = STANDARD_TOPICS,
+    options: Mapping[str, str] | None = None,
+    **chosen,
 ) -> JobSettings:
-    """The standard topics and a console report. Any field of the settings can be overridden."""
-    standard = {
-        "source": KafkaTopic(brokers, INPUT_TOPIC, options or {}),
-        "valid": KafkaTopic(brokers, VALID_TOPIC, options or {}),
-        "dead_letters": KafkaTopic(brokers, DEAD_LETTER_TOPIC, options or {}),
-        "report": ConsoleReport(),
-    }
-    return JobSettings(checkpoint=checkpoint, **standard | chosen)
+    """Settings with Kafka topics and a console report. Any of their fields can be overridden."""
+    ends = {end: KafkaTopic(brokers, name, options or {}) for end, name in topics._asdict().items()}
+    return JobSettings(checkpoint=checkpoint, **{"report": ConsoleReport(), **ends, **chosen})
 
 
 def serve(spark: SparkSession, settings: JobSettings) -> None:

@@ -17,19 +17,28 @@ from txgate.sources.versioned_table import Change, VersionedTable
 # For state that grows with the calendar and not with the traffic, such as totals per minute.
 # Each state partition writes files on every trigger, so thousands of them would only cost time.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# For state that grows with the traffic, which must be able to outgrow the executors' heaps.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True, eq=False)
 class Monitor:
     """A query over the stream of journal rows, with any Spark settings of its own.
 
-    With no interval it runs as rows arrive.
+    With no interval it runs as rows arrive. If it is `in_step`, draining the job waits for it.
     """
 
     name: str
     writer: Callable[[DataFrame], DataStreamWriter]
     interval: timedelta = timedelta(0)
     spark_settings: Mapping[str, str] = field(default_factory=dict)
+    in_step: bool = False
 
 
 def complete_report(output: Output, size: timedelta, every: timedelta) -> Monitor:

@@ -9,6 +9,7 @@ from txgate.functions.times import SECOND, elapsed
 from txgate.operators import rules
 from txgate.sources.tables import FIELDS_SCHEMA, MESSAGE_SCHEMA, POSITION, stream_log
 from txgate.sources.workspace import new_folder
+from txgate.streaming.job import RECOVERY_MEMBERS
 from txgate.streaming.policies import LosslessPolicy, WatermarkPolicy
 from txgate.streaming.replay import Replay
 from txgate.transactions import ALLOWED_DELAY, FIELDS, STANDARD_CHECKS
@@ -59,7 +60,7 @@ def stream_lossless_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = replay.whole_job(
         policy=LosslessPolicy(),
         valid_members=POSITION,
-        dead_letter_members=(*POSITION, "ingest_time", "payload"),
+        dead_letter_members=RECOVERY_MEMBERS,
         report=None,
     )
     replay.run(settings)

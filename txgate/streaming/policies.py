@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txgate import transactions
-from txgate.operators.rules import DUPLICATE_EVENT, Rule, passes
+from txgate.operators.rules import Rule, passes
 from txgate.transactions import ALLOWED_DELAY, STANDARD_CHECKS, Checks
 
 # What can become of a message, as the column `fate` names it.
@@ -35,11 +35,7 @@ class Policy(Protocol):
         """Whether the raw bytes stay available should the message not reach the valid topic."""
 
     def rules(self) -> list[Rule]:
-        """The checks of a message whose `fate` is settled, in the order of their codes."""
-
-
-def _is_repeat() -> Rule:
-    return Rule(DUPLICATE_EVENT, F.col("fate") == REPEAT)
+        """The checks that need nothing but the message itself, in the order of their codes."""
 
 
 @dataclass(frozen=True)
@@ -67,7 +63,7 @@ class WatermarkPolicy:
         return F.col("fate") == LATE
 
     def rules(self) -> list[Rule]:
-        return [*self.checks.rules(), *self._guards(), _is_repeat()]
+        return [*self.checks.rules(), *self._guards()]
 
     def _guards(self) -> list[Rule]:
         return [] if self.max_lead is None else [transactions.future_dated(self.max_lead)]
@@ -98,4 +94,4 @@ class LosslessPolicy:
 
     def rules(self) -> list[Rule]:
         extra = [transactions.mistyped_amount(), transactions.late_arrival(self.delay)]
-        return [*self.checks.rules(), *extra, _is_repeat()]
+        return [*self.checks.rules(), *extra]

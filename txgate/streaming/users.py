@@ -14,7 +14,7 @@ from txgate.sources.versioned_table import Change, VersionedTable
 from txgate.sources.workspace import store
 from txgate.streaming import event_clock
 from txgate.streaming.gate import Batch
-from txgate.streaming.monitors import Monitor
+from txgate.streaming.monitors import LARGE_STATE, Monitor
 from txgate.streaming.replay import Replay
 from txgate.transactions import ALLOWED_DELAY
 
@@ -38,7 +38,8 @@ class UserTotals:
     )
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+        # The shuffle uses the same hash, so a task's users fall in few buckets and few files.
+        bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
         self._table = VersionedTable(spark, path, self._SCHEMA, bucket)
 
     def __call__(self, batch: Batch) -> None:
@@ -97,8 +98,8 @@ def closed_sessions(path: str, pause: timedelta, delay: timedelta) -> Monitor:
         return _as_sessions(sessions, pause).writeStream.format("parquet").option("path", path)
 
     # Merging before the shuffle reduces a busy user to a few pieces of sessions per task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Monitor("sessions", writer, spark_settings=settings)
+    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    return Monitor("sessions", writer, spark_settings=LARGE_STATE | merge_early)
 
 
 def open_sessions(spark: SparkSession, checkpoint: str, pause: timedelta) -> DataFrame:

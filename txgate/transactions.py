@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from txgate.functions.json_text import member_text
+from txgate.functions.numbers import single_bit
 from txgate.functions.times import parse_utc
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key
@@ -74,14 +75,17 @@ def mistyped_amount() -> Rule:
 
 
 def late_arrival(limit: timedelta = ALLOWED_DELAY) -> Rule:
+    """Fires when a message reached the log more than the limit after its event time."""
     return rules.at_most_after("event_time", "ingest_time", limit, rules.LATE_ARRIVAL)
 
 
 def future_dated(limit: timedelta = ALLOWED_DELAY) -> Rule:
+    """Fires when a message's event time lies more than the limit ahead of its arrival."""
     return rules.at_most_after("ingest_time", "event_time", limit, rules.FUTURE_TIMESTAMP)
 
 
 def has_user() -> Column:
+    """A filter for records whose user is neither null nor empty."""
     return F.col("user_id") != ""
 
 
@@ -91,6 +95,7 @@ def source_label() -> Column:
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
+    """Add `event_time`, the instant that `raw_timestamp` names; null if it names none."""
     return with_computed(records, event_time=parse_utc(F.col("raw_timestamp")))
 
 
@@ -169,5 +174,21 @@ def each_once(archived: DataFrame, *columns: Column | str) -> DataFrame:
     return archived.select(*POSITION, *columns).distinct()
 
 
+def count_once(archived: DataFrame, *by: Column | str) -> DataFrame:
+    """The `count` of archived records in each group, without the archiver's repeats.
+
+    A record sets one bit in a word that it shares with 63 neighbouring offsets, so a large group
+    shrinks by up to that factor before the shuffle.
+    """
+    groups = archived.select(*by).columns
+    return (
+        archived.groupBy(*by, "partition_id", F.shiftright("log_offset", 6))
+        .agg(F.bit_or(single_bit(F.col("log_offset"))).alias("_seen"))
+        .groupBy(*groups)
+        .agg(F.sum(F.bit_count("_seen")).alias("count"))
+    )
+
+
 def read_accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's accepted transactions."""
     return accepted(read_archive(spark, data_dir))
