@@ -1,15 +1,14 @@
-"""Compare a job's result with its DuckDB statement."""
+"""Read results in a form that compares, and run DuckDB statements over the same tables."""
 
 import math
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from txgate.sources.tables import SCHEMAS
-from txgate.specification import sql_of, with_shared_relations
+from txgate.specification import with_shared_relations
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -25,10 +24,10 @@ def query(data_dir: str, statement: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, with_shared_relations(statement)))
 
 
-def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
-    """Sorted rows, with times as naive UTC."""
+def rows_of(table: pa.Table | DataFrame, *names: str) -> list[tuple]:
+    """Sorted rows of the named columns, or of all, with times as UTC without a zone."""
     if isinstance(table, DataFrame):
-        table = table.toArrow()
+        table = (table.select(*names) if names else table).toArrow()
     columns = (
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
@@ -36,6 +35,10 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
+def values_of(df: DataFrame, name: str) -> list:
+    return [value for (value,) in rows_of(df, name)]
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is None, value) for value in row]
 
@@ -52,11 +55,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(spark: SparkSession, job: Callable, data_dir: str) -> list[tuple]:
-    """Check a job's columns and rows, and return the rows."""
-    result = job(spark, data_dir)
-    expected = run_sql(data_dir, sql_of(job))
-    assert result.columns == expected.column_names
-    rows = rows_of(result)
-    assert_same_rows(rows, rows_of(expected))
-    return rows
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(rows_of(actual), rows_of(expected))
