@@ -16,6 +16,8 @@ from txgate.session import local_settings, start_session
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone is neither UTC nor a whole number of hours from it."""
     settings = local_settings(8) | {
+        # A failed task is tried a second time, as on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "4",

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import at, frame, log_of, payload, stamp, write_tables
@@ -35,7 +36,9 @@ def test_reprocessing_writes_both_outputs_and_replaces_them(spark, tmp_path):
     ]
 
 
-def test_rerunning_a_date_leaves_other_dates_alone_but_respects_their_keys(spark, tmp_path):
+@pytest.mark.parametrize("limit", [routing.MAX_BROADCAST_STAMPS, 0])
+def test_a_rerun_date_respects_earlier_keys_and_files(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(routing, "MAX_BROADCAST_STAMPS", limit)
     rows = [(0, 0, at(0), "ann", 1, stamp(0), "web"), (0, 1, at(0), None, 2, None, "web")]
     routing.backfill(frame(spark, rows, SCHEMAS["txn_archive"]), str(tmp_path))
     files = set(routed_table(spark, tmp_path).inputFiles())

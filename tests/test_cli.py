@@ -50,9 +50,8 @@ def test_the_service_has_standard_defaults(spark):
 
 
 def test_service_options_reach_the_settings(spark, tmp_path):
-    settings = service(
-        "--policy=lossless", "--delay=90", "--input-topic=in", "--kafka=a=b=c", f"--report={tmp_path}"
-    )
+    options = ["--policy=lossless", "--delay=90", "--input-topic=in", "--kafka=a=b=c"]
+    settings = service(*options, f"--report={tmp_path}")
     assert settings.source == KafkaTopic("localhost:9092", "in", {"a": "b=c"})
     assert settings.policy == LosslessPolicy(timedelta(seconds=90))
     assert "payload" in settings.dead_letter_members

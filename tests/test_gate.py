@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import frame, log_of, payload
 from tests.compare import rows_of, values_of
@@ -15,8 +16,8 @@ JUNK, MORE_JUNK = b"junk", b"\xff\x00"
 
 
 @pytest.fixture
-def judge(spark, tmp_path):
-    """Judge each delivery with a new gate, so that only stored state carries over."""
+def admit(spark, tmp_path):
+    """Admit each delivery with a new gate, so that only stored state carries over."""
 
     def run(policy: Policy, *deliveries: list) -> list[Batch]:
         rows, batches = iter(log_of(*deliveries)), []
@@ -37,8 +38,8 @@ def with_fate(batch: Batch, fate: str) -> list[str]:
     return values_of(batch.rows.where(batch.rows.fate == fate), "user_id")
 
 
-def test_the_first_arrival_wins_even_if_it_is_invalid(judge):
-    first, second = judge(
+def test_the_first_arrival_wins_even_if_it_is_invalid(admit):
+    first, second = admit(
         WatermarkPolicy(),
         [payload("ann", amount=0), payload("ann"), payload("bob", amount=1), payload("bob")],
         [payload("ann"), payload("bob"), payload("Bob")],
@@ -48,8 +49,8 @@ def test_the_first_arrival_wins_even_if_it_is_invalid(judge):
     assert [sum(values_of(batch.rows, "copies")) for batch in (first, second)] == [4, 3]
 
 
-def test_an_invalid_message_moves_the_watermark_and_its_edge_is_late(judge):
-    first, second = judge(
+def test_an_invalid_message_moves_the_watermark_and_its_edge_is_late(admit):
+    first, second = admit(
         WatermarkPolicy(delay=timedelta(seconds=10)),
         [payload("ancient", -10**8), payload("invalid", 1000, source="fax")],
         [payload("edge", 990), payload("inside", 991), payload("untimed", timestamp="soon")],
@@ -59,8 +60,8 @@ def test_an_invalid_message_moves_the_watermark_and_its_edge_is_late(judge):
     assert routed(second) == [("inside",), ("untimed",)]
 
 
-def test_keys_are_remembered_until_the_watermark_passes_them(judge):
-    *_, third, fourth = judge(
+def test_keys_are_remembered_until_the_watermark_passes_them(admit):
+    *_, third, fourth = admit(
         WatermarkPolicy(),
         [payload("ann", 0)],
         [],
@@ -71,14 +72,14 @@ def test_keys_are_remembered_until_the_watermark_passes_them(judge):
     assert (with_fate(fourth, "remembered"), with_fate(fourth, "late")) == (["bob"], ["ann"])
 
 
-def test_untimed_messages_compete_only_within_their_batch(judge):
-    first, second = judge(WatermarkPolicy(), [JUNK, None, payload()], [MORE_JUNK, JUNK])
+def test_untimed_messages_compete_only_within_their_batch(admit):
+    first, second = admit(WatermarkPolicy(), [JUNK, None, payload()], [MORE_JUNK, JUNK])
     assert routed(first, "copies") == [("ann", 1), (None, 2)]
     assert routed(second, "copies") == [(None, 2)]
 
 
-def test_repeats_can_be_rejected_with_their_own_faults(judge):
-    first, second = judge(
+def test_repeats_can_be_rejected_with_their_own_faults(admit):
+    first, second = admit(
         WatermarkPolicy(reject_repeats=True), [payload(), payload(amount=0)], [payload(amount=7)]
     )
     assert routed(first, "amount", "error_reason") == [
@@ -92,17 +93,17 @@ def test_repeats_can_be_rejected_with_their_own_faults(judge):
     ("max_lead", "reasons", "late"),
     [(None, [None], ["punctual"]), (timedelta(minutes=3), ["FUTURE_TIMESTAMP"] * 2, [])],
 )
-def test_a_guard_keeps_a_wrong_clock_from_blocking_others(judge, max_lead, reasons, late):
-    first, second = judge(
+def test_a_guard_keeps_a_wrong_clock_from_blocking_others(admit, max_lead, reasons, late):
+    first, second = admit(
         WatermarkPolicy(max_lead=max_lead), [payload("ahead", 9000)] * 2, [payload("punctual", 60)]
     )
     assert values_of(first.rows, "error_reason") == reasons
     assert with_fate(second, "late") == late
 
 
-def test_the_lossless_policy_routes_every_message_with_its_payload(judge):
+def test_the_lossless_policy_routes_every_message_with_its_payload(admit):
     late, mistyped = payload("late", -500), payload("mistyped", amount="5")
-    first, second = judge(LosslessPolicy(), [payload(), JUNK, JUNK], [payload(), late, mistyped])
+    first, second = admit(LosslessPolicy(), [payload(), JUNK, JUNK], [payload(), late, mistyped])
     unreadable = (None, "MISSING_MANDATORY_FIELD | INVALID_TIMESTAMP_FORMAT", JUNK)
     assert routed(first, "error_reason", "payload") == [("ann", None, None), unreadable, unreadable]
     assert routed(second, "error_reason", "payload") == [
@@ -112,7 +113,19 @@ def test_the_lossless_policy_routes_every_message_with_its_payload(judge):
     ]
 
 
-def test_a_batch_offered_again_keeps_its_judgement(judge):
-    judge(WatermarkPolicy(), [payload("ann")])
-    (again,) = judge(WatermarkPolicy(), [payload("bob")])
+def test_a_batch_offered_again_keeps_its_outcome(admit):
+    admit(WatermarkPolicy(), [payload("ann")])
+    (again,) = admit(WatermarkPolicy(), [payload("bob")])
     assert routed(again) == [("ann",)]
+
+
+def test_tasks_that_fail_halfway_neither_lose_nor_double_messages(spark, tmp_path):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned loss of a task")
+
+    gate = Gate(spark, str(tmp_path), WatermarkPolicy())
+    messages = frame(spark, log_of([payload(time=n % 50) for n in range(200)]), MESSAGE_SCHEMA)
+    batch = gate.admit(gate.check(messages.mapInArrow(lost_once, messages.schema)), 0)
+    assert rows_of(batch.rows, "log_offset", "copies") == [(n, 4) for n in range(50)]

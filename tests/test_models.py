@@ -101,7 +101,7 @@ def test_imputed_sources_beat_the_commonest_source(spark, history_dir):
 def test_predicted_reject_rates_beat_the_overall_rate(spark, history_dir):
     records = "FROM archive WHERE user_id <> '' AND ingest_time"
     ((naive,),) = query(history_dir, f"SELECT avg((NOT is_valid)::INT) {records} < {LAST_WEEK}")
-    outcomes = f"SELECT user_id, count(*), count(error_reason) {records} >= {LAST_WEEK} GROUP BY ALL"
+    outcomes = f"SELECT user_id, count(*), count(error_reason) {records} >= {LAST_WEEK} GROUP BY 1"
     users = rows_of(predict_user_reject_rate(spark, history_dir))
 
     def squared_error(count: int, rejected: int, rate: float) -> float:

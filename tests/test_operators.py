@@ -34,8 +34,8 @@ class Item(NamedTuple):
 def _items() -> list[Item]:
     rng = Random(0)
     keys, values = ["hot", "hot", "hot", "", "a", "A"], [None, 0, -7, 3, 2**40]
-    drawn = (Item(n, rng.choice(keys), rng.randint(-60, 60), rng.choice(values)) for n in range(300))
-    return [*drawn, Item(300, "alone", 0, None)]
+    drawn = ((n, rng.choice(keys), rng.randint(-60, 60), rng.choice(values)) for n in range(300))
+    return [Item(*row) for row in (*drawn, (300, "alone", 0, None))]
 
 
 ITEMS = _items()
@@ -96,7 +96,9 @@ def test_first_rows_and_repeats_treat_null_as_a_key(items):
 KEYED_OPERATORS = {
     "flag_repeats": lambda df: flag_repeats(df, ["key"], ["id"]),
     "running": lambda df: running(df, {"sum": total("id")}, ["id"], by=["key"]),
-    "trailing": lambda df: trailing_sums(df, {"n": df.id}, df.id, (-3, 0), by=["key"], block_size=9),
+    "trailing_sums": lambda df: trailing_sums(
+        df, {"sum": df.id}, df.id, (-3, 0), by=["key"], block_size=9
+    ),
 }
 
 

@@ -1,4 +1,4 @@
-"""The shapes of plans that keep jobs fast on large tables, and the ways round their limits."""
+"""The shapes of plans that keep jobs fast on large tables, and their fallbacks."""
 
 import re
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from txgate.sources.folders import Folder
 from txgate.sources.tables import MESSAGE_SCHEMA
 from txgate.sources.topics import LATEST, KafkaTopic, as_log
 from txgate.sources.versioned_table import Change, VersionedTable
-from txgate.sources.workspace import materialize, shared_root, store
+from txgate.sources.workspace import materialize, shared_root, staging, store
 
 SCHEMA = "id BIGINT, value STRING"
 
@@ -31,7 +32,8 @@ def test_a_stored_table_is_replaced_only_by_a_complete_one(spark, tmp_path, fail
         store(failing, str(tmp_path), "table")
     assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [(1, "old")]
 
-    assert rows_of(store(frame(spark, [(2, "new")], SCHEMA), str(tmp_path), "table")) == [(2, "new")]
+    replaced = store(frame(spark, [(2, "new")], SCHEMA), str(tmp_path), "table")
+    assert rows_of(replaced) == [(2, "new")]
     (superseded,) = tmp_path.glob("_superseded/*/table")
     assert rows_of(spark.read.parquet(str(superseded))) == [(1, "old")]
 
@@ -95,6 +97,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_staged_tables_are_removed_after_their_block(spark):
+    with staging(spark) as stage:
+        files = [Path(urlparse(file).path) for file in stage(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -25,6 +25,7 @@ POLICIES: dict[str, Callable[[timedelta], Policy]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = parser().parse_args(arguments)
     options.command(options)
 
@@ -59,6 +60,7 @@ def serve(options: Namespace) -> None:
 
 
 def service_settings(options: Namespace) -> JobSettings:
+    """The job that the options of `serve` describe."""
     spark = start_session("txgate")
     return live.broker_settings(
         options.checkpoint,

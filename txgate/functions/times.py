@@ -46,14 +46,17 @@ def start_of_period(number: Column, size: timedelta) -> Column:
 
 
 def floor_time(time: Column | str, size: timedelta) -> Column:
+    """The start of the epoch-aligned period of the given size that holds the time."""
     return start_of_period(period_number(time, size), size)
 
 
 def utc_date(time: Column | str) -> Column:
+    """The time's date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:
+    """The time plus a fixed span, unaffected by daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 

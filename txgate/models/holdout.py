@@ -23,6 +23,7 @@ class Holdout(NamedTuple):
     cutoff_hour: int
 
     def is_training(self) -> Column:
+        """Whether a record arrived before the last week."""
         return F.col("ingest_time") < start_of_period(F.lit(self.cutoff_hour), HOUR)
 
 

@@ -1,5 +1,7 @@
 """Forecast of hourly traffic, as an expectation for the monitor."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,23 @@ _WEEK_HOURS = WEEK // HOUR
 _SLOT_SPREAD = 0.1
 # Counts further from their slot's median than this many Poisson deviations are one-off events.
 _OUTLIER_DEVIATIONS = 3
+# How much, as a fraction, traffic is expected to grow or shrink in a week, and for how many weeks.
+_GROWTH_SPREAD = 0.03
+_TREND_WEEKS = 52
+
+
+def weekly_growth(history: DataFrame) -> float:
+    """The log of the weekly growth factor, from one row per past `hour`, its `day` and `count`.
+
+    This is the median change of a day against the same weekday before, which surges hardly
+    move. It is shrunk towards no growth, the more so the thinner the traffic.
+    """
+    weekday = Window.partitionBy(F.pmod("day", 7)).orderBy("day")
+    level, day = F.log1p("count"), F.col("day")
+    change = (level - F.lag(level).over(weekday)) * 7 / (day - F.lag(day).over(weekday))
+    days = history.groupBy(day).agg(F.sum("count").alias("count")).withColumn("change", change)
+    evidence = F.sum("count") * _GROWTH_SPREAD**2 / math.pi
+    return days.dropna().agg(F.median("change") * evidence / (evidence + 1)).first()[0] or 0.0
 
 
 def weekly_profile(history: DataFrame) -> DataFrame:
@@ -44,6 +63,19 @@ def weekly_profile(history: DataFrame) -> DataFrame:
     )
 
 
+def expected_week(past: DataFrame, start_hour: int) -> DataFrame:
+    """The `weekly_profile` of past hours, once they are scaled to the week that starts then."""
+    # A day without any traffic says nothing about the rhythm.
+    history = (
+        past.withColumn("day", floor_div(F.col("hour"), 24))
+        .withColumn("peak", F.max("count").over(Window.partitionBy("day")))
+        .where(F.col("peak") > 0)
+    )
+    weeks_ago = -floor_div(F.col("hour") - start_hour, _WEEK_HOURS)
+    growth = F.exp(F.least(weeks_ago, F.lit(_TREND_WEEKS)) * weekly_growth(history))
+    return weekly_profile(history.withColumn("count", F.col("count") * growth))
+
+
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the archive's last week from the weeks before, beside what really happened."""
     archive = read_table(spark, data_dir, "txn_archive")
@@ -65,7 +97,7 @@ def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         hours(cutoff, cutoff + _WEEK_HOURS)
         .join(week_ago, "hour", "left")
         .withColumn("slot", F.pmod("hour", _WEEK_HOURS))
-        .join(weekly_profile(hours(first, cutoff)), "slot", "left")
+        .join(expected_week(hours(first, cutoff), cutoff), "slot", "left")
         .select(
             start_of_period(F.col("hour"), HOUR).alias("hour_start"),
             "actual_count",

@@ -37,6 +37,7 @@ class Rule:
 
     @property
     def fired(self) -> Column:
+        """The condition, never null."""
         return F.coalesce(self.condition, F.lit(False))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txgate.functions.numbers import floor_div
-from txgate.sources.workspace import materialize
+from txgate.sources.workspace import Stage, materialize
 
 BLOCK = "_block"
 IS_HOME = "_is_home"
@@ -46,20 +46,20 @@ def running(
     by: Sequence[str] = (),
     block: Column | None = None,
     include_self: bool = True,
+    stage: Stage = materialize,
 ) -> DataFrame:
     """Add one column per fold: its aggregate over the rows so far in the row's `by` group.
 
     `block` must never decrease along `order` and must bound the rows per value, as the day does
     for a series of minutes. The input is then read twice, so it should be cheap or stored.
-    Without it, the rows are cut into even ranges, which costs a shuffle and a stored copy but
-    holds for any skew. The `by` columns must not be null.
+    Without it, the rows are cut into even ranges, which costs a shuffle and a copy stored by
+    `stage` but holds for any skew. The `by` columns must not be null.
     """
     if block is None:
         # The bounds of the ranges are sampled, so the numbered rows must be stored to be reread.
         ranges = df.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
-        stored = materialize(ranges)
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocked = stored.repartitionById(tasks, BLOCK)
+        stored = stage(ranges)
+        blocked = stored.repartitionById(len(stored.inputFiles()) or 1, BLOCK)
         # Only the first group of a range can have begun earlier: at most one row per task.
         carried = F.broadcast(_carried(stored, folds, by))
     else:

@@ -10,6 +10,7 @@ from txgate.functions.times import DAY, MINUTE, floor_time, interval, period_num
 from txgate.operators.running import running, total
 
 BOUNDS = ("window_start", "window_end")
+GRAINS = ("hour", "day", "all")
 FIGURES = ("transaction_count", "total_amount")
 TOTALS_SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, transaction_count BIGINT, total_amount BIGINT"
@@ -28,19 +29,16 @@ def summed_figures() -> list[Column]:
 
 
 def window_bounds() -> list[Column]:
+    """The column `window` as `window_start` and `window_end`."""
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
 def each_grain(hour_start: str) -> Column:
     """Generate (`grain`, `period_start`) for an hour, its day and all time."""
-    starts = {
-        "hour": F.col(hour_start),
-        "day": floor_time(hour_start, DAY),
-        "all": F.lit(None).cast("timestamp"),
-    }
+    starts = (F.col(hour_start), floor_time(hour_start, DAY), F.lit(None).cast("timestamp"))
     periods = (
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
+        for grain, start in zip(GRAINS, starts, strict=True)
     )
     return F.inline(F.array(*periods))
 

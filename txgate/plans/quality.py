@@ -12,6 +12,7 @@ from txgate.functions.times import HOUR, floor_time, parse_utc
 from txgate.operators import rules
 from txgate.operators.ranking import commonest, top_per_group
 from txgate.sources.tables import ingest_date, read_log, seen_between
+from txgate.sources.workspace import materialize
 from txgate.transactions import (
     FIELDS,
     MEMBERS,
@@ -131,20 +132,28 @@ def unknown_source_suggestions(
 
 
 def top_rejected_users(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The users with the most rejected records on each archived day, with their usual reason."""
-    checked = transactions.check(read_archive(spark, data_dir).where(transactions.has_user()))
+    """The users with the most rejected records on each archived day, with their usual reason.
+
+    Ranking needs only the rejected records. All records are then counted for the listed users.
+    """
+    user_day = ["ingest_date", "user_id"]
+    records = read_archive(spark, data_dir).select("*", ingest_date())
+    _, rejected = rules.route(transactions.check(records.where(transactions.has_user())))
     users = (
-        count_once(checked, ingest_date(), "user_id", "error_reason")
-        .groupBy("ingest_date", "user_id")
-        .agg(
-            sum_if(F.col("error_reason").isNotNull(), "count").alias("rejected"),
-            F.sum("count").alias("records"),
-            commonest("error_reason", "count").alias("top_reason"),
-        )
-        .where(F.col("rejected") > 0)
+        count_once(rejected, *user_day, "error_reason")
+        .groupBy(*user_day)
+        .agg(F.sum("count").alias("rejected"), commonest("error_reason", "count").alias("usual"))
+    )
+    worst_first = [F.desc("rejected"), "user_id"]
+    top = materialize(top_per_group(users, ["ingest_date"], worst_first, places))
+    return count_once(records.join(top, user_day), *top.columns).select(
+        "ingest_date",
+        "place",
+        "user_id",
+        "rejected",
+        F.col("count").alias("records"),
+        F.col("usual").alias("top_reason"),
     )
-    top = top_per_group(users, ["ingest_date"], [F.desc("rejected"), "user_id"], places)
-    return top.select("ingest_date", "place", "user_id", "rejected", "records", "top_reason")
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:

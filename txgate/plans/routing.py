@@ -38,6 +38,9 @@ QUARANTINE = "quarantine"
 PUBLISHED = "published"
 HELD = "held"
 
+# At eight bytes each, this many timestamp hashes fit on every executor.
+MAX_BROADCAST_STAMPS = 2_000_000
+
 _STORED = (*ARRIVAL_ORDER, *FIELDS, "event_time", "error_reason")
 
 
@@ -59,7 +62,8 @@ def route_and_report(messages: DataFrame, output: str) -> DataFrame:
     # Time and amount are stored beside each message, so the report need not parse it again.
     routed = checked.select(transactions.message(), "event_time", "amount", rules.destination())
     valid = rules.routed_to(store(routed, output, ROUTED, "destination"), VALID)
-    return store(windows.with_running_total(windows.window_totals(valid)), output, "report")
+    totals = materialize(windows.window_totals(valid))
+    return store(windows.with_running_total(totals), output, "report")
 
 
 def batch_route_and_report(
@@ -147,13 +151,9 @@ def backfill_date(archive: DataFrame, output: str, day: date) -> None:
     arrived = F.col("ingest_time")
     of_the_day = archive.where((arrived >= midnight) & (arrived < shift(midnight, DAY)))
     candidates = materialize(_checked_firsts(of_the_day))
-
-    # Few earlier records share even a timestamp with this date, and only those are shuffled.
-    stamp, identity = F.xxhash64("raw_timestamp"), F.struct(*IDENTITY)
-    stamps = materialize(candidates.select(stamp.alias("stamp")).distinct())
-    rivals = archive.where(arrived < midnight).join(stamps, stamp == F.col("stamp"), "left_semi")
-    taken = materialize(rivals.select(identity.alias("taken")).distinct())
-    valid, rejected = rules.route(candidates.join(taken, identity == F.col("taken"), "left_anti"))
+    taken = _identities_that_may_match(archive.where(arrived < midnight), candidates)
+    firsts = candidates.join(taken, F.struct(*IDENTITY) == F.col("identity"), "left_anti")
+    valid, rejected = rules.route(firsts)
 
     def replace(rows: DataFrame, destination: str) -> None:
         table = f"{output}/{ROUTED}/destination={destination}"
@@ -163,6 +163,19 @@ def backfill_date(archive: DataFrame, output: str, day: date) -> None:
     concurrently(spark, lambda: replace(valid, VALID), lambda: replace(rejected, DEAD_LETTER))
 
 
+def _identities_that_may_match(records: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The records' distinct identities, less those that are easily seen to match no candidate.
+
+    Few records share even a timestamp with another day's, and a day has few timestamps unless it
+    is flooded with unreadable ones.
+    """
+    stamp = F.xxhash64("raw_timestamp")
+    stamps = materialize(candidates.select(stamp.alias("stamp")).distinct())
+    if stamps.count() <= MAX_BROADCAST_STAMPS:
+        records = records.join(F.broadcast(stamps), stamp == F.col("stamp"), "left_semi")
+    return materialize(records.select(*IDENTITY).distinct()).select(F.struct("*").alias("identity"))
+
+
 def backfill_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the archive, rerun its last date, and balance input against output per date."""
     output = output or new_folder(spark, "backfill")

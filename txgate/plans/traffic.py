@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txgate import transactions
+from txgate.functions.numbers import sum_if
 from txgate.functions.times import (
     DAY,
     HOUR,
@@ -28,23 +29,37 @@ from txgate.transactions import NO_SOURCE, SOURCES, read_accepted_history, sourc
 
 
 def totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted history by hour, day and all time, per source and overall, with exact users."""
+    """Accepted history by hour, day and all time, per source and overall, with exact users.
+
+    A user is counted where they first appear in a group. That makes user counts add up like the
+    other figures, so only hourly totals are copied into the coarser groups.
+    """
     hour = floor_time("event_time", HOUR).alias("hour_start")
+    figures = [*windows.summed_figures(), F.max("max_amount").alias("max_amount")]
+    scopes = F.create_map("source", "new_to_source", F.lit("all"), "new_to_all")
+    is_new = F.col("novelty") >= F.array_position(F.lit(list(windows.GRAINS)), F.col("grain"))
     return (
         read_accepted_history(spark, data_dir)
         .groupBy(hour, source_label(), "user_id")
         .agg(*windows.count_and_sum(), F.max("amount").alias("max_amount"))
-        # A user now has only a few rows per hour. Bringing them together before they are copied
-        # into six groups lets the users be counted without shuffling the copies.
-        .repartition("user_id")
-        .select("*", windows.each_grain("hour_start"))
-        .withColumn("source", F.explode(F.array("source", F.lit("all"))))
-        .groupBy("grain", "period_start", "source")
-        .agg(
-            *windows.summed_figures(),
-            F.max("max_amount").alias("max_amount"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
+        .withColumn("new_to_all", _novelty("user_id"))
+        .withColumn("new_to_source", _novelty("user_id", "source"))
+        .groupBy("hour_start", "source", "new_to_all", "new_to_source")
+        .agg(*figures, F.count("*").alias("users"))
+        .select("*", F.explode(scopes).alias("scope", "novelty"), windows.each_grain("hour_start"))
+        .groupBy("grain", "period_start", F.col("scope").alias("source"))
+        .agg(*figures, sum_if(is_new, "users").alias("user_count"))
+    )
+
+
+def _novelty(*group: str) -> Column:
+    """For how many of the grains, counted from the finest, a row is the first of its group."""
+    before = F.lag("hour_start").over(Window.partitionBy(*group).orderBy("hour_start", "source"))
+    return (
+        F.when(before.isNull(), 3)
+        .when(before < floor_time("hour_start", DAY), 2)
+        .when(before < F.col("hour_start"), 1)
+        .otherwise(0)
     )
 
 

@@ -21,8 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Holds the generated code of a whole micro-batch, so that the next one can reuse it.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Lets streaming queries, which each run in a session of their own, share that code.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

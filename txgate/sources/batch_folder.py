@@ -37,6 +37,7 @@ class BatchFolder:
                 self._folder.write_json(f"{draft}/{_NOTES}", observation.get)
 
     def notes(self, batch_id: int) -> dict[str, Any]:
+        """The aggregates that were noted when the batch was published."""
         return self._folder.read_json(f"{_name(batch_id)}/{_NOTES}")
 
     def read_batch(self, batch_id: int) -> DataFrame:

@@ -16,6 +16,8 @@ EARLIEST = "earliest"
 
 
 class Source(Protocol):
+    """A log of messages that a job can follow."""
+
     def subscribe(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
         """Stream `partition_id`, `log_offset`, `ingest_time` and `payload`.
 
@@ -24,6 +26,8 @@ class Source(Protocol):
 
 
 class Output(Protocol):
+    """A place to which a job hands its rows, batch by batch."""
+
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. After a failure the same batch may be offered again."""
 
@@ -72,6 +76,7 @@ class LogFolder:
     path: str
 
     def segments(self, spark: SparkSession) -> list[int]:
+        """The numbers of the segments present, oldest first."""
         names = Folder(spark, self.path).names()
         return sorted(int(name.removeprefix("segment=")) for name in names)
 

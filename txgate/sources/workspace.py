@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txgate.sources.folders import Folder
 
+# Stores a DataFrame and returns it as stored.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -44,9 +50,30 @@ def materialize(df: DataFrame) -> DataFrame:
     the table only below the broadcast threshold, and above it can split skewed partitions of the
     shuffle join.
     """
-    spark = df.sparkSession
-    stages, name = Folder(spark, f"{shared_root(spark)}/txgate/stages"), uuid.uuid4().hex
+    stages = _stages(df.sparkSession)
+    stored = _stage(stages, df)
+    for name in stages.published():
+        stages.withdraw_at_exit(name)
+    return stored
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a `materialize` whose tables last only for the block, as a job without end needs."""
+    stages = _stages(spark)
+    try:
+        yield partial(_stage, stages)
+    finally:
+        for name in stages.published():
+            stages.withdraw(name)
+
+
+def _stages(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_root(spark)}/txgate/stages")
+
+
+def _stage(stages: Folder, df: DataFrame) -> DataFrame:
+    name = uuid.uuid4().hex
     with stages.publishing(name) as draft:
         df.write.parquet(stages / draft)
-    stages.withdraw_at_exit(name)
-    return spark.read.schema(df.schema).parquet(stages / name)
+    return df.sparkSession.read.schema(df.schema).parquet(stages / name)

@@ -30,11 +30,12 @@ def reject_rate_alerts(
     min_messages: int = 10,
     max_rate: float = 0.25,
 ) -> DataFrame:
-    """The windows of ingest time in which too many decoded messages fail, with the main cause."""
+    """The windows of ingest time in which too many messages fail, with the main cause."""
     checks = STANDARD_CHECKS.rules()
     causes = (by_frequency(F.lit(rule.code), F.count_if(rule.fired)) for rule in checks)
     return (
-        messages.groupBy(F.window("ingest_time", interval(size)))
+        transactions.decode(messages)
+        .groupBy(F.window("ingest_time", interval(size)))
         .agg(
             F.count("*").alias("messages"),
             F.count_if(~rules.passes(checks)).alias("rejected"),
@@ -55,7 +56,8 @@ def heavy_users(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     cores = messages.sparkSession.sparkContext.defaultParallelism
     top = F.call_function("approx_top_k", F.col("user_id"), F.lit(one_in), F.lit(10 * one_in))
     return (
-        messages.where(transactions.has_user())
+        transactions.decode_fields(messages)
+        .where(transactions.has_user())
         .coalesce(cores)  # one sketch per core to merge, however many splits a batch has
         .agg(top.alias("top"), F.count("*").alias("total_messages"))
         .select(F.inline("top").alias("user_id", "approx_messages"), "total_messages")
@@ -69,7 +71,7 @@ def _final_result(
     """Replay the input topic into a table that always holds the whole result of `watch`."""
     replay = Replay.of_table(spark, data_dir, period=_BATCH_PERIOD)
     table = VersionedTable(spark, replay.folder / "result", schema)
-    replay.run_query(lambda raw: replace_table(watch(transactions.decode(raw)), table), SMALL_STATE)
+    replay.run_query(lambda messages: replace_table(watch(messages), table), SMALL_STATE)
     return table.read()
 
 

@@ -17,14 +17,17 @@ _LEAD = timedelta(days=720_000)
 
 
 def with_clock(rows: DataFrame) -> DataFrame:
+    """Add the moved copy of `event_time`."""
     return rows.withColumn(CLOCK, shift("event_time", _LEAD))
 
 
 def watermarked(rows: DataFrame, delay: timedelta) -> DataFrame:
+    """Add the moved copy of `event_time`, with a watermark on it."""
     return with_clock(rows).withWatermark(CLOCK, interval(delay))
 
 
 def real_time(clock_time: Column | str) -> Column:
+    """Move a time on the clock back to where it belongs."""
     return shift(clock_time, -_LEAD)
 
 
@@ -35,4 +38,5 @@ def window(size: timedelta, slide: timedelta | None = None) -> Column:
 
 
 def window_bounds() -> list[Column]:
+    """The column `window` as `window_start` and `window_end` in real time."""
     return [real_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]

@@ -43,13 +43,13 @@ class Batch(NamedTuple):
 
 
 class Gate:
-    """Judges the messages of a stream by a policy and keeps the journal."""
+    """Applies a policy to the messages of a stream and keeps the journal."""
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy):
         self.journal = BatchFolder(spark, path, JOURNAL_SCHEMA)
         self._policy = policy
 
-        # Building expressions takes longer than judging a small batch, so it is done once.
+        # Building expressions takes longer than settling a small batch, so it is done once.
         fate, payload = F.col("fate"), F.col("payload")
         is_routed, is_valid = ~fate.isin(LATE, REMEMBERED), F.col("error_reason").isNull()
         self._fate_on_arrival = policy.fate_on_arrival()
@@ -76,7 +76,7 @@ class Gate:
         return checked.select(*_CHECKED, "payload")
 
     def admit(self, checked: DataFrame, batch_id: int) -> Batch:
-        """Judge the next batch of checked messages. A batch offered again keeps its judgement."""
+        """Settle the next batch of checked messages. A batch offered again keeps its outcome."""
         clock = self.journal.notes(batch_id - 1)["clock"] if batch_id else None
         watermark = shift(instant(clock), -self._policy.delay)
         contenders = self._arrivals(checked, watermark)

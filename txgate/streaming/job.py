@@ -142,6 +142,7 @@ class Job:
         self._raise_any_failure()
 
     def stop(self) -> None:
+        """Stop every query at once. A batch that is cut short is redone at the next start."""
         for query in self.queries:
             query.stop()
 

@@ -17,14 +17,22 @@ from txgate.sources.versioned_table import Change, VersionedTable
 # For state that grows with the calendar and not with the traffic, such as totals per minute.
 # Each state partition writes files on every trigger, so thousands of them would only cost time.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-# For state that grows with the traffic, which must be able to outgrow the executors' heaps.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+
+def large_state(partitions: int) -> dict[str, str]:
+    """Settings for state that grows with the traffic, and so must be able to outgrow the heaps.
+
+    A checkpoint keeps its number of partitions. One for each core of the cluster is best.
+    """
+    store = "spark.sql.streaming.stateStore"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        f"{store}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 @dataclass(frozen=True, eq=False)

@@ -54,10 +54,12 @@ class Replay:
         name: str = "txn_messages",
         period: timedelta = DELIVERY_PERIOD,
     ) -> "Replay":
+        """A replay of a stored topic, in a fresh place in the shared folder."""
         messages = read_log(spark, data_dir, name, _SPLITS_PER_CORE)
         return cls(messages, new_folder(spark, "replay"), period)
 
     def deliver(self, delivery: int) -> None:
+        """Make a delivery appear in the source, all at once."""
         self.folder.reveal(f"waiting/segment={delivery}", f"input/segment={delivery}")
 
     def expire(self, delivery: int) -> None:

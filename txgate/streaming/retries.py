@@ -15,6 +15,7 @@ from txgate.operators.running import least, running
 from txgate.session import cached
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, LOG_SCHEMA, POSITION
+from txgate.sources.workspace import Stage, staging
 from txgate.streaming.replay import Replay
 
 PATIENCE = timedelta(minutes=3)
@@ -22,14 +23,14 @@ PATIENCE = timedelta(minutes=3)
 _ATTEMPT = (*ARRIVAL_ORDER, "user_id", "amount", "is_valid", "error_reason")
 
 
-def match_retries(attempts: DataFrame, patience: timedelta) -> DataFrame:
+def match_retries(attempts: DataFrame, patience: timedelta, stage: Stage) -> DataFrame:
     """The rejected attempts, each with the user's first valid one strictly after it, if soon."""
     success = F.when(F.col("is_valid"), F.struct(*ARRIVAL_ORDER, "amount"))
     # Walking back in time, a rejection comes before the valid messages of its own instant.
     backwards = [F.desc("ingest_time"), "is_valid", *POSITION]
     in_time = elapsed("ingest_time", "_next.ingest_time") <= micros(patience)
     return (
-        running(attempts, {"_next": least(success)}, backwards, by=["user_id"])
+        running(attempts, {"_next": least(success)}, backwards, by=["user_id"], stage=stage)
         .where(~F.col("is_valid"))
         .select(
             *attempts.columns,
@@ -59,11 +60,11 @@ class RetryMatcher:
         if batch_id:
             carried = self._output.read_batch(batch_id - 1).where("waiting")
             attempts = attempts.unionByName(carried.select(*_ATTEMPT))
-        with cached(attempts):
+        with cached(attempts), staging(attempts.sparkSession) as stage:
             now = attempts.agg(F.max(F.unix_micros("ingest_time"))).first()[0]
             has_time = F.unix_micros("ingest_time") + micros(self._patience) >= F.lit(now)
             waiting = F.col("retry_at").isNull() & has_time
-            matched = match_retries(attempts, self._patience)
+            matched = match_retries(attempts, self._patience, stage)
             self._output.publish(matched.withColumn("waiting", waiting), batch_id)
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.versioned_table import VersionedTable
 from txgate.streaming import event_clock
 from txgate.streaming.gate import Batch
-from txgate.streaming.monitors import LARGE_STATE, SMALL_STATE, Monitor, upsert_table
+from txgate.streaming.monitors import SMALL_STATE, Monitor, large_state, upsert_table
 from txgate.streaming.policies import FIRST
 from txgate.streaming.replay import Replay
 from txgate.transactions import ALLOWED_DELAY, IDENTITY
@@ -150,6 +150,6 @@ def stream_identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = identities_per_window(transactions.decode(messages), MINUTE, ALLOWED_DELAY)
         return counts.writeStream.format("parquet").option("path", path)
 
-    replay.run_query(writer, LARGE_STATE)
+    replay.run_query(writer, large_state(spark.sparkContext.defaultParallelism))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, identities BIGINT"
     return spark.read.schema(schema).parquet(path)

@@ -14,7 +14,7 @@ from txgate.sources.versioned_table import Change, VersionedTable
 from txgate.sources.workspace import store
 from txgate.streaming import event_clock
 from txgate.streaming.gate import Batch
-from txgate.streaming.monitors import LARGE_STATE, Monitor
+from txgate.streaming.monitors import Monitor, large_state
 from txgate.streaming.replay import Replay
 from txgate.transactions import ALLOWED_DELAY
 
@@ -86,7 +86,7 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def closed_sessions(path: str, pause: timedelta, delay: timedelta) -> Monitor:
+def closed_sessions(path: str, pause: timedelta, delay: timedelta, partitions: int) -> Monitor:
     """Append each user's session once the watermark has closed it."""
 
     def writer(journal: DataFrame) -> DataStreamWriter:
@@ -99,7 +99,7 @@ def closed_sessions(path: str, pause: timedelta, delay: timedelta) -> Monitor:
 
     # Merging before the shuffle reduces a busy user to a few pieces of sessions per task.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Monitor("sessions", writer, spark_settings=LARGE_STATE | merge_early)
+    return Monitor("sessions", writer, spark_settings=large_state(partitions) | merge_early)
 
 
 def open_sessions(spark: SparkSession, checkpoint: str, pause: timedelta) -> DataFrame:
@@ -121,7 +121,8 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's runs of valid transactions with no pause above three minutes."""
     replay = Replay.of_table(spark, data_dir)
     path = replay.folder / "closed-sessions"
-    monitor = closed_sessions(path, SESSION_PAUSE, ALLOWED_DELAY)
+    cores = spark.sparkContext.defaultParallelism
+    monitor = closed_sessions(path, SESSION_PAUSE, ALLOWED_DELAY, partitions=cores)
     settings = replay.settings(monitors=[monitor])
     replay.run(settings)
 

@@ -50,6 +50,7 @@ class Checks:
     source_required: Column | bool = False
 
     def rules(self) -> list[Rule]:
+        """The five checks of the four fields and `event_time`, in the order of their codes."""
         incomplete = rules.required(values=["amount"], texts=IDENTITY).condition
         sourceless = F.lit(self.source_required) & rules.required(texts=["source"]).condition
         untimed = F.col("event_time").isNull()
