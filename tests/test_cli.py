@@ -2,18 +2,19 @@
 
 from datetime import timedelta
 
-from tests.builders import at, log_of, payload, write_tables
+from tests.builders import at, frame, log_of, payload, write_tables
 from tests.compare import rows_of
 from txgate import cli
 from txgate.jobs import JOBS
 from txgate.sources.reports import ConsoleReport, ReportTable
+from txgate.sources.tables import MESSAGE_SCHEMA
 from txgate.sources.topics import KafkaTopic
-from txgate.streaming.job import JobSettings
+from txgate.streaming.job import Job, JobSettings
 from txgate.streaming.policies import LosslessPolicy, WatermarkPolicy
 
 
-def service(*arguments: str) -> JobSettings:
-    return cli.service_settings(cli.parser().parse_args(["serve", "checkpoint", *arguments]))
+def service(spark, *arguments: str) -> JobSettings:
+    return cli.service_settings(spark, cli.parser().parse_args(["serve", "checkpoint", *arguments]))
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -36,7 +37,7 @@ def test_settings_of_the_cluster_win_over_recommended_ones(spark, empty_dir):
 
 
 def test_the_service_has_standard_defaults(spark):
-    assert service() == JobSettings(
+    assert service(spark) == JobSettings(
         source=KafkaTopic("localhost:9092", "transactions"),
         checkpoint="checkpoint",
         valid=KafkaTopic("localhost:9092", "transactions_valid"),
@@ -51,8 +52,20 @@ def test_the_service_has_standard_defaults(spark):
 
 def test_service_options_reach_the_settings(spark, tmp_path):
     options = ["--policy=lossless", "--delay=90", "--input-topic=in", "--kafka=a=b=c"]
-    settings = service(*options, f"--report={tmp_path}")
+    settings = service(spark, *options, f"--report={tmp_path}")
     assert settings.source == KafkaTopic("localhost:9092", "in", {"a": "b=c"})
     assert settings.policy == LosslessPolicy(timedelta(seconds=90))
     assert "payload" in settings.dead_letter_members
     assert isinstance(settings.report, ReportTable)
+
+
+def test_the_service_runs_on_folders_and_logs_where_messages_went(spark, tmp_path, caplog):
+    messages = frame(spark, log_of([payload(), payload(), payload("")]), MESSAGE_SCHEMA)
+    messages.write.parquet(str(tmp_path / "transactions" / "segment=0"))
+    arguments = ["serve", f"{tmp_path}/checkpoint", f"--folders={tmp_path}", "--start-at=earliest"]
+    settings = cli.service_settings(spark, cli.parser().parse_args(arguments))
+    with caplog.at_level("INFO", "txgate"), Job(spark, settings) as job:
+        job.drain()
+
+    assert spark.read.parquet(str(tmp_path / "transactions_valid")).count() == 1
+    assert "messages=3, late_rows=0, duplicate_rows=1, dlq_rows=1, valid_rows=1" in caplog.text

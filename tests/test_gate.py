@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from tests.builders import frame, log_of, payload
 from tests.compare import rows_of, values_of
 from txgate.sources.tables import MESSAGE_SCHEMA
-from txgate.streaming.gate import Batch, Gate
+from txgate.streaming.gate import Batch, Counts, Gate
 from txgate.streaming.policies import LosslessPolicy, Policy, WatermarkPolicy
 
 # Unreadable payloads, made up for the tests.
@@ -46,7 +46,8 @@ def test_the_first_arrival_wins_even_if_it_is_invalid(admit):
     )
     assert routed(first, "amount", "destination") == [("ann", 0, "dlq"), ("bob", 1, "valid")]
     assert routed(second) == [("Bob",)]
-    assert [sum(values_of(batch.rows, "copies")) for batch in (first, second)] == [4, 3]
+    assert first.counts == Counts(4, late_rows=0, duplicate_rows=2, dlq_rows=1, valid_rows=1)
+    assert second.counts == Counts(3, late_rows=0, duplicate_rows=2, dlq_rows=0, valid_rows=1)
 
 
 def test_an_invalid_message_moves_the_watermark_and_its_edge_is_late(admit):

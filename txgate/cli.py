@@ -1,10 +1,13 @@
 """The command line: run the streaming service, or one job over stored data."""
 
 import inspect
+import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+
 from txgate.jobs import JOBS, TOPICS
 from txgate.plans.routing import ingest_json_folder
 from txgate.session import start_session
@@ -12,6 +15,7 @@ from txgate.sources.reports import ConsoleReport, ReportTable
 from txgate.sources.topics import EARLIEST, LATEST
 from txgate.sources.workspace import store
 from txgate.streaming import live
+from txgate.streaming.accounting import LateMessages
 from txgate.streaming.job import RECOVERY_MEMBERS, JobSettings
 from txgate.streaming.policies import LosslessPolicy, Policy, WatermarkPolicy
 from txgate.transactions import ALLOWED_DELAY
@@ -55,24 +59,29 @@ def ingest(options: Namespace) -> None:
 
 
 def serve(options: Namespace) -> None:
-    """Run the streaming job against a Kafka broker until it is stopped."""
-    live.serve(start_session("txgate"), service_settings(options))
+    """Run the streaming job until it is stopped."""
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("txgate").setLevel(logging.INFO)
+    spark = start_session("txgate")
+    live.serve(spark, service_settings(spark, options))
 
 
-def service_settings(options: Namespace) -> JobSettings:
+def service_settings(spark: SparkSession, options: Namespace) -> JobSettings:
     """The job that the options of `serve` describe."""
-    spark = start_session("txgate")
+    topics = live.Topics(options.input_topic, options.valid_topic, options.dead_letter_topic)
     return live.broker_settings(
         options.checkpoint,
         options.brokers,
-        live.Topics(options.input_topic, options.valid_topic, options.dead_letter_topic),
+        topics,
         dict(options.kafka),
         report=ReportTable(spark, options.report) if options.report else ConsoleReport(),
         policy=POLICIES[options.policy](options.delay),
         dead_letter_members=RECOVERY_MEMBERS if options.policy == "lossless" else (),
+        sinks=(LateMessages(spark, options.keep_late),) if options.keep_late else (),
         window=options.window,
         report_interval=options.report_every,
         start_at=options.start_at,
+        **(live.folder_topics(spark, options.folders, topics) if options.folders else {}),
     )
 
 
@@ -114,12 +123,14 @@ def _add_service_options(command: ArgumentParser) -> None:
     option("checkpoint", help="shared folder for progress and state")
     option("--brokers", default=live.BROKERS, help="bootstrap servers")
     option("--kafka", type=setting, action="append", default=[], help="connector option NAME=VALUE")
+    option("--folders", help="folder with one subfolder per topic, to use instead of a broker")
     option("--input-topic", default=topics.source, help="topic to read")
     option("--valid-topic", default=topics.valid, help="topic for valid transactions")
     option("--dead-letter-topic", default=topics.dead_letters, help="topic for rejected ones")
     option("--start-at", choices=(LATEST, EARLIEST), default=LATEST, help="for a new checkpoint")
     option("--policy", choices=POLICIES, default="standard", help="for late and repeated messages")
     option("--delay", type=seconds, default=ALLOWED_DELAY, help="seconds of lateness to allow")
+    option("--keep-late", help="folder for the messages that the watermark drops")
     option("--window", type=seconds, default=JobSettings.window, help="seconds per report window")
     option("--report-every", type=seconds, default=JobSettings.report_interval, help="in seconds")
     option("--report", help="folder for the whole report; without it, the newest windows print")

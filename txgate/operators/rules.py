@@ -118,6 +118,11 @@ def routed_to(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("destination") == name)
 
 
+def count_routed_to(name: str) -> Column:
+    """Aggregate to the number of rows whose `destination` is the named one."""
+    return F.count_if(F.col("destination") == name)
+
+
 def route(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split validated rows into (valid, rejected). Each row is in exactly one."""
     return validated.where(F.col("is_valid")), validated.where(~F.col("is_valid"))

@@ -15,7 +15,7 @@ from txgate.functions.numbers import sum_if
 from txgate.functions.times import DAY, HOUR, floor_time, shift
 from txgate.operators import rules, windows
 from txgate.operators.dedup import flag_repeats
-from txgate.operators.rules import DEAD_LETTER, VALID, Rule
+from txgate.operators.rules import DEAD_LETTER, VALID, Rule, count_routed_to
 from txgate.session import concurrently
 from txgate.sources.json_lines import read_dated_lines
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION, ingest_date, read_log, read_table
@@ -48,10 +48,6 @@ def _checked_firsts(records: DataFrame) -> DataFrame:
     return transactions.check(transactions.first_arrivals(records)).select(*_STORED, "is_valid")
 
 
-def _rows_in(destination: str) -> Column:
-    return F.count_if(F.col("destination") == destination)
-
-
 def _valid_amount() -> Column:
     return sum_if(F.col("destination") == VALID, "amount").alias("valid_amount")
 
@@ -124,9 +120,9 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("line_count"),
-            _rows_in(QUARANTINE).alias("corrupt_lines"),
-            _rows_in(VALID).alias("valid_rows"),
-            _rows_in(DEAD_LETTER).alias("rejected_rows"),
+            count_routed_to(QUARANTINE).alias("corrupt_lines"),
+            count_routed_to(VALID).alias("valid_rows"),
+            count_routed_to(DEAD_LETTER).alias("rejected_rows"),
             _valid_amount(),
         )
     )
@@ -192,8 +188,8 @@ def backfill_archive(spark: SparkSession, data_dir: str, output: str | None = No
         .parquet(f"{output}/{ROUTED}")
         .groupBy("ingest_date")
         .agg(
-            _rows_in(VALID).alias("valid_rows"),
-            _rows_in(DEAD_LETTER).alias("dlq_rows"),
+            count_routed_to(VALID).alias("valid_rows"),
+            count_routed_to(DEAD_LETTER).alias("dlq_rows"),
             _valid_amount(),
         )
     )
@@ -223,6 +219,7 @@ def quality_gate_publish(
     )
     stored = store(routed, output or new_folder(spark, "gated"), ROUTED, "destination")
     counts = stored.groupBy("hour_start").agg(
-        _rows_in(PUBLISHED).alias("published_rows"), _rows_in(HELD).alias("held_rows")
+        count_routed_to(PUBLISHED).alias("published_rows"),
+        count_routed_to(HELD).alias("held_rows"),
     )
     return hours.join(counts, "hour_start")

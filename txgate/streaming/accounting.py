@@ -10,11 +10,11 @@ from txgate.functions.times import SECOND, elapsed, floor_time
 from txgate.operators import windows
 from txgate.operators.dedup import first_per_key
 from txgate.operators.records import with_parameters
-from txgate.operators.rules import DEAD_LETTER, VALID, routed_to
+from txgate.operators.rules import VALID, routed_to
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION
 from txgate.sources.workspace import materialize, store
-from txgate.streaming.gate import JOURNAL_SCHEMA, Batch
+from txgate.streaming.gate import JOURNAL_SCHEMA, Batch, Counts
 from txgate.streaming.policies import LATE
 from txgate.streaming.replay import Replay
 from txgate.transactions import IDENTITY
@@ -36,9 +36,9 @@ class LateMessages:
         return self._output.read()
 
 
-def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_drops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that the watermark dropped, and how far behind it they were."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     late = LateMessages(spark, replay.folder / "late")
     replay.run(replay.settings(sinks=[late]))
     behind = elapsed("event_time", "watermark", SECOND).alias("seconds_behind")
@@ -53,12 +53,14 @@ def recoverable(late: DataFrame, survivors: DataFrame) -> DataFrame:
     return firsts.where("is_valid").join(survivors, list(IDENTITY), "left_anti")
 
 
-def stream_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Release the valid transactions that the watermark dropped, and correct the report for them.
 
     The corrected figures are those that reprocessing the whole topic in one batch would give.
     """
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     late = LateMessages(spark, replay.folder / "late")
     replay.run(replay.whole_job(sinks=[late], report=None))
 
@@ -77,28 +79,21 @@ class Accounting:
     A row is labelled with the start of the `period` in which its batch began to arrive.
     """
 
-    _SCHEMA = (
-        "delivery_start TIMESTAMP, watermark TIMESTAMP, messages BIGINT, late_rows BIGINT, "
-        "duplicate_rows BIGINT, dlq_rows BIGINT, valid_rows BIGINT"
-    )
-
     def __init__(self, spark: SparkSession, path: str, period: timedelta):
-        self._output = BatchFolder(spark, path, self._SCHEMA)
+        counts = ", ".join(f"{name} BIGINT" for name in Counts._fields)
+        schema = f"delivery_start TIMESTAMP, watermark TIMESTAMP, {counts}"
+        self._output = BatchFolder(spark, path, schema)
+        self._one_row = spark.range(0, 1, numPartitions=1).drop("id")
         self._period = period
-        messages, late = F.sum("copies"), F.count_if(F.col("fate") == LATE)
-        self._figures = [
-            messages.alias("messages"),
-            late.alias("late_rows"),
-            (messages - late - F.count("destination")).alias("duplicate_rows"),
-            F.count_if(F.col("destination") == DEAD_LETTER).alias("dlq_rows"),
-            F.count_if(F.col("destination") == VALID).alias("valid_rows"),
-        ]
 
     def __call__(self, batch: Batch) -> None:
+        if not batch.counts.messages:
+            return
         row = with_parameters(
-            batch.rows.agg(*self._figures).where(F.col("messages") > 0),
+            self._one_row,
             delivery_start=floor_time(batch.first_arrival, self._period),
             watermark=batch.watermark,
+            **{name: F.lit(count).cast("long") for name, count in batch.counts._asdict().items()},
         )
         self._output.publish(row, batch.id)
 
@@ -106,9 +101,11 @@ class Accounting:
         return self._output.read().drop("batch")
 
 
-def stream_delivery_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_accounting(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Per delivery, its watermark and how many messages were late, repeated, rejected or valid."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     accounting = Accounting(spark, replay.folder / "accounting", replay.period)
     replay.run(replay.settings(sinks=[accounting]))
     return accounting.read()

@@ -65,21 +65,22 @@ def heavy_users(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def _final_result(
-    spark: SparkSession, data_dir: str, watch: Callable[[DataFrame], DataFrame], schema: str
-) -> DataFrame:
-    """Replay the input topic into a table that always holds the whole result of `watch`."""
-    replay = Replay.of_table(spark, data_dir, period=_BATCH_PERIOD)
-    table = VersionedTable(spark, replay.folder / "result", schema)
+def _findings(replay: Replay, watch: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Feed a replay into a table that always holds the whole result of `watch`."""
+    table = VersionedTable(replay.spark, replay.folder / "findings", schema)
     replay.run_query(lambda messages: replace_table(watch(messages), table), SMALL_STATE)
     return table.read()
 
 
-def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rate_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The ten-minute windows in which over a quarter of at least ten messages were rejected."""
-    return _final_result(spark, data_dir, reject_rate_alerts, ALERT_SCHEMA)
+    replay = Replay.of_table(spark, data_dir, output, period=_BATCH_PERIOD)
+    return _findings(replay, reject_rate_alerts, ALERT_SCHEMA)
 
 
-def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users who flood the stream, found with state that does not grow with their number."""
-    return _final_result(spark, data_dir, heavy_users, HEAVY_USER_SCHEMA)
+    replay = Replay.of_table(spark, data_dir, output, period=_BATCH_PERIOD)
+    return _findings(replay, heavy_users, HEAVY_USER_SCHEMA)

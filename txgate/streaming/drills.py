@@ -14,9 +14,9 @@ from txgate.streaming.outcomes import ROUTED_COLUMNS
 from txgate.streaming.replay import Replay
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop the job halfway and resume it; list both outputs with the run that wrote each row."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     half = len(replay.deliveries) // 2
     run_no = F.lit(1)
     # The last start finds no input; anything it wrote would show up as run 3.
@@ -53,9 +53,9 @@ def crash_and_recover(replay: Replay, batch_id: int) -> None:
     replay.run(replay.whole_job(), replay.deliveries[batch_id + 1 :])
 
 
-def recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_after_crash(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Crash the job on its middle delivery; compare the final report with the valid output."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     crash_and_recover(replay, (len(replay.deliveries) - 1) // 2)
 
     valid = transactions.with_event_time(routed_to(replay.routed(), VALID))
@@ -64,18 +64,22 @@ def recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported.join(written, list(windows.BOUNDS), "full")
 
 
-def start_at_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_at_latest_offsets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Start a new job when the first delivery is already there; list what it goes on to route."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     for backlog in replay.deliveries[:1]:
         replay.deliver(backlog)
     replay.run(replay.whole_job(start_at=LATEST), replay.deliveries[1:])
     return replay.routed().select(*ROUTED_COLUMNS)
 
 
-def resume_after_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_after_data_loss(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Let the third delivery expire while the job is down; list both outputs after it resumes."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.whole_job(), replay.deliveries[:2])
     for lost in replay.deliveries[2:3]:
         replay.deliver(lost)

@@ -23,6 +23,7 @@ from txgate.sources.tables import ARRIVAL_ORDER, FIELDS_SCHEMA, MESSAGE_SCHEMA,
 from txgate.streaming.policies import FIRST, LATE, REMEMBERED, REPEAT, Policy
 from txgate.transactions import FIELDS, IDENTITY
 
+# A row stands for `copies` messages. Its `destination` is null if it reaches neither topic.
 JOURNAL_SCHEMA = (
     f"{MESSAGE_SCHEMA}, {FIELDS_SCHEMA}, event_time TIMESTAMP, fate STRING, copies BIGINT, "
     "is_valid BOOLEAN, error_reason STRING, destination STRING"
@@ -33,13 +34,24 @@ _CHECKED = (*ARRIVAL_ORDER, *FIELDS, "event_time", "error_reason")
 _RIVALS = (*IDENTITY, "_alone")
 
 
+class Counts(NamedTuple):
+    """Where the messages of a batch went. The last four add up to the first."""
+
+    messages: int
+    late_rows: int
+    duplicate_rows: int
+    dlq_rows: int
+    valid_rows: int
+
+
 class Batch(NamedTuple):
-    """One micro-batch of the journal. Its rows' `copies` add up to the messages read."""
+    """One micro-batch of the journal, with the watermark that applied to it."""
 
     id: int
     rows: DataFrame
     watermark: Column
     first_arrival: Column
+    counts: Counts
 
 
 class Gate:
@@ -67,7 +79,7 @@ class Gate:
             F.when(~(is_routed & is_valid), payload).alias("payload"),
         ]
         self._clock = F.max(F.unix_micros(policy.clock()))
-        self._first_arrival = F.min(F.unix_micros("ingest_time"))
+        self._notes = {"first_arrival": F.min(F.unix_micros("ingest_time")), "counts": _counts()}
 
     def check(self, messages: DataFrame) -> DataFrame:
         """Decode and check a stream of raw messages: all the work that needs no state."""
@@ -85,14 +97,13 @@ class Gate:
             contenders = contenders.unionByName(remembered, allowMissingColumns=True)
 
         settle = _reject_repeats if self._policy.reject_repeats else _count_repeats
-        self.journal.publish(
-            settle(contenders).select(self._journal_row),
-            batch_id,
-            clock=F.greatest(self._clock, F.lit(clock)),
-            first_arrival=self._first_arrival,
-        )
-        first_arrival = instant(self.journal.notes(batch_id)["first_arrival"])
-        return Batch(batch_id, self.journal.read_batch(batch_id), watermark, first_arrival)
+        settled = settle(contenders).select(self._journal_row)
+        next_clock = F.greatest(self._clock, F.lit(clock))
+        self.journal.publish(settled, batch_id, clock=next_clock, **self._notes)
+
+        rows, notes = self.journal.read_batch(batch_id), self.journal.notes(batch_id)
+        first_arrival = instant(notes["first_arrival"])
+        return Batch(batch_id, rows, watermark, first_arrival, Counts(*notes["counts"]))
 
     def _arrivals(self, checked: DataFrame, watermark: Column) -> DataFrame:
         return (
@@ -108,6 +119,14 @@ class Gate:
         )
 
 
+def _counts() -> Column:
+    """Aggregate journal rows to an array with the fields of `Counts`."""
+    messages = F.coalesce(F.sum("copies"), F.lit(0))
+    late = F.count_if(F.col("fate") == LATE)
+    rejected, valid = rules.count_routed_to(rules.DEAD_LETTER), rules.count_routed_to(rules.VALID)
+    return F.array(messages, late, messages - late - rejected - valid, rejected, valid)
+
+
 def _count_repeats(contenders: DataFrame) -> DataFrame:
     """Keep one row per identity. A remembered key takes the arrival time of its first repeat."""
     return first_per_key(

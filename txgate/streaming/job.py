@@ -1,5 +1,6 @@
 """The whole job: read, deduplicate, check, route to two topics, and report."""
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ Sink = Callable[[Batch], None]
 RECOVERY_MEMBERS = (*POSITION, "ingest_time", "payload")
 
 _POLL_SECONDS = 0.1
+_HOUSEKEEPING_SECONDS = 1.0
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ class JobSettings:
 
     `start_at` applies only to a new checkpoint. The `*_members` are journal columns that follow
     the four fields and the verdict in each output message. `sinks` see every batch before it
-    counts as done; `monitors` are further queries that follow the journal.
+    counts as done; `monitors` are further queries that follow the journal. Outputs in folders
+    know their batches by number, so a new checkpoint needs new folders.
     """
 
     source: Source
@@ -135,9 +140,10 @@ class Job:
         deadline = time.monotonic() + (float("inf") if timeout is None else timeout.total_seconds())
         while all(query.isActive for query in self.queries):
             self._expire_journal()
-            if time.monotonic() >= deadline:
+            remaining = deadline - time.monotonic()
+            if remaining <= 0:
                 return
-            time.sleep(_POLL_SECONDS)
+            time.sleep(min(remaining, _HOUSEKEEPING_SECONDS))
         self.stop()
         self._raise_any_failure()
 
@@ -155,6 +161,7 @@ class Job:
     def _route(self, messages: DataFrame, batch_id: int) -> None:
         batch = self._gate.admit(messages, batch_id)
         concurrently(self._spark, *(partial(sink, batch) for sink in self._sinks))
+        _log.info("batch %d: %s", batch_id, batch.counts)
 
     def _follow(self, monitor: Monitor, **trigger) -> StreamingQuery:
         journal = self._gate.journal.read_stream(with_settings(self._spark, monitor.spark_settings))

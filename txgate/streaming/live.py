@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txgate.operators.rules import VALID
 from txgate.sources.reports import ConsoleReport
-from txgate.sources.topics import KafkaTopic
+from txgate.sources.topics import KafkaTopic, LogFolder, MessageFolder
 from txgate.streaming.job import Job, JobSettings
 from txgate.streaming.replay import Replay
 
@@ -39,19 +39,28 @@ def broker_settings(
     return JobSettings(checkpoint=checkpoint, **{"report": ConsoleReport(), **ends, **chosen})
 
 
+def folder_topics(spark: SparkSession, root: str, topics: Topics = STANDARD_TOPICS) -> dict:
+    """Fields for `broker_settings` that put folders below `root` in place of the Kafka topics."""
+    return {
+        "source": LogFolder(f"{root}/{topics.source}"),
+        "valid": MessageFolder(spark, f"{root}/{topics.valid}"),
+        "dead_letters": MessageFolder(spark, f"{root}/{topics.dead_letters}"),
+    }
+
+
 def serve(spark: SparkSession, settings: JobSettings) -> None:
     """Run the job until it is interrupted or one of its outputs fails."""
     with Job(spark, settings) as job:
         job.await_termination()
 
 
-def rehearse_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rehearse_broker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the service would publish for the stored input, by topic. No broker is contacted.
 
     The job runs with the service's own settings, but with folders in place of its topics, and
     stops once it has caught up.
     """
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     live = broker_settings(replay.folder / "checkpoint", report=replay.report)
     replay.run(
         replace(live, source=replay.source, valid=replay.valid, dead_letters=replay.dead_letters)

@@ -42,9 +42,9 @@ def ledger_writer(messages: DataFrame, ledger: Ledger, quarantine: Output) -> Da
     return checked.writeStream.foreachBatch(load)
 
 
-def load_valid_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_valid_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored valid topic, a day per batch, and return the resulting ledger."""
-    replay = Replay.of_table(spark, data_dir, "valid_messages", period=DAY)
+    replay = Replay.of_table(spark, data_dir, output, name="valid_messages", period=DAY)
     ledger = Ledger(spark, replay.folder / "ledger")
     quarantine = BatchFolder(spark, replay.folder / "quarantine", QUARANTINE_SCHEMA)
     replay.run_query(lambda messages: ledger_writer(messages, ledger, quarantine))

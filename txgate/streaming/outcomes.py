@@ -17,46 +17,56 @@ from txgate.transactions import ALLOWED_DELAY, FIELDS, STANDARD_CHECKS
 ROUTED_COLUMNS = ("destination", *FIELDS, "error_reason")
 
 
-def stream_route_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_and_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the whole job and list what its valid and dead-letter outputs hold afterwards."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.whole_job())
     return replay.routed().select(*ROUTED_COLUMNS)
 
 
-def stream_valid_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_valid_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The JSON messages of the transactions that were on time, first of their kind and valid."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.settings(valid=replay.valid))
     return replay.valid.messages()
 
 
-def stream_dead_letter_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dead_letter_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The JSON messages, with reasons, of the survivors that failed a check."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.settings(dead_letters=replay.dead_letters))
     return replay.dead_letters.messages()
 
 
-def stream_duplicates_to_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicates_to_dead_letter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The dead letters of a job that rejects repeats openly instead of dropping them."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     policy = WatermarkPolicy(reject_repeats=True)
     replay.run(replay.whole_job(policy=policy, dead_letter_members=POSITION, report=None))
     dead_letters = rules.routed_to(replay.routed(), rules.DEAD_LETTER)
     return dead_letters.select(*POSITION, *FIELDS, "error_reason")
 
 
-def stream_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_future_time_guard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Both outputs of a job that rejects future-dated messages before they move the watermark."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.whole_job(policy=WatermarkPolicy(max_lead=ALLOWED_DELAY), report=None))
     return replay.routed().select(*ROUTED_COLUMNS)
 
 
-def stream_lossless_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lossless_routing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Where each message went when nothing is dropped, with a digest of each kept payload."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     settings = replay.whole_job(
         policy=LosslessPolicy(),
         valid_members=POSITION,
@@ -86,9 +96,11 @@ def divert_late_arrivals(messages: DataFrame, path: str) -> DataStreamWriter:
     return routed.writeStream.format("parquet").partitionBy("destination").option("path", path)
 
 
-def late_arrivals_to_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrivals_to_dead_letter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The messages that reached the log more than three minutes after their event time."""
-    folder = new_folder(spark, "late-arrivals")
+    folder = output or new_folder(spark, "late-arrivals")
     writer = divert_late_arrivals(stream_log(spark, data_dir, "txn_messages"), f"{folder}/routed")
     query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     query.awaitTermination()

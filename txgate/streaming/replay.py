@@ -51,12 +51,14 @@ class Replay:
         cls,
         spark: SparkSession,
         data_dir: str,
+        output: str | None = None,
+        *,
         name: str = "txn_messages",
         period: timedelta = DELIVERY_PERIOD,
     ) -> "Replay":
-        """A replay of a stored topic, in a fresh place in the shared folder."""
+        """A replay of a stored topic in the new folder `output`, or in the shared folder."""
         messages = read_log(spark, data_dir, name, _SPLITS_PER_CORE)
-        return cls(messages, new_folder(spark, "replay"), period)
+        return cls(messages, output or new_folder(spark, "replay"), period)
 
     def deliver(self, delivery: int) -> None:
         """Make a delivery appear in the source, all at once."""

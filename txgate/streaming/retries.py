@@ -78,9 +78,11 @@ class RetryMatcher:
         )
 
 
-def stream_reject_retry_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_retry_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """For each rejected message, whether its user got one through within three minutes."""
-    replay = Replay.of_table(spark, data_dir, period=timedelta(hours=12))
+    replay = Replay.of_table(spark, data_dir, output, period=timedelta(hours=12))
     matcher = RetryMatcher(spark, replay.folder / "retries")
     replay.run_query(lambda messages: messages.writeStream.foreachBatch(matcher))
     return matcher.read()

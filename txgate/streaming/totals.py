@@ -28,9 +28,11 @@ SLIDING_SCHEMA = (
 )
 
 
-def stream_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The job's last report: valid transactions per minute, their sum and the count so far."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.settings(report=replay.report))
     return replay.report.read()
 
@@ -64,9 +66,11 @@ class ReportHistory:
         return self._reports.read().drop("batch")
 
 
-def stream_report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The report as it stood after each delivery, to show what was known when."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     history = ReportHistory(spark, replay.folder / "snapshots", replay.period)
     replay.run(replay.settings(sinks=[history]))
     return history.read()
@@ -90,9 +94,11 @@ def closed_windows(path: str, size: timedelta, delay: timedelta) -> Monitor:
     return Monitor("closed-windows", writer, spark_settings=SMALL_STATE)
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The report over the minutes that the watermark has closed, kept with bounded state."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     path = replay.folder / "closed-windows"
     replay.run(replay.settings(monitors=[closed_windows(path, MINUTE, ALLOWED_DELAY)]))
     return windows.with_running_total(spark.read.schema(windows.TOTALS_SCHEMA).parquet(path))
@@ -117,9 +123,11 @@ def sliding_totals(
     return Monitor("sliding-totals", writer, spark_settings=settings, in_step=True)
 
 
-def stream_sliding_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_source_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each source's five-minute totals, advancing by the minute, upserted after each delivery."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     day = period_number("window_start", DAY)
     table = VersionedTable(spark, replay.folder / "sliding-totals", SLIDING_SCHEMA, day)
     monitor = sliding_totals(table, SLIDING_WINDOW, MINUTE, ALLOWED_DELAY)
@@ -141,9 +149,11 @@ def identities_per_window(messages: DataFrame, size: timedelta, delay: timedelta
     )
 
 
-def stream_identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_identity_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Distinct on-time transactions, valid or not, per closed minute: the load before checks."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     path = replay.folder / "identity-counts"
 
     def writer(messages: DataFrame) -> DataStreamWriter:

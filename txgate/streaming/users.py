@@ -78,9 +78,9 @@ class UserTotals:
         )
 
 
-def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's count, sum and latest transaction, upserted after each delivery."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     totals = UserTotals(spark, replay.folder / "user-totals")
     replay.run(replay.settings(sinks=[totals]))
     return totals.read()
@@ -117,9 +117,11 @@ def _as_sessions(sessions: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's runs of valid transactions with no pause above three minutes."""
-    replay = Replay.of_table(spark, data_dir)
+    replay = Replay.of_table(spark, data_dir, output)
     path = replay.folder / "closed-sessions"
     cores = spark.sparkContext.defaultParallelism
     monitor = closed_sessions(path, SESSION_PAUSE, ALLOWED_DELAY, partitions=cores)
