@@ -11,7 +11,7 @@ from tests.builders import at, stamp
 
 HOUR, DAY = 3600, 86400
 
-USERS = [None, "", " ", "ann ", "Ann", "7", "é", "é", "😀", "￮", 'q"\\\t', "x" * 2000]
+USERS = [None, "", " ", "ann ", "Ann", "7", "é", "e\u0301", "😀", "\uffee", 'q"\\\t', "x" * 2000]
 AMOUNTS = [None, 0, -1, 1, 10_000_000, 10_000_001, 2**63 - 1, -(2**63)]
 MISTYPED_AMOUNTS = ["12", "", "true", 1.0, 1e30, 2**63, -(10**40), True, [1], {"value": 1}]
 SOURCES = [None, None, "", "WEB", " pos\t", "mobil", "fax", "none", "all", "wéb", "p"]

@@ -26,5 +26,7 @@ def results(request, spark, data_dir) -> Iterator[dict[TableJob, Future]]:
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS.values() if sql_of(job)])
-def test_job_matches_its_statement(results, data_dir, job):
-    assert_same_table(results[job].result(), run_sql(data_dir, sql_of(job)))
+def test_job_matches_its_statement(results, data_dir, empty_dir, job):
+    expected = run_sql(data_dir, sql_of(job))
+    assert expected.num_rows or data_dir == empty_dir
+    assert_same_table(results[job].result(), expected)

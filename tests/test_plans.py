@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tests.compare import assert_same_table, run_sql
 from txgate import transactions
 from txgate.operators.ranking import top_per_group
-from txgate.plans import decoding, duplicates, offsets, rule_sets, traffic
+from txgate.plans import decoding, duplicates, offsets, rule_sets, snapshots, traffic
 from txgate.session import with_settings
 from txgate.sources.tables import read_table
 from txgate.specification import sql_of
@@ -49,6 +49,13 @@ def test_offset_reports_do_not_read_payloads(spark, odd_dir, plan_of, job):
     assert "payload" not in plan_of(job(spark, odd_dir))
 
 
+@pytest.mark.parametrize("job", [snapshots.snapshot_running_totals, snapshots.snapshot_changelog])
+def test_snapshots_are_deduplicated_once(spark, odd_dir, plan_of, job):
+    session = with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
+    by_whole_row = r"- Exchange hashpartitioning\(.*emitted_at"
+    assert len(re.findall(by_whole_row, plan_of(job(session, odd_dir)))) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -82,7 +82,10 @@ def running(
 
 
 def _carried(blocked: DataFrame, folds: Mapping[str, Fold], by: Sequence[str]) -> DataFrame:
-    """For each block of a group but its first, the folds over all earlier blocks."""
+    """For each block of a group but its first, the folds over all earlier blocks.
+
+    This window spans a whole group, but sees only one row per block.
+    """
     earlier = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = (fold.aggregate(name).over(earlier).alias(name) for name, fold in folds.items())
     has_earlier = F.count("*").over(earlier) > 0

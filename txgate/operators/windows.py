@@ -53,7 +53,10 @@ def window_totals(transactions: DataFrame, size: timedelta = MINUTE, **more: Col
 
 
 def with_running_total(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `running_total`, the number of transactions in this and all earlier windows."""
+    """Add `running_total`, the number of transactions in this and all earlier windows.
+
+    The totals are read twice, so they should be stored or cheap.
+    """
     return running(
         totals,
         {"running_total": total("transaction_count")},

@@ -14,16 +14,23 @@ from txgate.sources.workspace import new_folder
 from txgate.transactions import IDENTITY, read_delivered
 
 
+def _distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row once. Stating that the key is never null lets several reads share the shuffle."""
+    snapshots = read_table(spark, data_dir, "window_snapshots")
+    has_key = F.isnotnull("run_id") & F.isnotnull("batch_id") & F.isnotnull("window_start")
+    return snapshots.where(has_key).distinct()
+
+
 def snapshot_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring report of every stored snapshot, stamped with the time it was emitted."""
-    snapshots = read_table(spark, data_dir, "window_snapshots").distinct()
+    snapshots = _distinct_snapshots(spark, data_dir)
     return windows.report(snapshots, F.col("emitted_at"), by=["run_id", "batch_id"])
 
 
 def snapshot_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the windows that appeared or changed from one snapshot of a run to the next."""
     with_previous = running(
-        read_table(spark, data_dir, "window_snapshots").distinct(),
+        _distinct_snapshots(spark, data_dir),
         {"previous": greatest(F.struct("batch_id", *FIGURES))},
         ["batch_id"],
         by=["run_id", "window_start"],

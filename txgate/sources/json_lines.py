@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txgate.session import empty
+
 
 def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines under `<path>/ingest_date=YYYY-MM-DD/` as `payload`, with date and file name.
@@ -10,6 +12,9 @@ def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are read as text and decoded afterwards, because Spark's JSON reader would expand a
     top-level array into records and call a line corrupt for one mistyped member.
     """
+    if spark.read.text(path).isEmpty():
+        # Without a dated folder, the reader would look for the date inside the files.
+        return empty(spark, "ingest_date DATE, file_name STRING, payload STRING")
     lines = spark.read.schema("value STRING, ingest_date DATE").text(path)
     return lines.select(
         "ingest_date",

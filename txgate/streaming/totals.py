@@ -14,6 +14,7 @@ from txgate.operators.records import with_parameters
 from txgate.operators.rules import VALID, routed_to
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.versioned_table import VersionedTable
+from txgate.sources.workspace import staging
 from txgate.streaming import event_clock
 from txgate.streaming.gate import Batch
 from txgate.streaming.monitors import SMALL_STATE, Monitor, large_state, upsert_table
@@ -51,16 +52,17 @@ class ReportHistory:
         self._size = size
 
     def __call__(self, batch: Batch) -> None:
-        valid = routed_to(batch.rows, VALID)
-        totals = windows.window_totals(valid, self._size)
-        if self._reports.has(batch.id - 1):
+        has_earlier = self._reports.has(batch.id - 1)
+        if self._reports.has(batch.id) or not (has_earlier or batch.counts.valid_rows):
+            return
+        totals = windows.window_totals(routed_to(batch.rows, VALID), self._size)
+        if has_earlier:
             before = self._reports.read_batch(batch.id - 1).select(totals.columns)
             totals = totals.union(before).groupBy(*windows.BOUNDS).agg(*windows.summed_figures())
-        elif valid.isEmpty():
-            return
         label = floor_time(batch.first_arrival, self._period)
-        report = with_parameters(windows.with_running_total(totals), delivery_start=label)
-        self._reports.publish(report, batch.id)
+        with staging(totals.sparkSession) as stage:
+            report = windows.with_running_total(stage(totals))
+            self._reports.publish(with_parameters(report, delivery_start=label), batch.id)
 
     def read(self) -> DataFrame:
         return self._reports.read().drop("batch")
