@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows_of, values_of
 from txgate.functions.numbers import floor_div
+from txgate.operators import joins
 from txgate.operators.chains import find_chains
 from txgate.operators.dedup import first_per_key, flag_repeats
 from txgate.operators.membership import build_filter, probe_filter
@@ -95,6 +96,7 @@ def test_first_rows_and_repeats_treat_null_as_a_key(items):
 
 KEYED_OPERATORS = {
     "flag_repeats": lambda df: flag_repeats(df, ["key"], ["id"]),
+    "join_summary": lambda df: joins.join_summary(df, df.select("key").distinct(), ["key"], ["id"]),
     "running": lambda df: running(df, {"sum": total("id")}, ["id"], by=["key"]),
     "trailing_sums": lambda df: trailing_sums(
         df, {"sum": df.id}, df.id, (-3, 0), by=["key"], block_size=9
@@ -103,7 +105,8 @@ KEYED_OPERATORS = {
 
 
 @pytest.mark.parametrize("name", KEYED_OPERATORS)
-def test_a_single_key_is_spread_over_all_tasks(spark, name):
+def test_a_single_key_is_spread_over_all_tasks(spark, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     # Far more rows than the 16,384 lane winners that `flag_repeats` may bring to one task.
     size = 400_000
     session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_table, run_sql
 from txgate import transactions
+from txgate.operators import joins
 from txgate.operators.ranking import top_per_group
-from txgate.plans import decoding, duplicates, offsets, rule_sets, snapshots, traffic
+from txgate.plans import (
+    decoding,
+    duplicates,
+    offsets,
+    quality,
+    routing,
+    rule_sets,
+    snapshots,
+    traffic,
+)
 from txgate.session import with_settings
 from txgate.sources.tables import read_table
 from txgate.specification import sql_of
@@ -72,9 +82,17 @@ def test_settings_that_exceed_one_pass_give_the_same_rows(spark, odd_dir, monkey
 
 
 @pytest.mark.parametrize(
-    "job", [duplicates.conflicting_duplicates, traffic.source_silences, offsets.consumer_backlog]
+    "job",
+    [
+        duplicates.conflicting_duplicates,
+        offsets.consumer_backlog,
+        quality.top_rejected_users,
+        routing.quality_gate_publish,
+        traffic.source_silences,
+    ],
 )
-def test_growing_sides_are_broadcast_only_by_size(spark, odd_dir, plan_of, job):
+def test_growing_sides_are_broadcast_only_by_size(spark, odd_dir, plan_of, monkeypatch, job):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = job(session, odd_dir)
     assert not re.search("Broadcast|Cartesian", plan_of(result))

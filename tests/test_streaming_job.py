@@ -6,15 +6,17 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, payload, replay_of
+from tests.builders import at, payload, replay_of, write_tables
 from tests.compare import query, rows_of, values_of
+from txgate.functions.times import MINUTE
 from txgate.operators.windows import BOUNDS, FIGURES
 from txgate.sources.reports import ConsoleReport
 from txgate.sources.topics import EARLIEST, LATEST
 from txgate.streaming.drills import crash_and_recover
 from txgate.streaming.job import Job
-from txgate.streaming.totals import ReportHistory, stream_window_report
-from txgate.streaming.users import UserTotals
+from txgate.streaming.totals import ReportHistory, closed_windows, stream_window_report
+from txgate.streaming.users import UserTotals, stream_user_sessions
+from txgate.transactions import ALLOWED_DELAY
 
 REPORTED = ("window_start", *FIGURES, "running_total")
 
@@ -114,6 +116,31 @@ def test_sinks_take_a_repeated_batch_only_once(spark, tmp_path):
     ]
 
 
+def test_closed_windows_are_written_once_and_leave_the_state(spark, tmp_path):
+    rejected = payload(time=300, amount=0)
+    replay = replay_of(spark, tmp_path, [payload(time=0), payload(time=120)], [rejected])
+    monitor = closed_windows(replay.folder / "closed", MINUTE, ALLOWED_DELAY)
+    settings = replay.settings(monitors=[monitor])
+    replay.run(settings)
+
+    assert rows_of(spark.read.parquet(replay.folder / "closed")) == [(at(0), at(60), 1, 100)]
+    state = spark.read.format("statestore").load(settings.checkpoint_of(monitor.name))
+    assert state.count() == 2
+
+
+def test_a_later_arrival_can_join_two_sessions(spark, tmp_path):
+    times_by_arrival = [(0, 0), (0, 181), (0, -181), (6 * 3600, 180)]
+    messages = [
+        (0, offset, at(arrival), payload(time=second))
+        for offset, (arrival, second) in enumerate(times_by_arrival)
+    ]
+    sessions = stream_user_sessions(spark, write_tables(tmp_path, txn_messages=messages))
+    assert rows_of(sessions, "session_start", "session_end", "transaction_count") == [
+        (at(-181), at(-181), 1),
+        (at(0), at(181), 3),
+    ]
+
+
 def test_an_unknown_starting_position_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="start_at"):
         replay_of(spark, tmp_path).settings(start_at="middle")

@@ -10,8 +10,9 @@ from txgate.functions.numbers import sum_if
 from txgate.functions.text import fold_label, non_empty, shape
 from txgate.functions.times import HOUR, floor_time, parse_utc
 from txgate.operators import rules
+from txgate.operators.joins import join_summary
 from txgate.operators.ranking import commonest, top_per_group
-from txgate.sources.tables import ingest_date, read_log, seen_between
+from txgate.sources.tables import POSITION, ingest_date, read_log, seen_between
 from txgate.sources.workspace import materialize
 from txgate.transactions import (
     FIELDS,
@@ -146,7 +147,7 @@ def top_rejected_users(spark: SparkSession, data_dir: str, places: int = 10) ->
     )
     worst_first = [F.desc("rejected"), "user_id"]
     top = materialize(top_per_group(users, ["ingest_date"], worst_first, places))
-    return count_once(records.join(top, user_day), *top.columns).select(
+    return count_once(join_summary(records, top, user_day, POSITION), *top.columns).select(
         "ingest_date",
         "place",
         "user_id",

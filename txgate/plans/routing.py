@@ -15,6 +15,7 @@ from txgate.functions.numbers import sum_if
 from txgate.functions.times import DAY, HOUR, floor_time, shift
 from txgate.operators import rules, windows
 from txgate.operators.dedup import flag_repeats
+from txgate.operators.joins import join_summary
 from txgate.operators.rules import DEAD_LETTER, VALID, Rule, count_routed_to
 from txgate.session import concurrently
 from txgate.sources.json_lines import read_dated_lines
@@ -214,7 +215,7 @@ def quality_gate_publish(
         .withColumn("status", F.when(too_many, HELD).otherwise(PUBLISHED))
     )
     destination = F.when(F.col("is_valid"), F.col("status")).otherwise(DEAD_LETTER)
-    routed = checked.join(hours, "hour_start").select(
+    routed = join_summary(checked, hours, ["hour_start"], POSITION).select(
         *_STORED, "hour_start", destination.alias("destination")
     )
     stored = store(routed, output or new_folder(spark, "gated"), ROUTED, "destination")

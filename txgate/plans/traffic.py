@@ -20,6 +20,7 @@ from txgate.functions.times import (
     start_of_period,
 )
 from txgate.operators import rules, windows
+from txgate.operators.joins import join_summary
 from txgate.operators.ranking import top_per_group
 from txgate.operators.running import greatest, running, total, trailing_sums
 from txgate.operators.smoothing import smooth
@@ -176,11 +177,9 @@ def source_silences(
     covered = F.explode(F.sequence(slot("silence_start"), slot("silence_end")))
     silent_slots = materialize(silences.select(*silence, covered.alias("slot")))
     arrived = F.col("ingest_time")
-    others = (
-        read_table(spark, data_dir, "txn_messages")
-        .select(arrived, slot("ingest_time"))
-        .join(silent_slots, "slot")
-        .where((arrived > F.col("silence_start")) & (arrived < F.col("silence_end")))
+    messages = read_table(spark, data_dir, "txn_messages").withColumn("slot", slot("ingest_time"))
+    others = join_summary(messages, silent_slots, ["slot"], POSITION).where(
+        (arrived > F.col("silence_start")) & (arrived < F.col("silence_end"))
     )
     return (
         others.unionByName(silent_slots, allowMissingColumns=True)
