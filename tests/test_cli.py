@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
 
 from tests.builders import at, frame, log_of, payload, write_tables
 from tests.compare import rows_of
@@ -23,6 +25,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, *purpose in lines if purpose] == list(JOBS)
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\*\*`(\w+)`\*\*", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_stores_its_tables_beside_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", txn_messages=log_of([payload()]))
     output = tmp_path / "output"
