@@ -1,8 +1,8 @@
-"""Joins on keys as coarse as an hour or a partition, any of which may hold most of the rows."""
+"""Joins that stay parallel when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A summary is broadcast if its rows, written out as JSON, take no more than this.
@@ -10,6 +10,11 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SALTS = 256
 
+# At most so many keys are split, into lanes of at least so many rows.
+_HOT_KEYS = 4096
+_MAX_LANES = 4096
+_ROWS_PER_LANE = 128
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
@@ -26,3 +31,44 @@ def join_summary(
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     # The planner doesn't count the copies, and might otherwise broadcast them after all.
     return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    *,
+    weight: str | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that splits the keys that many of `rows` share.
+
+    The rows of each of the heaviest keys are dealt into lanes by their `spread_by` columns, and
+    the table's rows of that key are copied to every lane. Only a hash and a lane count per heavy
+    key are broadcast, so the table may be of any size, and no session setting is relied on.
+
+    The rows are counted per key, unless the table has one row per key and its column `weight`
+    already holds that count. Either input is then read twice, so it should be cheap or stored.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    if weight is None:
+        counts = rows.groupBy(key_hash).agg(F.count("*").alias("_rows"))
+    else:
+        counts = table.select(key_hash, F.col(weight).alias("_rows"))
+    needed = F.least(F.ceil(F.col("_rows") / _ROWS_PER_LANE), F.lit(_MAX_LANES))
+    heavy = (
+        counts.where(F.col("_rows") > _ROWS_PER_LANE)
+        .orderBy(F.desc("_rows"), "_key_hash")
+        .limit(_HOT_KEYS)
+        .select("_key_hash", needed.alias("_lanes"))
+    )
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def in_lanes(df: DataFrame, lane: Column) -> DataFrame:
+        marked = df.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
+        return marked.withColumn("_lane", lane).drop("_key_hash", "_lanes")
+
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*spread_by), lanes))
+    copied = in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")

@@ -82,6 +82,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later collection.
+
+    For a series of steps that store their results, the disk then holds one step's shuffles.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all, then raises the first error."""
     if len(actions) < 2:
