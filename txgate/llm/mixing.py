@@ -106,8 +106,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .select(F.struct("key", "queue").alias("key"), "position", "epoch")
     )
     rows = packed_once(docs, F.struct(document_key().alias("key"), _queue().alias("queue")))
-    mixed = salted_join(copies, rows, ["key"], ["position"])
-    return mixed.select("position", "epoch", F.col("row").alias("document"))
+    # Keys are single documents, and this join reuses the one shuffle that the texts go through.
+    return copies.join(rows, "key").select("position", "epoch", F.col("row").alias("document"))
 
 
 def _queue() -> Column:
