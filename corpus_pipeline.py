@@ -8,6 +8,7 @@ rows, further columns and empty tables are treated as the stage's operator descr
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txgate.llm import bpe
 from txgate.llm.exact_dedup import drop_exact_duplicates
@@ -39,9 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's `doc_id`, `token_ids` and `n_tokens`; a null or empty text has none."""
-    encoded = bpe.encode(docs, production_vocabulary())
-    return encoded.selectExpr("*", "CAST(size(token_ids) AS BIGINT) AS n_tokens")
+    """Give each row's token ids, none for a null or empty text, and a digest of their decoding."""
+    return bpe.encode(docs, production_vocabulary(), and_decode=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
