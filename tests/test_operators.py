@@ -94,10 +94,23 @@ def test_first_rows_and_repeats_treat_null_as_a_key(items):
     assert rows_of(flag_repeats(items, keys, order)) == flagged
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, items, monkeypatch, how):
+    monkeypatch.setattr(joins, "_ROWS_PER_LANE", 8)
+    monkeypatch.setattr(joins, "_HOT_KEYS", 3)
+    labels = [(None, "null"), (0, "a"), (0, "b"), (3, "c"), (-7, "d"), (99, "e")]
+    table = frame(spark, labels, "value BIGINT, label STRING")
+    salted = joins.salted_join(items, table, ["value"], ["id"], how)
+    assert rows_of(salted) == rows_of(items.join(table, "value", how))
+
+
 KEYED_OPERATORS = {
     "flag_repeats": lambda df: flag_repeats(df, ["key"], ["id"]),
     "join_summary": lambda df: joins.join_summary(df, df.select("key").distinct(), ["key"], ["id"]),
     "running": lambda df: running(df, {"sum": total("id")}, ["id"], by=["key"]),
+    "salted_join": lambda df: joins.salted_join(
+        df, df.select("key").distinct().hint("merge"), ["key"], ["id"]
+    ),
     "trailing_sums": lambda df: trailing_sums(
         df, {"sum": df.id}, df.id, (-3, 0), by=["key"], block_size=9
     ),

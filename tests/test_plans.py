@@ -1,15 +1,20 @@
 """The shapes of plans that keep jobs fast on large tables, and their fallbacks."""
 
 import re
+import sys
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table, run_sql
+from tests.builders import at, payload, stamp, write_tables
+from tests.compare import assert_same_table, run_sql, values_of
 from txgate import transactions
+from txgate.models import habits
 from txgate.operators import joins
 from txgate.operators.ranking import top_per_group
 from txgate.plans import (
+    dead_letters,
     decoding,
     duplicates,
     offsets,
@@ -59,6 +64,56 @@ def test_offset_reports_do_not_read_payloads(spark, odd_dir, plan_of, job):
     assert "payload" not in plan_of(job(spark, odd_dir))
 
 
+def test_the_backlog_reads_payloads_only_beyond_the_least_cursor(spark, odd_dir, plan_of):
+    session = with_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"})
+    plan = plan_of(offsets.consumer_backlog(session, odd_dir))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "payload" in line)
+    assert "GreaterThanOrEqual(log_offset" in scan.partition("PushedFilters")[2]
+
+
+def test_running_totals_shuffle_their_ranges_once(spark, odd_dir, plan_of):
+    plan = plan_of(traffic.transaction_running_totals(spark, odd_dir))
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory) -> str:
+    """Tables with a single user, half of whose messages share one identity."""
+    times = [n * (n % 2) for n in range(16_000)]
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
+        txn_messages=[(0, n, at(n), payload(time=time)) for n, time in enumerate(times)],
+        txn_archive=[(0, n, at(n), "ann", 1, stamp(time), None) for n, time in enumerate(times)],
+        dlq_messages=[(0, 0, at(0), payload(amount=0))],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "join_count"),
+    [
+        (habits.impute_missing_source, 1),
+        (habits.score_unusual_transactions, 1),
+        (dead_letters.resolve_dead_letters, 1),
+        (duplicates.conflicting_duplicates, 1),
+        (duplicates.dedup_horizon_tradeoff, 2),
+    ],
+)
+def test_joins_split_a_hot_key_by_themselves(spark, hot_dir, monkeypatch, job, join_count):
+    joined = []
+
+    def recorded(*arguments, **options) -> DataFrame:
+        joined.append(joins.salted_join(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(sys.modules[job.__module__], "salted_join", recorded)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    job(with_settings(spark, unaided), hot_dir)
+    assert len(joined) == join_count
+    for rows in joined:
+        per_task = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(per_task) >= 8000 and max(per_task) < sum(per_task) / 2
+
+
 @pytest.mark.parametrize("job", [snapshots.snapshot_running_totals, snapshots.snapshot_changelog])
 def test_snapshots_are_deduplicated_once(spark, odd_dir, plan_of, job):
     session = with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
@@ -95,5 +150,6 @@ def test_growing_sides_are_broadcast_only_by_size(spark, odd_dir, plan_of, monke
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = job(session, odd_dir)
-    assert not re.search("Broadcast|Cartesian", plan_of(result))
+    # The only side of a fixed size is the list of heavy keys, which ends in a limit.
+    assert not re.search(r"BroadcastExchange.*\n(?!.*limit=4096)|Cartesian", plan_of(result))
     assert_same_table(result.toArrow(), run_sql(odd_dir, sql_of(job)))

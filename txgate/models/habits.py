@@ -1,7 +1,7 @@
 """Users' usual sources, amounts and hours: to fill in a missing source and to spot oddities.
 
-Models are tables with one row per user. They are stored before they are joined, so that Spark
-broadcasts them while they are small and splits a busy user's rows once they are not.
+Models are tables with one row per user. They are stored, and joined so that a busy user's rows
+are split over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.functions.times import DAY, HOUR, period_number
 from txgate.models.holdout import last_week_of
+from txgate.operators.joins import salted_join
 from txgate.session import concurrently
 from txgate.sources.tables import POSITION, read_table
 from txgate.sources.workspace import materialize
@@ -60,11 +61,8 @@ def impute_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(weight.alias("weight"), F.lit(source).alias("source"))
 
     best = F.greatest(*(support(*candidate) for candidate in enumerate(SOURCES)))
-    return (
-        rows.where(~is_example)
-        .join(by_user, "user_id", "left")
-        .select(*POSITION, "source", best["source"].alias("predicted_source"))
-    )
+    with_habits = salted_join(rows.where(~is_example), by_user, ["user_id"], POSITION, "left")
+    return with_habits.select(*POSITION, "source", best["source"].alias("predicted_source"))
 
 
 def _category(habit: str) -> Column:
@@ -136,7 +134,7 @@ def score_transactions(history: DataFrame, current: DataFrame) -> DataFrame:
     habits = {f"{habit}_surprise": _habit_surprise(habit, everyone) for habit in _CATEGORIES}
     figures = {"history": F.col("known"), **_amount_model(everyone), **habits}
     return (
-        current.join(users, "user_id", "left")
+        salted_join(materialize(current), users, ["user_id"], current.columns, "left")
         .fillna(0, ["known", "log_mean", "scatter"])
         .withColumns(figures)
         .select(*current.columns, *figures)

@@ -38,6 +38,16 @@ def least(value: Column | str) -> Fold:
     return Fold(value, F.min, F.least)
 
 
+def in_ranges(
+    df: DataFrame, order: Sequence[Column | str], stage: Stage = materialize
+) -> DataFrame:
+    """Cut rows into even ranges, numbered in `BLOCK`.
+
+    The bounds of the ranges are sampled, so the numbered rows must be stored to be reread.
+    """
+    return stage(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+
+
 def running(
     df: DataFrame,
     folds: Mapping[str, Fold],
@@ -47,24 +57,23 @@ def running(
     block: Column | None = None,
     include_self: bool = True,
     stage: Stage = materialize,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per fold: its aggregate over the rows so far in the row's `by` group.
 
     `block` must never decrease along `order` and must bound the rows per value, as the day does
-    for a series of minutes. The input is then read twice, so it should be cheap or stored.
-    Without it, the rows are cut into even ranges, which costs a shuffle and a copy stored by
-    `stage` but holds for any skew. The `by` columns must not be null.
+    for a series of minutes. The input is then read twice, so it should be cheap, or have the same
+    rows in `stored`. Without it, the rows are put `in_ranges` unless they already are, which costs
+    a shuffle and a copy stored by `stage` but holds for any skew. No `by` column may be null.
     """
     if block is None:
-        # The bounds of the ranges are sampled, so the numbered rows must be stored to be reread.
-        ranges = df.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
-        stored = stage(ranges)
+        stored = df if BLOCK in df.columns else in_ranges(df, [*by, *order], stage)
         blocked = stored.repartitionById(len(stored.inputFiles()) or 1, BLOCK)
         # Only the first group of a range can have begun earlier: at most one row per task.
         carried = F.broadcast(_carried(stored, folds, by))
     else:
         blocked = df.withColumn(BLOCK, block)
-        carried = _carried(blocked, folds, by)
+        carried = _carried((df if stored is None else stored).withColumn(BLOCK, block), folds, by)
 
     so_far = (
         Window.partitionBy(*by, BLOCK)
@@ -77,7 +86,7 @@ def running(
         blocked.withColumns(local)
         .join(carried, [*by, BLOCK], "left")
         .withColumns(whole)
-        .select(*df.columns, *folds)
+        .select(*df.drop(BLOCK).columns, *folds)
     )
 
 

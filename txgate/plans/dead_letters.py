@@ -8,6 +8,7 @@ from txgate.functions.text import fold_label, non_empty
 from txgate.functions.times import normalise_utc
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key
+from txgate.operators.joins import salted_join
 from txgate.operators.ranking import top_per_group
 from txgate.operators.rules import DEAD_LETTER, VALID
 from txgate.session import concurrently
@@ -78,9 +79,9 @@ def resolve_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("case_id", F.monotonically_increasing_id())
     )
     valid, _ = rules.route(transactions.check(read_input(spark, data_dir)))
-    # Grouping by something other than the join key leaves Spark free to split a hot identity.
+    arrivals = materialize(valid.select(*IDENTITY, *ARRIVAL_ORDER, "amount"))
     resends = (
-        valid.join(cases, list(IDENTITY))
+        salted_join(arrivals, cases, IDENTITY, POSITION)
         .where(F.col("ingest_time") >= F.col("rejected_at"))
         .groupBy("case_id")
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "amount")).alias("resend"))

@@ -10,6 +10,7 @@ from txgate import transactions
 from txgate.functions.numbers import sum_if
 from txgate.functions.times import DAY, SECOND, elapsed, micros
 from txgate.operators.chains import find_chains
+from txgate.operators.joins import salted_join
 from txgate.operators.running import trailing_sums
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION
 from txgate.sources.workspace import materialize
@@ -31,8 +32,8 @@ def _possibly_resent(records: DataFrame) -> DataFrame:
     Identities are compared by hash here. A collision only lets a few more records through.
     """
     hashed = records.where(transactions.has_user()).withColumn("key_hash", F.xxhash64(*IDENTITY))
-    shared = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
-    return hashed.join(materialize(shared), "key_hash", "left_semi")
+    shared = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    return salted_join(hashed, shared, ["key_hash"], POSITION, "left_semi", weight="count")
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,9 @@ def dedup_horizon_tradeoff(
     checked = transactions.check(_possibly_resent(read_archive(spark, data_dir)))
     timed = checked.dropna(subset="event_time")
     copies = materialize(each_once(timed, "ingest_time", *IDENTITY, "amount", "is_valid"))
-    firsts = materialize(copies.groupBy(*IDENTITY).agg(F.min(arrival).alias("first")))
+    firsts = materialize(
+        copies.groupBy(*IDENTITY).agg(F.min(arrival).alias("first"), F.count("*").alias("copies"))
+    )
 
     def outcome(horizon: int) -> Column:
         is_missed = elapsed("first.ingest_time", "ingest_time") > micros(horizon * SECOND)
@@ -90,7 +93,7 @@ def dedup_horizon_tradeoff(
         )
 
     return (
-        copies.join(firsts, list(IDENTITY))
+        salted_join(copies, firsts, IDENTITY, POSITION, weight="copies")
         .where(arrival != F.col("first"))
         .agg(F.array(*map(outcome, horizons)).alias("outcomes"))
         .select(F.inline("outcomes"))

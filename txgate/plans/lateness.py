@@ -20,6 +20,7 @@ from txgate.functions.times import (
 )
 from txgate.operators.quantiles import exact_percentiles
 from txgate.operators.running import greatest, least, running
+from txgate.session import cached
 from txgate.sources.tables import ARRIVAL_ORDER, POSITION
 from txgate.sources.workspace import materialize
 from txgate.transactions import ALLOWED_DELAY
@@ -41,13 +42,13 @@ def watermark_jump_culprits(
     # The least of these is the message with the greatest event time, and the first such.
     rank = (-F.unix_micros("event_time")).alias("rank")
     leader = least(F.struct(rank, *ARRIVAL_ORDER, "user_id", "event_time"))
-    messages = materialize(_timed_input(spark, data_dir))
+    with cached(_timed_input(spark, data_dir)) as messages:
+        led = running(messages, {"leader": leader}, ARRIVAL_ORDER, include_self=False)
     punctual = ~transactions.late_arrival(delay).condition
     overtaken = elapsed("event_time", "leader.event_time") >= micros(delay)
     described = (*POSITION, "user_id", "event_time", "ingest_time")
     return (
-        running(messages, {"leader": leader}, ARRIVAL_ORDER, include_self=False)
-        .where(punctual & overtaken)
+        led.where(punctual & overtaken)
         .groupBy(*(F.col("leader")[name].alias(name) for name in described))
         .agg(
             F.count("*").alias("victims"),

@@ -22,7 +22,7 @@ from txgate.functions.times import (
 from txgate.operators import rules, windows
 from txgate.operators.joins import join_summary
 from txgate.operators.ranking import top_per_group
-from txgate.operators.running import greatest, running, total, trailing_sums
+from txgate.operators.running import greatest, in_ranges, running, total, trailing_sums
 from txgate.operators.smoothing import smooth
 from txgate.sources.tables import POSITION, read_table, seen_between
 from txgate.sources.workspace import materialize
@@ -85,15 +85,12 @@ def transaction_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_accepted_history(spark, data_dir)
     order = ["event_time", *POSITION]
     count, amount = total(F.lit(1)), total("amount")
-    overall = running(
-        history.select(*POSITION, "user_id", "event_time", "amount"),
-        {"running_count": count, "running_amount": amount},
-        order,
-    )
+    stored = in_ranges(history.select(*POSITION, "user_id", "event_time", "amount"), order)
+    overall = running(stored, {"running_count": count, "running_amount": amount}, order)
     per_user = {"user_running_count": count, "user_running_amount": amount}
     # Deduplication leaves a user at most four spellings of any second, which bounds a week.
     week = period_number("event_time", WEEK)
-    return running(overall, per_user, order, by=["user_id"], block=week)
+    return running(overall, per_user, order, by=["user_id"], block=week, stored=stored)
 
 
 def _archive_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
