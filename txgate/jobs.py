@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from txgate.models import amounts, faults, habits, volume
 from txgate.plans import (
+    consumers,
     dead_letters,
     decoding,
     duplicates,
@@ -125,6 +126,7 @@ TOPICS: dict[str, list[TableJob]] = {
         offsets.partition_balance,
         offsets.consumer_backlog,
         offsets.commit_latency,
+        consumers.trace_consumer_outcomes,
     ],
     "Traffic": [
         traffic.totals_rollup,
