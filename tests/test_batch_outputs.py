@@ -12,6 +12,7 @@ from txgate import transactions
 from txgate.plans import routing
 from txgate.plans.dead_letters import repair_dead_letters
 from txgate.plans.ledger import Ledger, merge_new_transactions
+from txgate.plans.snapshots import MinuteTotals, upsert_window_totals
 from txgate.sources.tables import SCHEMAS
 
 DAY = 86400
@@ -112,6 +113,29 @@ def test_the_ledger_does_not_depend_on_how_batches_are_cut(spark, tmp_path, odd_
 def test_merging_the_same_transactions_again_changes_no_entry(spark, tmp_path, odd_dir):
     columns = ("user_id", "raw_timestamp", "amount", "source", "first_seen", "last_seen")
     once = rows_of(merge_new_transactions(spark, odd_dir, str(tmp_path)), *columns)
-    again = merge_new_transactions(spark, odd_dir, str(tmp_path), number=2)
+    again = merge_new_transactions(spark, odd_dir, str(tmp_path))
     assert rows_of(again, *columns) == once
     assert "inserted" not in values_of(again, "merge_action")
+
+
+def test_an_increment_that_was_cut_short_is_added_by_the_next_run(spark, tmp_path, monkeypatch):
+    def add(user: str) -> DataFrame:
+        data_dir = write_tables(tmp_path / user, txn_messages=log_of([payload(user)]))
+        return upsert_window_totals(spark, data_dir, f"{tmp_path}/output")
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(MinuteTotals, "_add")
+        add("ann")
+    assert values_of(add("bob"), "transaction_count") == [2]
+
+
+def test_totals_in_use_refuse_other_starting_figures(spark, tmp_path):
+    def start(count: int) -> None:
+        snapshots = [(0, 0, at(60), at(0), at(60), count, 100)]
+        data_dir = write_tables(tmp_path / f"data-{count}", window_snapshots=snapshots)
+        upsert_window_totals(spark, data_dir, f"{tmp_path}/output")
+
+    start(1)
+    start(1)
+    with pytest.raises(ValueError, match="did not start from"):
+        start(2)

@@ -1,16 +1,20 @@
 """The command line."""
 
 import re
+import time
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from tests.builders import at, frame, log_of, payload, write_tables
 from tests.compare import rows_of
 from txgate import cli
 from txgate.jobs import JOBS
-from txgate.sources.reports import ConsoleReport, ReportTable
+from txgate.sources.reports import ReportTable
 from txgate.sources.tables import MESSAGE_SCHEMA
 from txgate.sources.topics import KafkaTopic
+from txgate.streaming import live
 from txgate.streaming.job import Job, JobSettings
 from txgate.streaming.policies import LosslessPolicy, WatermarkPolicy
 
@@ -38,18 +42,62 @@ def test_a_job_stores_its_tables_beside_its_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(output / "result"))) == [(at(0), at(60), 1, 100, 1)]
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a job over some messages, always with the same output folder."""
+
+    def run(job: str, *payloads: bytes, columns: tuple[str, ...]) -> list[tuple]:
+        folder = tmp_path / f"data-{len(list(tmp_path.iterdir()))}"
+        data_dir = write_tables(folder, txn_messages=log_of(payloads))
+        cli.main(["run", job, data_dir, "--output", f"{tmp_path}/output"])
+        return rows_of(spark.read.parquet(f"{tmp_path}/output/result"), *columns, "merge_action")
+
+    return run
+
+
+def test_the_ledger_takes_each_new_input_and_no_input_twice(run_on):
+    def merge(*users: str) -> list[tuple]:
+        return run_on("merge_new_transactions", *map(payload, users), columns=("user_id",))
+
+    assert merge("ann") == [("ann", "inserted")]
+    assert merge("bob") == [("ann", "untouched"), ("bob", "inserted")]
+    assert merge("ann") == [("ann", "untouched"), ("bob", "untouched")]
+    assert merge("ann", "cy") == [("ann", "matched"), ("bob", "untouched"), ("cy", "inserted")]
+
+
+def test_the_totals_take_each_new_input_and_no_transaction_twice(run_on):
+    def add(*users: str) -> list[tuple]:
+        return run_on("upsert_window_totals", *map(payload, users), columns=("total_amount",))
+
+    assert add("ann") == [(100, "inserted")]
+    assert add("bob") == [(200, "updated")]
+    assert add("ann") == [(200, "untouched")]
+    assert add("ann", "bob", "cy") == [(300, "updated")]
+
+
+def test_ingestion_stores_the_tally_of_every_date(spark, tmp_path):
+    for day in range(1, 26):
+        folder = tmp_path / "lines" / f"ingest_date=2024-03-{day:02}"
+        folder.mkdir(parents=True)
+        (folder / "part.jsonl").write_bytes(payload(time=day))
+    cli.main(["ingest", f"{tmp_path}/lines", f"{tmp_path}/output"])
+    assert spark.read.parquet(f"{tmp_path}/output/tally").count() == 25
+
+
 def test_settings_of_the_cluster_win_over_recommended_ones(spark, empty_dir):
     cli.main(["run", "offset_gaps", empty_dir])
     assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
 
 
 def test_the_service_has_standard_defaults(spark):
-    assert service(spark) == JobSettings(
+    settings = service(spark)
+    assert (type(settings.report), settings.report.path) == (ReportTable, "checkpoint/report-table")
+    assert settings == JobSettings(
         source=KafkaTopic("localhost:9092", "transactions"),
         checkpoint="checkpoint",
         valid=KafkaTopic("localhost:9092", "transactions_valid"),
         dead_letters=KafkaTopic("localhost:9092", "transactions_dlq"),
-        report=ConsoleReport(),
+        report=settings.report,
         policy=WatermarkPolicy(timedelta(minutes=3)),
         window=timedelta(minutes=1),
         report_interval=timedelta(seconds=30),
@@ -63,7 +111,7 @@ def test_service_options_reach_the_settings(spark, tmp_path):
     assert settings.source == KafkaTopic("localhost:9092", "in", {"a": "b=c"})
     assert settings.policy == LosslessPolicy(timedelta(seconds=90))
     assert "payload" in settings.dead_letter_members
-    assert isinstance(settings.report, ReportTable)
+    assert settings.report.path == str(tmp_path)
 
 
 def test_the_service_runs_on_folders_and_logs_where_messages_went(spark, tmp_path, caplog):
@@ -76,3 +124,30 @@ def test_the_service_runs_on_folders_and_logs_where_messages_went(spark, tmp_pat
 
     assert spark.read.parquet(str(tmp_path / "transactions_valid")).count() == 1
     assert "messages=3, late_rows=0, duplicate_rows=1, dlq_rows=1, valid_rows=1" in caplog.text
+
+
+def test_the_service_stores_every_window_and_revises_old_ones(spark, tmp_path):
+    def arrive(segment: int, payloads: list[bytes]) -> None:
+        messages = frame(spark, log_of(payloads), MESSAGE_SCHEMA)
+        messages.write.parquet(f"{tmp_path}/transactions/segment={segment}")
+
+    def reported() -> list[tuple]:
+        report = ReportTable(spark, f"{tmp_path}/checkpoint/report-table")
+        return rows_of(report.read(), "window_start", "transaction_count")
+
+    arguments = ["serve", f"{tmp_path}/checkpoint", f"--folders={tmp_path}", "--start-at=earliest"]
+    arrive(0, [payload(time=60 * minute) for minute in range(30)])
+    cli.main([*arguments, "--until-caught-up"])
+    assert reported() == [(at(60 * minute), 1) for minute in range(30)]
+
+    # This time the service stops only after a timed trigger has brought the report up to date.
+    arrive(1, [payload("bob", 60 * 27)])
+    revised = [(at(60 * minute), 1 + (minute == 27)) for minute in range(30)]
+    deadline = time.monotonic() + 120
+
+    def is_revised(job: Job) -> bool:
+        assert time.monotonic() < deadline
+        return reported() == revised
+
+    options = cli.parser().parse_args([*arguments, "--report-every=1"])
+    live.serve(spark, cli.service_settings(spark, options), until=is_revised)

@@ -5,9 +5,10 @@ from datetime import timedelta
 import pytest
 from pyspark import TaskContext
 
-from tests.builders import frame, log_of, payload
+from tests.builders import at, frame, log_of, payload
 from tests.compare import rows_of, values_of
 from txgate.sources.tables import MESSAGE_SCHEMA
+from txgate.streaming import gate as gate_module
 from txgate.streaming.gate import Batch, Counts, Gate
 from txgate.streaming.policies import LosslessPolicy, Policy, WatermarkPolicy
 
@@ -19,10 +20,10 @@ JUNK, MORE_JUNK = b"junk", b"\xff\x00"
 def admit(spark, tmp_path):
     """Admit each delivery with a new gate, so that only stored state carries over."""
 
-    def run(policy: Policy, *deliveries: list) -> list[Batch]:
+    def run(policy: Policy, *deliveries: list, keep_late: bool = True) -> list[Batch]:
         rows, batches = iter(log_of(*deliveries)), []
         for batch_id, delivery in enumerate(deliveries):
-            gate = Gate(spark, str(tmp_path), policy)
+            gate = Gate(spark, str(tmp_path), policy, keep_late=keep_late)
             messages = frame(spark, [next(rows) for _ in delivery], MESSAGE_SCHEMA)
             batches.append(gate.admit(gate.check(messages), batch_id))
         return batches
@@ -69,8 +70,49 @@ def test_keys_are_remembered_until_the_watermark_passes_them(admit):
         [payload("ann", 0), payload("bob", 500)],
         [payload("ann", 0)],
     )
-    assert (with_fate(third, "remembered"), routed(third)) == (["ann"], [("bob",)])
-    assert (with_fate(fourth, "remembered"), with_fate(fourth, "late")) == (["bob"], ["ann"])
+    assert (third.counts.duplicate_rows, routed(third)) == (1, [("bob",)])
+    assert (fourth.counts.duplicate_rows, with_fate(fourth, "late")) == (0, ["ann"])
+
+
+@pytest.mark.parametrize("limit", [gate_module.MAX_BROADCAST_KEYS, 0])
+def test_a_small_batch_writes_only_its_own_rows(admit, monkeypatch, limit):
+    monkeypatch.setattr(gate_module, "MAX_BROADCAST_KEYS", limit)
+    minutes = [
+        [payload(f"user {n}", 60 * minute + second) for second in range(60) for n in range(50)]
+        for minute in range(3)
+    ]
+    fresh = [payload(f"user {n}", 180) for n in range(50)]
+    *_, small = admit(WatermarkPolicy(), *minutes, [*fresh, minutes[0][-1], minutes[2][0]])
+    assert small.rows.count() == 50
+    assert small.counts == Counts(52, late_rows=0, duplicate_rows=2, dlq_rows=0, valid_rows=50)
+
+
+def test_only_batches_with_overlapping_event_times_are_read(admit, tmp_path):
+    earlier = [payload(time=0)], [payload(time=60)], [payload(time=120)]
+    admit(WatermarkPolicy(), *earlier)
+    # Deliberately corrupted, so that any attempt to read them fails.
+    for file in tmp_path.glob("batch=[02]/*.parquet"):
+        file.write_bytes(JUNK)
+    *_, last = admit(WatermarkPolicy(), *earlier, [payload(time=60), payload(time=61)])
+    assert (last.counts.duplicate_rows, last.counts.valid_rows) == (1, 1)
+
+
+@pytest.mark.parametrize("reject_repeats", [False, True])
+def test_late_messages_are_counted_but_not_shuffled_or_stored(admit, monkeypatch, reject_repeats):
+    step = "_reject_repeats" if reject_repeats else "_count_repeats"
+    settle, shuffled = getattr(gate_module, step), []
+    monkeypatch.setattr(gate_module, step, lambda rows: shuffled.append(rows) or settle(rows))
+    late = [payload("late", n) for n in range(20)]
+    _, mixed, only_late = admit(
+        WatermarkPolicy(reject_repeats=reject_repeats),
+        [payload("ahead", 9000)],
+        [*late, payload("punctual", 9000)],
+        late,
+        keep_late=False,
+    )
+    assert values_of(mixed.rows, "user_id") == ["punctual"] and only_late.rows.isEmpty()
+    assert (mixed.counts, only_late.counts) == (Counts(21, 20, 0, 0, 1), Counts(20, 20, 0, 0, 0))
+    assert not any("late" in values_of(rows, "user_id") for rows in shuffled)
 
 
 def test_untimed_messages_compete_only_within_their_batch(admit):
@@ -114,6 +156,28 @@ def test_the_lossless_policy_routes_every_message_with_its_payload(admit):
     ]
 
 
+@pytest.mark.parametrize(
+    ("policy", "first_partition"), [(LosslessPolicy(grace=timedelta(0)), 1), (LosslessPolicy(), 0)]
+)
+def test_a_lagging_or_new_partition_lets_no_repeat_in(spark, tmp_path, policy, first_partition):
+    deliveries = [
+        (first_partition, 0, at(0), payload("ann", 0)),
+        (0, 1, at(600), payload("bob", 600)),
+        (0, 2, at(601), payload("bob", 601)),
+        (1, 3, at(1), payload("ann", 0)),
+    ]
+    gate = Gate(spark, str(tmp_path), policy)
+    for batch_id, message in enumerate(deliveries):
+        batch = gate.admit(gate.check(frame(spark, [message], MESSAGE_SCHEMA)), batch_id)
+        gate.expire(before=batch_id)
+    assert routed(batch, "error_reason") == [("ann", "DUPLICATE_EVENT")]
+
+    both_move_on = [(partition, 4, at(9000), payload("cy", 9000)) for partition in (0, 1)]
+    gate.admit(gate.check(frame(spark, both_move_on, MESSAGE_SCHEMA)), 4)
+    gate.expire(before=4)
+    assert gate.journal.batch_ids() == [4]
+
+
 def test_a_batch_offered_again_keeps_its_outcome(admit):
     admit(WatermarkPolicy(), [payload("ann")])
     (again,) = admit(WatermarkPolicy(), [payload("bob")])

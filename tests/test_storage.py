@@ -1,5 +1,6 @@
 """Outputs appear whole and once, and a failed write does no harm."""
 
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -38,6 +39,18 @@ def test_a_stored_table_is_replaced_only_by_a_complete_one(spark, tmp_path, fail
     assert rows_of(spark.read.parquet(str(superseded))) == [(1, "old")]
 
 
+def test_a_table_lost_between_two_renames_is_put_back(spark, tmp_path, failing, monkeypatch):
+    store(frame(spark, [(1, "old")], SCHEMA), str(tmp_path), "table")
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "reveal", lambda *_: sys.exit())
+        store(frame(spark, [(2, "new")], SCHEMA), str(tmp_path), "table")
+    assert not (tmp_path / "table").exists()
+
+    with pytest.raises(Exception, match="planned failure"):
+        store(failing, str(tmp_path), "table")
+    assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [(1, "old")]
+
+
 def test_a_folder_deletes_only_what_it_wrote(spark, tmp_path):
     (tmp_path / "foreign").touch()
     with pytest.raises(PermissionError):
@@ -47,8 +60,8 @@ def test_a_folder_deletes_only_what_it_wrote(spark, tmp_path):
 
 def test_a_batch_is_taken_once_and_whole(spark, tmp_path, failing):
     folder = BatchFolder(spark, str(tmp_path), SCHEMA)
-    folder.publish(frame(spark, [(1, "first")], SCHEMA), 0, highest=F.max("id"))
-    folder.publish(frame(spark, [(2, "again")], SCHEMA), 0, highest=F.max("id"))
+    folder.publish(frame(spark, [(1, "first")], SCHEMA), 0, lambda: {"highest": 1})
+    folder.publish(frame(spark, [(2, "again")], SCHEMA), 0, lambda: {"highest": 2})
     with pytest.raises(Exception, match="planned failure"):
         folder.publish(failing, 1)
 

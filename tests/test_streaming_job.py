@@ -1,6 +1,7 @@
 """The running job: its report, restarts, failures and housekeeping."""
 
 import time
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -10,10 +11,14 @@ from tests.builders import at, payload, replay_of, write_tables
 from tests.compare import query, rows_of, values_of
 from txgate.functions.times import MINUTE
 from txgate.operators.windows import BOUNDS, FIGURES
-from txgate.sources.reports import ConsoleReport
+from txgate.sources.ownership import ForeignOutputError
+from txgate.sources.reports import PrintedReport
 from txgate.sources.topics import EARLIEST, LATEST
+from txgate.streaming import drills
+from txgate.streaming.alerts import stream_reject_rate_alerts
 from txgate.streaming.drills import crash_and_recover
 from txgate.streaming.job import Job
+from txgate.streaming.outcomes import stream_valid_topic
 from txgate.streaming.totals import ReportHistory, closed_windows, stream_window_report
 from txgate.streaming.users import UserTotals, stream_user_sessions
 from txgate.transactions import ALLOWED_DELAY
@@ -48,7 +53,7 @@ def test_the_report_follows_its_own_trigger_and_window_size(spark, tmp_path):
 
 def test_nothing_is_reported_before_the_first_valid_transaction(spark, tmp_path, capfd):
     replay = replay_of(spark, tmp_path, [payload(amount=0)], [payload("bob", amount=4321)])
-    settings = replay.settings(report=ConsoleReport())
+    settings = replay.settings(report=PrintedReport(spark, replay.folder / "printed"))
     replay.run(settings, replay.deliveries[:1])
     assert capfd.readouterr().out == ""
     replay.run(settings, replay.deliveries[1:])
@@ -78,6 +83,62 @@ def test_a_crash_neither_loses_nor_doubles_any_output(spark, tmp_path):
     assert rows_of(replay.report.read(), *REPORTED) == [(at(0), 3, 300, 3)]
 
 
+def test_the_crash_drill_fails_if_nothing_crashes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drills.CrashAfterWriting, "publish", lambda *_: None)
+    with pytest.raises(RuntimeError, match="did not crash"):
+        crash_and_recover(replay_of(spark, tmp_path, [payload()]), batch_id=0)
+
+
+def test_input_that_vanishes_after_its_offsets_were_logged_is_skipped(spark, tmp_path, monkeypatch):
+    replay = replay_of(spark, tmp_path, [payload("lost")], [payload("bob")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Job, "_route", BrokenOutput.publish)
+        replay.run(replay.settings(valid=replay.valid))
+    assert (tmp_path / "checkpoint" / "router" / "offsets" / "0").exists()
+
+    route = Job._route
+
+    def lose_then_route(job, messages, batch_id):
+        if batch_id == 0:
+            replay.expire(replay.deliveries[0])
+        route(job, messages, batch_id)
+
+    monkeypatch.setattr(Job, "_route", lose_then_route)
+    replay.run(replay.settings(valid=replay.valid))
+    assert values_of(replay.routed(), "user_id") == ["bob"]
+
+
+def test_a_new_checkpoint_is_refused_on_old_output_folders(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, [payload()])
+    users = [UserTotals(spark, replay.folder / "users")]
+    replay.run(replay.whole_job(sinks=users))
+    for output in ({"valid": replay.valid}, {"report": replay.report}, {"sinks": users}):
+        with pytest.raises(ForeignOutputError):
+            Job(spark, replace(replay.settings(**output), checkpoint=replay.folder / "new"))
+    assert not (tmp_path / "new" / "router").exists()
+
+
+def test_a_replay_resumes_with_the_deliveries_still_waiting(spark, tmp_path):
+    deliveries = [payload("ann")], [payload("ann"), payload("bob")]
+    first = replay_of(spark, tmp_path, *deliveries)
+    first.run(first.settings(valid=first.valid), first.deliveries[:1])
+    second = replay_of(spark, tmp_path, *deliveries)
+    second.run(second.settings(valid=second.valid))
+    assert rows_of(second.routed(), "user_id", "batch") == [("ann", 0), ("bob", 1)]
+    with pytest.raises(ValueError, match="other messages"):
+        replay_of(spark, tmp_path, [payload("cy")])
+
+
+@pytest.mark.parametrize(
+    "job", [stream_valid_topic, stream_reject_rate_alerts, drills.restart_after_stop]
+)
+def test_a_replay_job_run_again_on_its_output_gives_the_same_rows(spark, tmp_path, job):
+    messages = [(0, n, at(n // 10 * 86400), payload(time=n, amount=n % 2)) for n in range(20)]
+    data_dir, output = write_tables(tmp_path / "data", txn_messages=messages), f"{tmp_path}/output"
+    first = rows_of(job(spark, data_dir, output))
+    assert first and rows_of(job(spark, data_dir, output)) == first
+
+
 @pytest.mark.parametrize("output", ["dead_letters", "report"])
 def test_one_failing_output_ends_the_whole_job(spark, tmp_path, output):
     replay = replay_of(spark, tmp_path, [payload()])
@@ -89,12 +150,22 @@ def test_one_failing_output_ends_the_whole_job(spark, tmp_path, output):
         assert not any(query.isActive for query in job.queries)
 
 
-def test_consumed_journal_batches_are_removed(spark, tmp_path):
-    replay = replay_of(spark, tmp_path, *([payload(time=n)] for n in range(4)))
+def test_consumed_journal_batches_are_removed_once_their_keys_have_expired(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, *([payload(time=n)] for n in (0, 1, 200, 201, 202)))
     replay.run(replay.settings(valid=replay.valid))
     journal = sorted(path.name for path in (tmp_path / "checkpoint" / "journal").iterdir())
-    assert journal == ["batch=2", "batch=3"]
-    assert replay.valid.batch_ids() == [0, 1, 2, 3]
+    assert journal == ["batch=2", "batch=3", "batch=4"]
+    assert replay.valid.batch_ids() == [0, 1, 2, 3, 4]
+
+
+def test_a_batch_writes_only_its_own_users_until_the_table_is_folded(spark, tmp_path):
+    crowd = [payload(f"user {n}") for n in range(20)]
+    replay = replay_of(spark, tmp_path, crowd, *([payload("user 0", n)] for n in range(1, 6)))
+    users = UserTotals(spark, replay.folder / "users", compact_every=2)
+    replay.run(replay.settings(sinks=[users]))
+    written = spark.read.parquet(users.path).groupBy("batch").count()
+    assert rows_of(written) == [(2, 20), (3, 1), (4, 20), (5, 1)]
+    assert values_of(users.read(), "transaction_count") == [1] * 19 + [6]
 
 
 def test_sinks_take_a_repeated_batch_only_once(spark, tmp_path):

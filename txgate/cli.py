@@ -9,9 +9,10 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from txgate.jobs import JOBS, TOPICS
+from txgate.plans.compaction import MESSAGES_PER_FILE, TopicArchive, compact_archive
 from txgate.plans.routing import ingest_json_folder
 from txgate.session import start_session
-from txgate.sources.reports import ConsoleReport, ReportTable
+from txgate.sources.reports import PrintedReport, ReportTable
 from txgate.sources.topics import EARLIEST, LATEST
 from txgate.sources.workspace import store
 from txgate.streaming import live
@@ -54,8 +55,15 @@ def run_job(options: Namespace) -> None:
 
 
 def ingest(options: Namespace) -> None:
-    """Check and route dated folders of JSON-lines files."""
-    ingest_json_folder(start_session("txgate ingest"), options.folder, options.output).show()
+    """Check and route dated folders of JSON-lines files, and store a tally per date."""
+    tally = ingest_json_folder(start_session("txgate ingest"), options.folder, options.output)
+    store(tally, options.output, "tally")
+
+
+def compact(options: Namespace) -> None:
+    """Merge the small files of an archive of topics, and store a tally per date."""
+    archive = TopicArchive(start_session("txgate compact"), options.archive)
+    store(compact_archive(archive, options.messages_per_file), options.output, "tally")
 
 
 def serve(options: Namespace) -> None:
@@ -63,21 +71,24 @@ def serve(options: Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("txgate").setLevel(logging.INFO)
     spark = start_session("txgate")
-    live.serve(spark, service_settings(spark, options))
+    until = live.caught_up if options.until_caught_up else None
+    live.serve(spark, service_settings(spark, options), until)
 
 
 def service_settings(spark: SparkSession, options: Namespace) -> JobSettings:
     """The job that the options of `serve` describe."""
     topics = live.Topics(options.input_topic, options.valid_topic, options.dead_letter_topic)
+    report = PrintedReport if options.print_report else ReportTable
     return live.broker_settings(
+        spark,
         options.checkpoint,
         options.brokers,
         topics,
         dict(options.kafka),
-        report=ReportTable(spark, options.report) if options.report else ConsoleReport(),
+        report=report(spark, options.report or live.report_path(options.checkpoint)),
         policy=POLICIES[options.policy](options.delay),
         dead_letter_members=RECOVERY_MEMBERS if options.policy == "lossless" else (),
-        sinks=(LateMessages(spark, options.keep_late),) if options.keep_late else (),
+        late=LateMessages(spark, options.keep_late) if options.keep_late else None,
         window=options.window,
         report_interval=options.report_every,
         start_at=options.start_at,
@@ -105,7 +116,12 @@ def parser() -> ArgumentParser:
 
     option = add("ingest", ingest).add_argument
     option("folder", help="folder with one subfolder ingest_date=YYYY-MM-DD per day")
-    option("output", help="folder for the routed records")
+    option("output", help="folder for the tables `routed` and `tally`")
+
+    option = add("compact", compact).add_argument
+    option("archive", help="folder with one subfolder per topic")
+    option("output", help="another folder, for the table `tally`")
+    option("--messages-per-file", type=int, default=MESSAGES_PER_FILE, help="size of merged files")
 
     _add_service_options(add("serve", serve))
     return root
@@ -133,4 +149,6 @@ def _add_service_options(command: ArgumentParser) -> None:
     option("--keep-late", help="folder for the messages that the watermark drops")
     option("--window", type=seconds, default=JobSettings.window, help="seconds per report window")
     option("--report-every", type=seconds, default=JobSettings.report_interval, help="in seconds")
-    option("--report", help="folder for the whole report; without it, the newest windows print")
+    option("--report", help="folder for the report; without it, CHECKPOINT/report-table")
+    option("--print-report", action="store_true", help="also print each report in full")
+    option("--until-caught-up", action="store_true", help="stop once all input so far is done")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.functions.times import DAY, period_number
 from txgate.operators.dedup import first_per_key
-from txgate.sources.tables import FIELDS_SCHEMA, POSITION
+from txgate.operators.fingerprints import fingerprint
+from txgate.session import concurrently
+from txgate.sources.tables import FIELDS_SCHEMA, POSITION, read_table
 from txgate.sources.versioned_table import Change, VersionedTable
 from txgate.sources.workspace import new_folder
 from txgate.transactions import FIELDS, IDENTITY
@@ -24,27 +26,33 @@ class Ledger:
     """Laid out by day of event time. An identity fixes its day, so updates touch only theirs."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._table = VersionedTable(spark, path, _SCHEMA, period_number("event_time", DAY))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def load(self, valid: DataFrame, batch_id: int) -> None:
+    def load(self, valid: DataFrame, batch_id: int, writer: str = "load") -> None:
         """Add a batch of the valid topic. The earliest copy wins, in whichever batch it comes."""
         self._table.merge(
             _earliest(_entries(valid, outcome=F.lit(None))),
             lambda stored, new: _earliest(stored.unionByName(new)),
-            Change("load", batch_id),
+            Change(writer, batch_id),
         )
 
-    def merge(self, accepted: DataFrame, number: int) -> None:
-        """Upsert transactions with distinct identities. A stored entry wins over a resend."""
-        inserted = F.struct(F.lit(number), F.lit("inserted"), F.lit(False))
-        self._table.merge(_entries(accepted, inserted), _match, Change("merge", number))
+    def merge(self, accepted: DataFrame, name: str) -> int | None:
+        """Upsert transactions with distinct identities. A stored entry wins over a resend.
 
-    def after_merge(self, number: int) -> DataFrame:
+        Returns the number of the merge, or None if an increment of this name was merged before.
+        """
+        change = self._table.change_named(f"merge {name}")
+        inserted = F.struct(F.lit(change.number), F.lit("inserted"), F.lit(False))
+        is_new = self._table.merge(_entries(accepted, inserted), _match, change)
+        return change.number if is_new else None
+
+    def after_merge(self, number: int | None) -> DataFrame:
         """Every entry, with what the latest merge, of the given number, did to it."""
-        outcome = F.when(F.col("last_merge.number") == number, F.col("last_merge"))
+        outcome = F.when(F.col("last_merge.number") == F.lit(number), F.col("last_merge"))
         return self.read().select(
             *IDENTITY,
             "amount",
@@ -85,9 +93,15 @@ def _match(stored: DataFrame, offered: DataFrame) -> DataFrame:
     def stored_first(name: str) -> Column:
         return F.when(was_stored, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}"))
 
-    differs = F.struct("old.amount", "old.source") != F.struct("new.amount", "new.source")
+    def differ(*names: str) -> Column:
+        old, new = (F.struct(*(f"{side}.{name}" for name in names)) for side in ("old", "new"))
+        return old != new
+
+    differs = differ("amount", "source")
     matched = F.col("new.last_merge").withField("action", F.lit("matched"))
     outcome = F.when(was_stored & is_offered, matched.withField("disputed", differs))
+    # Inputs may overlap, and the very message that made an entry is no further copy of it.
+    further_copies = F.when(~was_stored | differ(*_FIRST_ARRIVAL), F.col("new.copies"))
     return (
         stored.alias("old")
         .join(offered.alias("new"), list(IDENTITY), "full")
@@ -95,20 +109,25 @@ def _match(stored: DataFrame, offered: DataFrame) -> DataFrame:
             *IDENTITY,
             *(stored_first(name).alias(name) for name in _FIRST_COPY),
             F.greatest("old.last_seen", "new.last_seen").alias("last_seen"),
-            (F.zeroifnull("old.copies") + F.zeroifnull("new.copies")).alias("copies"),
+            (F.zeroifnull("old.copies") + F.zeroifnull(further_copies)).alias("copies"),
             outcome.otherwise(stored_first("last_merge")).alias("last_merge"),
         )
     )
 
 
 def merge_new_transactions(
-    spark: SparkSession, data_dir: str, output: str | None = None, number: int = 1
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert new input into the ledger of earlier runs, catching resends of any age.
 
-    `number` names the increment. Give each new one a higher number; a repeated one is skipped.
+    An input is known by its content. One that was merged before leaves every entry untouched.
     """
+    delivered, arrived = concurrently(
+        spark,
+        lambda: fingerprint(read_table(spark, data_dir, "valid_messages")),
+        lambda: fingerprint(read_table(spark, data_dir, "txn_messages")),
+    )
     ledger = Ledger(spark, output or new_folder(spark, "ledger"))
-    ledger.load(transactions.read_delivered(spark, data_dir), batch_id=0)
-    ledger.merge(transactions.accepted(transactions.read_input(spark, data_dir)), number)
-    return ledger.after_merge(number)
+    ledger.load(transactions.read_delivered(spark, data_dir), 0, writer=f"load {delivered}")
+    accepted = transactions.accepted(transactions.read_input(spark, data_dir))
+    return ledger.after_merge(ledger.merge(accepted, arrived))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.functions.times import DAY, period_number
 from txgate.operators import rules, windows
+from txgate.operators.fingerprints import NO_ROWS, fingerprint
 from txgate.operators.running import greatest, running
 from txgate.operators.windows import FIGURES
 from txgate.sources.tables import read_table
@@ -84,30 +85,68 @@ def reconcile_report_with_valid_topic(spark: SparkSession, data_dir: str) -> Dat
 
 
 class MinuteTotals:
-    """Stored totals per minute, laid out by day, to which numbered increments are added."""
+    """Stored totals per minute, and the transactions that were added to them, both by day.
+
+    An increment is first recorded and then added up. Should a run die in between, the next one
+    adds up whatever is outstanding.
+    """
 
     _SCHEMA = (
         "window_start TIMESTAMP, transaction_count BIGINT, total_amount BIGINT, "
         "inserted_by BIGINT, updated_by BIGINT"
     )
+    _COUNTED = (
+        "user_id STRING, raw_timestamp STRING, event_time TIMESTAMP, amount BIGINT, "
+        "added_by BIGINT"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, self._SCHEMA, period_number("window_start", DAY))
+        self._counted = VersionedTable(
+            spark, f"{path}/counted", self._COUNTED, period_number("event_time", DAY)
+        )
+
+    def start_from(self, totals: DataFrame, name: str) -> None:
+        """Fill a new table. Other starting totals for a table in use are an error.
+
+        They might overlap what it holds, and without their transactions nobody could tell.
+        """
+        change = self._table.change_named(f"start {name}")
+        if change.number > 1:
+            raise ValueError(f"{self._table.path} did not start from these totals")
+        self._add(totals, 0, change)
+
+    def add(self, accepted: DataFrame, name: str) -> int | None:
+        """Add the transactions that were not added before to their minutes, however old.
 
-    def add(self, totals: DataFrame, number: int) -> None:
-        """Add figures to their minutes, however old. A number is only ever applied once."""
+        Returns the number of the increment, or None if it had been added already.
+        """
+        change = self._counted.change_named(name)
+        offered = accepted.withColumn("added_by", F.lit(change.number).cast("long"))
+        self._counted.merge(offered, self._first_wins, change)
+        done = self._table.last_applied("add") or 0
+        outstanding = self._counted.read().where(F.col("added_by").between(done + 1, change.number))
+        totals = windows.window_totals(outstanding)
+        is_new = self._add(totals, change.number, Change("add", change.number))
+        return change.number if is_new else None
+
+    def _add(self, totals: DataFrame, number: int, change: Change) -> bool:
         stamp = F.lit(number).cast("long")
         increment = totals.withColumns({"inserted_by": stamp, "updated_by": stamp})
-        self._table.merge(increment, self._combine, Change("add", number))
+        return self._table.merge(increment, self._combine, change)
 
-    def after_adding(self, number: int) -> DataFrame:
+    @staticmethod
+    def _first_wins(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        return stored.unionByName(offered.join(stored, list(IDENTITY), "left_anti"))
+
+    def after_adding(self, number: int | None) -> DataFrame:
         """Every minute, with what the latest increment, of the given number, did to it.
 
         The running total is not stored, as one late transaction would change all later rows.
         """
         action = (
-            F.when(F.col("inserted_by") == number, "inserted")
-            .when(F.col("updated_by") == number, "updated")
+            F.when(F.col("inserted_by") == F.lit(number), "inserted")
+            .when(F.col("updated_by") == F.lit(number), "updated")
             .otherwise("untouched")
         )
         return windows.with_running_total(self._table.read()).select(
@@ -128,18 +167,22 @@ class MinuteTotals:
 
 
 def upsert_window_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None, number: int = 1
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Add new input that no earlier run has counted to the stored totals per minute.
 
-    `number` names the increment. It is offered twice, as a retried job would do, and counts once.
+    An input is known by its content, and a transaction counts once even if inputs overlap. The
+    increment is offered twice, as a retried job would do.
     """
     table = MinuteTotals(spark, output or new_folder(spark, "minute-totals"))
-    table.add(reported_totals(read_table(spark, data_dir, "window_snapshots")), number=0)
+    snapshots = read_table(spark, data_dir, "window_snapshots")
+    if (reported := fingerprint(snapshots)) != NO_ROWS:
+        table.start_from(reported_totals(snapshots), reported)
 
     counted = transactions.read_output(spark, data_dir, rules.VALID).select(*IDENTITY).distinct()
     accepted = transactions.accepted(transactions.read_input(spark, data_dir))
-    increment = windows.window_totals(accepted.join(counted, list(IDENTITY), "left_anti"))
-    table.add(increment, number)
-    table.add(increment, number)
+    increment = accepted.join(counted, list(IDENTITY), "left_anti")
+    name = fingerprint(read_table(spark, data_dir, "txn_messages"))
+    number = table.add(increment, name)
+    table.add(increment, name)
     return table.after_adding(number)

@@ -1,8 +1,9 @@
 """An append-only Parquet table that takes each micro-batch exactly once."""
 
+from collections.abc import Callable, Container
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txgate.sources.folders import Folder
 
@@ -13,6 +14,7 @@ class BatchFolder:
     """One subfolder per batch. A batch appears whole or not at all, and only once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.path = path
         self._spark = spark
         self._schema = schema
         self._folder = Folder(spark, path)
@@ -24,24 +26,24 @@ class BatchFolder:
     def batch_ids(self) -> list[int]:
         return sorted(map(_batch_id, self._folder.names()))
 
-    def publish(self, rows: DataFrame, batch_id: int, **notes: Column) -> None:
-        """Store a batch unless it is there already, noting aggregates of it on the way."""
+    def publish(
+        self, rows: DataFrame, batch_id: int, notes: Callable[[], dict[str, Any]] | None = None
+    ) -> None:
+        """Store a batch unless it is there already. `notes` are taken once its rows are written."""
         if self.has(batch_id):
             return
-        observation = Observation()
-        if notes:
-            rows = rows.observe(observation, *(note.alias(name) for name, note in notes.items()))
         with self._folder.publishing(_name(batch_id)) as draft:
             rows.write.parquet(self._folder / draft)
             if notes:
-                self._folder.write_json(f"{draft}/{_NOTES}", observation.get)
+                self._folder.write_json(f"{draft}/{_NOTES}", notes())
 
     def notes(self, batch_id: int) -> dict[str, Any]:
-        """The aggregates that were noted when the batch was published."""
+        """What was noted when the batch was published."""
         return self._folder.read_json(f"{_name(batch_id)}/{_NOTES}")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder / _name(batch_id))
+    def read_batch(self, batch_id: int, *more: int) -> DataFrame:
+        paths = (self._folder / _name(number) for number in (batch_id, *more))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def read(self) -> DataFrame:
         """All rows, each with the id of its batch in `batch`."""
@@ -55,10 +57,10 @@ class BatchFolder:
         reader = spark.readStream.schema(f"{self._schema}, batch BIGINT")
         return reader.option("basePath", self._folder.path).parquet(self._folder / "batch=*")
 
-    def expire(self, before: int) -> None:
-        """Remove the earlier batches that this object wrote."""
+    def expire(self, before: int, keep: Container[int] = ()) -> None:
+        """Remove the earlier batches that this object wrote, but for those to `keep`."""
         for name in self._folder.published():
-            if _batch_id(name) < before:
+            if _batch_id(name) < before and _batch_id(name) not in keep:
                 self._folder.withdraw(name)
 
 

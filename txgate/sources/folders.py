@@ -2,13 +2,14 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 SUPERSEDED = "_superseded"
+_DRAFT = "_draft-"
 
 
 class Folder:
@@ -57,23 +58,32 @@ class Folder:
         finally:
             stream.close()
 
+    def remember(self, name: str, first_value: Callable[[], Any]) -> Any:
+        """The content of a small file, which is written if it does not exist yet."""
+        if not self.has(name):
+            with self.publishing(name) as draft:
+                self.write_json(draft, first_value())
+        return self.read_json(name)
+
     @contextmanager
     def publishing(self, name: str, *, supersede: bool = False) -> Iterator[str]:
         """Give a hidden name to write to, and reveal it under `name` once it is complete.
 
         With `supersede`, an earlier entry of that name is kept under `_superseded`, where
-        readers don't look, so that a bad run can be rolled back.
+        readers don't look, so that a bad run can be rolled back. That takes two renames. If a run
+        dies between them, the entry is missing until the next run puts it back, first thing.
         """
+        if supersede and not self.has(name):
+            self._restore(name)
         attempt = uuid.uuid4().hex
-        draft = f"_draft-{attempt}"
+        draft = f"{_DRAFT}{attempt}"
         try:
             yield draft
         except Exception:
             self._files.delete(self._entry(draft), True)
             raise
         if supersede and self.has(name):
-            self.create(f"{SUPERSEDED}/{attempt}")
-            self._rename(name, f"{SUPERSEDED}/{attempt}/{name}")
+            self._set_aside(name, attempt)
         self.reveal(draft, name)
 
     def reveal(self, draft: str, name: str) -> None:
@@ -93,6 +103,26 @@ class Folder:
         """Have an entry that this object published deleted when the application ends."""
         self._files.deleteOnExit(self._give_up(name))
 
+    def retire(self, name: str) -> None:
+        """Delete an entry if this object published it, and else keep it under `_superseded`."""
+        if name in self._made:
+            self.withdraw(name)
+        else:
+            self._set_aside(name, uuid.uuid4().hex)
+
+    def _set_aside(self, name: str, attempt: str) -> None:
+        kept = f"{SUPERSEDED}/{attempt}/{name}"
+        self.create(kept.rpartition("/")[0])
+        self._rename(name, kept)
+
+    def _restore(self, name: str) -> None:
+        """Bring back an entry that made way for a draft which never took its place."""
+        for attempt in self.names(SUPERSEDED):
+            kept = f"{SUPERSEDED}/{attempt}/{name}"
+            if self.has(f"{_DRAFT}{attempt}") and self.has(kept):
+                self._rename(kept, name)
+                return
+
     def _give_up(self, name: str) -> Any:
         if name not in self._made:
             raise PermissionError(f"{self / name} was not written by this run")

@@ -1,7 +1,5 @@
 """Outputs for the monitoring report."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,14 @@ class ReportTable(VersionedTable):
         self.replace(rows, Change("report", batch_id))
 
 
-@dataclass(frozen=True)
-class ConsoleReport:
-    """Prints the newest windows of each report, as many as fit a screen."""
-
-    windows: int = 20
+class PrintedReport(ReportTable):
+    """Also prints every window of each report, oldest first."""
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
+        super().publish(rows, batch_id)
+        report = self.read().orderBy("window_start")
+        cells = report.select(*(F.col(name).cast("string") for name in report.columns))
         print(f"Report {batch_id}")
-        rows.orderBy(F.desc("window_start")).show(self.windows, truncate=False)
+        print(*report.columns, sep="\t")
+        for row in cells.toLocalIterator():
+            print(*row, sep="\t")

@@ -26,7 +26,11 @@ class Source(Protocol):
 
 
 class Output(Protocol):
-    """A place to which a job hands its rows, batch by batch."""
+    """A place to which a job hands its rows, batch by batch.
+
+    One that skips batch numbers which it has seen must name its folder in an attribute `path`,
+    so that the job can make sure that the numbers are those of its own checkpoint.
+    """
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. After a failure the same batch may be offered again."""
@@ -94,12 +98,10 @@ class LogFolder:
 
     def _last_skipped(self, spark: SparkSession, start_at: str, checkpoint: Folder) -> int | None:
         """The end of the backlog, fixed at the first start so that restarts skip nothing more."""
-        name = "last-skipped-segment.json"
-        if not checkpoint.has(name):
-            backlog = self.segments(spark) if start_at == LATEST else []
-            with checkpoint.publishing(name) as draft:
-                checkpoint.write_json(draft, max(backlog, default=None))
-        return checkpoint.read_json(name)
+        return checkpoint.remember(
+            "last-skipped-segment.json",
+            lambda: max(self.segments(spark), default=None) if start_at == LATEST else None,
+        )
 
 
 class MessageFolder(BatchFolder):

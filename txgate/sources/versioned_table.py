@@ -44,6 +44,7 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+        self.path = path
         self._spark = spark
         self._no_rows = empty(spark, schema)
         self._part = (F.lit(0) if part is None else part).alias("part")
@@ -55,6 +56,15 @@ class VersionedTable:
         homes = self._current().homes
         return self._read(homes, homes)
 
+    def last_applied(self, writer: str) -> int | None:
+        """The number of a writer's latest change."""
+        return self._current().applied.get(writer)
+
+    def change_named(self, name: str) -> Change:
+        """A change that is applied once per name. Each new name gets a higher number."""
+        current = self._current()
+        return Change(name, current.applied.get(name, current.number + 1))
+
     def replace(self, rows: DataFrame, change: Change) -> bool:
         """Make `rows` the whole table. Returns False if the change had been applied before."""
         current = self._current()

@@ -23,9 +23,10 @@ _COUNTED = ("event_time", "amount")
 
 
 class LateMessages:
-    """A sink that keeps the messages which the watermark drops, payload and all."""
+    """A job's `late` sink: keeps the messages which the watermark drops, payload and all."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._output = BatchFolder(spark, path, f"{JOURNAL_SCHEMA}, watermark TIMESTAMP")
 
     def __call__(self, batch: Batch) -> None:
@@ -40,7 +41,7 @@ def stream_late_drops(spark: SparkSession, data_dir: str, output: str | None = N
     """The messages that the watermark dropped, and how far behind it they were."""
     replay = Replay.of_table(spark, data_dir, output)
     late = LateMessages(spark, replay.folder / "late")
-    replay.run(replay.settings(sinks=[late]))
+    replay.run(replay.settings(late=late))
     behind = elapsed("event_time", "watermark", SECOND).alias("seconds_behind")
     return late.read().select(
         *POSITION, "user_id", "amount", "event_time", "watermark", behind, "is_valid"
@@ -62,7 +63,7 @@ def stream_late_backfill(
     """
     replay = Replay.of_table(spark, data_dir, output)
     late = LateMessages(spark, replay.folder / "late")
-    replay.run(replay.whole_job(sinks=[late], report=None))
+    replay.run(replay.whole_job(late=late, report=None))
 
     survivors = materialize(replay.routed().select("destination", *IDENTITY, "amount"))
     released = recoverable(late.read(), survivors).select(transactions.message(), *_COUNTED)
@@ -82,6 +83,7 @@ class Accounting:
     def __init__(self, spark: SparkSession, path: str, period: timedelta):
         counts = ", ".join(f"{name} BIGINT" for name in Counts._fields)
         schema = f"delivery_start TIMESTAMP, watermark TIMESTAMP, {counts}"
+        self.path = path
         self._output = BatchFolder(spark, path, schema)
         self._one_row = spark.range(0, 1, numPartitions=1).drop("id")
         self._period = period

@@ -68,7 +68,7 @@ def heavy_users(messages: DataFrame, one_in: int = 1000) -> DataFrame:
 def _findings(replay: Replay, watch: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
     """Feed a replay into a table that always holds the whole result of `watch`."""
     table = VersionedTable(replay.spark, replay.folder / "findings", schema)
-    replay.run_query(lambda messages: replace_table(watch(messages), table), SMALL_STATE)
+    replay.run_query(lambda stream: replace_table(watch(stream), table), [table.path], SMALL_STATE)
     return table.read()
 
 

@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from txgate import transactions
 from txgate.operators import windows
 from txgate.operators.rules import VALID, routed_to
-from txgate.sources.topics import LATEST, Output
+from txgate.sources.topics import LATEST, MessageFolder
 from txgate.streaming.outcomes import ROUTED_COLUMNS
 from txgate.streaming.replay import Replay
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop the job halfway and resume it; list both outputs with the run that wrote each row."""
-    replay = Replay.of_table(spark, data_dir, output)
+    # The topic keeps what was read, so a job that lost its offsets would read it again.
+    replay = Replay.of_table(spark, data_dir, output, retains=True)
     half = len(replay.deliveries) // 2
     run_no = F.lit(1)
     # The last start finds no input; anything it wrote would show up as run 3.
-    for deliveries in (replay.deliveries[:half], replay.deliveries[half:], []):
+    for run, deliveries in enumerate((replay.deliveries[:half], replay.deliveries[half:], []), 1):
         replay.run(replay.whole_job(), deliveries)
-        last_written = max(replay.valid.batch_ids(), default=-1)
+        last_written = replay.folder.remember(
+            f"_run-{run}.json", lambda: max(replay.valid.batch_ids(), default=-1)
+        )
         run_no += (F.col("batch") > last_written).cast("int")
     return replay.routed().select(run_no.alias("run_no"), *ROUTED_COLUMNS)
 
@@ -31,10 +34,14 @@ def restart_after_stop(spark: SparkSession, data_dir: str, output: str | None =
 class CrashAfterWriting:
     """An output that fails once, just after it has stored the chosen batch."""
 
-    output: Output
+    output: MessageFolder
     batch_id: int
     crashed: bool = False
 
+    @property
+    def path(self) -> str:
+        return self.output.path
+
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         self.output.publish(rows, batch_id)
         if batch_id == self.batch_id and not self.crashed:
@@ -45,11 +52,15 @@ class CrashAfterWriting:
 def crash_and_recover(replay: Replay, batch_id: int) -> None:
     """Run the whole job, crashing between a batch's valid output and its commit, then resume."""
     valid = CrashAfterWriting(replay.valid, batch_id)
+    must_crash = bool(replay.waiting(replay.deliveries[batch_id : batch_id + 1]))
     try:
         replay.run(replay.whole_job(valid=valid), replay.deliveries[: batch_id + 1])
     except StreamingQueryException:
         if not valid.crashed:
             raise
+    else:
+        if must_crash:
+            raise RuntimeError(f"recovery drill: the job did not crash in batch {batch_id}")
     replay.run(replay.whole_job(), replay.deliveries[batch_id + 1 :])
 
 
@@ -69,7 +80,7 @@ def start_at_latest_offsets(
 ) -> DataFrame:
     """Start a new job when the first delivery is already there; list what it goes on to route."""
     replay = Replay.of_table(spark, data_dir, output)
-    for backlog in replay.deliveries[:1]:
+    for backlog in replay.waiting(replay.deliveries[:1]):
         replay.deliver(backlog)
     replay.run(replay.whole_job(start_at=LATEST), replay.deliveries[1:])
     return replay.routed().select(*ROUTED_COLUMNS)
@@ -81,8 +92,7 @@ def resume_after_data_loss(
     """Let the third delivery expire while the job is down; list both outputs after it resumes."""
     replay = Replay.of_table(spark, data_dir, output)
     replay.run(replay.whole_job(), replay.deliveries[:2])
-    for lost in replay.deliveries[2:3]:
-        replay.deliver(lost)
-        replay.expire(lost)
+    for lost in replay.waiting(replay.deliveries[2:3]):
+        replay.lose(lost)
     replay.run(replay.whole_job(), replay.deliveries[3:])
     return replay.routed().select(*ROUTED_COLUMNS)

@@ -3,24 +3,29 @@
 Spark's stateful deduplication keeps an arbitrary copy within a micro-batch, sends all copies of
 a key to one task, and discards late and repeated rows unseen. Here it matters which copy wins,
 and operators need to see what was dropped. So each micro-batch is deduplicated by arrival order,
-together with the earlier keys that the watermark has not yet passed, and the outcome is appended
-to a journal. That takes one parse, one shuffle and one write. Every output reads the journal, so
-they cannot disagree, and the newest journal batch is all the state that a restart needs.
+and the outcome is appended to a journal. Every output reads the journal, so they cannot disagree.
+
+The journal is also the memory of keys. A key is written once, with the message that first had it.
+An identity fixes its event time, so a batch consults only the earlier batches whose event times
+overlap its own, and a batch can go once the watermark has passed its last key. Late messages are
+counted on the way in and never shuffled.
 """
 
-from typing import NamedTuple
+from contextlib import nullcontext
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txgate import transactions
-from txgate.functions.times import instant, shift
+from txgate.functions.times import instant
 from txgate.operators import rules
 from txgate.operators.dedup import first_per_key, flag_repeats
 from txgate.operators.records import with_parameters
+from txgate.session import cached
 from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, FIELDS_SCHEMA, MESSAGE_SCHEMA, POSITION
-from txgate.streaming.policies import FIRST, LATE, REMEMBERED, REPEAT, Policy
+from txgate.streaming.policies import FIRST, LATE, REPEAT, Policy
 from txgate.transactions import FIELDS, IDENTITY
 
 # A row stands for `copies` messages. Its `destination` is null if it reaches neither topic.
@@ -29,6 +34,11 @@ JOURNAL_SCHEMA = (
     "is_valid BOOLEAN, error_reason STRING, destination STRING"
 )
 
+# A batch with no more contenders than this broadcasts a hash of each to look up stored keys.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# The fate of a stored key while it competes with a batch. It is never written again.
+_REMEMBERED = "remembered"
 _CHECKED = (*ARRIVAL_ORDER, *FIELDS, "event_time", "error_reason")
 # A message whose fate is decided on arrival has its position in `_alone`, and so has no rival.
 _RIVALS = (*IDENTITY, "_alone")
@@ -55,23 +65,31 @@ class Batch(NamedTuple):
 
 
 class Gate:
-    """Applies a policy to the messages of a stream and keeps the journal."""
+    """Applies a policy to the messages of a stream and keeps the journal.
+
+    Late messages are journalled, with their payloads, only if `keep_late` is set.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, policy: Policy):
+    def __init__(self, spark: SparkSession, path: str, policy: Policy, *, keep_late: bool = False):
         self.journal = BatchFolder(spark, path, JOURNAL_SCHEMA)
         self._policy = policy
+        self._keep_late = keep_late
+        # By batch, the first and last event time of its keys, while any can still be repeated.
+        self._live: dict[int, list[int]] = {}
+        for batch_id in self.journal.batch_ids():
+            self._track(batch_id, self.journal.notes(batch_id))
 
         # Building expressions takes longer than settling a small batch, so it is done once.
         fate, payload = F.col("fate"), F.col("payload")
-        is_routed, is_valid = ~fate.isin(LATE, REMEMBERED), F.col("error_reason").isNull()
+        self._is_late = fate.eqNullSafe(LATE)
+        is_routed, is_valid = ~self._is_late, F.col("error_reason").isNull()
         self._fate_on_arrival = policy.fate_on_arrival()
         self._kept_on_arrival = [
             *map(F.col, _CHECKED),
             fate,
-            F.when(policy.keeps_payload(), payload).alias("payload"),
+            F.when(self._is_late & keep_late | policy.keeps_payloads, payload).alias("payload"),
             F.when(fate.isNotNull(), F.struct(*POSITION)).alias("_alone"),
         ]
-        self._holds_key = fate.isin(FIRST, REMEMBERED)
         self._journal_row = [
             *map(F.col, (*_CHECKED, "fate", "copies")),
             is_valid.alias("is_valid"),
@@ -79,7 +97,23 @@ class Gate:
             F.when(~(is_routed & is_valid), payload).alias("payload"),
         ]
         self._clock = F.max(F.unix_micros(policy.clock()))
-        self._notes = {"first_arrival": F.min(F.unix_micros("ingest_time")), "counts": _counts()}
+        self._on_arrival = [
+            F.count("*").alias("messages"),
+            F.count_if(self._is_late).alias("late"),
+            F.min(F.unix_micros("ingest_time")).alias("first_arrival"),
+            self._clock.alias("clock"),
+        ]
+        self._on_leaving = [
+            rules.count_routed_to(rules.DEAD_LETTER).alias("rejected"),
+            rules.count_routed_to(rules.VALID).alias("valid"),
+            _event_time_range(fate == FIRST).alias("key_times"),
+        ]
+        # Spark drops an empty shuffle from the plan, and with it the count of late messages. A
+        # key that matches nothing keeps the shuffle from being empty.
+        self._no_key = spark.range(0, 1, numPartitions=1).select(
+            F.lit(_REMEMBERED).alias("fate"),
+            F.struct(*(F.lit(None).cast("long").alias(name) for name in POSITION)).alias("_alone"),
+        )
 
     def check(self, messages: DataFrame) -> DataFrame:
         """Decode and check a stream of raw messages: all the work that needs no state."""
@@ -89,54 +123,113 @@ class Gate:
 
     def admit(self, checked: DataFrame, batch_id: int) -> Batch:
         """Settle the next batch of checked messages. A batch offered again keeps its outcome."""
-        clock = self.journal.notes(batch_id - 1)["clock"] if batch_id else None
-        watermark = shift(instant(clock), -self._policy.delay)
-        contenders = self._arrivals(checked, watermark)
-        if clock is not None:
-            remembered = self._live_keys(self.journal.read_batch(batch_id - 1), watermark)
-            contenders = contenders.unionByName(remembered, allowMissingColumns=True)
-
-        settle = _reject_repeats if self._policy.reject_repeats else _count_repeats
-        settled = settle(contenders).select(self._journal_row)
-        next_clock = F.greatest(self._clock, F.lit(clock))
-        self.journal.publish(settled, batch_id, clock=next_clock, **self._notes)
-
-        rows, notes = self.journal.read_batch(batch_id), self.journal.notes(batch_id)
-        first_arrival = instant(notes["first_arrival"])
+        clocks = self.journal.notes(batch_id - 1)["clocks"] if batch_id else {}
+        watermark = instant(self._watermark(clocks))
+        if not self.journal.has(batch_id):
+            arrivals = (
+                with_parameters(checked, watermark=watermark)
+                .withColumn("fate", self._fate_on_arrival)
+                .select(self._kept_on_arrival)
+            )
+            self._settle(arrivals, batch_id, clocks, watermark)
+
+        notes = self.journal.notes(batch_id)
+        self._track(batch_id, notes)
+        rows, first_arrival = self.journal.read_batch(batch_id), instant(notes["first_arrival"])
         return Batch(batch_id, rows, watermark, first_arrival, Counts(*notes["counts"]))
 
-    def _arrivals(self, checked: DataFrame, watermark: Column) -> DataFrame:
-        return (
-            with_parameters(checked, watermark=watermark)
-            .withColumn("fate", self._fate_on_arrival)
-            .select(self._kept_on_arrival)
-        )
-
-    def _live_keys(self, previous: DataFrame, watermark: Column) -> DataFrame:
-        """The keys that can still be repeated. Having no arrival, they sort before any message."""
-        return previous.where(self._holds_key & (F.col("event_time") >= watermark)).select(
-            *IDENTITY, "event_time", F.lit(REMEMBERED).alias("fate")
-        )
-
-
-def _counts() -> Column:
-    """Aggregate journal rows to an array with the fields of `Counts`."""
-    messages = F.coalesce(F.sum("copies"), F.lit(0))
-    late = F.count_if(F.col("fate") == LATE)
-    rejected, valid = rules.count_routed_to(rules.DEAD_LETTER), rules.count_routed_to(rules.VALID)
-    return F.array(messages, late, messages - late - rejected - valid, rejected, valid)
+    def expire(self, before: int) -> None:
+        """Remove this run's earlier batches, except those whose keys can still be repeated."""
+        self.journal.expire(before, keep=self._live)
+
+    def _watermark(self, clocks: dict[str, int]) -> int | None:
+        return self._policy.watermark(min(clocks.values())) if clocks else None
+
+    def _track(self, batch_id: int, notes: dict[str, Any]) -> None:
+        watermark = self._watermark(notes["clocks"])
+        self._live = {
+            number: [first, last]
+            for number, (first, last) in (self._live | {batch_id: notes["key_times"]}).items()
+            if last is not None and last >= watermark
+        }
+
+    def _settle(
+        self, arrivals: DataFrame, batch_id: int, clocks: dict[str, int], watermark: Column
+    ) -> None:
+        # Taking all live keys of just the batch before costs less than a look at the new one,
+        # and happens to each key only once.
+        looks_first = bool(self._live.keys() - {batch_id - 1})
+        is_reread = looks_first or self._keep_late or self._policy.clock_per_partition
+        with cached(arrivals) if is_reread else nullcontext():
+            arrived, left = Observation(), Observation()
+            contenders = arrivals.observe(arrived, *self._on_arrival).where(~self._is_late)
+            keys = self._keys_of(arrivals) if looks_first else self._keys_since(watermark)
+            for more in (keys, self._no_key):
+                if more is not None:
+                    contenders = contenders.unionByName(more, allowMissingColumns=True)
+            settle = _reject_repeats if self._policy.reject_repeats else _count_repeats
+            rows = settle(contenders).where(F.col("fate") != _REMEMBERED).select(self._journal_row)
+            if self._keep_late:
+                late = arrivals.where(self._is_late).withColumn("copies", F.lit(1).cast("long"))
+                rows = rows.union(late.select(self._journal_row))
+
+            def notes() -> dict[str, Any]:
+                seen = arrived.get | left.get
+                messages, late, *routed = map(seen.get, ("messages", "late", "rejected", "valid"))
+                return {
+                    "clocks": self._advanced(clocks, arrivals, seen["clock"]),
+                    "counts": [messages, late, messages - late - sum(routed), *routed],
+                    "first_arrival": seen["first_arrival"],
+                    "key_times": seen["key_times"],
+                }
+
+            self.journal.publish(rows.observe(left, *self._on_leaving), batch_id, notes)
+
+    def _advanced(
+        self, clocks: dict[str, int], arrivals: DataFrame, overall: int | None
+    ) -> dict[str, int]:
+        """The clocks after a batch: one for each partition of the topic, or one for all."""
+        if self._policy.clock_per_partition:
+            latest = arrivals.groupBy("partition_id").agg(self._clock).collect()
+        else:
+            latest = [] if overall is None else [("all", overall)]
+        return clocks | {str(name): max(time, clocks.get(str(name), time)) for name, time in latest}
+
+    def _keys_since(self, watermark: Column) -> DataFrame | None:
+        return self._stored_keys(list(self._live), F.col("event_time") >= watermark)
+
+    def _keys_of(self, arrivals: DataFrame) -> DataFrame | None:
+        """The stored keys that these messages might repeat."""
+        competes = F.col("fate").isNull() & F.col("event_time").isNotNull()
+        summary = arrivals.agg(F.count_if(competes), _event_time_range(competes))
+        count, (first, last) = summary.first()
+        if not count:
+            return None
+        batches = [number for number, (a, b) in self._live.items() if a <= last and first <= b]
+        in_range = F.col("event_time").between(instant(first), instant(last))
+        keys = self._stored_keys(batches, in_range)
+        if keys is None or count > MAX_BROADCAST_KEYS:
+            return keys
+        wanted = F.broadcast(arrivals.where(competes).select(F.xxhash64(*IDENTITY).alias("wanted")))
+        return keys.join(wanted, F.xxhash64(*IDENTITY) == F.col("wanted"), "left_semi")
+
+    def _stored_keys(self, batches: list[int], in_range: Column) -> DataFrame | None:
+        """Keys of earlier batches. Having no arrival, they sort before any message."""
+        if not batches:
+            return None
+        firsts = self.journal.read_batch(*batches).where((F.col("fate") == FIRST) & in_range)
+        return firsts.select(*IDENTITY, F.lit(_REMEMBERED).alias("fate"))
+
+
+def _event_time_range(condition: Column) -> Column:
+    time = F.when(condition, F.unix_micros("event_time"))
+    return F.array(F.min(time), F.max(time))
 
 
 def _count_repeats(contenders: DataFrame) -> DataFrame:
-    """Keep one row per identity. A remembered key takes the arrival time of its first repeat."""
-    return first_per_key(
-        contenders,
-        _RIVALS,
-        ARRIVAL_ORDER,
-        copies=F.count("ingest_time"),
-        ingest_time=F.min("ingest_time"),
-        fate=F.coalesce(F.max("fate"), F.lit(FIRST)),
-    )
+    """Keep one row per identity."""
+    fate = F.coalesce(F.max("fate"), F.lit(FIRST))
+    return first_per_key(contenders, _RIVALS, ARRIVAL_ORDER, copies=F.count("*"), fate=fate)
 
 
 def _reject_repeats(contenders: DataFrame) -> DataFrame:
@@ -144,7 +237,7 @@ def _reject_repeats(contenders: DataFrame) -> DataFrame:
     is_repeat = F.col("is_repeat")
     settled = {
         "fate": F.coalesce("fate", F.when(is_repeat, REPEAT).otherwise(FIRST)),
-        "copies": F.col("ingest_time").isNotNull().cast("long"),
+        "copies": F.lit(1).cast("long"),
         "error_reason": rules.extended_reason(rules.Rule(rules.DUPLICATE_EVENT, is_repeat)),
     }
     return flag_repeats(contenders, _RIVALS, ARRIVAL_ORDER).withColumns(settled)

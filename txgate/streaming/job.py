@@ -15,6 +15,7 @@ from txgate import transactions
 from txgate.functions.times import MINUTE, interval
 from txgate.operators.rules import DEAD_LETTER, VALID, routed_to
 from txgate.session import concurrently, with_settings
+from txgate.sources.ownership import claim_outputs
 from txgate.sources.tables import POSITION
 from txgate.sources.topics import EARLIEST, LATEST, Output, Source
 from txgate.streaming.gate import Batch, Gate
@@ -38,8 +39,9 @@ class JobSettings:
 
     `start_at` applies only to a new checkpoint. The `*_members` are journal columns that follow
     the four fields and the verdict in each output message. `sinks` see every batch before it
-    counts as done; `monitors` are further queries that follow the journal. Outputs in folders
-    know their batches by number, so a new checkpoint needs new folders.
+    counts as done, and late messages are kept only if there is a sink for them in `late`.
+    `monitors` are further queries that follow the journal. Whatever has a `path` belongs to one
+    checkpoint, and a job refuses to start on the folders of another.
     """
 
     source: Source
@@ -54,6 +56,7 @@ class JobSettings:
     start_at: str = LATEST
     valid_members: Sequence[str] = ()
     dead_letter_members: Sequence[str] = ()
+    late: Sink | None = None
     sinks: Sequence[Sink] = ()
     monitors: Sequence[Monitor] = ()
 
@@ -64,6 +67,10 @@ class JobSettings:
     def checkpoint_of(self, query: str) -> str:
         return f"{self.checkpoint}/{query}"
 
+    def output_paths(self) -> list[str]:
+        ends = (self.valid, self.dead_letters, self.report, self.late, *self.sinks, *self.monitors)
+        return [end.path for end in ends if getattr(end, "path", None)]
+
 
 def _to_topic(topic: Output, destination: str, members: Sequence[str]) -> Sink:
     message = transactions.message([*transactions.VERDICT_MEMBERS, *members])
@@ -80,12 +87,16 @@ class Job:
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self._spark = spark
         self._settings = settings
-        self._gate = Gate(spark, settings.checkpoint_of("journal"), settings.policy)
+        claim_outputs(spark, settings.checkpoint, settings.output_paths())
+        journal, keep_late = settings.checkpoint_of("journal"), settings.late is not None
+        self._gate = Gate(spark, journal, settings.policy, keep_late=keep_late)
         topics = [
             (settings.valid, VALID, settings.valid_members),
             (settings.dead_letters, DEAD_LETTER, settings.dead_letter_members),
         ]
         self._sinks = [*(_to_topic(*topic) for topic in topics if topic[0]), *settings.sinks]
+        if keep_late:
+            self._sinks.append(settings.late)
         self._monitors = list(settings.monitors)
         if settings.report:
             report = complete_report(settings.report, settings.window, settings.report_interval)
@@ -132,18 +143,24 @@ class Job:
         self.stop()
         self._expire_journal()
 
-    def await_termination(self, timeout: timedelta | None = None) -> None:
+    def await_termination(
+        self, timeout: timedelta | None = None, until: Callable[["Job"], bool] | None = None
+    ) -> None:
         """Run until a query ends or the time is up. If one fails, stop all and raise its error.
 
-        Meanwhile, journal batches that every monitor has consumed are removed.
+        Meanwhile, journal batches that are no longer needed are removed. As soon as `until` holds,
+        the job finishes.
         """
         deadline = time.monotonic() + (float("inf") if timeout is None else timeout.total_seconds())
         while all(query.isActive for query in self.queries):
+            if until and until(self):
+                self.finish()
+                break
             self._expire_journal()
             remaining = deadline - time.monotonic()
             if remaining <= 0:
                 return
-            time.sleep(min(remaining, _HOUSEKEEPING_SECONDS))
+            time.sleep(min(remaining, _POLL_SECONDS if until else _HOUSEKEEPING_SECONDS))
         self.stop()
         self._raise_any_failure()
 
@@ -182,7 +199,7 @@ class Job:
         """Keep what a monitor has yet to read, and what the router needs to redo its last batch."""
         routed = self._router.lastProgress
         consumed = [_last_consumed(query) for query in self._followers.values()]
-        self._gate.journal.expire(before=min([routed.batchId - 1 if routed else 0, *consumed]))
+        self._gate.expire(before=min([routed.batchId - 1 if routed else 0, *consumed]))
 
 
 def _last_consumed(follower: StreamingQuery) -> int:

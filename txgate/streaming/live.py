@@ -1,14 +1,12 @@
 """The job as a service on a message broker, and a rehearsal of it without one."""
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txgate.operators.rules import VALID
-from txgate.sources.reports import ConsoleReport
+from txgate.sources.reports import ReportTable
 from txgate.sources.topics import KafkaTopic, LogFolder, MessageFolder
 from txgate.streaming.job import Job, JobSettings
 from txgate.streaming.replay import Replay
@@ -27,16 +25,23 @@ BROKERS = "localhost:9092"
 STANDARD_TOPICS = Topics("transactions", "transactions_valid", "transactions_dlq")
 
 
+def report_path(checkpoint: str) -> str:
+    """Where the service stores its report unless it is told otherwise."""
+    return f"{checkpoint}/report-table"
+
+
 def broker_settings(
+    spark: SparkSession,
     checkpoint: str,
     brokers: str = BROKERS,
     topics: Topics = STANDARD_TOPICS,
     options: Mapping[str, str] | None = None,
     **chosen,
 ) -> JobSettings:
-    """Settings with Kafka topics and a console report. Any of their fields can be overridden."""
+    """Settings with Kafka topics and a stored report. Any of their fields can be overridden."""
     ends = {end: KafkaTopic(brokers, name, options or {}) for end, name in topics._asdict().items()}
-    return JobSettings(checkpoint=checkpoint, **{"report": ConsoleReport(), **ends, **chosen})
+    report = ReportTable(spark, report_path(checkpoint))
+    return JobSettings(checkpoint=checkpoint, **{"report": report, **ends, **chosen})
 
 
 def folder_topics(spark: SparkSession, root: str, topics: Topics = STANDARD_TOPICS) -> dict:
@@ -48,22 +53,36 @@ def folder_topics(spark: SparkSession, root: str, topics: Topics = STANDARD_TOPI
     }
 
 
-def serve(spark: SparkSession, settings: JobSettings) -> None:
-    """Run the job until it is interrupted or one of its outputs fails."""
+def caught_up(job: Job) -> bool:
+    """A condition for `serve`: all input so far has been routed."""
+    job.drain()
+    return True
+
+
+def serve(
+    spark: SparkSession, settings: JobSettings, until: Callable[[Job], bool] | None = None
+) -> None:
+    """Run the job until it is interrupted, one of its outputs fails, or `until` holds."""
     with Job(spark, settings) as job:
-        job.await_termination()
+        job.await_termination(until=until)
 
 
 def rehearse_broker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the service would publish for the stored input, by topic. No broker is contacted.
 
-    The job runs with the service's own settings, but with folders in place of its topics, and
-    stops once it has caught up.
+    This is `serve` with its standard settings and report, on folders in place of the topics. The
+    stored input arrives while it runs, and it stops once that is used up.
     """
-    replay = Replay.of_table(spark, data_dir, output)
-    live = broker_settings(replay.folder / "checkpoint", report=replay.report)
-    replay.run(
-        replace(live, source=replay.source, valid=replay.valid, dead_letters=replay.dead_letters)
+    replay = Replay.of_table(spark, data_dir, output, topic=STANDARD_TOPICS.source)
+    topics = folder_topics(spark, replay.folder.path)
+
+    def input_is_used_up(job: Job) -> bool:
+        replay.feed(job, replay.waiting()[:1])
+        return not replay.waiting()
+
+    serve(spark, broker_settings(spark, replay.folder / "checkpoint", **topics), input_is_used_up)
+    valid, rejected = (
+        topics[end].read().select(F.lit(getattr(STANDARD_TOPICS, end)).alias("topic"), "value")
+        for end in ("valid", "dead_letters")
     )
-    topic = F.when(F.col("destination") == VALID, live.valid.name).otherwise(live.dead_letters.name)
-    return replay.published().select(topic.alias("topic"), "value")
+    return valid.union(rejected)

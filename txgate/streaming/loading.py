@@ -47,7 +47,8 @@ def load_valid_topic(spark: SparkSession, data_dir: str, output: str | None = No
     replay = Replay.of_table(spark, data_dir, output, name="valid_messages", period=DAY)
     ledger = Ledger(spark, replay.folder / "ledger")
     quarantine = BatchFolder(spark, replay.folder / "quarantine", QUARANTINE_SCHEMA)
-    replay.run_query(lambda messages: ledger_writer(messages, ledger, quarantine))
+    outputs = [ledger.path, quarantine.path]
+    replay.run_query(lambda messages: ledger_writer(messages, ledger, quarantine), outputs)
     return ledger.read().select(
         *IDENTITY, "amount", "source", "event_time", "first_seen", "last_seen", "copies"
     )

@@ -1,5 +1,6 @@
 """Stateful streaming queries that follow a job's journal at their own pace."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
@@ -18,6 +19,8 @@ from txgate.sources.versioned_table import Change, VersionedTable
 # Each state partition writes files on every trigger, so thousands of them would only cost time.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_log = logging.getLogger(__name__)
+
 
 def large_state(partitions: int) -> dict[str, str]:
     """Settings for state that grows with the traffic, and so must be able to outgrow the heaps.
@@ -40,6 +43,7 @@ class Monitor:
     """A query over the stream of journal rows, with any Spark settings of its own.
 
     With no interval it runs as rows arrive. If it is `in_step`, draining the job waits for it.
+    `path` is the folder that it writes, if it has one to itself.
     """
 
     name: str
@@ -47,6 +51,7 @@ class Monitor:
     interval: timedelta = timedelta(0)
     spark_settings: Mapping[str, str] = field(default_factory=dict)
     in_step: bool = False
+    path: str | None = None
 
 
 def complete_report(output: Output, size: timedelta, every: timedelta) -> Monitor:
@@ -55,9 +60,10 @@ def complete_report(output: Output, size: timedelta, every: timedelta) -> Monito
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         with cached(snapshot):
             # Counting visits every partition, which the state store needs in order to commit.
-            if snapshot.count():
+            if count := snapshot.count():
                 now = F.lit(datetime.now(timezone.utc))
                 output.publish(windows.report(snapshot, now), batch_id)
+                _log.info("report %d: %d windows", batch_id, count)
 
     def writer(journal: DataFrame) -> DataStreamWriter:
         totals = windows.window_totals(routed_to(journal, VALID), size)

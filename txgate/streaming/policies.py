@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txgate import transactions
+from txgate.functions.times import HOUR, micros
 from txgate.operators.rules import Rule, passes
 from txgate.transactions import ALLOWED_DELAY, STANDARD_CHECKS, Checks
 
@@ -16,24 +17,26 @@ FIRST = "first"  # the first copy of its identity
 REPEAT = "repeat"  # a later copy; it has a row of its own only if repeats are rejected
 LATE = "late"  # at or behind the watermark; reaches neither topic
 EXEMPT = "exempt"  # routed without being compared with other messages
-REMEMBERED = "remembered"  # no message, but a key carried over from earlier batches
 
 
 class Policy(Protocol):
     """The choices that the gate leaves open, as expressions over a decoded message."""
 
-    delay: timedelta
     reject_repeats: bool
+    # Whether dead letters keep their raw bytes.
+    keeps_payloads: bool
+    # Whether each partition of the topic has its own clock, of which the slowest counts.
+    clock_per_partition: bool
 
     def clock(self) -> Column:
-        """The time whose greatest value so far, less `delay`, is the next `watermark`."""
+        """The time whose greatest value so far moves the watermark, given the `fate` on arrival."""
+
+    def watermark(self, clock: int) -> int:
+        """The event time before which keys are forgotten. Both times are in microseconds."""
 
     def fate_on_arrival(self) -> Column:
         """LATE or EXEMPT, or null for a message that competes with others of its identity."""
 
-    def keeps_payload(self) -> Column:
-        """Whether the raw bytes stay available should the message not reach the valid topic."""
-
     def rules(self) -> list[Rule]:
         """The checks that need nothing but the message itself, in the order of their codes."""
 
@@ -52,16 +55,19 @@ class WatermarkPolicy:
     reject_repeats: bool = False
     max_lead: timedelta | None = None
 
+    keeps_payloads = False
+    clock_per_partition = False
+
     def clock(self) -> Column:
-        return F.when(F.col("fate") == FIRST, F.col("event_time"))
+        return F.when(F.col("fate").isNull(), F.col("event_time"))
+
+    def watermark(self, clock: int) -> int:
+        return clock - micros(self.delay)
 
     def fate_on_arrival(self) -> Column:
         is_late = F.col("event_time") <= F.col("watermark")
         return F.when(~passes(self._guards()), EXEMPT).when(is_late, LATE)
 
-    def keeps_payload(self) -> Column:
-        return F.col("fate") == LATE
-
     def rules(self) -> list[Rule]:
         return [*self.checks.rules(), *self._guards()]
 
@@ -73,25 +79,30 @@ class WatermarkPolicy:
 class LosslessPolicy:
     """Drop nothing: mistyped, late and repeated messages become recoverable dead letters.
 
-    A message is late if it reached the log more than `delay` after its event time. The stream
-    must come in order of ingest time, which then says when a key can be forgotten.
+    A message is late if it reached the log more than `delay` after its event time. A key is
+    forgotten once a repeat could only be late in every partition, so the partition that has been
+    read least far decides. `grace` keeps keys for longer, for partitions that have not been heard
+    from yet and for ingest times that are out of order within one.
     """
 
     delay: timedelta = ALLOWED_DELAY
     checks: Checks = STANDARD_CHECKS
+    grace: timedelta = HOUR
 
     reject_repeats = True
+    keeps_payloads = True
+    clock_per_partition = True
 
     def clock(self) -> Column:
         return F.col("ingest_time")
 
+    def watermark(self, clock: int) -> int:
+        return clock - micros(self.delay + self.grace)
+
     def fate_on_arrival(self) -> Column:
         is_late = transactions.late_arrival(self.delay).fired
         return F.when(is_late | F.col("event_time").isNull(), EXEMPT)
 
-    def keeps_payload(self) -> Column:
-        return F.lit(True)
-
     def rules(self) -> list[Rule]:
         extra = [transactions.mistyped_amount(), transactions.late_arrival(self.delay)]
         return [*self.checks.rules(), *extra]

@@ -1,16 +1,18 @@
 """Play a stored topic back as a stream, one period of ingest time per micro-batch."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txgate.functions.times import period_number
+from txgate.operators.fingerprints import fingerprint, rows_fingerprint
 from txgate.operators.rules import DEAD_LETTER, VALID
 from txgate.session import with_settings
 from txgate.sources.folders import Folder
+from txgate.sources.ownership import claim_outputs
 from txgate.sources.reports import ReportTable
 from txgate.sources.tables import MESSAGE_SCHEMA, read_log
 from txgate.sources.topics import EARLIEST, LogFolder, MessageFolder
@@ -22,29 +24,41 @@ DELIVERY_PERIOD = timedelta(hours=6)
 
 # A topic is stored in order of time, so a delivery gets only its share of the table's splits.
 _SPLITS_PER_CORE = 16
+_CONTENTS = "_contents.json"
 
 
 class Replay:
     """A topic to be fed delivery by delivery, with folders for the job's three outputs.
 
     A delivery is the messages of one non-empty period. All are written in one parallel pass;
-    delivering one is then just a rename into the folder that the stream watches.
+    delivering one is then just a rename into the folder that the stream watches, named `topic`.
+    Once read, it is removed unless the topic `retains` its messages.
+
+    A replay of the same messages in the same folder resumes with the deliveries still waiting.
     """
 
-    def __init__(self, messages: DataFrame, path: str, period: timedelta = DELIVERY_PERIOD):
+    def __init__(
+        self,
+        messages: DataFrame,
+        path: str,
+        period: timedelta = DELIVERY_PERIOD,
+        *,
+        topic: str = "input",
+        retains: bool = False,
+    ):
         self.spark = messages.sparkSession
         self.period = period
         self.folder = Folder(self.spark, path)
-        self.source = LogFolder(self.folder / "input")
+        self.source = LogFolder(self.folder / topic)
         self.valid = MessageFolder(self.spark, self.folder / "valid")
         self.dead_letters = MessageFolder(self.spark, self.folder / "dead-letters")
         self.report = ReportTable(self.spark, self.folder / "report")
 
-        waiting = LogFolder(self.folder / "waiting")
-        segmented = messages.withColumn("segment", period_number("ingest_time", period))
-        segmented.write.partitionBy("segment").parquet(waiting.path)
-        self.deliveries = waiting.segments(self.spark)
-        self.folder.create("input")
+        self._topic = topic
+        self._retains = retains
+        self._is_resumed = self.folder.has("waiting")
+        self.deliveries = self._resume(messages) if self._is_resumed else self._cut(messages)
+        self.folder.create(topic)
 
     @classmethod
     def of_table(
@@ -54,30 +68,62 @@ class Replay:
         output: str | None = None,
         *,
         name: str = "txn_messages",
-        period: timedelta = DELIVERY_PERIOD,
+        **options,
     ) -> "Replay":
-        """A replay of a stored topic in the new folder `output`, or in the shared folder."""
+        """A replay of a stored topic in the folder `output`, or in the shared folder."""
         messages = read_log(spark, data_dir, name, _SPLITS_PER_CORE)
-        return cls(messages, output or new_folder(spark, "replay"), period)
+        return cls(messages, output or new_folder(spark, "replay"), **options)
+
+    def _cut(self, messages: DataFrame) -> list[int]:
+        written = Observation()
+        segmented = messages.observe(
+            written, rows_fingerprint(messages.columns).alias("messages")
+        ).withColumn("segment", period_number("ingest_time", self.period))
+        with self.folder.publishing("waiting") as draft:
+            segmented.write.partitionBy("segment").parquet(self.folder / draft)
+            deliveries = LogFolder(self.folder / draft).segments(self.spark)
+            self.folder.write_json(f"{draft}/{_CONTENTS}", written.get | {"deliveries": deliveries})
+        return deliveries
+
+    def _resume(self, messages: DataFrame) -> list[int]:
+        contents = self.folder.read_json(f"waiting/{_CONTENTS}")
+        if contents["messages"] != fingerprint(messages):
+            raise ValueError(f"{self.folder.path} holds a replay of other messages")
+        return contents["deliveries"]
+
+    def waiting(self, among: Iterable[int] | None = None) -> list[int]:
+        """The deliveries that have not been made yet, of some or of all."""
+        left = LogFolder(self.folder / "waiting").segments(self.spark)
+        return left if among is None else sorted(set(among).intersection(left))
 
     def deliver(self, delivery: int) -> None:
         """Make a delivery appear in the source, all at once."""
-        self.folder.reveal(f"waiting/segment={delivery}", f"input/segment={delivery}")
+        self.folder.reveal(f"waiting/segment={delivery}", f"{self._topic}/segment={delivery}")
 
     def expire(self, delivery: int) -> None:
-        """Remove a delivery that this replay made, as a topic's retention would."""
-        self.folder.withdraw(f"input/segment={delivery}")
+        """Remove a delivery, as a topic's retention would, if this very replay wrote it."""
+        if not self._is_resumed:
+            self.folder.withdraw(f"{self._topic}/segment={delivery}")
+
+    def lose(self, delivery: int) -> None:
+        """Let a waiting delivery pass by without any job seeing it."""
+        if self._is_resumed:
+            self.folder.retire(f"waiting/segment={delivery}")
+        else:
+            self.deliver(delivery)
+            self.expire(delivery)
 
     def feed(self, job: Job, deliveries: Iterable[int]) -> None:
-        """Have the job route each delivery before the next one appears."""
-        job.drain()
+        """Have the job route each delivery that is still waiting before the next one appears."""
         self._one_by_one(deliveries, job.drain)
 
     def _one_by_one(self, deliveries: Iterable[int], catch_up: Callable[[], None]) -> None:
-        for delivery in deliveries:
+        catch_up()
+        for delivery in self.waiting(deliveries):
             self.deliver(delivery)
             catch_up()
-            self.expire(delivery)
+            if not self._retains:
+                self.expire(delivery)
 
     def settings(self, **chosen) -> JobSettings:
         """Settings of a job on this topic, with only the outputs that are named."""
@@ -97,10 +143,12 @@ class Replay:
     def run_query(
         self,
         writer: Callable[[DataFrame], DataStreamWriter],
+        outputs: Sequence[str],
         spark_settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Feed all deliveries to a single checkpointed query over the raw messages."""
+        """Feed all raw messages to a single checkpointed query, which writes to `outputs`."""
         checkpoint = self.folder / "checkpoint"
+        claim_outputs(self.spark, checkpoint, outputs)
         session = with_settings(self.spark, spark_settings or {})
         stream = self.source.subscribe(session, EARLIEST, checkpoint)
         query = writer(stream).start(checkpointLocation=f"{checkpoint}/query")

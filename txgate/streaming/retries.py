@@ -49,6 +49,7 @@ class RetryMatcher:
     )
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = PATIENCE):
+        self.path = path
         self._output = BatchFolder(spark, path, self._SCHEMA)
         self._patience = patience
 
@@ -84,5 +85,5 @@ def stream_reject_retry_pairs(
     """For each rejected message, whether its user got one through within three minutes."""
     replay = Replay.of_table(spark, data_dir, output, period=timedelta(hours=12))
     matcher = RetryMatcher(spark, replay.folder / "retries")
-    replay.run_query(lambda messages: messages.writeStream.foreachBatch(matcher))
+    replay.run_query(lambda messages: messages.writeStream.foreachBatch(matcher), [matcher.path])
     return matcher.read()

@@ -47,6 +47,7 @@ class ReportHistory:
     _SCHEMA = f"delivery_start TIMESTAMP, {windows.TOTALS_SCHEMA}, running_total BIGINT"
 
     def __init__(self, spark: SparkSession, path: str, period: timedelta, size: timedelta = MINUTE):
+        self.path = path
         self._reports = BatchFolder(spark, path, self._SCHEMA)
         self._period = period
         self._size = size
@@ -93,7 +94,7 @@ def closed_windows(path: str, size: timedelta, delay: timedelta) -> Monitor:
         )
         return totals.writeStream.format("parquet").option("path", path)
 
-    return Monitor("closed-windows", writer, spark_settings=SMALL_STATE)
+    return Monitor("closed-windows", writer, spark_settings=SMALL_STATE, path=path)
 
 
 def stream_closed_windows(
@@ -122,7 +123,7 @@ def sliding_totals(
 
     # Closing a window changes no row, so it can wait for the next batch that has data.
     settings = SMALL_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return Monitor("sliding-totals", writer, spark_settings=settings, in_step=True)
+    return Monitor("sliding-totals", writer, spark_settings=settings, in_step=True, path=table.path)
 
 
 def stream_sliding_source_totals(
@@ -162,6 +163,6 @@ def stream_identity_counts(
         counts = identities_per_window(transactions.decode(messages), MINUTE, ALLOWED_DELAY)
         return counts.writeStream.format("parquet").option("path", path)
 
-    replay.run_query(writer, large_state(spark.sparkContext.defaultParallelism))
+    replay.run_query(writer, [path], large_state(spark.sparkContext.defaultParallelism))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, identities BIGINT"
     return spark.read.schema(schema).parquet(path)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from txgate.functions.times import interval, shift
 from txgate.operators import windows
 from txgate.operators.rules import VALID, routed_to
+from txgate.sources.batch_folder import BatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER
-from txgate.sources.versioned_table import Change, VersionedTable
 from txgate.sources.workspace import store
 from txgate.streaming import event_clock
 from txgate.streaming.gate import Batch
@@ -26,9 +26,11 @@ SESSION_SCHEMA = (
 
 
 class UserTotals:
-    """A sink that upserts each user's totals and latest transaction into hash buckets.
+    """A sink that upserts each user's totals and latest transaction.
 
-    A batch rewrites only the buckets of its users. A table must keep its number of buckets.
+    A batch appends one row for each of its own users, and readers fold the rows of a user. Every
+    `compact_every` batches, one holds the folded rows of all users instead, and readers start
+    from there.
     """
 
     _SCHEMA = (
@@ -37,10 +39,10 @@ class UserTotals:
         "log_offset: BIGINT, amount: BIGINT, source: STRING>"
     )
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
-        # The shuffle uses the same hash, so a task's users fall in few buckets and few files.
-        bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
-        self._table = VersionedTable(spark, path, self._SCHEMA, bucket)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 256):
+        self.path = path
+        self._batches = BatchFolder(spark, path, self._SCHEMA)
+        self._compact_every = compact_every
 
     def __call__(self, batch: Batch) -> None:
         latest = F.struct("event_time", *ARRIVAL_ORDER, "amount", "source")
@@ -53,22 +55,34 @@ class UserTotals:
                 F.max(latest).alias("latest"),
             )
         )
-        self._table.merge(changed, self._add, Change("user-totals", batch.id))
+        current = self._current()
+        base = current[0] if current else batch.id
+        if len(current) < self._compact_every:
+            self._batches.publish(changed, batch.id, lambda: {"base": base})
+        else:
+            folded = self._folded(self._batches.read_batch(*current).unionByName(changed))
+            self._batches.publish(folded, batch.id, lambda: {"base": batch.id})
+            # What was just folded stays for one more period, for readers that are under way.
+            self._batches.expire(before=base)
 
     @staticmethod
-    def _add(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changed)
-            .groupBy("user_id")
-            .agg(
-                *windows.summed_figures(),
-                F.min("first_time").alias("first_time"),
-                F.max("latest").alias("latest"),
-            )
+    def _folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
+            *windows.summed_figures(),
+            F.min("first_time").alias("first_time"),
+            F.max("latest").alias("latest"),
         )
 
+    def _current(self) -> list[int]:
+        """The batches that make up the table: the last folded one and those after it."""
+        stored = self._batches.batch_ids()
+        base = self._batches.notes(stored[-1])["base"] if stored else 0
+        return [number for number in stored if number >= base]
+
     def read(self) -> DataFrame:
-        return self._table.read().select(
+        current = self._current()
+        rows = self._batches.read_batch(*current) if current else self._batches.read()
+        return self._folded(rows).select(
             "user_id",
             *windows.FIGURES,
             "first_time",
@@ -99,7 +113,8 @@ def closed_sessions(path: str, pause: timedelta, delay: timedelta, partitions: i
 
     # Merging before the shuffle reduces a busy user to a few pieces of sessions per task.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Monitor("sessions", writer, spark_settings=large_state(partitions) | merge_early)
+    settings = large_state(partitions) | merge_early
+    return Monitor("sessions", writer, spark_settings=settings, path=path)
 
 
 def open_sessions(spark: SparkSession, checkpoint: str, pause: timedelta) -> DataFrame:
