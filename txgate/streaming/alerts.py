@@ -1,50 +1,67 @@
 """Watch the raw stream for bursts of rejections and for users who flood it."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txgate import transactions
-from txgate.functions.times import interval
+from txgate.functions.times import DAY, interval, period_number
 from txgate.operators import rules, windows
 from txgate.operators.ranking import by_frequency
-from txgate.sources.versioned_table import VersionedTable
+from txgate.sources.versioned_table import Change, VersionedTable
 from txgate.streaming.monitors import SMALL_STATE, replace_table
 from txgate.streaming.replay import Replay
 from txgate.transactions import STANDARD_CHECKS
 
-ALERT_SCHEMA = (
-    "window_start TIMESTAMP, window_end TIMESTAMP, messages BIGINT, rejected BIGINT, "
-    "reject_rate DOUBLE, top_code STRING"
-)
 HEAVY_USER_SCHEMA = "user_id STRING, approx_messages BIGINT, total_messages BIGINT"
 
 _BATCH_PERIOD = timedelta(hours=12)
 
 
-def reject_rate_alerts(
-    messages: DataFrame,
-    size: timedelta = timedelta(minutes=10),
-    min_messages: int = 10,
-    max_rate: float = 0.25,
-) -> DataFrame:
-    """The windows of ingest time in which too many messages fail, with the main cause."""
-    checks = STANDARD_CHECKS.rules()
-    causes = (by_frequency(F.lit(rule.code), F.count_if(rule.fired)) for rule in checks)
-    return (
-        transactions.decode(messages)
-        .groupBy(F.window("ingest_time", interval(size)))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(~rules.passes(checks)).alias("rejected"),
-            F.least(*causes)["value"].alias("top_code"),
+class RejectRates:
+    """Takes batches of raw messages, and stores one row of counts per window of ingest time.
+
+    No window ever closes, so the counts are a table by day and not streaming state. A batch
+    rewrites only its own days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, size: timedelta = timedelta(minutes=10)):
+        self.path = path
+        self._size = size
+        self._checks = STANDARD_CHECKS.rules()
+        self._counts = {
+            "messages": F.count("*"),
+            "rejected": F.count_if(~rules.passes(self._checks)),
+            **{rule.code: F.count_if(rule.fired) for rule in self._checks},
+        }
+        counts = ", ".join(f"{name} BIGINT" for name in self._counts)
+        schema = f"window_start TIMESTAMP, window_end TIMESTAMP, {counts}"
+        self._table = VersionedTable(spark, path, schema, period_number("window_start", DAY))
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        counted = (
+            transactions.decode(messages)
+            .groupBy(F.window("ingest_time", interval(self._size)))
+            .agg(*(count.alias(name) for name, count in self._counts.items()))
+            .select(*windows.window_bounds(), *self._counts)
+        )
+        self._table.merge(counted, self._add, Change("stream", batch_id))
+
+    def _add(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._counts)
+        return stored.unionByName(new).groupBy(*windows.BOUNDS).agg(*sums)
+
+    def alerts(self, min_messages: int = 10, max_rate: float = 0.25) -> DataFrame:
+        """The windows in which too many messages failed, with the main cause."""
+        causes = (by_frequency(F.lit(rule.code), F.col(rule.code)) for rule in self._checks)
+        return (
+            self._table.read()
+            .withColumn("reject_rate", F.col("rejected") / F.col("messages"))
+            .withColumn("top_code", F.least(*causes)["value"])
+            .where((F.col("messages") >= min_messages) & (F.col("reject_rate") > max_rate))
+            .select(*windows.BOUNDS, "messages", "rejected", "reject_rate", "top_code")
         )
-        .withColumn("reject_rate", F.col("rejected") / F.col("messages"))
-        .where((F.col("messages") >= min_messages) & (F.col("reject_rate") > max_rate))
-        .select(*windows.window_bounds(), "messages", "rejected", "reject_rate", "top_code")
-    )
 
 
 def heavy_users(messages: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -65,22 +82,21 @@ def heavy_users(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def _findings(replay: Replay, watch: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
-    """Feed a replay into a table that always holds the whole result of `watch`."""
-    table = VersionedTable(replay.spark, replay.folder / "findings", schema)
-    replay.run_query(lambda stream: replace_table(watch(stream), table), [table.path], SMALL_STATE)
-    return table.read()
-
-
 def stream_reject_rate_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The ten-minute windows in which over a quarter of at least ten messages were rejected."""
     replay = Replay.of_table(spark, data_dir, output, period=_BATCH_PERIOD)
-    return _findings(replay, reject_rate_alerts, ALERT_SCHEMA)
+    rates = RejectRates(spark, replay.folder / "findings")
+    replay.run_query(lambda messages: messages.writeStream.foreachBatch(rates), [rates.path])
+    return rates.alerts()
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users who flood the stream, found with state that does not grow with their number."""
     replay = Replay.of_table(spark, data_dir, output, period=_BATCH_PERIOD)
-    return _findings(replay, heavy_users, HEAVY_USER_SCHEMA)
+    table = VersionedTable(spark, replay.folder / "findings", HEAVY_USER_SCHEMA)
+    replay.run_query(
+        lambda messages: replace_table(heavy_users(messages), table), [table.path], SMALL_STATE
+    )
+    return table.read()
