@@ -25,7 +25,7 @@ PLAIN = [("assign", ASSIGNMENT, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "
 
 def plain_scan(text: str) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, length in PLAIN
         for match in re.finditer(pattern, text)
         if len(match[1]) >= length
@@ -47,7 +47,8 @@ def test_the_query_matches_a_plain_scan(spark, corpus_dir, texts):
         return *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
 
     expected = Counter((doc_id, *summary(text)) for doc_id, text in texts)
-    assert Counter(rows_of(queries.document_secrets(spark, corpus_dir))) == expected
+    result = queries.document_secrets(spark, corpus_dir)
+    assert Counter(rows_of(result.drop("value_spans"))) == expected
 
 
 def test_the_prefilter_loses_and_invents_nothing():
@@ -56,7 +57,7 @@ def test_the_prefilter_loses_and_invents_nothing():
     chance, scanner, kinds = random.Random(7), Scanner(GENERIC_DETECTORS), Counter()
     for _ in range(20_000):
         text = "".join(chance.choices(pieces, k=14))
-        assert scanner.scan(text) == plain_scan(text), text
+        assert [secret[:3] for secret in scanner.scan(text)] == plain_scan(text), text
         kinds.update(kind for kind, *_ in plain_scan(text))
     assert len(kinds) == 3
 
@@ -72,7 +73,8 @@ def test_the_prefilter_loses_and_invents_nothing():
 )
 def test_a_checksum_tells_a_secret_from_its_lookalike(kind, lead, secret):
     scanner = Scanner(DETECTORS)
-    assert scanner.scan(f"{lead}{secret}.") == [(kind, len(lead), len(lead + secret))]
+    (found,) = scanner.scan(f"{lead}{secret}.")
+    assert (found.kind, found.value_start, found.end) == (kind, len(lead), len(lead + secret))
     assert scanner.scan(f"{lead}{secret[:-1]}7.") == []
 
 

@@ -80,14 +80,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the generic secrets, and the spans of all secrets."""
+    """Per document, counts and a digest of the generic secrets, and the spans of all secrets.
+
+    `spans` are whole matches, keywords included, and `value_spans` only the secrets in them.
+    """
     kinds = [detector.kind for detector in GENERIC_DETECTORS]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(secrets: Column, start: str = "start") -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(read(spark, data_dir)).select(
@@ -95,6 +98,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 

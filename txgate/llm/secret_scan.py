@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -23,8 +24,14 @@ from txgate.llm.documents import text_of
 
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
-# A secret's kind, and its start and end in code points.
-Secret = tuple[str, int, int]
+
+class Secret(NamedTuple):
+    """A match, in code points with the end excluded. The secret itself begins at `value_start`."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
 
 
 @dataclass(frozen=True)
@@ -32,8 +39,8 @@ class Detector:
     """One kind of secret.
 
     A match of `pattern` starts at one of the lower-case `keywords`, found in either case, or else
-    at a `run`: an alphabet and a least length. The secret is the pattern's last group, or the
-    whole match. Patterns see every character beyond ASCII as a question mark.
+    at a `run`: an alphabet and a least length. The value to validate is the pattern's last
+    group, or the whole match. Patterns see every character beyond ASCII as a question mark.
     """
 
     kind: str
@@ -128,12 +135,12 @@ class Scanner:
         plain = text.encode("ascii", "replace")
         hits = self._hits(plain)
         subject = plain.decode() if hits else ""
-        found = sorted(
-            (start, index, end)
-            for index, starts in hits.items()
-            for start, end in self._matches(index, subject, sorted(starts))
+        found = (
+            secret
+            for index in sorted(hits)
+            for secret in self._matches(index, subject, sorted(hits[index]))
         )
-        return [(self._detectors[index].kind, start, end) for start, index, end in found]
+        return sorted(found, key=lambda secret: secret.start)
 
     def _hits(self, plain: bytes) -> dict[int, list[int]]:
         """Per detector, where a match could start."""
@@ -148,23 +155,22 @@ class Scanner:
                 hits[index].append(start)
         return hits
 
-    def _matches(self, index: int, text: str, starts: list[int]) -> Iterator[tuple[int, int]]:
+    def _matches(self, index: int, text: str, starts: list[int]) -> Iterator[Secret]:
         """Leftmost matches that don't overlap. One that fails validation still uses up its text."""
-        pattern, free_from = self._patterns[index], 0
+        detector, pattern, free_from = self._detectors[index], self._patterns[index], 0
         for start in starts:
             if start >= free_from and (match := pattern.match(text, start)):
                 free_from = match.end()
-                if self._detectors[index].is_valid(match[pattern.groups]):
-                    yield match.span(pattern.groups)
+                if detector.is_valid(match[pattern.groups]):
+                    yield Secret(detector.kind, start, match.end(), match.start(pattern.groups))
 
 
 def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
-    """One row per row: `doc_id` and its `secrets`, each a `kind`, `start` and `end`.
+    """One row per row: `doc_id` and its `secrets`, each with the fields of `Secret`.
 
-    Positions are in code points, end excluded; of an assignment they cover the value. Secrets of
-    different kinds may overlap, and ties in start follow the order of the detectors. Long texts
-    are scanned whole, and null or empty ones have no secrets. Rows are scanned one by one, so ids
-    may be null or repeated. Other columns are ignored, and an empty corpus gives no rows.
+    Secrets of different kinds may overlap, and ties in start follow the order of the detectors.
+    Long texts are scanned whole, and null or empty ones have no secrets. Rows are scanned one by
+    one, so ids may be null or repeated. Other columns are ignored; an empty corpus gives no rows.
     """
 
     def scan(texts: pa.Array) -> list[list[list[Secret]]]:
@@ -174,19 +180,19 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) ->
         docs.select("doc_id", text_of().alias("text")),
         ["text"],
         scan,
-        "secrets ARRAY<STRUCT<kind STRING, start INT, end INT>>",
+        "secrets ARRAY<STRUCT<kind STRING, start INT, end INT, value_start INT>>",
     )
 
 
 def redact_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
-    """One row per row: `doc_id` and its `text` with what `find_secrets` finds as `[kind]`.
+    """One row per row: `doc_id` and its `text`, with `[kind]` in place of each secret's value.
 
-    Overlapping secrets become one placeholder, named after the first. Null stays null.
+    Overlapping values become one placeholder, named after the first. Null stays null.
     """
 
     def redacted(text: str, scanner: Scanner) -> str:
         parts, done = [], 0
-        for kind, start, end in scanner.scan(text):
+        for kind, _, end, start in sorted(scanner.scan(text), key=lambda one: one.value_start):
             if start >= done:
                 parts += [text[done:start], f"[{kind}]"]
             done = max(done, end)
