@@ -9,7 +9,7 @@ import pytest
 from tests.compare import rows_of
 from tests.llm.corpora import corpus, edited, prose, smallest_reachable
 from txgate.llm import minhash
-from txgate.llm.passages import PassageRules, cut_repeated_passages, cut_words
+from txgate.llm.passages import PassageRules, cut_repeated_passages, cut_words, stretches
 
 
 def jaccard(one: str, other: str) -> float:
@@ -47,7 +47,8 @@ def test_a_passage_is_found_wherever_it_was_pasted_and_short_ones_are_left(spark
     originals = [host(1000 + seed, passage) for seed, passage in enumerate(passages)]
     copies = [host(2000 + seed, one.replace(" ", "\n", 3)) for seed, one in enumerate(passages)]
     result = cut_repeated_passages(corpus(spark, originals + copies))
-    removed = [words for _, words in rows_of(result, "doc_id", "n_removed_words")]
+    _, removed, repeated = zip(*rows_of(result, "doc_id", "n_removed_words", "n_repeated_words"))
+    assert repeated == removed[80:] * 2
     assert not any(removed[:80] + removed[120:])
     assert all(40 <= words <= 51 for words in removed[80:120])
 
@@ -80,7 +81,7 @@ def test_odd_rows_come_back_and_only_later_documents_are_cut(odd_docs, odd_rows)
     ],
 )
 def test_cuts_are_in_code_points_and_keep_the_lines_apart(spans, rest, cuts):
-    assert cut_words("😀 b c\nd e\nf g", spans, 2)[:2] == (rest, cuts)
+    assert cut_words("😀 b c\nd e\nf g", stretches(spans, 2)) == (rest, cuts)
 
 
 def test_tuned_bands_reach_their_recall_at_the_threshold():

@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txgate.llm import minhash
@@ -33,9 +33,12 @@ from txgate.sources.workspace import Stage, materialize, staging
 
 _UNITS = (
     "paragraphs ARRAY<STRUCT<node BIGINT, start INT, end INT, line INT, buckets ARRAY<BIGINT>>>, "
-    "windows ARRAY<STRUCT<node BIGINT, start INT, end INT>>"
+    "windows ARRAY<STRUCT<window BIGINT, start INT, end INT>>"
+)
+_CUT = (
+    "text STRING, removed ARRAY<STRUCT<start INT, end INT>>, n_removed_words BIGINT, "
+    "n_repeated_words BIGINT"
 )
-_CUT = "text STRING, removed ARRAY<STRUCT<start INT, end INT>>, n_removed_words BIGINT"
 _WORD = re.compile(WORD)
 
 Span = tuple[int, int]
@@ -67,14 +70,16 @@ class PassageRules:
 
 
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """One row per row: `doc_id`, the `text` that is left, `removed` spans, `n_removed_words`.
-
-    Spans are in code points of the original text, end excluded. Words are split at ASCII white
-    space and compared with A-Z in lower case; equal sequences are known by a 64-bit hash. The
-    document with the smallest id, null last, keeps a passage however often it has it. Rows equal
-    in id and text are one document and get the same result; other ties go by a hash of the text.
-    Long texts count whole, and null and empty ones come back unchanged. Other columns are
-    ignored, and an empty corpus gives no rows.
+    """One row per row: `doc_id`, the `text` that is left, the `removed` spans, and two counts.
+
+    Spans are in code points of the original text, end excluded, and hold `n_removed_words`.
+    `n_repeated_words` also counts the passages that a document keeps and later ones repeat.
+
+    Words are split at ASCII white space and compared with A-Z in lower case; equal sequences are
+    known by a 64-bit hash. The document with the smallest id, null last, keeps a passage however
+    often it has it. Rows equal in id and text are one document and get the same result; other
+    ties go by a hash of the text. Long texts count whole, and null and empty ones come back
+    unchanged. Other columns are ignored, and an empty corpus gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(
@@ -83,20 +88,29 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     with releasing_shuffles(spark):
         repeats = _repeated_words(texts, rules)
 
+    def outcome(text: str, spans: list[list[int]] | None) -> tuple[str, list[Span], int, int]:
+        repeated = stretches((span[:2] for span in spans or []), rules.min_words)
+        later = stretches((span[:2] for span in spans or [] if span[2]), rules.min_words)
+        counts = (sum(end - start for start, end in some) for some in (later, repeated))
+        return *cut_words(text, later), *counts
+
     def cut(texts: pa.Array, spans: pa.Array) -> Iterable:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return zip(*(cut_words(text, found or [], rules.min_words) for text, found in rows))
+        return zip(*map(outcome, texts.to_pylist(), spans.to_pylist()))
 
     return map_columns(texts.join(repeats, "key", "left"), ["text", "spans"], cut, _CUT).select(
         "key.doc_id",
         F.when(~F.col("was_null"), F.col("text")).alias("text"),
         "removed",
         "n_removed_words",
+        "n_repeated_words",
     )
 
 
 def _repeated_words(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document `key`, the `spans` of words that an earlier document has too."""
+    """Per document `key`, the `spans` of words that another document has too.
+
+    A span is its start, its end, and 1 if the other document is the earlier one.
+    """
     banding = minhash.tune_bands(rules.threshold, rules.recall, rules.max_hashes)
     with staging(texts.sparkSession) as stage:
         units = stage(
@@ -111,22 +125,26 @@ def _repeated_words(texts: DataFrame, rules: PassageRules) -> DataFrame:
         windows = units.select("key", F.inline("windows"))
         with staging(texts.sparkSession) as briefly:
             similar = _paragraph_classes(paragraphs, texts, rules, briefly)
-            later_paragraphs = stage(_later_occurrences(paragraphs, briefly(similar)))
-        equal = stage(
-            windows.groupBy("node")
-            .agg(F.count("*").alias("copies"), F.min("key").alias("owner"))
-            .where(F.col("copies") > 1)
-        )
-        later = later_paragraphs.unionByName(_later_occurrences(windows, equal))
+            in_paragraphs = stage(_shared_spans(paragraphs, briefly(similar), "node"))
+        first = F.min(F.struct("key", "start", "end")).alias("first")
+        counted = windows.groupBy("window").agg(F.count("*").alias("copies"), first)
+        in_windows = _shared_spans(windows, stage(counted.where(F.col("copies") > 1)), "window")
         return materialize(
-            later.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+            in_paragraphs.union(in_windows).groupBy("key").agg(F.collect_set("span").alias("spans"))
         )
 
 
-def _later_occurrences(units: DataFrame, classes: DataFrame) -> DataFrame:
-    places = units.select("node", "key", "start", "end")
-    owned = salted_join(places, classes, ["node"], ["key", "start"], weight="copies")
-    return owned.where(F.col("key") != F.col("owner")).select("key", "start", "end")
+def _shared_spans(units: DataFrame, classes: DataFrame, unit: str) -> DataFrame:
+    """A `key` and `span` for each unit outside its class's first document, and for its original."""
+    places = units.select(unit, F.struct("key", "start", "end").alias("place"))
+    classed = salted_join(places, classes, [unit], ["place"], weight="copies")
+
+    def span(place: str, is_later: int) -> Column:
+        bounds = F.array(f"{place}.start", f"{place}.end", F.lit(is_later))
+        return F.struct(F.col(f"{place}.key").alias("key"), bounds.alias("span"))
+
+    later = classed.where(F.col("place.key") != F.col("first.key"))
+    return later.select(F.inline(F.array(span("place", 1), span("first", 0))))
 
 
 def _units(texts: list[bytes], rules: PassageRules, banding: tuple[int, int]) -> list[pa.Array]:
@@ -137,10 +155,10 @@ def _units(texts: list[bytes], rules: PassageRules, banding: tuple[int, int]) ->
     line_starts = offsets_of([len(line) for own in lines for line in own])
     text_starts = line_starts[first_lines]
 
-    def spans(starts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.Array:
+    def spans(unit: str, starts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.Array:
         owners = np.searchsorted(text_starts, starts, "right") - 1
         fields = {
-            "node": pa.array(minhash.span_hashes(words, starts, ends)),
+            unit: pa.array(minhash.span_hashes(words, starts, ends)),
             "start": pa.array(starts - text_starts[owners], pa.int32()),
             "end": pa.array(ends - text_starts[owners], pa.int32()),
         } | more
@@ -159,19 +177,19 @@ def _units(texts: list[bytes], rules: PassageRules, banding: tuple[int, int]) ->
         ]
     )
     return [
-        spans(starts, ends, line=pa.array(numbers, pa.int32()), buckets=buckets),
-        spans(anchors, anchors + rules.min_words),
+        spans("node", starts, ends, line=pa.array(numbers, pa.int32()), buckets=buckets),
+        spans("window", anchors, anchors + rules.min_words),
     ]
 
 
 def _paragraph_classes(
     paragraphs: DataFrame, texts: DataFrame, rules: PassageRules, stage: Stage
 ) -> DataFrame:
-    """For each paragraph that has an equal or similar one, the document that is its `owner`."""
+    """For each paragraph that has an equal or similar one, the `first` place of its class."""
     distinct = stage(
         paragraphs.groupBy("node").agg(
             F.count("*").alias("copies"),
-            F.min(F.struct("key", "line")).alias("first"),
+            F.min(F.struct("key", "line", "start", "end")).alias("first"),
             F.first("buckets").alias("buckets"),
         )
     )
@@ -183,8 +201,7 @@ def _paragraph_classes(
         contents = stage(_contents(wanted, texts))
         return _similar_links(salted_join(members, contents, ["node"], ["cell"]), rules)
 
-    classes = near_duplicate_classes(distinct, verify, rules.cell_size, stage)
-    return classes.select("node", "copies", F.col("first.key").alias("owner"))
+    return near_duplicate_classes(distinct, verify, rules.cell_size, stage).drop("size")
 
 
 def _contents(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -240,25 +257,27 @@ def _similar_links(members: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def cut_words(text: str, spans: Iterable[Span], min_words: int) -> tuple[str, list[Span], int]:
-    """Cut the stretches of at least `min_words` that these spans of words cover.
-
-    Returns the rest, the cuts in code points and the number of words cut. The white space on one
-    side goes with a stretch, and a line break stays if there is one.
-    """
-    stretches: list[list[int]] = []
+def stretches(spans: Iterable[Span], min_words: int) -> list[Span]:
+    """The unbroken stretches of at least `min_words` that these spans of words cover."""
+    merged: list[list[int]] = []
     for start, end in sorted(spans):
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = max(end, stretches[-1][1])
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
         else:
-            stretches.append([start, end])
-    stretches = [[start, end] for start, end in stretches if end - start >= min_words]
-    if not stretches:
-        return text, [], 0
+            merged.append([start, end])
+    return [(start, end) for start, end in merged if end - start >= min_words]
 
+
+def cut_words(text: str, unwanted: list[Span]) -> tuple[str, list[Span]]:
+    """A text without some stretches of its words, and the cuts in code points.
+
+    The white space on one side goes with a stretch, and a line break stays if there is one.
+    """
+    if not unwanted:
+        return text, []
     words = [word.span() for word in _WORD.finditer(text)]
     cuts = []
-    for start, end in stretches:
+    for start, end in unwanted:
         gap_before = words[start - 1][1] if start else 0
         gap_after = words[end - 1][1]
         if end == len(words):
@@ -268,5 +287,4 @@ def cut_words(text: str, spans: Iterable[Span], min_words: int) -> tuple[str, li
         else:
             cuts.append((words[start][0], words[end][0]))
     bounds = [0, *chain.from_iterable(cuts), len(text)]
-    rest = "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-    return rest, cuts, sum(end - start for start, end in stretches)
+    return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), cuts
