@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key holds most of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,10 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SALTS = 256
 
-# At most so many keys are split, into lanes of at least so many rows.
+# At most so many keys are split, each into the most of these lanes that it can fill.
 _HOT_KEYS = 4096
-_MAX_LANES = 4096
-_ROWS_PER_LANE = 128
+_LANE_COUNTS = (4, 16, 64, 256, 1024, 4096)
+_ROWS_PER_LANE = 32
 
 
 def join_summary(
@@ -45,30 +46,35 @@ def salted_join(
     """An inner, left, semi or anti join that splits the keys that many of `rows` share.
 
     The rows of each of the heaviest keys are dealt into lanes by their `spread_by` columns, and
-    the table's rows of that key are copied to every lane. Only a hash and a lane count per heavy
-    key are broadcast, so the table may be of any size, and no session setting is relied on.
+    the table's rows of that key are copied to every lane. Only the hashes of a bounded number
+    of heavy keys are collected, so the table may be of any size, and no setting is relied on.
 
     The rows are counted per key, unless the table has one row per key and its column `weight`
-    already holds that count. Either input is then read twice, so it should be cheap or stored.
+    already holds that count. That input is then read twice, so it should be cheap or stored.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     if weight is None:
         counts = rows.groupBy(key_hash).agg(F.count("*").alias("_rows"))
     else:
         counts = table.select(key_hash, F.col(weight).alias("_rows"))
-    needed = F.least(F.ceil(F.col("_rows") / _ROWS_PER_LANE), F.lit(_MAX_LANES))
-    heavy = (
-        counts.where(F.col("_rows") > _ROWS_PER_LANE)
-        .orderBy(F.desc("_rows"), "_key_hash")
-        .limit(_HOT_KEYS)
-        .select("_key_hash", needed.alias("_lanes"))
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
+    lanes = _lanes_by_key_hash(counts)
+    if lanes is None:
+        return rows.join(table, list(keys), how)
 
     def in_lanes(df: DataFrame, lane: Column) -> DataFrame:
-        marked = df.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
-        return marked.withColumn("_lane", lane).drop("_key_hash", "_lanes")
+        return df.select("*", key_hash).withColumn("_lane", lane).drop("_key_hash")
 
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(*spread_by), lanes))
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
     copied = in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    # The planner doesn't count the copies, and might otherwise broadcast them.
+    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _lanes_by_key_hash(counts: DataFrame) -> Column | None:
+    """The number of lanes for a `_key_hash`; None if no key is heavy enough to be split."""
+    heavy = counts.where(F.col("_rows") >= _LANE_COUNTS[0] * _ROWS_PER_LANE)
+    hashes = defaultdict(list)
+    for key_hash, rows in heavy.orderBy(F.desc("_rows")).take(_HOT_KEYS):
+        hashes[max(n for n in _LANE_COUNTS if n * _ROWS_PER_LANE <= rows)].append(f"{key_hash}L")
+    cases = (f"WHEN _key_hash IN ({', '.join(own)}) THEN {lanes}" for lanes, own in hashes.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if hashes else None
