@@ -1,13 +1,18 @@
 """The stages one after another, and what all queries have in common."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.compare import rows_of, values_of
 from tests.llm.corpora import DOCUMENTS, prose
 from txgate.llm import queries
+from txgate.llm.exact_dedup import mark_exact_duplicates
+from txgate.llm.mixing import plan_mix
+from txgate.llm.simhash import mark_near_duplicates
 from txgate.sources import workspace
 from txgate.sources.workspace import materialize
 
@@ -57,6 +62,21 @@ def test_an_empty_table_gives_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [mark_exact_duplicates, mark_near_duplicates, partial(plan_mix, recipe=queries.RECIPE)],
+)
+def test_operators_that_number_rows_survive_tasks_that_fail_halfway(spark, operator):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned loss of a task")
+
+    rows = [(number, prose(number % 20, 10), "en", f"s{number % 3}") for number in range(60)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert rows_of(operator(docs.mapInArrow(lost_once, docs.schema))) == rows_of(operator(docs))
+
+
 @pytest.mark.parametrize("query", [queries.document_quality, queries.exact_duplicates])
 def test_no_step_runs_python_in_a_task(spark, odd_corpus_dir, query, monkeypatch, capsys):
     store = workspace._stage
