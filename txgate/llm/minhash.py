@@ -1,6 +1,5 @@
 """Hashes of word sequences, in numpy: MinHash bands, and windows anchored by their content."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
