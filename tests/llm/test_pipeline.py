@@ -1,5 +1,6 @@
 """The stages one after another, and what all queries have in common."""
 
+import re
 from collections import Counter
 from functools import partial
 
@@ -10,9 +11,11 @@ import corpus_pipeline
 from tests.compare import rows_of, values_of
 from tests.llm.corpora import DOCUMENTS, prose
 from txgate.llm import queries
-from txgate.llm.exact_dedup import mark_exact_duplicates
-from txgate.llm.mixing import plan_mix
-from txgate.llm.simhash import mark_near_duplicates
+from txgate.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
+from txgate.llm.mixing import mix_sources, plan_mix
+from txgate.llm.quality import drop_low_quality
+from txgate.llm.simhash import drop_near_duplicates, mark_near_duplicates
+from txgate.session import with_settings
 from txgate.sources import workspace
 from txgate.sources.workspace import materialize
 
@@ -77,6 +80,21 @@ def test_operators_that_number_rows_survive_tasks_that_fail_halfway(spark, opera
     assert rows_of(operator(docs.mapInArrow(lost_once, docs.schema))) == rows_of(operator(docs))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        drop_low_quality,
+        drop_exact_duplicates,
+        drop_near_duplicates,
+        partial(mix_sources, recipe=queries.RECIPE),
+    ],
+)
+def test_whole_rows_are_shuffled_once(spark, odd_corpus_dir, operator, capsys):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    operator(queries.read(session, odd_corpus_dir)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize("query", [queries.document_quality, queries.exact_duplicates])
 def test_no_step_runs_python_in_a_task(spark, odd_corpus_dir, query, monkeypatch, capsys):
     store = workspace._stage

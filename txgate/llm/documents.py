@@ -29,28 +29,30 @@ def document_key() -> Column:
     )
 
 
-def packed(docs: DataFrame, key: Column) -> DataFrame:
-    """Each row as its `key` and a struct `row` of all its columns."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
-
-
-def packed_once(docs: DataFrame, key: Column) -> DataFrame:
-    """Like `packed`, with one row per key: the first by its other columns, written as JSON.
+def with_rows(keyed: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Add to a table with a `key` the `row` of the corpus that has this key, as a struct.
 
-    Every task drops its own repeats before the shuffle.
+    Of rows with the same key, the first by its other columns, written as JSON, stands for all.
+    Every task drops its own repeats, and then the texts are shuffled once.
     """
+    # A stored key differs in which fields may be null. Left to the join, that cast would hide
+    # that the rows are already partitioned by their key.
+    rows = _packed(docs, key.cast(keyed.schema["key"].dataType))
     by_content = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    ranked = packed(docs, key).withColumn("rank", F.row_number().over(by_content))
-    return ranked.where(F.col("rank") == 1).drop("rank")
+    ranked = rows.withColumn("rank", F.row_number().over(by_content))
+    return keyed.join(ranked.where(F.col("rank") == 1).drop("rank"), "key")
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of the corpus for each document `key` in `chosen`."""
-    rows = packed_once(docs, document_key())
-    return rows.join(chosen.select("key"), "key", "left_semi").select("row.*")
+    return with_rows(chosen.select("key"), docs, document_key()).select("row.*")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """All rows of the corpus but those whose document `key` is in `rejected`."""
-    rows = packed(docs, document_key())
+    rows = _packed(docs, document_key())
     return rows.join(rejected.select("key").distinct(), "key", "left_anti").select("row.*")
+
+
+def _packed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
