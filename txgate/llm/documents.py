@@ -17,7 +17,8 @@ def text_of(name: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of `WORD`. Java's own class for white space is the same, and faster."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def document_key() -> Column:

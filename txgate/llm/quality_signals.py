@@ -2,31 +2,44 @@
 
 Every step is linear in the text, or a sort. Arrays that a lambda indexes are columns of their
 own, so that Spark computes them once per row and not once per element.
+
+The costly steps see only what a cheap one leaves: Unicode classes are matched in the parts of
+words that are not plain a to z, and windows are compared as strings only if their hashes repeat.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txgate.llm.documents import SPACES, WORD, document_key, text_of, words_of
 
 WINDOW_WORDS = 3
+# Room for any index of an array.
+_START_BITS = 31
 
 _SYMBOL = "[#*$%&|<>]"
-# What most of a text consists of. Rarer characters are counted in the little that is left.
-_SMALL_LETTERS_AND_SPACES = rf"[a-z{SPACES}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+# A word from its first character beyond a to z. Java looks listed characters up in a table, which
+# is several times faster than its test of ranges.
+_UNUSUAL_ENDING = rf"[{string.ascii_lowercase}{string.whitespace}]*(\S*)"
+# What most of those endings consist of. Rarer characters are counted in the little that is left.
+_SMALL_LETTERS_AND_SPACES = r"[\p{Ll} \p{Lo}\p{Lm}\p{M}]+"
 # A word that holds something else than letters and the punctuation of prose.
-_ODD_WORD = rf"(?:[^a-z{SPACES}\p{{L}}\p{{M}}\p{{P}}]|[#*%&@/_\\]|[!?]{{2}})[^{SPACES}]*"
+_ODD_WORD = rf"(?:[^\p{{L}} \p{{M}}\p{{P}}]|[#*%&@/_\\]|[!?]{{2}})[^{SPACES}]*"
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """Per row, its document `key` and the counts of its whole text, all zero for null."""
     text = F.col("text")
-    parts = docs.select(document_key().alias("key"), text_of().alias("text")).select(
-        "key",
-        "text",
-        words_of(text).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_replace(text, _SMALL_LETTERS_AND_SPACES, " ").alias("rare"),
+    parts = (
+        docs.select(document_key().alias("key"), text_of().alias("text"))
+        .select(
+            "key",
+            words_of(text).alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+            F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_UNUSUAL_ENDING))).alias("endings"),
+        )
+        .withColumn("rare", F.regexp_replace("endings", _SMALL_LETTERS_AND_SPACES, " "))
     )
     counts = {
         "n_words": F.size("words"),
@@ -35,18 +48,22 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_odd_words": _count("text", _ODD_WORD),
+        "n_odd_words": _count("endings", _ODD_WORD),
         "n_capitals": _count("rare", r"\p{Lu}"),
         "n_digits": _count("rare", r"\p{Nd}"),
         "n_non_letters": _count("rare", r"[^ \p{L}]"),
         "n_punctuation_runs": _count("rare", r"[!?#*$%&|<>]{2,}"),
     }
+    words = F.col("words")
     counted = parts.select(
         "key",
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        _sorted_windows(F.col("words")).alias("windows"),
+        words,
+        _sorted_marks(words).alias("marks"),
     )
-    repeats = counted.select("key", *counts, _repeated_starts(F.col("windows")).alias("starts"))
+    windows = _sorted_windows(words, _suspect_marks(F.col("marks")))
+    suspected = counted.select("key", *counts, windows.alias("windows"))
+    repeats = suspected.select("key", *counts, _repeated_starts(F.col("windows")).alias("starts"))
     return repeats.select("key", *counts, _covered_words(F.col("starts")).alias("n_repeat_words"))
 
 
@@ -54,17 +71,44 @@ def _count(column: str, pattern: str) -> Column:
     return F.regexp_count(column, F.lit(pattern))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's `words` and `start`, sorted so that equal windows are neighbours.
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
+
+
+def _sorted_marks(words: Column) -> Column:
+    """One number per window, sorted: part of its hash in the high bits, its start in the low."""
+
+    def mark(word: Column, start: Column) -> Column:
+        hashed = F.xxhash64(word, *_window_at(words, start)[1:])
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, mark))
+
+
+def _suspect_marks(marks: Column) -> Column:
+    """The marks that share their hash with a neighbour, as those of all repeated windows do."""
+
+    def has_twin(mark: Column, at: Column) -> Column:
+        before, after = (
+            F.shiftright(mark.bitwiseXOR(F.get(marks, at + step)), _START_BITS) for step in (-1, 1)
+        )
+        return (before == 0) | (after == 0)
+
+    return F.filter(marks, has_twin)
+
+
+def _sorted_windows(words: Column, marks: Column) -> Column:
+    """The `words` and `start` of the marked windows, sorted so that equal ones are neighbours.
 
     The last windows are short of words, and so equal no other.
     """
 
-    def window(_: Column, start: Column) -> Column:
-        members = (F.get(words, start + step) for step in range(WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+    def window(mark: Column) -> Column:
+        start = mark.bitwiseAND(2**_START_BITS - 1).cast("int")
+        joined = F.concat_ws(" ", *_window_at(words, start))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
-    return F.sort_array(F.transform(words, window))
+    return F.sort_array(F.transform(marks, window))
 
 
 def _repeated_starts(windows: Column) -> Column:
