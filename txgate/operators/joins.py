@@ -42,6 +42,7 @@ def salted_join(
     how: str = "inner",
     *,
     weight: str | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the keys that many of `rows` share.
 
@@ -51,10 +52,11 @@ def salted_join(
 
     The rows are counted per key, unless the table has one row per key and its column `weight`
     already holds that count. That input is then read twice, so it should be cheap or stored.
+    A narrower table that has the same keys as often as `rows` can be counted instead: `stored`.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     if weight is None:
-        counts = rows.groupBy(key_hash).agg(F.count("*").alias("_rows"))
+        counts = (rows if stored is None else stored).groupBy(key_hash).agg(F.count("*").alias("_rows"))
     else:
         counts = table.select(key_hash, F.col(weight).alias("_rows"))
     lanes = _lanes_by_key_hash(counts)
