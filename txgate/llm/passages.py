@@ -13,7 +13,7 @@ colliding paragraphs over for verification, and to be cut.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -42,6 +42,8 @@ _CUT = (
 _WORD = re.compile(WORD)
 
 Span = tuple[int, int]
+# Joins a table that has a document `key` with the texts.
+_WithTexts = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,15 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     ties go by a hash of the text. Long texts count whole, and null and empty ones come back
     unchanged. Other columns are ignored, and an empty corpus gives no rows.
     """
-    spark = docs.sparkSession
     texts = docs.select(
-        document_key().alias("key"), text_of().alias("text"), F.isnull("text").alias("was_null")
+        document_key().alias("key"),
+        text_of().alias("text"),
+        F.isnull("text").alias("was_null"),
+        # Spreads repeated rows in joins. Unlike a row number, it is the same in a retried task.
+        F.spark_partition_id().alias("origin"),
     )
-    with releasing_shuffles(spark):
-        repeats = _repeated_words(texts, rules)
+    with releasing_shuffles(docs.sparkSession):
+        marked = _with_repeated_words(texts, rules)
 
     def outcome(text: str, spans: list[list[int]] | None) -> tuple[str, list[Span], int, int]:
         repeated = stretches((span[:2] for span in spans or []), rules.min_words)
@@ -97,7 +102,7 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     def cut(texts: pa.Array, spans: pa.Array) -> Iterable:
         return zip(*map(outcome, texts.to_pylist(), spans.to_pylist()))
 
-    return map_columns(texts.join(repeats, "key", "left"), ["text", "spans"], cut, _CUT).select(
+    return map_columns(marked, ["text", "spans"], cut, _CUT).select(
         "key.doc_id",
         F.when(~F.col("was_null"), F.col("text")).alias("text"),
         "removed",
@@ -106,8 +111,8 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     )
 
 
-def _repeated_words(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document `key`, the `spans` of words that another document has too.
+def _with_repeated_words(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add to each text the `spans` of words that another document has too, or null.
 
     A span is its start, its end, and 1 if the other document is the earlier one.
     """
@@ -115,29 +120,34 @@ def _repeated_words(texts: DataFrame, rules: PassageRules) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         units = stage(
             map_columns(
-                texts.select("key", F.col("text").cast("binary")),
+                texts.select("key", "origin", F.col("text").cast("binary")),
                 ["text"],
                 lambda batch: _units(batch.to_pylist(), rules, banding),
                 _UNITS,
             )
         )
-        paragraphs = units.select("key", F.inline("paragraphs"))
-        windows = units.select("key", F.inline("windows"))
+        paragraphs = units.select("key", "origin", F.inline("paragraphs"))
+        windows = units.select("key", "origin", F.inline("windows"))
+
+        def with_texts(table: DataFrame, how: str = "inner") -> DataFrame:
+            return salted_join(texts, table, ["key"], ["origin"], how, stored=units)
+
         with staging(texts.sparkSession) as briefly:
-            similar = _paragraph_classes(paragraphs, texts, rules, briefly)
+            similar = _paragraph_classes(paragraphs, with_texts, rules, briefly)
             in_paragraphs = stage(_shared_spans(paragraphs, briefly(similar), "node"))
         first = F.min(F.struct("key", "start", "end")).alias("first")
         counted = windows.groupBy("window").agg(F.count("*").alias("copies"), first)
         in_windows = _shared_spans(windows, stage(counted.where(F.col("copies") > 1)), "window")
-        return materialize(
+        spans = materialize(
             in_paragraphs.union(in_windows).groupBy("key").agg(F.collect_set("span").alias("spans"))
         )
+        return with_texts(spans, "left")
 
 
 def _shared_spans(units: DataFrame, classes: DataFrame, unit: str) -> DataFrame:
     """A `key` and `span` for each unit outside its class's first document, and for its original."""
-    places = units.select(unit, F.struct("key", "start", "end").alias("place"))
-    classed = salted_join(places, classes, [unit], ["place"], weight="copies")
+    places = units.select(unit, "origin", F.struct("key", "start", "end").alias("place"))
+    classed = salted_join(places, classes, [unit], ["place", "origin"], weight="copies")
 
     def span(place: str, is_later: int) -> Column:
         bounds = F.array(f"{place}.start", f"{place}.end", F.lit(is_later))
@@ -183,7 +193,7 @@ def _units(texts: list[bytes], rules: PassageRules, banding: tuple[int, int]) ->
 
 
 def _paragraph_classes(
-    paragraphs: DataFrame, texts: DataFrame, rules: PassageRules, stage: Stage
+    paragraphs: DataFrame, with_texts: _WithTexts, rules: PassageRules, stage: Stage
 ) -> DataFrame:
     """For each paragraph that has an equal or similar one, the `first` place of its class."""
     distinct = stage(
@@ -198,13 +208,13 @@ def _paragraph_classes(
         numbered = cells.select(F.xxhash64("nodes").alias("cell"), "nodes")
         members = stage(numbered.select("cell", F.explode("nodes").alias("node")))
         wanted = distinct.join(members.select("node").distinct(), "node", "left_semi")
-        contents = stage(_contents(wanted, texts))
+        contents = stage(_contents(wanted, with_texts))
         return _similar_links(salted_join(members, contents, ["node"], ["cell"]), rules)
 
     return near_duplicate_classes(distinct, verify, rules.cell_size, stage).drop("size")
 
 
-def _contents(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
+def _contents(paragraphs: DataFrame, with_texts: _WithTexts) -> DataFrame:
     """The `text` of each paragraph, from the first document that has it."""
     wanted = paragraphs.groupBy(F.col("first.key").alias("key")).agg(
         F.collect_list(F.struct("node", "first.line")).alias("wanted")
@@ -214,7 +224,7 @@ def _contents(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
         lambda one: F.struct(one["node"].alias("node"), F.get("lines", one["line"]).alias("text")),
     )
     return (
-        texts.join(wanted, "key")
+        with_texts(wanted)
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select(F.inline(picked))
         .distinct()
