@@ -30,30 +30,31 @@ def document_key() -> Column:
     )
 
 
-def with_rows(keyed: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
-    """Add to a table with a `key` the `row` of the corpus that has this key, as a struct.
+def whole_row() -> Column:
+    """All columns in one struct, `row`."""
+    return F.struct("*").alias("row")
+
+
+def rows_for(keyed: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Each `key` of the corpus once, with its whole `row`, ready to be joined with `keyed`.
 
     Of rows with the same key, the first by its other columns, written as JSON, stands for all.
     Every task drops its own repeats, and then the texts are shuffled once.
     """
     # A stored key differs in which fields may be null. Left to the join, that cast would hide
     # that the rows are already partitioned by their key.
-    rows = _packed(docs, key.cast(keyed.schema["key"].dataType))
+    rows = docs.select(key.cast(keyed.schema["key"].dataType).alias("key"), whole_row())
     by_content = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     ranked = rows.withColumn("rank", F.row_number().over(by_content))
-    return keyed.join(ranked.where(F.col("rank") == 1).drop("rank"), "key")
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of the corpus for each document `key` in `chosen`."""
-    return with_rows(chosen.select("key"), docs, document_key()).select("row.*")
+    return chosen.select("key").join(rows_for(chosen, docs, document_key()), "key").select("row.*")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """All rows of the corpus but those whose document `key` is in `rejected`."""
-    rows = _packed(docs, document_key())
+    rows = docs.select(document_key().alias("key"), whole_row())
     return rows.join(rejected.select("key").distinct(), "key", "left_anti").select("row.*")
-
-
-def _packed(docs: DataFrame, key: Column) -> DataFrame:
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))

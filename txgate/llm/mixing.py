@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txgate.llm.documents import document_key, text_of, with_rows, words_of
+from txgate.llm.documents import document_key, rows_for, text_of, words_of
 from txgate.operators.joins import salted_join
 from txgate.operators.running import running, total
 from txgate.sources.workspace import materialize
@@ -105,7 +105,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .where("admitted")
         .select(F.struct("key", "queue").alias("key"), "position", "epoch")
     )
-    mixed = with_rows(copies, docs, F.struct(document_key().alias("key"), _queue().alias("queue")))
+    rows = rows_for(copies, docs, F.struct(document_key().alias("key"), _queue().alias("queue")))
+    mixed = salted_join(copies, rows, ["key"], ["position"])
     return mixed.select("position", "epoch", F.col("row").alias("document"))
 
 
