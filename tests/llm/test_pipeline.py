@@ -81,18 +81,18 @@ def test_operators_that_number_rows_survive_tasks_that_fail_halfway(spark, opera
 
 
 @pytest.mark.parametrize(
-    "operator",
+    ("operator", "shuffles"),
     [
-        drop_low_quality,
-        drop_exact_duplicates,
-        drop_near_duplicates,
-        partial(mix_sources, recipe=queries.RECIPE),
+        (drop_low_quality, 0),
+        (drop_exact_duplicates, 1),
+        (drop_near_duplicates, 1),
+        (partial(mix_sources, recipe=queries.RECIPE), 1),
     ],
 )
-def test_whole_rows_are_shuffled_once(spark, odd_corpus_dir, operator, capsys):
+def test_whole_rows_are_shuffled_once_at_most(spark, odd_corpus_dir, operator, shuffles, capsys):
     session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     operator(queries.read(session, odd_corpus_dir)).explain("formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == shuffles
 
 
 @pytest.mark.parametrize("query", [queries.document_quality, queries.exact_duplicates])

@@ -45,8 +45,8 @@ def assert_counted_right(spark) -> None:
     alphabets = "ab  \n", "abzAZ19  \t\n\v\f\r\xa0\x85éÉß漢ǅ\u0301😀!?#$<_\\.,-"
     noise = ["".join(chance.choices(one, k=size)) for one in alphabets for size in range(200)]
     texts = ODD_TEXTS + noise
-    rows = measure(corpus(spark, texts)).collect()
-    assert len(rows) == len(texts)
+    rows = measure(corpus(spark, texts), F.col("text")).collect()
+    assert [row.row for row in rows] == texts
     for row, text in zip(rows, texts):
         expected = counted_by_hand(text or "")
         assert {name: row[name] for name in expected} == expected, text

@@ -52,9 +52,3 @@ def rows_for(keyed: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of the corpus for each document `key` in `chosen`."""
     return chosen.select("key").join(rows_for(chosen, docs, document_key()), "key").select("row.*")
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """All rows of the corpus but those whose document `key` is in `rejected`."""
-    rows = docs.select(document_key().alias("key"), whole_row())
-    return rows.join(rejected.select("key").distinct(), "key", "left_anti").select("row.*")

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txgate.llm.documents import without
+from txgate.llm.documents import whole_row
 from txgate.llm.quality_signals import measure
-from txgate.sources.workspace import materialize
+from txgate.sources.workspace import Stage, materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MAX_RULES = 12
@@ -153,17 +153,23 @@ def score_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame
     fails the floor. Ids play no part, so they may be null or repeated, and repeated rows are
     counted and judged alike. Other columns are ignored, and an empty corpus gives no rows.
     """
-    return _judged(docs, standard).select("key.doc_id", "*").drop("key")
+    measured = materialize(measure(docs, F.col("doc_id")))
+    return _judged(measured, standard).withColumnRenamed("row", "doc_id")
 
 
-def drop_low_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame:
-    """The rows that `score_quality` keeps, with all their columns."""
-    return without(docs, _judged(docs, standard).where(~F.col("kept")))
+def drop_low_quality(
+    docs: DataFrame, standard: Standard = Standard(), stage: Stage = materialize
+) -> DataFrame:
+    """The rows that `score_quality` keeps, with all their columns.
+
+    The corpus is read once and never shuffled: `stage` stores each row beside its counts, and the
+    result is a filter on that table.
+    """
+    return _judged(stage(measure(docs, whole_row())), standard).where("kept").select("row.*")
 
 
-def _judged(docs: DataFrame, standard: Standard) -> DataFrame:
-    votes = F.array(*(rule.vote() for rule in standard.rules))
-    voted = materialize(measure(docs)).withColumn("votes", votes)
+def _judged(measured: DataFrame, standard: Standard) -> DataFrame:
+    voted = measured.withColumn("votes", F.array(*(rule.vote() for rule in standard.rules)))
     patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
     model = fit_label_model(patterns, len(standard.rules))
     too_short = F.col("n_words") < standard.min_words

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txgate.llm.documents import SPACES, WORD, document_key, text_of, words_of
+from txgate.llm.documents import SPACES, WORD, text_of, words_of
 
 WINDOW_WORDS = 3
 # Room for any index of an array.
@@ -28,13 +28,13 @@ _SMALL_LETTERS_AND_SPACES = r"[\p{Ll} \p{Lo}\p{Lm}\p{M}]+"
 _ODD_WORD = rf"(?:[^\p{{L}} \p{{M}}\p{{P}}]|[#*%&@/_\\]|[!?]{{2}})[^{SPACES}]*"
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Per row, its document `key` and the counts of its whole text, all zero for null."""
+def measure(docs: DataFrame, row: Column) -> DataFrame:
+    """Per row, the caller's value of `row` and the counts of its whole text, all zero for null."""
     text = F.col("text")
     parts = (
-        docs.select(document_key().alias("key"), text_of().alias("text"))
+        docs.select(row.alias("row"), text_of().alias("text"))
         .select(
-            "key",
+            "row",
             words_of(text).alias("words"),
             F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
             F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_UNUSUAL_ENDING))).alias("endings"),
@@ -56,15 +56,15 @@ def measure(docs: DataFrame) -> DataFrame:
     }
     words = F.col("words")
     counted = parts.select(
-        "key",
+        "row",
         *(count.cast("long").alias(name) for name, count in counts.items()),
         words,
         _sorted_marks(words).alias("marks"),
     )
     windows = _sorted_windows(words, _suspect_marks(F.col("marks")))
-    suspected = counted.select("key", *counts, windows.alias("windows"))
-    repeats = suspected.select("key", *counts, _repeated_starts(F.col("windows")).alias("starts"))
-    return repeats.select("key", *counts, _covered_words(F.col("starts")).alias("n_repeat_words"))
+    suspected = counted.select("row", *counts, windows.alias("windows"))
+    repeats = suspected.select("row", *counts, _repeated_starts(F.col("windows")).alias("starts"))
+    return repeats.select("row", *counts, _covered_words(F.col("starts")).alias("n_repeat_words"))
 
 
 def _count(column: str, pattern: str) -> Column:
