@@ -28,6 +28,13 @@ EXAMPLES = {
         "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li hidden>x<li>e</ul>f",
         "- a\n  9. b\n  10. c\n      d\n- e\n\nf",
     ),
+    "countdown": ("<ol reversed><li>a<ol><li>b</ol><li hidden>x<li>c", "2. a\n   1. b\n1. c"),
+    "renumbered": ("<ol><li>a<li value=7>b<li>c<li value=x>d", "1. a\n7. b\n8. c\n9. d"),
+    "letters": ("<ol type=a start=26><li>a<li type=A>b<li value=0>c", "z. a\nAA. b\n0. c"),
+    "roman": (
+        "<ol type=I start=3999><li>a<li>b<li type=i value=1448>c",
+        "MMMCMXCIX. a\n4000. b\nmcdxlviii. c",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>q</blockquote>", "a\n  b\nc\n\n  q"),
     "table": (
         "<table><caption>C<tr><th>Name<th>N<tr><td>漢字<td>10<tbody><td>x<td>2</table>",

@@ -7,9 +7,10 @@ and inline styles; style sheets and scripts are not evaluated.
 """
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,6 +45,10 @@ _WITH_MARGINS = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p pre
 _INDENTED = tags("blockquote dd")
 _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
 
+# The Roman numerals for one, five and ten, from the units up, and each digit in terms of them.
+_ROMAN_PLACES = ("ivx", "xlc", "cdm", "m")
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+
 _NEW_LINE, _BLANK_LINE = 1, 2
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
@@ -69,14 +74,18 @@ def render(html: str) -> str:
     return "\n".join(_lines([build_tree(html)], _Style())).replace("\xa0", " ")
 
 
+def _bullet(item: Element) -> str:
+    return "- "
+
+
 class _Style(NamedTuple):
     """What an element hands down to its content."""
 
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
-    # The markers of the enclosing list's items.
-    markers: Iterator[str] | None = None
+    # Gives the enclosing list's next item its marker.
+    mark: Callable[[Element], str] = _bullet
 
 
 class _Flow:
@@ -146,7 +155,7 @@ def _place(node: Node, style: _Style, flow: _Flow) -> None:
     elif tag == "table":
         flow.verbatim(_table(node, style))
     elif tag == "li":
-        marker = next(style.markers) if style.markers else "- "
+        marker = style.mark(node)
         flow.verbatim(_hanging(marker, _lines(node.children, style._replace(in_item=True))))
     elif tag in _INDENTED:
         flow.verbatim(_hanging("  ", _lines(node.children, style)))
@@ -177,7 +186,7 @@ def _inherited(element: Element, declared: dict[str, str], style: _Style) -> _St
     if declared.get("visibility") in ("visible", "hidden", "collapse"):
         style = style._replace(visible=declared["visibility"] == "visible")
     if element.tag in _LISTS:
-        style = style._replace(markers=_numbers(element) if element.tag == "ol" else None)
+        style = style._replace(mark=_numbering(element) if element.tag == "ol" else _bullet)
     return style
 
 
@@ -208,17 +217,42 @@ def _descendants(element: Element, tag: str) -> Iterator[Element]:
             yield from [child] if child.tag == tag else _descendants(child, tag)
 
 
-def _number(element: Element, name: str) -> int:
-    """A whole-number attribute whose default is 1."""
+def _number(element: Element, name: str, default: int = 1) -> int:
+    """A whole-number attribute."""
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
-    return int(digits[1]) if digits else 1
-
-
-def _numbers(ordered_list: Element) -> Iterator[str]:
-    number = _number(ordered_list, "start")
-    while True:
-        yield f"{number}. "
-        number += 1
+    return int(digits[1]) if digits else default
+
+
+def _numbering(ordered_list: Element) -> Callable[[Element], str]:
+    """Counts from the list's `start`, down if it is `reversed`, and on from an item's `value`."""
+    first = step = 1
+    if "reversed" in ordered_list.attributes:
+        items = _descendants(ordered_list, "li")
+        first, step = sum(not _is_hidden(item, _declarations(item)) for item in items), -1
+    number = _number(ordered_list, "start", first) - step
+
+    def mark(item: Element) -> str:
+        nonlocal number
+        number = _number(item, "value", number + step)
+        kind = item.attributes.get("type") or ordered_list.attributes.get("type", "1")
+        return f"{_numeral(number, kind)}. "
+
+    return mark
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (a, A) or Roman numerals (i, I) where it has such a form, else digits."""
+    numeral = ""
+    if kind in ("a", "A"):
+        rest = number
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            numeral = string.ascii_lowercase[letter] + numeral
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for digit, place in zip(reversed(str(number)), _ROMAN_PLACES):
+            signs = dict(zip(_ROMAN_PLACES[0], place))
+            numeral = "".join(map(signs.get, _ROMAN_DIGITS[int(digit)])) + numeral
+    return (numeral.upper() if kind.isupper() else numeral) or str(number)
 
 
 def _hanging(marker: str, lines: list[str]) -> list[str]:
