@@ -56,7 +56,8 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     if weight is None:
-        counts = (rows if stored is None else stored).groupBy(key_hash).agg(F.count("*").alias("_rows"))
+        counted = rows if stored is None else stored
+        counts = counted.groupBy(key_hash).agg(F.count("*").alias("_rows"))
     else:
         counts = table.select(key_hash, F.col(weight).alias("_rows"))
     lanes = _lanes_by_key_hash(counts)
