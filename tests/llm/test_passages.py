@@ -1,9 +1,10 @@
 """Passage removal against a comparison of all paragraphs, and on planted repeats."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows_of
@@ -84,6 +85,37 @@ def test_cuts_are_in_code_points_and_keep_the_lines_apart(spans, rest, cuts):
     assert cut_words("😀 b c\nd e\nf g", stretches(spans, 2)) == (rest, cuts)
 
 
+def test_hashing_and_cutting_agree_on_what_a_word_is():
+    chance = random.Random(5)
+    alphabet = "aAbÉ😀? \t\n\v\f\r\0\x1c\x1f\x85\xa0\u2003"
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(2000)]
+    words, offsets = minhash.split_words(pa.array(["left out", *texts])[1:])
+    for text, (start, end) in zip(texts, pairwise(offsets), strict=True):
+        expected = text.encode().lower().split()
+        assert [word.encode() for word in words[start:end].to_pylist()] == expected
+        for at in range(len(expected)):
+            rest, _ = cut_words(text, [(at, at + 1)])
+            assert rest.encode().lower().split() == expected[:at] + expected[at + 1 :]
+
+
+@pytest.mark.parametrize("width", [1, 2, 7, 48, 300])
+def test_the_first_least_value_of_each_run_is_found_among_ties(width):
+    values = np.random.default_rng(width).integers(0, 20, 300).astype(np.uint64)
+    expected = [values[at : at + width].argmin() for at in range(len(values) - width + 1)]
+    assert minhash.sliding_argmin(values, width).tolist() == expected
+
+
+def test_the_windows_of_a_text_do_not_depend_on_its_neighbours():
+    offsets = np.array([0, 0, 50, 101, 400, 400, 430, 900])
+    words = np.random.default_rng(3).integers(0, 2**63, offsets[-1]).astype(np.uint64)
+    alone = [
+        start + minhash.anchors(words[start:end], np.array([0, end - start]), 40, 51)
+        for start, end in pairwise(offsets)
+    ]
+    assert [len(own) for own in alone[:3]] == [0, 0, 1]
+    assert minhash.anchors(words, offsets, 40, 51).tolist() == np.concatenate(alone).tolist()
+
+
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     bands, rows = minhash.tune_bands(0.8, 0.999, 32)
     words = np.random.default_rng(1).integers(0, 2**63, (20_000, 54)).astype(np.uint64)

@@ -1,10 +1,9 @@
 """Hashes of word sequences, in numpy: MinHash bands, and windows anchored by their content."""
 
-from collections.abc import Sequence
-
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 from txgate.llm.batches import offsets_of
 
@@ -26,8 +25,22 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {threshold}")
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts end to end, with A-Z in lower case, and the offsets of the texts."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = pieces.flatten()
+    # White space at either end of a text leaves an empty piece.
+    is_word = pc.binary_length(words).to_numpy() > 0
+    offsets = offsets_of(pieces.value_lengths().to_numpy())
+    offsets -= np.searchsorted(np.flatnonzero(~is_word), offsets)
+    return words.dictionary_encode().filter(is_word), offsets
+
+
+def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
+    """One hash per word, computed once for each distinct one."""
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[words.indices.to_numpy()]
 
 
 def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -52,19 +65,22 @@ def band_hashes(
         shingles = _mixed(shingles + words[np.minimum(starts + step, last_word)])
 
     keys = np.tile(np.arange(bands, dtype=np.uint64), (len(lengths), 1))
+    permuted = np.empty_like(shingles)
     for index in range(bands * rows):
         permutation = np.uint64(xxhash.xxh3_64_intdigest(b"", index) | 1)
-        least = np.minimum.reduceat(shingles * permutation, firsts)
+        least = np.minimum.reduceat(np.multiply(shingles, permutation, out=permuted), firsts)
         keys[:, index // rows] = _mixed(keys[:, index // rows] + least)
     return keys.view(np.int64)
 
 
-def anchors(words: np.ndarray, window_words: int, passage_words: int) -> np.ndarray:
+def anchors(
+    words: np.ndarray, offsets: np.ndarray, window_words: int, passage_words: int
+) -> np.ndarray:
     """The starts of few windows, such that equal passages of that length share one of them.
 
     Each passage chooses by where its least short shingle lies, modulo the number of windows in
     it, so neighbouring passages mostly choose alike (Groot Koerkamp and Pibiri, "The
-    mod-minimizer", 2024).
+    mod-minimizer", 2024). No passage reaches across the `offsets`, where texts begin and end.
     """
     if len(words) < passage_words:
         return np.empty(0, np.int64)
@@ -74,14 +90,26 @@ def anchors(words: np.ndarray, window_words: int, passage_words: int) -> np.ndar
     shingles = np.zeros(count, np.uint64)
     for step in range(short):
         shingles = (shingles + words[step : step + count]) * _MULTIPLIER
-    passages = sliding_window_view(shingles, passage_words - short + 1)
+    words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
+    passages = np.flatnonzero(words_left >= passage_words)
+    least = sliding_argmin(shingles, passage_words - short + 1)[passages]
     chosen = np.zeros(len(words), bool)
-    for first in range(0, len(passages), 8192):
-        least = passages[first : first + 8192].argmin(axis=1)
-        chosen[first + np.arange(len(least)) + least % choices] = True
+    chosen[passages + least % choices] = True
     return np.flatnonzero(chosen)
 
 
+def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """Where in each run of `width` values the first least one lies. Each step doubles the runs."""
+    places, covered = np.zeros(len(values), np.int32), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left, right = values[:-step], values[step:]
+        # Arithmetic, since a choice that goes either way at random is several times slower.
+        places = places[:-step] + (right < left) * (places[step:] + step - places[:-step])
+        values, covered = np.minimum(left, right), covered + step
+    return places
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _MULTIPLIER
     return values ^ (values >> np.uint64(32))

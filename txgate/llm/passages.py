@@ -11,22 +11,22 @@ Only hashes and positions are shuffled to find the candidates. Texts move twice:
 colliding paragraphs over for verification, and to be cut.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txgate.llm import minhash
 from txgate.llm.batches import lists_of, map_columns, offsets_of
 from txgate.llm.clusters import LINK_SCHEMA, link_batches, near_duplicate_classes, spanning_links
-from txgate.llm.documents import WORD, document_key, text_of
+from txgate.llm.documents import document_key, text_of
 from txgate.operators.joins import salted_join
 from txgate.session import releasing_shuffles
 from txgate.sources.workspace import Stage, materialize, staging
@@ -39,7 +39,8 @@ _CUT = (
     "text STRING, removed ARRAY<STRUCT<start INT, end INT>>, n_removed_words BIGINT, "
     "n_repeated_words BIGINT"
 )
-_WORD = re.compile(WORD)
+# By byte value, whether it belongs to a word.
+_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
 
 Span = tuple[int, int]
 # Joins a table that has a document `key` with the texts.
@@ -120,9 +121,9 @@ def _with_repeated_words(texts: DataFrame, rules: PassageRules) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         units = stage(
             map_columns(
-                texts.select("key", "origin", F.col("text").cast("binary")),
+                texts.select("key", "origin", "text"),
                 ["text"],
-                lambda batch: _units(batch.to_pylist(), rules, banding),
+                lambda batch: _units(batch, rules, banding),
                 _UNITS,
             )
         )
@@ -157,12 +158,12 @@ def _shared_spans(units: DataFrame, classes: DataFrame, unit: str) -> DataFrame:
     return later.select(F.inline(F.array(span("place", 1), span("first", 0))))
 
 
-def _units(texts: list[bytes], rules: PassageRules, banding: tuple[int, int]) -> list[pa.Array]:
+def _units(texts: pa.Array, rules: PassageRules, banding: tuple[int, int]) -> list[pa.Array]:
     """The paragraphs and the windows of each text, with positions in words of that text."""
-    lines = [[line.split() for line in text.lower().split(b"\n")] for text in texts]
-    words = minhash.word_hashes(list(chain.from_iterable(chain.from_iterable(lines))))
-    first_lines = offsets_of([len(own) for own in lines])
-    line_starts = offsets_of([len(line) for own in lines for line in own])
+    lines = pc.split_pattern(texts, "\n")
+    spelt, line_starts = minhash.split_words(lines.flatten())
+    words = minhash.word_hashes(spelt)
+    first_lines = offsets_of(lines.value_lengths().to_numpy())
     text_starts = line_starts[first_lines]
 
     def spans(unit: str, starts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.Array:
@@ -180,12 +181,7 @@ def _units(texts: list[bytes], rules: PassageRules, banding: tuple[int, int]) ->
     numbers = filled - np.repeat(first_lines[:-1], np.diff(first_lines))[filled]
     bands = minhash.band_hashes(words, ends - starts, rules.shingle_words, *banding)
     buckets = lists_of(bands.ravel(), np.full(len(bands), banding[0]))
-    anchors = np.concatenate(
-        [
-            start + minhash.anchors(words[start:end], rules.min_words, rules.sure_words)
-            for start, end in zip(text_starts, text_starts[1:])
-        ]
-    )
+    anchors = minhash.anchors(words, text_starts, rules.min_words, rules.sure_words)
     return [
         spans("node", starts, ends, line=pa.array(numbers, pa.int32()), buckets=buckets),
         spans("window", anchors, anchors + rules.min_words),
@@ -285,16 +281,23 @@ def cut_words(text: str, unwanted: list[Span]) -> tuple[str, list[Span]]:
     """
     if not unwanted:
         return text, []
-    words = [word.span() for word in _WORD.finditer(text)]
+    starts, ends = _word_bounds(text)
     cuts = []
     for start, end in unwanted:
-        gap_before = words[start - 1][1] if start else 0
-        gap_after = words[end - 1][1]
-        if end == len(words):
+        gap_before = ends[start - 1] if start else 0
+        gap_after = ends[end - 1]
+        if end == len(starts):
             cuts.append((gap_before, len(text)))
-        elif start and "\n" in text[gap_after : words[end][0]]:
+        elif start and "\n" in text[gap_after : starts[end]]:
             cuts.append((gap_before, gap_after))
         else:
-            cuts.append((words[start][0], words[end][0]))
+            cuts.append((starts[start], starts[end]))
     bounds = [0, *chain.from_iterable(cuts), len(text)]
     return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), cuts
+
+
+def _word_bounds(text: str) -> tuple[Sequence[int], Sequence[int]]:
+    """Where the words start and end, in code points."""
+    in_word = np.frombuffer(f" {text} ".encode("ascii", "replace").translate(_IN_WORD), bool)
+    edges = memoryview(np.flatnonzero(in_word[1:] != in_word[:-1]))
+    return edges[::2], edges[1::2]
