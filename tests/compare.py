@@ -39,6 +39,13 @@ def values_of(df: DataFrame, name: str) -> list:
     return [value for (value,) in rows_of(df, name)]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows a plan without shuffles takes from its files, before its filters."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is None, value) for value in row]
 

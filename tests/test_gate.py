@@ -1,12 +1,14 @@
 """What each policy makes of late, repeated and future-dated messages, batch by batch."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
 
 from tests.builders import at, frame, log_of, payload
-from tests.compare import rows_of, values_of
+from tests.compare import rows_of, rows_scanned, values_of
+from txgate.functions.times import micros
+from txgate.operators.rules import routed_to
 from txgate.sources.tables import MESSAGE_SCHEMA
 from txgate.streaming import gate as gate_module
 from txgate.streaming.gate import Batch, Counts, Gate
@@ -178,6 +180,50 @@ def test_a_lagging_or_new_partition_lets_no_repeat_in(spark, tmp_path, policy, f
     assert gate.journal.batch_ids() == [4]
 
 
+def test_each_lossless_topic_scans_only_its_own_rows(admit):
+    valid = [payload(time=n) for n in range(40)]
+    batch, empty = admit(LosslessPolicy(), [*valid, *valid[:7], payload(None), JUNK, None], [])
+    assert [rows_scanned(routed_to(batch.rows, name)) for name in ("valid", "dlq")] == [40, 10]
+    assert empty.rows.isEmpty() and empty.counts == Counts(0, 0, 0, 0, 0)
+
+
+def test_clocks_of_known_partitions_need_no_cache_or_second_pass(spark, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = log_of([payload(time=n) for n in range(6)], [payload(time=n) for n in range(3, 9)])
+    first, second = frame(spark, rows[:6], MESSAGE_SCHEMA), frame(spark, rows[6:], MESSAGE_SCHEMA)
+    gate = Gate(spark, str(tmp_path), LosslessPolicy())
+    gate.admit(gate.check(first), 0)
+    monkeypatch.setattr(gate_module, "cached", lambda _: pytest.fail("the batch was cached"))
+    batch = gate.admit(gate.check(second.mapInArrow(counted, second.schema)), 1)
+    assert (read.value, batch.counts) == (6, Counts(6, 0, 0, dlq_rows=3, valid_rows=3))
+
+
+@pytest.mark.parametrize("limit", [gate_module.MAX_WATCHED_PARTITIONS, 0])
+def test_clocks_follow_idle_new_and_odd_partitions(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(gate_module, "MAX_WATCHED_PARTITIONS", limit)
+    steps = [
+        ([(0, 10), (1, 20), (2, 5)], {0: 10, 1: 20, 2: 5}),
+        ([(0, 30), (0, 30), (1, 15)], {0: 30, 1: 20, 2: 5}),
+        ([(7, 1), (1, 40)], {0: 30, 1: 40, 2: 5, 7: 1}),
+        ([(None, 2), (7, 50)], {0: 30, 1: 40, 2: 5, 7: 50, None: 2}),
+        ([], {0: 30, 1: 40, 2: 5, 7: 50, None: 2}),
+    ]
+    gate = Gate(spark, str(tmp_path), LosslessPolicy())
+    for batch_id, (arrivals, clocks) in enumerate(steps):
+        rows = [(partition, batch_id, at(time), None) for partition, time in arrivals]
+        batch = gate.admit(gate.check(frame(spark, rows, MESSAGE_SCHEMA)), batch_id)
+        assert batch.counts.dlq_rows == len(rows)
+        assert gate.journal.notes(batch_id)["clocks"] == {
+            str(name): micros(at(time) - datetime(1970, 1, 1)) for name, time in clocks.items()
+        }
+
+
 def test_a_batch_offered_again_keeps_its_outcome(admit):
     admit(WatermarkPolicy(), [payload("ann")])
     (again,) = admit(WatermarkPolicy(), [payload("bob")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.compare import rows_of, values_of
-from txgate.sources.batch_folder import BatchFolder
+from txgate.sources.batch_folder import BatchFolder, SplitBatchFolder
 from txgate.sources.folders import Folder
 from txgate.sources.tables import MESSAGE_SCHEMA
 from txgate.sources.topics import LATEST, KafkaTopic, as_log
@@ -136,3 +136,20 @@ def test_kafka_records_become_log_rows(spark):
     log = as_log(frame(spark, [(None, b"{}", 3, 2**40, at(1))], schema))
     assert rows_of(log) == [(3, 2**40, at(1), b"{}")]
     assert log.dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
+
+
+def test_split_and_unsplit_batches_are_read_together(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "id BIGINT, kind STRING"
+    BatchFolder(spark, path, schema).publish(frame(spark, [(1, "a")], schema), 0)
+    table = SplitBatchFolder(spark, path, schema, by="kind")
+    table.publish(frame(spark, [(2, "a"), (2, "a"), (3, ""), (4, None)], schema), 1, dict)
+    table.publish(frame(spark, [], schema), 2)
+    expected = [(1, "a", 0), (2, "a", 1), (2, "a", 1), (3, "", 1), (4, None, 1)]
+    assert rows_of(table.read()) == expected
+    assert rows_of(table.read_batch(0, 1, 2)) == [row[:2] for row in expected]
+
+    seen = []
+    writer = table.read_stream(spark).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _: seen.extend(rows_of(rows)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert seen == expected

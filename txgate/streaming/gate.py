@@ -23,7 +23,7 @@ from txgate.operators import rules
 from txgate.operators.dedup import first_per_key, flag_repeats
 from txgate.operators.records import with_parameters
 from txgate.session import cached
-from txgate.sources.batch_folder import BatchFolder
+from txgate.sources.batch_folder import BatchFolder, SplitBatchFolder
 from txgate.sources.tables import ARRIVAL_ORDER, FIELDS_SCHEMA, MESSAGE_SCHEMA, POSITION
 from txgate.streaming.policies import FIRST, LATE, REPEAT, Policy
 from txgate.transactions import FIELDS, IDENTITY
@@ -36,6 +36,8 @@ JOURNAL_SCHEMA = (
 
 # A batch with no more contenders than this broadcasts a hash of each to look up stored keys.
 MAX_BROADCAST_KEYS = 1_000_000
+# The clocks of up to so many partitions are taken as messages pass, at one test for each.
+MAX_WATCHED_PARTITIONS = 64
 
 # The fate of a stored key while it competes with a batch. It is never written again.
 _REMEMBERED = "remembered"
@@ -71,7 +73,12 @@ class Gate:
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy, *, keep_late: bool = False):
-        self.journal = BatchFolder(spark, path, JOURNAL_SCHEMA)
+        # Dead letters that keep their payloads are stored apart, so each topic reads only its own.
+        self.journal = (
+            SplitBatchFolder(spark, path, JOURNAL_SCHEMA, by="destination")
+            if policy.keeps_payloads
+            else BatchFolder(spark, path, JOURNAL_SCHEMA)
+        )
         self._policy = policy
         self._keep_late = keep_late
         # By batch, the first and last event time of its keys, while any can still be repeated.
@@ -97,6 +104,7 @@ class Gate:
             F.when(~(is_routed & is_valid), payload).alias("payload"),
         ]
         self._clock = F.max(F.unix_micros(policy.clock()))
+        self._partition_clocks: dict[str, Column] = {}
         self._on_arrival = [
             F.count("*").alias("messages"),
             F.count_if(self._is_late).alias("late"),
@@ -159,10 +167,13 @@ class Gate:
         # Taking all live keys of just the batch before costs less than a look at the new one,
         # and happens to each key only once.
         looks_first = bool(self._live.keys() - {batch_id - 1})
-        is_reread = looks_first or self._keep_late or self._policy.clock_per_partition
+        watched = self._watched_clocks(clocks)
+        lacks_clocks = self._policy.clock_per_partition and not watched
+        is_reread = looks_first or self._keep_late or lacks_clocks
         with cached(arrivals) if is_reread else nullcontext():
             arrived, left = Observation(), Observation()
-            contenders = arrivals.observe(arrived, *self._on_arrival).where(~self._is_late)
+            observed = arrivals.observe(arrived, *self._on_arrival, *watched)
+            contenders = observed.where(~self._is_late)
             keys = self._keys_of(arrivals) if looks_first else self._keys_since(watermark)
             for more in (keys, self._no_key):
                 if more is not None:
@@ -177,7 +188,7 @@ class Gate:
                 seen = arrived.get | left.get
                 messages, late, *routed = map(seen.get, ("messages", "late", "rejected", "valid"))
                 return {
-                    "clocks": self._advanced(clocks, arrivals, seen["clock"]),
+                    "clocks": self._advanced(clocks, arrivals, seen),
                     "counts": [messages, late, messages - late - sum(routed), *routed],
                     "first_arrival": seen["first_arrival"],
                     "key_times": seen["key_times"],
@@ -185,15 +196,33 @@ class Gate:
 
             self.journal.publish(rows.observe(left, *self._on_leaving), batch_id, notes)
 
+    def _watched_clocks(self, clocks: dict[str, int]) -> list[Column]:
+        """Aggregates for the clock of each known partition, and for whether there is no other."""
+        known = [name for name in clocks if name.isdigit()]
+        if not (self._policy.clock_per_partition and 0 < len(known) <= MAX_WATCHED_PARTITIONS):
+            return []
+        partition = F.col("partition_id")
+        for name in set(known) - self._partition_clocks.keys():
+            own = F.when(partition == int(name), F.unix_micros(self._policy.clock()))
+            self._partition_clocks[name] = F.max(own).alias(f"clock_{name}")
+        all_watched = F.count_if(partition.isin(*map(int, known))) == F.count("*")
+        return [all_watched.alias("all_watched"), *map(self._partition_clocks.get, known)]
+
     def _advanced(
-        self, clocks: dict[str, int], arrivals: DataFrame, overall: int | None
+        self, clocks: dict[str, int], arrivals: DataFrame, seen: dict[str, Any]
     ) -> dict[str, int]:
-        """The clocks after a batch: one for each partition of the topic, or one for all."""
-        if self._policy.clock_per_partition:
-            latest = arrivals.groupBy("partition_id").agg(self._clock).collect()
+        """The clocks after a batch: one for each partition of the topic, or one for all.
+
+        Only a batch with a partition that was not watched is read again for them.
+        """
+        if not self._policy.clock_per_partition:
+            found = [("all", seen["clock"])]
+        elif seen.get("all_watched"):
+            found = [(name, seen.get(f"clock_{name}")) for name in clocks]
         else:
-            latest = [] if overall is None else [("all", overall)]
-        return clocks | {str(name): max(time, clocks.get(str(name), time)) for name, time in latest}
+            found = arrivals.groupBy("partition_id").agg(self._clock).collect()
+        latest = {str(name): time for name, time in found if time is not None}
+        return clocks | {name: max(time, clocks.get(name, time)) for name, time in latest.items()}
 
     def _keys_since(self, watermark: Column) -> DataFrame | None:
         return self._stored_keys(list(self._live), F.col("event_time") >= watermark)
