@@ -117,6 +117,37 @@ def test_late_messages_are_counted_but_not_shuffled_or_stored(admit, monkeypatch
     assert not any("late" in values_of(rows, "user_id") for rows in shuffled)
 
 
+def test_keeping_late_messages_takes_one_more_job_once_there_is_a_watermark(spark, tmp_path):
+    context = spark.sparkContext
+    rows = log_of([payload("ahead", 9000)], [payload("late"), payload("punctual", 9000)])
+
+    def jobs(keep_late: bool, batch_id: int, messages: list) -> int:
+        folder = str(tmp_path / str(keep_late))
+        gate = Gate(spark, folder, WatermarkPolicy(), keep_late=keep_late)
+        context.setLocalProperty("spark.jobGroup.id", f"{folder}/{batch_id}")
+        try:
+            gate.admit(gate.check(frame(spark, messages, MESSAGE_SCHEMA)), batch_id)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(f"{folder}/{batch_id}"))
+
+    extra = [jobs(True, *batch) - jobs(False, *batch) for batch in enumerate([rows[:1], rows[1:]])]
+    assert extra == [0, 1]
+
+
+def test_repeated_and_invalid_late_messages_are_all_kept(admit):
+    late = [payload("twice"), payload("twice"), payload(None)]
+    *_, mixed, only_late, empty = admit(
+        WatermarkPolicy(), [None], [payload("ahead", 9000)], [*late, JUNK, None], late, []
+    )
+    for batch in (mixed, only_late):
+        kept = rows_of(batch.rows.where("fate = 'late'"), "user_id", "is_valid", "payload")
+        assert kept == [("twice", True, late[0]), ("twice", True, late[1]), (None, False, late[2])]
+    assert (mixed.counts, only_late.counts) == (Counts(5, 3, 1, 1, 0), Counts(3, 3, 0, 0, 0))
+    assert empty.rows.isEmpty() and empty.counts == Counts(0, 0, 0, 0, 0)
+
+
 def test_untimed_messages_compete_only_within_their_batch(admit):
     first, second = admit(WatermarkPolicy(), [JUNK, None, payload()], [MORE_JUNK, JUNK])
     assert routed(first, "copies") == [("ann", 1), (None, 2)]

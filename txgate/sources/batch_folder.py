stream_late_drops: decode each delivery once

Symptom: A job that keeps its late messages read and decoded most of every delivery twice, although it cached the batch.
Evidence: On 2,043,324 messages it read 7,511,235 rows in 43 stages. Late and punctual rows were two sides of one union, and both started on the empty cache at once, so each delivery had two stages that filled it.
Fix: Late rows are written first, which fills the cache, and the settled rows follow into the same journal batch, which still appears whole or not at all. A batch without a watermark has no late rows and is not cached for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 925 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 2.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3950 -> 3341 s, shuffle 13.45 -> 13.45 GB, spill 0.00 -> 0.00 GB, read 36.95 -> 18.24 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1090 -> 939 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.97 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,6 @@
 """An append-only Parquet table that takes each micro-batch exactly once."""
 
-from collections.abc import Callable, Container
+from collections.abc import Callable, Container, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,20 @@ class BatchFolder:
         return sorted(map(_batch_id, self._folder.names()))
 
     def publish(
-        self, rows: DataFrame, batch_id: int, notes: Callable[[], dict[str, Any]] | None = None
+        self,
+        rows: DataFrame | Sequence[DataFrame],
+        batch_id: int,
+        notes: Callable[[], dict[str, Any]] | None = None,
     ) -> None:
-        """Store a batch unless it is there already. `notes` are taken once its rows are written."""
+        """Store a batch unless it is there already. `notes` are taken once its rows are written.
+
+        Several DataFrames are written one after the other, and appear together.
+        """
         if self.has(batch_id):
             return
         with self._folder.publishing(_name(batch_id)) as draft:
-            self._write(rows, self._folder / draft)
+            for piece in [rows] if isinstance(rows, DataFrame) else rows:
+                self._write(piece, self._folder / draft)
             if notes:
                 self._folder.write_json(f"{draft}/{_NOTES}", notes())
 
@@ -71,7 +78,7 @@ class BatchFolder:
                 self._folder.withdraw(name)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.parquet(path, mode="append")
 
 
 class SplitBatchFolder(BatchFolder):
@@ -101,7 +108,7 @@ class SplitBatchFolder(BatchFolder):
     def _write(self, rows: DataFrame, path: str) -> None:
         writer = rows.withColumn("part", F.col(self._by)).write.options(**_SMALL_ROW_GROUPS)
         with configured(rows.sparkSession, _SIDE_BY_SIDE):
-            writer.parquet(path, partitionBy="part")
+            writer.parquet(path, mode="append", partitionBy="part")
 
 
 def _with_batch(rows: DataFrame) -> DataFrame:

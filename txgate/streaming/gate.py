@@ -169,7 +169,9 @@ class Gate:
         looks_first = bool(self._live.keys() - {batch_id - 1})
         watched = self._watched_clocks(clocks)
         lacks_clocks = self._policy.clock_per_partition and not watched
-        is_reread = looks_first or self._keep_late or lacks_clocks
+        # Until there is a clock, there is no watermark to be late for.
+        stores_late = self._keep_late and bool(clocks)
+        is_reread = looks_first or stores_late or lacks_clocks
         with cached(arrivals) if is_reread else nullcontext():
             arrived, left = Observation(), Observation()
             observed = arrivals.observe(arrived, *self._on_arrival, *watched)
@@ -180,9 +182,12 @@ class Gate:
                     contenders = contenders.unionByName(more, allowMissingColumns=True)
             settle = _reject_repeats if self._policy.reject_repeats else _count_repeats
             rows = settle(contenders).where(F.col("fate") != _REMEMBERED).select(self._journal_row)
-            if self._keep_late:
+            pieces = [rows.observe(left, *self._on_leaving)]
+            if stores_late:
+                # Writing these first fills the cache. As two sides of a union, both pieces would
+                # start on the empty cache at once, and each would read and decode the batch.
                 late = arrivals.where(self._is_late).withColumn("copies", F.lit(1).cast("long"))
-                rows = rows.union(late.select(self._journal_row))
+                pieces.insert(0, late.select(self._journal_row))
 
             def notes() -> dict[str, Any]:
                 seen = arrived.get | left.get
@@ -194,7 +199,7 @@ class Gate:
                     "key_times": seen["key_times"],
                 }
 
-            self.journal.publish(rows.observe(left, *self._on_leaving), batch_id, notes)
+            self.journal.publish(pieces, batch_id, notes)
 
     def _watched_clocks(self, clocks: dict[str, int]) -> list[Column]:
         """Aggregates for the clock of each known partition, and for whether there is no other."""
