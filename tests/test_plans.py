@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import at, payload, stamp, write_tables
-from tests.compare import assert_same_table, run_sql, values_of
+from tests.compare import assert_same_table, rows_of, run_sql, values_of
 from txgate import transactions
 from txgate.models import habits
 from txgate.operators import joins
@@ -71,6 +71,38 @@ def test_the_backlog_reads_payloads_only_beyond_the_least_cursor(spark, odd_dir,
     assert "GreaterThanOrEqual(log_offset" in scan.partition("PushedFilters")[2]
 
 
+def test_the_backlog_scan_of_many_partitions_stays_small_enough_to_compile(spark, tmp_path, capsys):
+    starts = {number: 2**32 + 100 * number for number in range(3 * offsets.OFFSET_BOUNDS)}
+    data_dir = write_tables(
+        tmp_path,
+        txn_messages=[(p, starts[p] + n, at(n), payload()) for p in starts for n in range(4)],
+        offset_commits=[(p, "valid", 0, starts[p] + p % 5, at(9)) for p in starts],
+    )
+    backlog = offsets.consumer_backlog(spark, data_dir)
+    assert_same_table(backlog.toArrow(), run_sql(data_dir, sql_of(offsets.consumer_backlog)))
+    backlog.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM compiles no method of more than so many bytes.
+    assert max(map(int, sizes)) <= 8000
+
+
+def test_the_backlog_counts_repeated_messages_but_none_without_a_position(spark, tmp_path):
+    # Broken log rows and payloads, made up for the test.
+    unplaced = [(0, None, at(0), b"x"), (1, None, at(0), b"x"), (None, 9, at(0), b"x")]
+    placed = [(0, 4, at(1), b"x"), *[(0, 5, at(2), b"xy")] * 2, (1, 0, at(3), None)]
+    data_dir = write_tables(
+        tmp_path,
+        txn_messages=[*unplaced, *placed],
+        offset_commits=[*[(0, "valid", 1, 5, at(9))] * 2, (2, "valid", 1, 7, at(9))],
+    )
+    assert rows_of(offsets.consumer_backlog(spark, data_dir)) == [
+        ("valid", 0, 5, 2, 4, at(2)),
+        ("valid", 1, None, 1, 0, at(3)),
+        ("valid", 2, 7, 0, 0, None),
+        ("valid", None, None, 0, 0, None),
+    ]
+
+
 def test_running_totals_shuffle_their_ranges_once(spark, odd_dir, plan_of):
     plan = plan_of(traffic.transaction_running_totals(spark, odd_dir))
     assert plan.count("REPARTITION_BY_NUM") == 1
